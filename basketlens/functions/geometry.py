@@ -6,7 +6,7 @@ single call into the JVM where a tree of columns costs hundreds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 Point = tuple[float, ...]
 
@@ -18,8 +18,7 @@ def double_literal(number: float) -> str:
 
 def squared_distance(columns: Sequence[str], centre: Point) -> str:
     """SQL for the squared Euclidean distance from a row to ``centre``."""
-    gaps = [f"({name} - {double_literal(value)})" for name, value in zip(columns, centre)]
-    return "(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
+    return _sum_of_squares(columns, map(double_literal, centre))
 
 
 def squared_distances(columns: Sequence[str], centres: Sequence[Point]) -> str:
@@ -28,6 +27,12 @@ def squared_distances(columns: Sequence[str], centres: Sequence[Point]) -> str:
     return f"cast(array({distances}) AS array<double>)"
 
 
+def squared_distances_to(columns: Sequence[str], centres: str) -> str:
+    """Like :func:`squared_distances`, for ``centres`` given as SQL for an array of arrays."""
+    coordinates = [f"centre[{axis}]" for axis in range(len(columns))]
+    return f"transform({centres}, centre -> {_sum_of_squares(columns, coordinates)})"
+
+
 def nearest_index(distances: str) -> str:
     """SQL for the index, from 0, of the first smallest of ``distances``; null if there are none."""
     return f"int(array_position({distances}, array_min({distances})) - 1)"
@@ -36,3 +41,8 @@ def nearest_index(distances: str) -> str:
 def nearest_centre(columns: Sequence[str], centres: Sequence[Point]) -> str:
     """SQL for the number of the centre nearest to a row, ties to the lower number."""
     return nearest_index(squared_distances(columns, centres))
+
+
+def _sum_of_squares(columns: Sequence[str], coordinates: Iterable[str]) -> str:
+    gaps = [f"({name} - {coordinate})" for name, coordinate in zip(columns, coordinates)]
+    return "(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"

@@ -38,6 +38,9 @@ WHITESPACE = (
 # ASCII only and would turn CAFÉ into CAF.
 PUNCTUATION = r"[^\p{L}\p{N}_\t-\r\x1C-\x1F\x85\p{Z}]"
 
+# Most text has only ASCII letters, digits, spaces and hyphens, and is cleaned at half the cost.
+_PLAIN = r"\A[\w -]*+\z"
+
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
@@ -53,12 +56,18 @@ def remove_punctuation(text: Column | str) -> Column:
 
 def scoring_text(text: Column | str) -> Column:
     """Clean text by the scoring rules: ``"MUG !"`` gives ``"MUG"``."""
-    return strip_text(remove_punctuation(text))
+    plain = F.trim(F.replace(text, F.lit("-")))
+    return F.when(F.rlike(text, F.lit(_PLAIN)), plain).otherwise(
+        strip_text(remove_punctuation(text))
+    )
 
 
 def reporting_text(text: Column | str) -> Column:
     """Clean text by the reporting rules, which strip first: ``"MUG !"`` gives ``"MUG "``."""
-    return remove_punctuation(strip_text(text))
+    plain = F.replace(F.trim(text), F.lit("-"))
+    return F.when(F.rlike(text, F.lit(_PLAIN)), plain).otherwise(
+        remove_punctuation(strip_text(text))
+    )
 
 
 def marker_test(expression: str) -> str:

@@ -6,8 +6,7 @@ weighted row first. Each ``fit_*`` returns a function that adds ``predicted_scor
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -16,10 +15,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.geometry import nearest_index
+from basketlens.functions.geometry import nearest_index, squared_distances_to
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import cached, materialize
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -30,8 +29,9 @@ FEATURES = (*METRICS, "total_price", "quantity")
 # of the line itself need few. The grid has at most 524,288 cells however many lines there are.
 TREE_BINS = (32, 32, 32, 4, 4)
 
-# Each task of a tree fit shuffles statistics for every open node, so small tasks do not pay.
-_CELLS_PER_TASK = 15_000
+# A forest makes a few heavy passes over the cells, boosting very many light ones.
+_FOREST_CELLS_PER_TASK = 8_000
+_BOOSTING_CELLS_PER_TASK = 32_000
 
 
 def label_index(counted: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> Predictor:
         # A block's margins have one column per class; small blocks keep them in the CPU cache.
         maxBlockSizeInMB=0.03,
     )
-    with _cached(_cases(lines, FEATURES)) as cases:
+    with cached(_cases(lines, FEATURES)) as cases:
         model = estimator.fit(_with_label(_with_vector(cases, FEATURES), scores))
 
     def predict(rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def fit_forest(lines: DataFrame, trees: int = 100, depth: int = 5, seed: int = S
         )
         return estimator.fit(_with_label(cases, scores)).transform
 
-    return _fit_on_grid(lines, label_cells)
+    return _fit_on_grid(lines, label_cells, _FOREST_CELLS_PER_TASK)
 
 
 def fit_boosted_trees(
@@ -109,13 +109,14 @@ def fit_boosted_trees(
         )
         # MLlib watches the error only on rows it does not train on, so every case comes twice.
         twice = cases.withColumn("measures_error", F.expr("explode(array(false, true))"))
-        return estimator.fit(twice.withColumn("label", F.expr(_digit("rfm_score", place))))
+        digit = F.substring("rfm_score", place + 1, 1).cast("double")
+        return estimator.fit(twice.withColumn("label", digit))
 
     def label_cells(cases: DataFrame, scores: Sequence[str]) -> Predictor:
         places = range(len(scores[0]))
         models = concurrently(lines.sparkSession, *[partial(fit_digit, cases, at) for at in places])
-        gap = " + ".join(f"pow(digit_{place} - {_digit('score', place)}, 2)" for place in places)
-        gaps = f"transform(split('{' '.join(scores)}', ' '), score -> {gap})"
+        known = ", ".join(f"array({', '.join(score)})" for score in scores)
+        gaps = squared_distances_to([f"digit_{place}" for place in places], f"array({known})")
 
         def predict(cells: DataFrame) -> DataFrame:
             for model in models:
@@ -125,7 +126,7 @@ def fit_boosted_trees(
 
         return predict
 
-    return _fit_on_grid(lines, label_cells)
+    return _fit_on_grid(lines, label_cells, _BOOSTING_CELLS_PER_TASK)
 
 
 CLASSIFIERS: dict[str, Callable[[DataFrame], Predictor]] = {
@@ -136,7 +137,9 @@ CLASSIFIERS: dict[str, Callable[[DataFrame], Predictor]] = {
 
 
 def _fit_on_grid(
-    lines: DataFrame, label_cells: Callable[[DataFrame, Sequence[str]], Predictor]
+    lines: DataFrame,
+    label_cells: Callable[[DataFrame, Sequence[str]], Predictor],
+    cells_per_task: int,
 ) -> Predictor:
     """Fit and apply a tree model on the cells of the feature grid instead of on lines.
 
@@ -151,14 +154,14 @@ def _fit_on_grid(
         inputCols=list(FEATURES), outputCols=bins, numBucketsArray=list(TREE_BINS)
     ).fit(lines)
     cells = materialize(_cases(binning.transform(lines), bins))
-    tasks = 1 + cells.count() // _CELLS_PER_TASK
+    tasks = 1 + cells.count() // cells_per_task
     in_fixed_order = cells.repartition(tasks, *bins).sortWithinPartitions(*bins, "rfm_score")
-    with _cached(in_fixed_order) as cases:
+    with cached(in_fixed_order) as cases:
         with_prediction = label_cells(_with_vector(cases, bins), scores)
 
     def predict(rows: DataFrame) -> DataFrame:
         binned = binning.transform(rows)
-        used = binned.select(bins).distinct().repartition(2 * tasks)
+        used = binned.select(bins).distinct().repartition(tasks)
         answers = with_prediction(_with_vector(used, bins)).select(*bins, "prediction")
         predicted = binned.join(F.broadcast(materialize(answers)), bins)
         return predicted.select(*rows.columns, _score_of(F.col("prediction"), scores))
@@ -176,31 +179,22 @@ def _scores(lines: DataFrame) -> list[str]:
     return [score for _, score in sorted(labels.collect())]
 
 
-def _digit(score: str, place: int) -> str:
-    return f"double(substr({score}, {place + 1}, 1))"
-
-
 def _with_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
 
 
+def _listed(scores: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(scores)), ",")
+
+
 def _with_label(cases: DataFrame, scores: Sequence[str]) -> DataFrame:
-    return cases.withColumn("label", F.array_position(F.lit(scores), F.col("rfm_score")) - 1)
+    return cases.withColumn("label", F.array_position(_listed(scores), F.col("rfm_score")) - 1)
 
 
 def _score_of(label: Column, scores: Sequence[str]) -> Column:
-    return F.get(F.lit(scores), label.cast("int")).alias("predicted_score")
+    return F.get(_listed(scores), label.cast("int")).alias("predicted_score")
 
 
 def _always(scores: Sequence[str]) -> Predictor:
     only = F.lit(scores[0] if scores else None).cast("string")
     return lambda rows: rows.withColumn("predicted_score", only)
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -10,6 +10,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +50,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` now and keep them on the executors, with their lineage, during a block."""
+    rows.persist()
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()

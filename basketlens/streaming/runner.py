@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from basketlens.sources.scratch import cached
 from basketlens.sources.store import Commit, Store
 from basketlens.sources.tables import stream_table
 
@@ -70,17 +71,17 @@ class StreamJob:
     ) -> None:
         """Start handing each distinct row of a stream to ``write`` exactly once.
 
-        ``write`` must read its micro-batch once and write ``table`` in the commit. A micro-batch
-        that Spark replays after it was committed only rebuilds its state.
+        ``write`` must write ``table`` in the commit it is given. A micro-batch that Spark replays
+        after that commit only rebuilds its state.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            newest = self.store.newest(table)
-            if newest and newest.notes["batch_id"] >= batch_id:
-                batch.write.format("noop").mode("append").save()
-                return
-            with self.store.commit(batch_id=batch_id) as commit:
-                write(batch, commit)
+            # State is saved only for partitions that are computed, and `write` may skip some.
+            with cached(batch):
+                newest = self.store.newest(table)
+                if newest is None or newest.notes["batch_id"] < batch_id:
+                    with self.store.commit(batch_id=batch_id) as commit:
+                        write(batch, commit)
 
         writer = first_arrivals(rows).writeStream.outputMode("update").foreachBatch(handle)
         with _default_settings(self.spark, _STATE_SETTINGS):
