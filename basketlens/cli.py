@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ from basketlens.jobs import incremental, modelling, reporting, scoring, segmenta
 from basketlens.models.classifiers import CLASSIFIERS
 from basketlens.plans.catalog import named_queries
 from basketlens.session import job_session
-from basketlens.sources.transactions import INPUT_FORMATS
+from basketlens.sources.transactions import INPUT_FORMATS, TransactionSource
 from basketlens.streaming import lookups, sales
 from basketlens.streaming.runner import StreamJob
 
@@ -56,12 +57,20 @@ class _MappingAction(argparse.Action):
 
 # Every parameter of a job is an option of the same name. These are not plain text.
 _OPTIONS = {
-    "input_format": {"choices": INPUT_FORMATS},
-    "mapping": {"nargs": "+", "metavar": "USUAL=OWN", "action": _MappingAction},
     "months": {"nargs": "+", "metavar": "YYYY-MM"},
     "batches": {"nargs": "+", "type": int},
     "upload_ids": {"nargs": "+", "type": int},
     "model": {"choices": list(CLASSIFIERS)},
+    "sample_size": {"type": int},
+}
+
+# The options that make up a job's ``source``.
+_SOURCE_OPTIONS = {
+    "--input-path": {"dest": "path", "required": True},
+    "--input-format": {"dest": "file_format", "choices": INPUT_FORMATS, "default": "csv"},
+    "--mapping": {"nargs": "+", "metavar": "USUAL=OWN", "action": _MappingAction, "default": {}},
+    "--date-format": {"help": "a further date pattern, such as 'dd.MM.yyyy HH:mm'"},
+    "--infer-types": {"action": "store_true", "help": "infer the types of extra CSV columns"},
 }
 
 
@@ -98,6 +107,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     spark = SparkSession.getActiveSession() or job_session(f"basketlens {command.__name__}")
+    if "path" in options:
+        parts = {field.name: options.pop(field.name) for field in fields(TransactionSource)}
+        options["source"] = TransactionSource(**parts)
     if command in STREAMS:
         settings = [options.pop(name) for name in ("output_path", "interval", "files_per_batch")]
         command(StreamJob(spark, *settings), **options).wait()
@@ -112,6 +124,10 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     command.set_defaults(command=function)
     _, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:
+        if parameter.name == "source":
+            for flag, settings in _SOURCE_OPTIONS.items():
+                command.add_argument(flag, **settings)
+            continue
         required = parameter.default is inspect.Parameter.empty
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),

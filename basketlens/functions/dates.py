@@ -20,6 +20,14 @@ def parse_invoice_date(text: Column) -> Column:
     return readable.try_cast("timestamp_ntz")
 
 
+def in_iso_form(text: Column, pattern: str) -> Column:
+    """Rewrite dates that follow a datetime ``pattern`` in the ISO form, and leave other text."""
+    # Read as UTC, because the session's zone may lack the hour that the text names.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    time = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.unix_seconds(instant))
+    return F.coalesce(time.cast("string"), text)
+
+
 def season(month: Column) -> Column:
     """Winter, Spring, Summer or Autumn for a month from 1 to 12."""
     named = [F.when(month.isin(*months), name) for name, months in SEASON_MONTHS.items()]

@@ -8,7 +8,7 @@ however often it is repeated.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +24,20 @@ from basketlens.schema import HEADER_COLUMNS, SCORE_COLUMNS, TRANSACTION_COLUMNS
 from basketlens.sources.scratch import materialize
 from basketlens.sources.store import Commit, Store
 from basketlens.sources.tables import read_table
-from basketlens.sources.transactions import read_transactions
+from basketlens.sources.transactions import TransactionSource
 
 # A line is known by its eight raw values, so the ledger keeps the date's text as well.
 _LINE_IDENTITY = [name if name != "invoice_date" else "date_text" for name in TRANSACTION_COLUMNS]
 
 
-def start_ledger(
-    spark: SparkSession,
-    input_path: str,
-    ledger_path: str,
-    input_format: str = "csv",
-    mapping: Mapping[str, str] | None = None,
-) -> Store:
+def start_ledger(spark: SparkSession, source: TransactionSource, ledger_path: str) -> Store:
     """Start the ledger with the valid lines of past transactions, unless it has been started.
 
     Table: ``lines``, partitioned by month; read it with :func:`ledger_lines`.
     """
     ledger = Store(spark, ledger_path)
     if ledger.newest("lines") is None:
-        raw = read_transactions(spark, input_path, input_format, mapping, list(HEADER_COLUMNS))
+        raw = source.read(spark, list(HEADER_COLUMNS))
         sales = complete_sales(raw.select(*TRANSACTION_COLUMNS)).distinct()
         with ledger.commit(batches=[]) as commit:
             rows = _ledger_rows(sales.withColumn("first_batch", F.lit(0)))

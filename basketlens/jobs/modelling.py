@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.models import line_models
 from basketlens.models.classifiers import CLASSIFIERS
 from basketlens.models.evaluation import classification_metrics
 from basketlens.models.scaling import scale_over_lines
+from basketlens.operators.sampling import sample_rows
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
 from basketlens.sources.scratch import materialize
@@ -32,12 +33,17 @@ CASE_COLUMNS = (
 Figures = dict[str, float | None]
 
 
-def compare_models(spark: SparkSession, input_path: str, output_path: str) -> Store:
+def compare_models(
+    spark: SparkSession, input_path: str, output_path: str, sample_size: int | None = None
+) -> Store:
     """Fit two clusterings, a regression and three classifiers, and measure them on their input.
 
-    ``input_path`` is the output folder of the scoring job. Table: ``metrics``.
+    ``input_path`` is the output folder of the scoring job. All lines are used, unless a quick
+    trial on about ``sample_size`` of them is asked for. Table: ``metrics``.
     """
     lines = Store(spark, input_path).latest("scored_lines")
+    if sample_size is not None:
+        lines = materialize(sample_rows(lines, sample_size / max(lines.count(), 1)))
     customers = materialize(line_models.weighted_customers(lines))
     scaled = scale_over_lines(customers)
     trials: dict[str, Callable[[], Figures]] = {
@@ -120,5 +126,5 @@ def _metrics_table(spark: SparkSession, results: dict[str, Figures]) -> DataFram
     return literal_table(spark, records, "model string, metric string, value double")
 
 
-def _row_count(rows: DataFrame):
+def _row_count(rows: DataFrame) -> Column:
     return F.lit(rows.count()).cast("bigint")

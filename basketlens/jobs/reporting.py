@@ -2,60 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.functions.columns import with_doubles
 from basketlens.operators import sales
 from basketlens.operators.cleaning import accepted_lines, failed_rows, screen_rows, valid_lines
 from basketlens.operators.customers import reporting_rfm
-from basketlens.operators.reporting import prepared_lines, reporting_lines
+from basketlens.operators.reporting import Preparation, reporting_lines
 from basketlens.operators.statistics import summary_statistics
 from basketlens.parallel import concurrently
 from basketlens.sources.scratch import materialize
 from basketlens.sources.store import Store
-from basketlens.sources.transactions import read_transactions
+from basketlens.sources.transactions import TransactionSource
 
 
-def prepare_lines(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    input_format: str = "csv",
-    mapping: Mapping[str, str] | None = None,
-) -> Store:
+def prepare_lines(spark: SparkSession, source: TransactionSource, output_path: str) -> Store:
     """Clean transactions for reports, repair prices, and add calendar and customer attributes.
 
     Tables: ``prepared_lines``, ``customers`` with the reporting metrics, and ``quarantine`` with
     the rows that fail a test, such as those with an unreadable date.
     """
-    screened = materialize(screen_rows(read_transactions(spark, input_path, input_format, mapping)))
+    screened = materialize(screen_rows(source.read(spark)))
     lines = reporting_lines(accepted_lines(screened))
     store = Store(spark, output_path)
     with store.commit() as commit:
         concurrently(
             spark,
-            lambda: commit.write("prepared_lines", with_doubles(prepared_lines(lines))),
+            lambda: commit.write("prepared_lines", with_doubles(Preparation(lines).lines())),
             lambda: commit.write("customers", with_doubles(reporting_rfm(lines))),
             lambda: commit.write("quarantine", failed_rows(screened)),
         )
     return store
 
 
-def write_dashboard(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    input_format: str = "csv",
-    mapping: Mapping[str, str] | None = None,
-) -> Store:
+def write_dashboard(spark: SparkSession, source: TransactionSource, output_path: str) -> Store:
     """Write the tables of the sales dashboard, all from one cleaning of the input.
 
     Tables: ``key_metrics``, ``monthly_sales``, ``top_products``, ``summary_statistics`` and
     ``preview``.
     """
-    lines = reporting_lines(valid_lines(read_transactions(spark, input_path, input_format, mapping)))
+    lines = reporting_lines(valid_lines(source.read(spark)))
     store = Store(spark, output_path)
     with store.commit() as commit:
 
@@ -64,15 +50,15 @@ def write_dashboard(
 
         prepared, *_ = concurrently(
             spark,
-            lambda: prepared_lines(lines),
+            lambda: Preparation(lines),
             lambda: write("key_metrics", sales.key_metrics(lines)),
             lambda: write("monthly_sales", sales.monthly_growth(lines)),
             lambda: write("top_products", sales.top_products(lines)),
         )
         concurrently(
             spark,
-            lambda: write("summary_statistics", summary_statistics(prepared)),
-            lambda: write("preview", sales.first_lines(prepared)),
+            lambda: write("summary_statistics", summary_statistics(*prepared.numbers())),
+            lambda: write("preview", prepared.preview()),
         )
     return store
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +23,16 @@ from basketlens.parallel import concurrently
 from basketlens.schema import SCORE_COLUMNS, SCORING_HEADERS
 from basketlens.sources.scratch import materialize
 from basketlens.sources.store import Store
-from basketlens.sources.transactions import read_transactions
+from basketlens.sources.transactions import TransactionSource
 
 
-def score_lines(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    input_format: str = "csv",
-    mapping: Mapping[str, str] | None = None,
-) -> Store:
+def score_lines(spark: SparkSession, source: TransactionSource, output_path: str) -> Store:
     """Clean transactions and write every line with its customer's metrics and score.
 
     Tables: ``scored_lines``, and ``quarantine`` with the rows that fail a test, such as those
     with an unreadable date.
     """
-    raw = read_transactions(spark, input_path, input_format, mapping, SCORING_HEADERS)
+    raw = source.read(spark, SCORING_HEADERS)
     screened = materialize(screen_rows(raw))
     lines = scoring_lines(accepted_lines(screened))
     store = Store(spark, output_path)
@@ -52,18 +46,12 @@ def score_lines(
     return store
 
 
-def quarantine_rows(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    input_format: str = "csv",
-    mapping: Mapping[str, str] | None = None,
-) -> Store:
+def quarantine_rows(spark: SparkSession, source: TransactionSource, output_path: str) -> Store:
     """Write every raw row that cleaning removes, repeats included, with the reason.
 
     Table: ``rejected_lines``.
     """
-    raw = read_transactions(spark, input_path, input_format, mapping, SCORING_HEADERS)
+    raw = source.read(spark, SCORING_HEADERS)
     store = Store(spark, output_path)
     with store.commit() as commit:
         commit.write("rejected_lines", rejected_rows(screen_rows(raw)))
@@ -72,17 +60,15 @@ def quarantine_rows(
 
 def backfill_snapshots(
     spark: SparkSession,
-    input_path: str,
+    source: TransactionSource,
     output_path: str,
-    input_format: str = "csv",
-    mapping: Mapping[str, str] | None = None,
     months: Sequence[str] | None = None,
 ) -> Store:
     """Write every customer's score as of each month's end, or replace only some months.
 
     Table: ``snapshots``, partitioned by month; read it with :func:`read_snapshots`.
     """
-    raw = read_transactions(spark, input_path, input_format, mapping, SCORING_HEADERS)
+    raw = source.read(spark, SCORING_HEADERS)
     snapshots = monthly_snapshots(scoring_lines(valid_lines(raw)), months)
     rows = with_doubles(snapshots.select("year_month", "customer_id", *SCORE_COLUMNS))
     store = Store(spark, output_path)

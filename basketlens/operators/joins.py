@@ -8,20 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import quoted
+from basketlens.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
 from basketlens.sources.scratch import materialize
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the broadcast limit; for a written table, by its file sizes."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= broadcast_limit(rows)
-
-
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, key: str, weight: str = "lines", how: str = "inner"
 ) -> DataFrame:
@@ -32,16 +22,16 @@ def join_lookup(
     a heavy key are salted into pieces of at most a quarter of an even partition.
     """
     if fits_broadcast(lookup):
-        joined = facts.join(F.broadcast(lookup), key, how)
+        joined = facts.join(F.broadcast(lookup.drop(weight)), key, how)
     else:
         joined = _salted_join(facts, lookup, key, weight, how)
     return joined.select(*map(quoted, facts.columns + lookup.drop(key, weight).columns))
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, weight: str, how: str) -> DataFrame:
-    pieces = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = 4 * shuffle_partitions(facts.sparkSession)
     total = lookup.agg(F.sum(weight)).first()[0] or 1
-    sized = lookup.withColumn("_salts", F.ceil(F.col(weight) * (pieces / total)))
+    sized = lookup.withColumn("_salts", F.ceil(F.col(weight) * (pieces / total))).drop(weight)
     # Each heavy key holds more than 1/pieces of the facts, so there are fewer than `pieces`.
     heavy = F.broadcast(sized.where("_salts > 1").select(key, "_salts"))
     content = F.xxhash64(*map(quoted, facts.columns))
@@ -81,7 +71,7 @@ def unseen_rows(arrivals: DataFrame, stored: DataFrame, columns: Sequence[str])
     """
     names = [quoted(name) for name in columns]
     stored = stored.select(names)
-    if 8 * arrivals.count() <= broadcast_limit(arrivals):
+    if 8 * arrivals.count() <= broadcast_limit(arrivals.sparkSession):
         hashes = F.broadcast(arrivals.select(F.xxhash64(*names).alias("_hash")))
         stored = stored.join(hashes, F.xxhash64(*names) == F.col("_hash"), "left_semi")
     return arrivals.join(stored, list(columns), "left_anti")

@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.money import exact_price
 from basketlens.operators.joins import join_lookup
-from basketlens.operators.percentiles import grouped_percentiles, value_counts
-from basketlens.sources.scratch import materialize
+from basketlens.operators.percentiles import grouped_percentiles
 
 SLIP_FACTOR = 100
 
 
-def median_prices(lines: DataFrame) -> DataFrame:
-    """Per ``stock_code``, its ``lines`` and their exact ``median_price``, whatever the quantity."""
-    prices = value_counts(lines, "stock_code", exact_price())
-    return grouped_percentiles(prices, "stock_code", {"median_price": 50})
+def price_counts(lines: DataFrame) -> DataFrame:
+    """Each product's distinct unit prices with their ``lines``. Even a best seller has few."""
+    return lines.groupBy("stock_code", "unit_price").agg(F.count("*").alias("lines"))
+
+
+def median_prices(prices: DataFrame) -> DataFrame:
+    """Per product of :func:`price_counts`, its ``lines`` and their exact ``median_price``."""
+    counts = prices.select("stock_code", exact_price().alias("value"), "lines")
+    return grouped_percentiles(counts, "stock_code", {"median_price": 50})
 
 
 def approx_median_prices(lines: DataFrame, rank_error: float = 0.005) -> DataFrame:
-    """Like :func:`median_prices` in a single shuffle, with a price near the middle rank."""
+    """Per product, its ``lines`` and a price near their middle rank, in a single shuffle."""
     # Rounding keeps the order of prices, so only the chosen one needs it.
     middle = F.percentile_approx("unit_price", 0.5, int(1 / rank_error))
     return (
@@ -39,14 +43,12 @@ def with_price_check(lines: DataFrame, medians: DataFrame) -> DataFrame:
     of it ``multiplied``. Both columns are null for other prices and for unknown products.
     """
     price, median = exact_price(), F.col("median_price")
-    too_high, too_low = price > median * SLIP_FACTOR, price * SLIP_FACTOR < median
-    repaired = F.when(too_high, price * (1 / Decimal(SLIP_FACTOR))).when(
-        too_low, price * SLIP_FACTOR
-    )
+    lowered, raised = price * (1 / Decimal(SLIP_FACTOR)), price * SLIP_FACTOR
+    too_high, too_low = lowered > median, raised < median
     return join_lookup(lines, medians, "stock_code", how="left").withColumns(
         {
             "action": F.when(too_high, "divided").when(too_low, "multiplied"),
-            "repaired_price": repaired,
+            "repaired_price": F.when(too_high, lowered).when(too_low, raised),
         }
     )
 
@@ -60,13 +62,13 @@ def price_repairs(lines: DataFrame, medians: DataFrame) -> DataFrame:
     )
 
 
-def repair_prices(lines: DataFrame, recompute_total: bool = False) -> DataFrame:
-    """Repair ``unit_price`` once, against the medians of the same lines.
+def repair_prices(lines: DataFrame, medians: DataFrame, recompute_total: bool = False) -> DataFrame:
+    """Replace each ``unit_price`` that needs repair, once.
 
     ``total_price`` is what was invoiced, so revenue changes only with ``recompute_total``.
     """
     repairs = {"unit_price": F.expr("coalesce(double(repaired_price), unit_price)")}
     if recompute_total:
         repairs["total_price"] = F.expr("coalesce(quantity * repaired_price, total_price)")
-    checked = with_price_check(lines, materialize(median_prices(lines)))
+    checked = with_price_check(lines, medians)
     return checked.withColumns(repairs).drop("median_price", "action", "repaired_price")

@@ -17,8 +17,9 @@ from basketlens.operators.cleaning import clean_text, has_marker, with_calendar
 from basketlens.operators.customers import reporting_rfm, spend_tiers
 from basketlens.operators.joins import join_lookup
 from basketlens.operators.outliers import drop_outliers
-from basketlens.operators.prices import repair_prices
+from basketlens.operators.prices import median_prices, price_counts, repair_prices
 from basketlens.operators.ranking import group_columns
+from basketlens.operators.sales import first_lines
 from basketlens.parallel import concurrently
 from basketlens.sources.scratch import materialize
 
@@ -58,20 +59,48 @@ def with_product_category(lines: DataFrame) -> DataFrame:
     return lines.withColumn("product_category", product_category("description"))
 
 
-def prepared_lines(lines: DataFrame, recompute_total: bool = False) -> DataFrame:
-    """Reporting lines with repaired prices and calendar, product and customer attributes.
-
-    Weekdays run from Monday 0 to Sunday 6.
-    """
-    tiers, repaired = concurrently(
-        lines.sparkSession,
-        lambda: materialize(spend_tiers(lines).drop("spend")),
-        lambda: repair_prices(lines, recompute_total),
-    )
-    described = with_product_category(with_calendar(repaired, F.weekday))
-    return join_lookup(described, tiers, "customer_id")
-
-
 def reporting_customers(valid: DataFrame, by: str | None = None) -> DataFrame:
     """The reporting metrics of every customer, when the lines themselves are not needed."""
     return reporting_rfm(reporting_lines(valid, ["customer_id", "invoice_date"], by), by)
+
+
+class Preparation:
+    """Repairs prices and adds attributes, by the products and customers of some reporting lines."""
+
+    def __init__(self, lines: DataFrame):
+        def product_tables() -> tuple[DataFrame, DataFrame]:
+            prices = materialize(price_counts(lines))
+            return prices, materialize(median_prices(prices))
+
+        self._lines = lines
+        (self._prices, self._medians), self._tiers = concurrently(
+            lines.sparkSession, product_tables, lambda: materialize(spend_tiers(lines).drop("spend"))
+        )
+
+    def lines(self) -> DataFrame:
+        """All prepared lines, with calendar, product and customer attributes.
+
+        Weekdays run from Monday 0 to Sunday 6.
+        """
+        return self._prepare(self._lines)
+
+    def preview(self) -> DataFrame:
+        """The earliest prepared lines. They are chosen before anything is joined to them."""
+        return self._prepare(first_lines(self._lines))
+
+    def numbers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The numeric columns of the prepared lines, in three tables, for statistics.
+
+        Repaired prices and purchase frequencies come from the product and customer tables with a
+        count of ``lines``, which saves joining either to the lines.
+        """
+        return (
+            with_calendar(self._lines, F.weekday).drop("unit_price"),
+            repair_prices(self._prices, self._medians),
+            self._tiers.select("purchase_frequency", "lines"),
+        )
+
+    def _prepare(self, lines: DataFrame) -> DataFrame:
+        repaired = repair_prices(lines, self._medians)
+        described = with_product_category(with_calendar(repaired, F.weekday))
+        return join_lookup(described, self._tiers, "customer_id")

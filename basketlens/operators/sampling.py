@@ -9,10 +9,11 @@ from basketlens.functions.columns import quoted
 from basketlens.operators.cleaning import scoring_lines, valid_lines
 from basketlens.operators.customers import attach_scores, score_customers
 
+SEED = 42
 _DRAWS = 2**53
 
 
-def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+def sample_rows(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
     """Keep each distinct row, with all its copies, with probability ``fraction``.
 
     A hash of the row is its draw. ``DataFrame.sample`` draws by place in the partition, which
@@ -24,7 +25,7 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     return rows.where(draw < int(fraction * _DRAWS))
 
 
-def sample_scored_lines(raw: DataFrame, size: int = 10_000, seed: int = 42) -> DataFrame:
+def sample_scored_lines(raw: DataFrame, size: int = 10_000, seed: int = SEED) -> DataFrame:
     """About ``size`` scored lines, or all if there are no more. Scores come from all lines.
 
     The draw is made on raw rows. Lines that become equal through cleaning are still different

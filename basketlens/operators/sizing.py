@@ -1,0 +1,37 @@
+"""Decisions that depend on how large a table is. Limits come from the session's settings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which for a written table comes from its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """``spark.sql.shuffle.partitions``."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the broadcast limit."""
+    return size_in_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out a table by its unique ``key`` if it is too small to give every core a split.
+
+    Worth its shuffle only before work that costs much more per row. Large tables are left alone.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if size_in_bytes(rows) < cores * spark._jconf.filesMaxPartitionBytes():
+        return rows.repartition(cores, *key)
+    return rows

@@ -1,13 +1,19 @@
-"""Count, mean, sample deviation, extremes and quartiles of numeric columns."""
+"""Count, mean, sample deviation, extremes and quartiles of numeric columns.
+
+The columns may be spread over several tables. In a table with a column ``lines``, each row
+stands for that many.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from basketlens.functions.columns import quoted
-from basketlens.operators.percentiles import grouped_percentiles, value_counts
+from basketlens.operators.percentiles import grouped_percentiles
 from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import literal_table
 
@@ -15,48 +21,45 @@ QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 _FIGURES = ("n", "mean", "std", "minimum", *QUARTILES, "maximum")
 
 
-def _numeric_values(rows: DataFrame) -> dict[str, str]:
-    """SQL for each numeric column as a double, with null in place of NaN."""
-    names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    return {name: f"nanvl(double({quoted(name)}), NULL)" for name in names}
-
-
-def summary_statistics(rows: DataFrame) -> DataFrame:
+def summary_statistics(*tables: DataFrame) -> DataFrame:
     """One row per numeric column, with exact quartiles.
 
     A single pass reduces all columns to counts of their distinct values, and every figure is
     computed from those. The tables that are broadcast have one row per column.
     """
-    values = _numeric_values(rows)
-    cells = rows.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (place, value)")
-    counts = materialize(value_counts(cells.dropna(), "place", F.col("value")))
-    means = counts.groupBy("place").agg(F.expr("sum(value * lines) / sum(lines) AS mean"))
-    spread = "if(min(value) = max(value), 0, sum(lines * pow(value - mean, 2)))"
-    moments = (
-        counts.join(F.broadcast(means), "place")
-        .groupBy("place")
-        .agg(
-            F.max("mean").alias("mean"),
-            F.expr(f"sqrt(try_divide({spread}, sum(lines) - 1)) AS std"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
+    names, cells = [], []
+    for table in tables:
+        values = _numeric_values(table)
+        numbered = ", ".join(f"{n}, {sql}" for n, sql in enumerate(values.values(), len(names)))
+        weight = "lines" if "lines" in table.columns else "1L AS lines"
+        cells.append(table.selectExpr(f"stack({len(values)}, {numbered}) AS (place, value)", weight))
+        names += values
+    counts = materialize(
+        reduce(DataFrame.union, cells)
+        .where("value IS NOT NULL")
+        .groupBy("place", "value")
+        .agg(F.sum("lines").alias("lines"))
     )
-    names = literal_table(
-        rows.sparkSession,
-        [{"place": place, "column_name": name} for place, name in enumerate(values)],
+    columns = literal_table(
+        counts.sparkSession,
+        [{"place": place, "column_name": name} for place, name in enumerate(names)],
         "place int, column_name string",
     )
     return (
-        names.join(F.broadcast(moments), "place", "left")
+        columns.join(F.broadcast(_moments(counts)), "place", "left")
         .join(F.broadcast(grouped_percentiles(counts, "place", QUARTILES)), "place", "left")
         .withColumn("n", F.coalesce("lines", F.lit(0)))
         .select("column_name", *_FIGURES)
     )
 
 
-def approx_summary_statistics(rows: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Like :func:`summary_statistics` with sketched quartiles: one pass and no wide shuffle."""
+def approx_summary_statistics(
+    rows: DataFrame, *counted: DataFrame, rank_error: float = 0.0005
+) -> DataFrame:
+    """Like :func:`summary_statistics`, but ``rows`` gets sketched quartiles and is not shuffled.
+
+    Tables that are already ``counted`` in a column ``lines`` are described exactly.
+    """
     shares = ", ".join(f"{percent / 100}D" for percent in QUARTILES.values())
     summaries = []
     for name, value in _numeric_values(rows).items():
@@ -71,4 +74,29 @@ def approx_summary_statistics(rows: DataFrame, rank_error: float = 0.0005) -> Da
         }
         columns = [F.expr(f"{sql} AS {figure}") for figure, sql in figures.items()]
         summaries.append(F.struct(F.lit(name).alias("column_name"), *columns))
-    return rows.agg(F.array(summaries).alias("summaries")).select(F.inline("summaries"))
+    sketched = rows.agg(F.array(summaries).alias("summaries")).select(F.inline("summaries"))
+    return sketched.unionByName(summary_statistics(*counted)) if counted else sketched
+
+
+def _numeric_values(rows: DataFrame) -> dict[str, str]:
+    """SQL for each numeric column as a double, with null in place of NaN."""
+    return {
+        field.name: f"nanvl(double({quoted(field.name)}), NULL)"
+        for field in rows.drop("lines").schema
+        if isinstance(field.dataType, NumericType)
+    }
+
+
+def _moments(counts: DataFrame) -> DataFrame:
+    means = counts.groupBy("place").agg(F.expr("sum(value * lines) / sum(lines) AS mean"))
+    spread = "if(min(value) = max(value), 0, sum(lines * pow(value - mean, 2)))"
+    return (
+        counts.join(F.broadcast(means), "place")
+        .groupBy("place")
+        .agg(
+            F.max("mean").alias("mean"),
+            F.expr(f"sqrt(try_divide({spread}, sum(lines) - 1)) AS std"),
+            F.min("value").alias("minimum"),
+            F.max("value").alias("maximum"),
+        )
+    )

@@ -16,6 +16,7 @@ from basketlens.functions.money import spend_tier
 from basketlens.operators.cleaning import valid_lines
 from basketlens.operators.joins import join_lookup
 from basketlens.operators.reporting import reporting_customers
+from basketlens.operators.sizing import spread_if_small
 from basketlens.schema import HEADER_COLUMNS, REPORTING_HEADERS
 from basketlens.sources.scratch import materialize
 
@@ -46,8 +47,9 @@ def file_headers(upload_lines: DataFrame) -> DataFrame:
 def file_layouts(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
     """Apply each upload's mapping to its header.
 
-    Besides the verdict, a layout has the header's ``width`` and the ``places``, counted from 1,
-    of the required columns. Names match exactly, and the first of a repeated name counts.
+    Besides the verdict, a layout has the header's ``width``, the ``places`` of the required
+    columns and the ``other_places``, counted from 1. Names match exactly, and the first of a
+    repeated name counts.
     """
     places = []
     for header in REPORTING_HEADERS:
@@ -69,13 +71,14 @@ def file_layouts(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
             F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
             F.array_size("header").alias("width"),
             "places",
+            F.expr("array_except(sequence(1, array_size(header)), places) AS other_places"),
         )
     )
 
 
 def verdicts(layouts: DataFrame) -> DataFrame:
     """Whether each upload is ``accepted``, its ``missing_columns`` and its ``data_lines``."""
-    return layouts.drop("width", "places")
+    return layouts.select("upload_id", "accepted", "missing_columns", "data_lines")
 
 
 def parse_lines(upload_lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -84,38 +87,37 @@ def parse_lines(upload_lines: DataFrame, layouts: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``malformed`` (broken quotes or a wrong number of fields) or
     ``bad_number``. Lines that are not ok have no values and keep their ``line_text``.
     """
-    accepted = layouts.where("accepted").select("upload_id", "data_lines", "width", "places")
+    accepted = layouts.where("accepted").drop("accepted", "missing_columns")
     texts = {
         HEADER_COLUMNS[header]: F.expr(f"get(fields, places[{index}] - 1)")
         for index, header in enumerate(REPORTING_HEADERS)
     }
-    texts["other_fields"] = F.expr("filter(fields, (_, at) -> NOT array_contains(places, at + 1))")
+    texts["other_fields"] = F.expr("transform(other_places, place -> get(fields, place - 1))")
     status = F.when(F.expr("NOT array_size(fields) <=> width"), "malformed")
     for name, form in _NUMBER_FORMS.items():
         status = status.when(~F.col(name).rlike(form), "bad_number")
-    judged = (
-        _split_lines(upload_lines, accepted)
-        .withColumns(texts)
-        .withColumn("status", status.otherwise("ok"))
-    )
+    named = _split_lines(upload_lines, accepted).withColumns(texts)
+    judged = with_costly_column(named, "status", status.otherwise("ok"))
     values = {name: F.col(name) for name in VALUE_COLUMNS} | {
         "quantity": F.col("quantity").try_cast("int"),
         "unit_price": F.col("unit_price").try_cast("double"),
         "customer_id": F.substring_index("customer_id", ".", 1).try_cast("bigint"),
     }
     is_ok = F.col("status") == "ok"
-    return judged.select(
+    typed = F.when(is_ok, F.struct([value.alias(name) for name, value in values.items()]))
+    return with_costly_column(judged, "typed", typed).select(
         "upload_id",
         "line_no",
         "status",
-        *[F.when(is_ok, value).alias(name) for name, value in values.items()],
+        "typed.*",
         F.when(~is_ok, F.col("line_text")).alias("line_text"),
     )
 
 
 def _split_lines(upload_lines: DataFrame, files: DataFrame) -> DataFrame:
     """The data lines of ``files``, with their ``fields`` and the columns of their file."""
-    lines = join_lookup(upload_lines.where("line_no > 1"), files, "upload_id", "data_lines")
+    data = spread_if_small(upload_lines.where("line_no > 1"), "upload_id", "line_no")
+    lines = join_lookup(data, files, "upload_id", "data_lines")
     return with_costly_column(lines, "fields", csv_fields.data_fields(F.col("line_text")))
 
 

@@ -12,6 +12,7 @@ from basketlens.operators.reporting import reporting_lines
 from basketlens.sources.scratch import materialize, scratch_path
 from basketlens.sources.store import Store
 from basketlens.sources.tables import load_table, table_path
+from basketlens.sources.transactions import TransactionSource
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +44,5 @@ def reporting(
 
 def run_job(job: Callable[..., Store], spark: SparkSession, data_dir: str) -> Store:
     """Run a transaction job on the ledger, with a scratch folder for its output."""
-    return job(spark, table_path(data_dir, "invoice_lines"), scratch_path(spark), "parquet")
+    source = TransactionSource(table_path(data_dir, "invoice_lines"), "parquet")
+    return job(spark, source, scratch_path(spark))

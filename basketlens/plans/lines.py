@@ -69,7 +69,7 @@ def stock_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's exact median unit price."""
     lines = inputs.reporting(spark, data_dir, ["stock_code", "unit_price"])
-    return with_doubles(prices.median_prices(lines))
+    return with_doubles(prices.median_prices(prices.price_counts(lines)))
 
 
 def approx_product_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +82,5 @@ def price_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with a misplaced decimal point, its repair, and the total it would give."""
     shown = ["invoice_no", "stock_code", "customer_id", "invoice_date", "quantity", "unit_price"]
     lines = inputs.reporting(spark, data_dir, shown)
-    return with_doubles(prices.price_repairs(lines, materialize(prices.median_prices(lines))))
+    medians = materialize(prices.median_prices(prices.price_counts(lines)))
+    return with_doubles(prices.price_repairs(lines, medians))

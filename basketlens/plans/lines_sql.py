@@ -24,12 +24,13 @@ FROM ({REPORTING})
 
 PREPARED_LINES = f"""
 SELECT invoice_no, stock_code, description, quantity, invoice_date,
-    coalesce(repaired::DOUBLE, unit_price) AS unit_price, customer_id, country,
+    coalesce(repaired::DOUBLE, lines.unit_price) AS unit_price, customer_id, country,
     total::DOUBLE AS total_price,
     year(invoice_date)::INT AS year, month(invoice_date)::INT AS month,
     (isodow(invoice_date) - 1)::INT AS day_of_week, {rules.SEASON} AS season,
     {PRODUCT_CATEGORY} AS product_category, spend_tier, purchase_frequency
-FROM ({rules.price_checked(REPORTING, MEDIANS)}) JOIN ({rules.CUSTOMERS}) USING (customer_id)
+FROM ({rules.price_checked(REPORTING, MEDIANS)}) AS lines
+JOIN ({rules.CUSTOMERS}) USING (customer_id)
 """
 
 REJECTED_LINES = f"""

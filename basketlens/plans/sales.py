@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens.functions.columns import with_doubles
 from basketlens.jobs.reporting import dashboard_figures, write_dashboard
 from basketlens.operators import sales, statistics
-from basketlens.operators.reporting import prepared_lines
+from basketlens.operators.customers import ACTIVITY_COLUMNS
+from basketlens.operators.reporting import Preparation
 from basketlens.plans import inputs
 
 
+def _prepared_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    columns = [*ACTIVITY_COLUMNS, "stock_code", "quantity", "unit_price"]
+    return Preparation(inputs.reporting(spark, data_dir, columns)).numbers()
+
+
 def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, transactions and revenue, as numbers and as display text."""
     return with_doubles(sales.key_metrics(inputs.reporting(spark, data_dir, ["customer_id"])))
@@ -46,17 +52,17 @@ def seasonal_sales_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the prepared lines' numbers."""
-    return statistics.summary_statistics(prepared_lines(inputs.reporting(spark, data_dir)))
+    return statistics.summary_statistics(*_prepared_numbers(spark, data_dir))
 
 
 def approx_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary statistics with sketched quartiles."""
-    return statistics.approx_summary_statistics(prepared_lines(inputs.reporting(spark, data_dir)))
+    return statistics.approx_summary_statistics(*_prepared_numbers(spark, data_dir))
 
 
 def prepared_lines_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest prepared lines, as the dashboard shows them."""
-    return with_doubles(sales.first_lines(prepared_lines(inputs.reporting(spark, data_dir))))
+    return with_doubles(Preparation(inputs.reporting(spark, data_dir)).preview())
 
 
 def sales_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:

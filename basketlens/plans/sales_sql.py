@@ -56,8 +56,9 @@ SUMMARY_STATISTICS = f"WITH prepared AS ({PREPARED_LINES})" + " UNION ALL ".join
 )
 
 PREPARED_LINES_PREVIEW = f"""
-SELECT * FROM ({PREPARED_LINES})
-ORDER BY invoice_date, customer_id, {rules.RAW_COLUMNS}, total_price
+{PREPARED_LINES}
+ORDER BY invoice_date, customer_id, invoice_no, stock_code, description, quantity,
+    lines.unit_price, country
 LIMIT 5
 """
 

@@ -40,6 +40,29 @@ METRICS = ("recency", "frequency", "monetary")
 DIGITS = {"recency": "r", "frequency": "f", "monetary": "m"}
 SCORE_COLUMNS = (*METRICS, *DIGITS.values(), "rfm_score")
 
+# Every column that the library adds to a line at some point. Input columns must not use them.
+DERIVED_COLUMNS = (
+    *SCORE_COLUMNS,
+    "total_price",
+    "year",
+    "month",
+    "year_month",
+    "day_of_week",
+    "season",
+    "product_category",
+    "spend_tier",
+    "purchase_frequency",
+    "median_price",
+    "action",
+    "repaired_price",
+    "lines",
+    "copies",
+    "sold_at",
+    "reason",
+    "keyword",
+    "commit",
+)
+
 _TRANSACTION = (
     "invoice_no string, stock_code string, description string, quantity int, "
     "invoice_date string, unit_price double, customer_id bigint, country string"

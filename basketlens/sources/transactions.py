@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StringType, StructType
 
-from basketlens.functions.columns import quoted
-from basketlens.schema import HEADER_COLUMNS, REPORTING_HEADERS, SCORE_COLUMNS
+from basketlens.functions.dates import in_iso_form
+from basketlens.schema import DERIVED_COLUMNS, HEADER_COLUMNS, REPORTING_HEADERS
 
 INPUT_FORMATS = ("csv", "csv-lines", "parquet")
 
@@ -17,33 +18,25 @@ INPUT_FORMATS = ("csv", "csv-lines", "parquet")
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Exports often write whole numbers as 17850.0, so numbers are read wide and narrowed afterwards.
-_NUMBER_TYPES = {
+_CSV_TYPES = {
+    **dict.fromkeys(HEADER_COLUMNS.values(), StringType()),
     "quantity": DoubleType(),
     "unit_price": DoubleType(),
     "customer_id": DecimalType(38, 18),
 }
 
-# Columns that the library adds to a line. An extra input column of such a name gets a prefix.
-_DERIVED_COLUMNS = (
-    *SCORE_COLUMNS,
-    "total_price",
-    "year",
-    "month",
-    "year_month",
-    "day_of_week",
-    "season",
-    "product_category",
-    "spend_tier",
-    "purchase_frequency",
-    "median_price",
-    "action",
-    "repaired_price",
-    "copies",
-    "sold_at",
-    "reason",
-    "keyword",
-    "first_batch",
-)
+# The type of each known column, and SQL that converts it from any other.
+_CONVERSIONS = {
+    "invoice_no": ("string", "string(invoice_no)"),
+    "stock_code": ("string", "string(stock_code)"),
+    "quantity": (
+        "int",
+        "if(try_cast(quantity AS double) % 1 = 0,"
+        " try_cast(try_cast(quantity AS double) AS int), NULL)",
+    ),
+    "unit_price": ("double", "try_cast(unit_price AS double)"),
+    "customer_id": ("bigint", "try_cast(try_cast(customer_id AS decimal(38,18)) AS bigint)"),
+}
 
 
 class MissingColumnsError(ValueError):
@@ -54,55 +47,87 @@ class MissingColumnsError(ValueError):
         self.missing = list(missing)
 
 
-def read_transactions(
-    spark: SparkSession,
-    path: str,
-    input_format: str = "csv",
-    mapping: Mapping[str, str] | None = None,
-    required: Sequence[str] = REPORTING_HEADERS,
-) -> DataFrame:
-    """Read raw transactions under the library's column names and types.
-
-    ``mapping`` gives the input's own name for a usual header name, such as
-    ``{"CustomerID": "Account No"}``. Other columns pass through. An empty field or an unreadable
-    number is null, while ``NA`` is ordinary text. A customer id loses its fraction.
+@dataclass(frozen=True)
+class TransactionSource:
+    """Where a job's transactions lie, and how to read them.
 
-    Format ``csv`` allows line breaks inside quoted values, so each file is read by one task.
-    ``csv-lines`` promises one record per line, which lets Spark split large files.
+    Attributes:
+        path: A file, a folder of files or a pattern.
+        file_format: ``csv`` allows line breaks inside quoted values, so each file is read by one
+            task. ``csv-lines`` promises one record per line, which lets Spark split large files.
+            ``parquet`` is the third.
+        mapping: The input's own name for a usual header name, as in ``{"CustomerID": "Account"}``.
+        date_format: A Spark datetime pattern to accept besides the two usual forms.
+        infer_types: Spend a pass over CSV input on the types of its extra columns. Otherwise they
+            are text, and lose their punctuation like all text.
     """
-    if input_format not in INPUT_FORMATS:
-        raise ValueError(f"input_format must be one of {', '.join(INPUT_FORMATS)}")
-    if input_format == "parquet":
-        rows = spark.read.parquet(path)
-        columns = map_columns(rows.columns, mapping)
-        require_columns(columns, required)
-        return _with_standard_types(rows.toDF(*columns))
-
-    dialect = {**CSV_DIALECT, "multiLine": input_format == "csv"}
-    header = [name or "" for name in spark.read.csv(path, **dialect).first() or ()]
-    columns = map_columns(header, mapping)
-    require_columns(columns, required)
-    # Spark checks the header of every file against the schema, unless a name repeats in it.
-    repeats = len({name.lower() for name in header}) < len(header)
-    declared = StructType(
-        [
-            StructField(column if repeats else name, _NUMBER_TYPES.get(column, StringType()))
-            for name, column in zip(header, columns)
-        ]
-    )
-    rows = spark.read.csv(path, declared, header=True, enforceSchema=repeats, **dialect)
-    return _with_standard_types(rows.toDF(*columns))
-
-
-def map_columns(names: Sequence[str], mapping: Mapping[str, str] | None = None) -> list[str]:
+
+    path: str
+    file_format: str = "csv"
+    mapping: Mapping[str, str] = field(default_factory=dict)
+    date_format: str | None = None
+    infer_types: bool = False
+
+    def __post_init__(self):
+        if self.file_format not in INPUT_FORMATS:
+            raise ValueError(f"file_format must be one of {', '.join(INPUT_FORMATS)}")
+        if unknown := [header for header in self.mapping if header not in HEADER_COLUMNS]:
+            raise ValueError(f"Cannot map {', '.join(unknown)}, only {', '.join(HEADER_COLUMNS)}")
+
+    def read(self, spark: SparkSession, required: Sequence[str] = REPORTING_HEADERS) -> DataFrame:
+        """The raw rows under the library's column names and types; other columns pass through.
+
+        An empty field or an unreadable number is null, while ``NA`` is ordinary text. A customer
+        id loses its fraction. Input that lacks a ``required`` column is refused.
+        """
+        if self.file_format == "parquet":
+            rows = spark.read.parquet(self.path)
+            columns = map_columns(rows.columns, self.mapping)
+            require_columns(columns, required)
+        else:
+            header = [name or "" for name in self._csv(spark).first() or ()]
+            columns = map_columns(header, self.mapping)
+            require_columns(columns, required)
+            rows = self._csv_with_declared_schema(spark, header, columns)
+        return self._with_standard_types(rows.toDF(*columns))
+
+    def _csv(self, spark: SparkSession, **options) -> DataFrame:
+        multiline = self.file_format == "csv"
+        return spark.read.csv(self.path, multiLine=multiline, **CSV_DIALECT, **options)
+
+    def _csv_with_declared_schema(
+        self, spark: SparkSession, header: Sequence[str], columns: Sequence[str]
+    ) -> DataFrame:
+        other_types = [StringType()] * len(header)
+        if self.infer_types:
+            inferred = self._csv(spark, header=True, inferSchema=True).schema
+            other_types = [each.dataType for each in inferred]
+        # Spark checks the header of every file against the schema, unless a name repeats in it.
+        repeats = len({name.lower() for name in header}) < len(header)
+        schema = StructType()
+        for name, column, other_type in zip(header, columns, other_types):
+            schema.add(column if repeats else name, _CSV_TYPES.get(column, other_type))
+        return self._csv(spark, schema=schema, header=True, enforceSchema=repeats)
+
+    def _with_standard_types(self, rows: DataFrame) -> DataFrame:
+        types = dict(rows.dtypes)
+        converted = {
+            name: F.expr(conversion)
+            for name, (wanted, conversion) in _CONVERSIONS.items()
+            if types.get(name, wanted) != wanted
+        }
+        if self.date_format:
+            converted["invoice_date"] = in_iso_form(F.col("invoice_date"), self.date_format)
+        return rows.withColumns(converted)
+
+
+def map_columns(names: Sequence[str], mapping: Mapping[str, str]) -> list[str]:
     """The library's name for each of the input's ``names``.
 
     A mapped column is sought only under its mapped name, any other under its usual header name
-    or the library's own. Where a name repeats, the first counts.
+    or the library's own. Where a name repeats, the first counts. An extra column whose name is
+    taken, such as ``Year``, gets the prefix ``source_``.
     """
-    mapping = mapping or {}
-    if unknown := [header for header in mapping if header not in HEADER_COLUMNS]:
-        raise ValueError(f"Cannot map {', '.join(unknown)}: known are {', '.join(HEADER_COLUMNS)}")
     sought = {}
     for header, column in HEADER_COLUMNS.items():
         if header not in mapping:
@@ -110,7 +135,7 @@ def map_columns(names: Sequence[str], mapping: Mapping[str, str] | None = None)
     sought.update({source: HEADER_COLUMNS[header] for header, source in mapping.items()})
 
     columns: list[str] = []
-    taken = {"", *HEADER_COLUMNS.values(), *_DERIVED_COLUMNS}
+    taken = {"", *HEADER_COLUMNS.values(), *DERIVED_COLUMNS}
     for name in names:
         column = sought.get(name)
         if column is None or column in columns:
@@ -132,21 +157,3 @@ def write_transactions(rows: DataFrame, path: str) -> None:
     """Write raw transactions as CSV files with the usual header. ``path`` must be new."""
     headers = {column: header for header, column in HEADER_COLUMNS.items()}
     rows.withColumnsRenamed(headers).write.csv(path, header=True, **CSV_DIALECT)
-
-
-def _with_standard_types(rows: DataFrame) -> DataFrame:
-    quantity = "try_cast(quantity AS double)"
-    conversions = {
-        "quantity": ("int", f"if({quantity} % 1 = 0, try_cast({quantity} AS int), NULL)"),
-        "unit_price": ("double", "try_cast(unit_price AS double)"),
-        "customer_id": ("bigint", "try_cast(try_cast(customer_id AS decimal(38,18)) AS bigint)"),
-    }
-    for name in ("invoice_no", "stock_code", "description"):
-        conversions[name] = ("string", f"cast({quoted(name)} AS string)")
-    return rows.withColumns(
-        {
-            name: F.expr(conversions[name][1])
-            for name, dtype in rows.dtypes
-            if name in conversions and dtype != conversions[name][0]
-        }
-    )

@@ -9,7 +9,7 @@ from basketlens.functions.text import reporting_text
 from basketlens.models.segmentation import SegmentModel
 from basketlens.operators.cleaning import scoring_lines, valid_lines
 from basketlens.operators.customers import attach_scores, score_customers
-from basketlens.operators.prices import median_prices, price_repairs
+from basketlens.operators.prices import median_prices, price_counts, price_repairs
 from basketlens.operators.reporting import reporting_customers, reporting_lines
 from basketlens.schema import DIGITS, METRICS
 from basketlens.sources.store import Commit
@@ -22,8 +22,11 @@ def tag_sales(job: StreamJob, feed_path: str, history_path: str) -> StreamJob:
 
     Tables: ``tagged_sales`` and the fixed ``scores``.
     """
-    history = _history(job, history_path)
-    scores = job.fixed("scores", lambda: score_customers(scoring_lines(history)))
+
+    def history_scores() -> DataFrame:
+        return score_customers(scoring_lines(_history(job, history_path)))
+
+    scores = job.fixed("scores", history_scores)
     sales = _deliveries(job, feed_path).select(
         "delivery_id", "customer_id", "invoice_date", "total_price"
     )
@@ -36,10 +39,12 @@ def alert_prices(job: StreamJob, feed_path: str, history_path: str) -> StreamJob
 
     Tables: ``price_alerts`` and the fixed ``medians``.
     """
-    history = _history(job, history_path)
-    medians = job.fixed(
-        "medians", lambda: median_prices(reporting_lines(history, ["stock_code", "unit_price"]))
-    )
+
+    def history_medians() -> DataFrame:
+        lines = reporting_lines(_history(job, history_path), ["stock_code", "unit_price"])
+        return median_prices(price_counts(lines))
+
+    medians = job.fixed("medians", history_medians)
     prices = _deliveries(job, feed_path).select(
         "delivery_id", reporting_text("stock_code").alias("stock_code"), "quantity", "unit_price"
     )
@@ -55,10 +60,12 @@ def segment_requests(job: StreamJob, requests_path: str, history_path: str) -> S
 
     Tables: ``answers`` and the fixed ``model``.
     """
-    history = _history(job, history_path)
-    model = SegmentModel.from_table(
-        job.fixed("model", lambda: SegmentModel.given(reporting_customers(history)).to_table(job.spark))
-    )
+
+    def history_model() -> DataFrame:
+        customers = reporting_customers(_history(job, history_path))
+        return SegmentModel.given(customers).to_table(job.spark)
+
+    model = SegmentModel.from_table(job.fixed("model", history_model))
 
     def write(requests: DataFrame, commit: Commit) -> None:
         answers = model.answer(requests).select("request_id", "status", "segment", "segment_color")

@@ -7,6 +7,7 @@ from basketlens.jobs import incremental
 from basketlens.plans import customers_sql, feeds_sql
 from basketlens.sources.store import Commit
 from basketlens.sources.tables import table_path
+from basketlens.sources.transactions import TransactionSource
 from tests.support import assert_matches_sql
 
 
@@ -23,7 +24,8 @@ def stopped_after_writing(job, *arguments):
 
 
 def test_batch_by_batch_with_repeats_and_stops(spark, awkward_dir, tmp_path):
-    history, feed = (table_path(awkward_dir, name) for name in ("invoice_lines", "invoice_feed"))
+    history = TransactionSource(table_path(awkward_dir, "invoice_lines"), "parquet")
+    feed = table_path(awkward_dir, "invoice_feed")
     ledger_path, scores_path, sales_path = (str(tmp_path / name) for name in "abc")
 
     def refresh():
@@ -32,7 +34,7 @@ def test_batch_by_batch_with_repeats_and_stops(spark, awkward_dir, tmp_path):
         customers = scores.latest("customers").drop("last_purchase")
         return with_doubles(customers), with_doubles(sales.latest("monthly_sales"))
 
-    ledger = incremental.start_ledger(spark, history, ledger_path, "parquet")
+    ledger = incremental.start_ledger(spark, history, ledger_path)
     starting, _ = refresh()
     assert_matches_sql(starting.drop("initial_score"), customers_sql.CUSTOMER_RFM_SCORES, awkward_dir)
 
@@ -40,7 +42,7 @@ def test_batch_by_batch_with_repeats_and_stops(spark, awkward_dir, tmp_path):
     stopped_after_writing(incremental.refresh_customer_scores, spark, ledger_path, scores_path)
     stopped_after_writing(incremental.refresh_monthly_sales, spark, ledger_path, sales_path)
     refresh()
-    incremental.start_ledger(spark, history, ledger_path, "parquet")
+    incremental.start_ledger(spark, history, ledger_path)
     incremental.merge_batches(spark, feed, ledger_path, [1])
     stopped_after_writing(incremental.merge_batches, spark, feed, ledger_path, [2])
     incremental.merge_batches(spark, feed, ledger_path)

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from basketlens.cli import BATCH_JOBS, STREAMS, build_parser, main
 from basketlens.jobs import reporting, scoring, segmentation, uploads
 from basketlens.operators.cleaning import screen_rows, valid_lines
-from basketlens.operators.prices import repair_prices
+from basketlens.operators.prices import median_prices, price_counts, repair_prices
 from basketlens.operators.quality import rejected_rows
 from basketlens.plans import customers_sql, inputs, lines_sql, sales_sql
 from basketlens.sources.store import Commit, Store
-from basketlens.sources.transactions import MissingColumnsError, write_transactions
+from basketlens.sources.transactions import (
+    MissingColumnsError,
+    TransactionSource,
+    write_transactions,
+)
 from tests.awkward_data import BAD_DATES, HEADER
 from tests.support import Line, assert_matches_sql, bag, raw_lines, write_table, write_tables
 
@@ -21,7 +25,7 @@ from tests.support import Line, assert_matches_sql, bag, raw_lines, write_table,
 def awkward_csv(spark, awkward_dir, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("csv") / "transactions")
     write_transactions(inputs.raw(spark, awkward_dir).repartition(3), path)
-    return path
+    return TransactionSource(path)
 
 
 def test_scoring_job_survives_a_stop_and_a_rerun(spark, awkward_csv, awkward_dir, tmp_path):
@@ -83,15 +87,15 @@ def test_extra_columns_take_part_in_cleaning(spark, tmp_path, command, table, cl
 def test_jobs_refuse_incomplete_input_before_writing(spark, tmp_path, job):
     (tmp_path / "in.csv").write_text("InvoiceNo,StockCode,Description,InvoiceDate,UnitPrice\n")
     with pytest.raises(MissingColumnsError, match="CustomerID, Quantity"):
-        job(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+        job(spark, TransactionSource(str(tmp_path / "in.csv")), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
 def test_running_a_month_again_replaces_only_that_month(spark, tmp_path):
     def run(name, price, sold_in, months=None):
         lines = [Line(str(m), invoice_date=f"{m}/5/2024 9:00", unit_price=price) for m in sold_in]
-        source = write_table(tmp_path / name, "invoice_lines", lines)
-        store = scoring.backfill_snapshots(spark, source, tmp_path / "out", "parquet", months=months)
+        source = TransactionSource(write_table(tmp_path / name, "invoice_lines", lines), "parquet")
+        store = scoring.backfill_snapshots(spark, source, str(tmp_path / "out"), months)
         return sorted(scoring.read_snapshots(store).select("year_month", "monetary").collect())
 
     assert run("a", 1.0, (1, 2, 4)) == [("2024-01", 1), ("2024-02", 2), ("2024-04", 3)]
@@ -135,10 +139,11 @@ def test_copies_of_one_row_are_rejected_by_many_tasks(spark):
 def test_repair_changes_totals_only_on_request(spark):
     prices = (2.0, 2.0, 2.0, 250.0, 0.01)
     lines = valid_lines(raw_lines(spark, [Line(str(n), unit_price=p) for n, p in enumerate(prices)]))
+    medians = median_prices(price_counts(lines))
 
     def repaired(recompute_total):
-        rows = repair_prices(lines, recompute_total).where("invoice_no > '2'").orderBy("invoice_no")
-        return rows.selectExpr("unit_price", "double(total_price)").collect()
+        rows = repair_prices(lines.where("invoice_no > '2'"), medians, recompute_total)
+        return rows.orderBy("invoice_no").selectExpr("unit_price", "double(total_price)").collect()
 
     assert repaired(False) == [(2.5, 250.0), (1.0, 0.01)]
     assert repaired(True) == [(2.5, 2.5), (1.0, 1.0)]

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators.joins import attach_scalars, fits_broadcast, join_lookup, unseen_rows
+from basketlens.operators.joins import attach_scalars, join_lookup, unseen_rows
+from basketlens.operators.sizing import fits_broadcast
 from basketlens.sources.scratch import materialize
 from tests.support import CLUSTER_LIKE, bag, frame, session_settings
 

@@ -6,23 +6,22 @@ from types import SimpleNamespace
 
 import pytest
 
-from basketlens.schema import SCORING_HEADERS, TRANSACTION_COLUMNS
+from basketlens.schema import REPORTING_HEADERS, SCORING_HEADERS, TRANSACTION_COLUMNS
 from basketlens.sources.scratch import materialize, shared_folder
 from basketlens.sources.store import Store
 from basketlens.sources.transactions import (
     MissingColumnsError,
-    map_columns,
-    read_transactions,
+    TransactionSource,
     write_transactions,
 )
 from tests.awkward_data import DESCRIPTIONS, HEADER
 from tests.support import Line, bag, raw_lines
 
 
-def read_text(spark, folder, *contents, **options):
+def read_text(spark, folder, *contents, required=REPORTING_HEADERS, **options):
     for number, content in enumerate(contents):
         (folder / f"{number}.csv").write_bytes(content.encode())
-    return read_transactions(spark, str(folder), **options)
+    return TransactionSource(str(folder), **options).read(spark, required)
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
@@ -31,15 +30,15 @@ def test_awkward_text_survives_csv(spark, tmp_path):
     rows += [Line(**{name: None}) for name in Line._fields] + [Line(unit_price=0.1 + 0.2)]
     original = raw_lines(spark, rows).repartition(3)
     write_transactions(original, str(tmp_path / "csv"))
-    read = read_transactions(spark, str(tmp_path / "csv"))
+    read = TransactionSource(str(tmp_path / "csv")).read(spark)
     assert read.dtypes == original.dtypes
     assert bag(read) == bag(original)
 
 
-@pytest.mark.parametrize("input_format", ["csv", "csv-lines"])
-def test_numbers_and_gaps_in_a_spreadsheet_export(spark, tmp_path, input_format):
+@pytest.mark.parametrize("file_format", ["csv", "csv-lines"])
+def test_numbers_and_gaps_in_a_spreadsheet_export(spark, tmp_path, file_format):
     lines = ["\ufeff" + HEADER, "1,K,NA,6.0,soon,NaN,17850.9,", "2,K,MUG,2.5,,two,17850.0, X "]
-    first, second = read_text(spark, tmp_path, "\r\n".join(lines), input_format=input_format).collect()
+    first, second = read_text(spark, tmp_path, "\r\n".join(lines), file_format=file_format).collect()
     assert first[:5] == ("1", "K", "NA", 6, "soon") and first[6:] == (17850, None)
     assert math.isnan(first.unit_price)
     assert second == ("2", "K", "MUG", None, None, None, 17850, " X ")
@@ -63,6 +62,16 @@ def test_mapping_renames_and_other_columns_pass_through(spark, tmp_path):
     }
 
 
+def test_a_further_date_format_and_inferred_types(spark, tmp_path):
+    lines = [f"007,K,MUG,2,{date},1.5,7,X,0.15" for date in ("10.03.2024 02:30", "31.02.2024 09:00")]
+    content = "\n".join([HEADER + ",Discount", *lines])
+    rows = read_text(spark, tmp_path, content, date_format="dd.MM.yyyy HH:mm", infer_types=True)
+    assert rows.select("invoice_no", "invoice_date", "Discount").collect() == [
+        ("007", "2024-03-10 02:30:00", 0.15),
+        ("007", "31.02.2024 09:00", 0.15),
+    ]
+
+
 def test_the_first_of_a_repeated_name_counts(spark, tmp_path):
     rows = read_text(spark, tmp_path, HEADER + ",Quantity\n1,K,MUG,2,soon,1.5,7,X,9")
     assert rows.columns == [*TRANSACTION_COLUMNS, "source_Quantity"]
@@ -77,7 +86,7 @@ def test_all_missing_columns_are_named(spark, tmp_path):
 
 def test_only_known_columns_can_be_mapped():
     with pytest.raises(ValueError, match="Cannot map Client"):
-        map_columns(["a"], {"Client": "a"})
+        TransactionSource("in.csv", mapping={"Client": "a"})
 
 
 def test_files_whose_columns_differ_in_order_are_refused(spark, tmp_path):
