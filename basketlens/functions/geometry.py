@@ -33,6 +33,15 @@ def squared_distances_to(columns: Sequence[str], centres: str) -> str:
     return f"transform({centres}, centre -> {_sum_of_squares(columns, coordinates)})"
 
 
+def squared_distances_to_first(columns: Sequence[str], centres: str, count: int) -> str:
+    """A compiled :func:`squared_distances_to` for up to ``count`` centres; null for absent ones."""
+    distances = [
+        _sum_of_squares(columns, [f"get({centres}, {n})[{axis}]" for axis in range(len(columns))])
+        for n in range(count)
+    ]
+    return f"array({', '.join(distances)})"
+
+
 def nearest_index(distances: str) -> str:
     """SQL for the index, from 0, of the first smallest of ``distances``; null if there are none."""
     return f"int(array_position({distances}, array_min({distances})) - 1)"

@@ -13,15 +13,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.dates import calendar_days
-from basketlens.functions.money import sum_or_zero
-from basketlens.functions.text import scoring_text
+from basketlens.operators import updates
 from basketlens.operators.cleaning import as_lines, complete_sales, with_sale_time
-from basketlens.operators.customers import with_recency, with_scores
 from basketlens.operators.joins import unseen_rows
-from basketlens.operators.sales import with_growth, with_year_month
-from basketlens.schema import HEADER_COLUMNS, SCORE_COLUMNS, TRANSACTION_COLUMNS
-from basketlens.sources.scratch import materialize
+from basketlens.operators.sales import with_year_month
+from basketlens.schema import HEADER_COLUMNS, TRANSACTION_COLUMNS
+from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Commit, Store
 from basketlens.sources.tables import read_table
 from basketlens.sources.transactions import TransactionSource
@@ -29,6 +26,9 @@ from basketlens.sources.transactions import TransactionSource
 # A line is known by its eight raw values, so the ledger keeps the date's text as well.
 _LINE_IDENTITY = [name if name != "invoice_date" else "date_text" for name in TRANSACTION_COLUMNS]
 
+# Makes the next state of a table from ledger lines, and may add side tables to the commit.
+_Step = Callable[[DataFrame, Commit], DataFrame]
+
 
 def start_ledger(spark: SparkSession, source: TransactionSource, ledger_path: str) -> Store:
     """Start the ledger with the valid lines of past transactions, unless it has been started.
@@ -45,6 +45,7 @@ def start_ledger(spark: SparkSession, source: TransactionSource, ledger_path: st
     return ledger
 
 
+@scratch_scope()
 def merge_batches(
     spark: SparkSession, feed_path: str, ledger_path: str, batches: Sequence[int] | None = None
 ) -> Store:
@@ -82,13 +83,26 @@ def ledger_lines(ledger: Store) -> DataFrame:
     return ledger.appended("lines").select(*TRANSACTION_COLUMNS, "total_price", "first_batch")
 
 
+@scratch_scope()
 def refresh_customer_scores(spark: SparkSession, ledger_path: str, output_path: str) -> Store:
     """Update and insert customers from the ledger's new lines, then age and rank everyone again.
 
     Tables: ``customers``, and ``invoices``, which keeps an invoice that is spread over batches
     from counting twice.
     """
-    return _follow(Store(spark, ledger_path), Store(spark, output_path), "customers", _add_scores)
+    store = Store(spark, output_path)
+
+    def start(lines: DataFrame, commit: Commit) -> DataFrame:
+        invoices = commit.write("invoices", updates.customer_invoices(lines))
+        return updates.starting_scores(lines, invoices)
+
+    def update(lines: DataFrame, commit: Commit) -> DataFrame:
+        arrived = materialize(updates.customer_invoices(lines))
+        unseen = unseen_rows(arrived, store.appended("invoices"), arrived.columns)
+        invoices = commit.write("invoices", unseen)
+        return updates.updated_scores(store.latest("customers"), lines, invoices)
+
+    return _follow(Store(spark, ledger_path), store, "customers", start, update)
 
 
 def refresh_monthly_sales(spark: SparkSession, ledger_path: str, output_path: str) -> Store:
@@ -96,7 +110,14 @@ def refresh_monthly_sales(spark: SparkSession, ledger_path: str, output_path: st
 
     Table: ``monthly_sales``.
     """
-    return _follow(Store(spark, ledger_path), Store(spark, output_path), "monthly_sales", _add_sales)
+    store = Store(spark, output_path)
+    return _follow(
+        Store(spark, ledger_path),
+        store,
+        "monthly_sales",
+        start=lambda lines, _: updates.starting_months(lines),
+        update=lambda lines, _: updates.updated_months(store.latest("monthly_sales"), lines),
+    )
 
 
 def _ledger_rows(sales: DataFrame) -> DataFrame:
@@ -104,59 +125,15 @@ def _ledger_rows(sales: DataFrame) -> DataFrame:
     return with_year_month(as_lines(timed.where("sold_at IS NOT NULL")))
 
 
-def _follow(
-    ledger: Store,
-    store: Store,
-    table: str,
-    add: Callable[[DataFrame, Store | None, Commit], DataFrame],
-) -> Store:
-    """Bring ``table`` up to date: first with the starting lines, then with all later ones.
-
-    ``add`` makes the new table from new lines and the store so far, which at first is ``None``.
-    """
+def _follow(ledger: Store, store: Store, table: str, start: _Step, update: _Step) -> Store:
+    """Bring ``table`` up to date: ``start`` it from the starting lines, ``update`` with others."""
     available = list(ledger.commits("lines"))
     if store.newest(table) is None:
         starting = ledger.read("lines", available[-1:])
         with store.commit(ledger_commit=available[-1].number) as commit:
-            commit.write(table, add(starting, None, commit))
+            commit.write(table, start(starting, commit))
     taken = store.newest(table).notes["ledger_commit"]
     if waiting := [commit for commit in available if commit.number > taken]:
         with store.commit(ledger_commit=waiting[0].number) as commit:
-            commit.write(table, add(ledger.read("lines", waiting), store, commit))
+            commit.write(table, update(ledger.read("lines", waiting), commit))
     return store
-
-
-def _add_scores(lines: DataFrame, so_far: Store | None, commit: Commit) -> DataFrame:
-    invoices = lines.select("customer_id", scoring_text("invoice_no").alias("invoice_no")).distinct()
-    if so_far:
-        invoices = unseen_rows(materialize(invoices), so_far.appended("invoices"), invoices.columns)
-    parts = lines.selectExpr(
-        "customer_id",
-        "invoice_date AS last_purchase",
-        "total_price AS monetary",
-        "string(NULL) AS initial_score",
-    ).unionByName(
-        commit.write("invoices", invoices).selectExpr("customer_id", "1L AS frequency"),
-        allowMissingColumns=True,
-    )
-    if so_far:
-        parts = parts.unionByName(so_far.latest("customers").select(parts.columns))
-    activity = parts.groupBy("customer_id").agg(
-        *[F.max(name).alias(name) for name in ("last_purchase", "initial_score")],
-        *[F.sum(name).alias(name) for name in ("frequency", "monetary")],
-    )
-    scores = with_scores(with_recency(materialize(activity), calendar_days))
-    initial_score = F.col("initial_score" if so_far else "rfm_score").alias("initial_score")
-    return scores.select("customer_id", *SCORE_COLUMNS, initial_score, "last_purchase")
-
-
-def _add_sales(lines: DataFrame, so_far: Store | None, _: Commit) -> DataFrame:
-    parts = lines.selectExpr("year_month", "1L AS lines", "total_price AS revenue")
-    is_added = F.lit(so_far is not None)
-    parts = parts.withColumns(
-        {f"added_{name}": F.when(is_added, F.col(name)) for name in ("lines", "revenue")}
-    )
-    if so_far:
-        parts = parts.unionByName(so_far.latest("monthly_sales").drop("growth"))
-    totals = [sum_or_zero(name).alias(name) for name in parts.drop("year_month").columns]
-    return with_growth(parts.groupBy("year_month").agg(*totals))

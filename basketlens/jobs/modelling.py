@@ -15,7 +15,7 @@ from basketlens.models.scaling import scale_over_lines
 from basketlens.operators.sampling import sample_rows
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Store
 from basketlens.sources.tables import literal_table
 
@@ -33,6 +33,7 @@ CASE_COLUMNS = (
 Figures = dict[str, float | None]
 
 
+@scratch_scope()
 def compare_models(
     spark: SparkSession, input_path: str, output_path: str, sample_size: int | None = None
 ) -> Store:
@@ -70,6 +71,7 @@ def predict_scores(
     return write_predictions(Store(spark, input_path).latest("scored_lines"), output_path, model)
 
 
+@scratch_scope()
 def write_predictions(lines: DataFrame, output_path: str, model: str) -> Store:
     """:func:`predict_scores` for scored lines that are at hand as a DataFrame."""
     if model not in CLASSIFIERS:
@@ -83,6 +85,7 @@ def write_predictions(lines: DataFrame, output_path: str, model: str) -> Store:
     return store
 
 
+@scratch_scope()
 def holdout_metrics(lines: DataFrame, folds: int = 5) -> DataFrame:
     """Accuracy and weighted F1 of each classifier on one in ``folds`` customers, unseen by it.
 

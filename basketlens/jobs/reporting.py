@@ -11,11 +11,12 @@ from basketlens.operators.customers import reporting_rfm
 from basketlens.operators.reporting import Preparation, reporting_lines
 from basketlens.operators.statistics import summary_statistics
 from basketlens.parallel import concurrently
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Store
 from basketlens.sources.transactions import TransactionSource
 
 
+@scratch_scope()
 def prepare_lines(spark: SparkSession, source: TransactionSource, output_path: str) -> Store:
     """Clean transactions for reports, repair prices, and add calendar and customer attributes.
 
@@ -35,6 +36,7 @@ def prepare_lines(spark: SparkSession, source: TransactionSource, output_path: s
     return store
 
 
+@scratch_scope()
 def write_dashboard(spark: SparkSession, source: TransactionSource, output_path: str) -> Store:
     """Write the tables of the sales dashboard, all from one cleaning of the input.
 
@@ -65,7 +67,8 @@ def write_dashboard(spark: SparkSession, source: TransactionSource, output_path:
 
 def dashboard_figures(store: Store) -> DataFrame:
     """The charted figures of a written dashboard, as ``report``, ``label`` and ``value``."""
-    figures = ", ".join(f"'{name}', double({name})" for name in ("customers", "transactions", "revenue"))
+    names = ("customers", "transactions", "revenue")
+    figures = ", ".join(f"'{name}', double({name})" for name in names)
     series = "stack(2, 'monthly_sales', year_month, revenue, 'monthly_growth', year_month, growth)"
     return (
         store.latest("key_metrics")

@@ -21,11 +21,12 @@ from basketlens.operators.history import monthly_snapshots
 from basketlens.operators.quality import rejected_rows
 from basketlens.parallel import concurrently
 from basketlens.schema import SCORE_COLUMNS, SCORING_HEADERS
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Store
 from basketlens.sources.transactions import TransactionSource
 
 
+@scratch_scope()
 def score_lines(spark: SparkSession, source: TransactionSource, output_path: str) -> Store:
     """Clean transactions and write every line with its customer's metrics and score.
 
@@ -58,6 +59,7 @@ def quarantine_rows(spark: SparkSession, source: TransactionSource, output_path:
     return store
 
 
+@scratch_scope()
 def backfill_snapshots(
     spark: SparkSession,
     source: TransactionSource,

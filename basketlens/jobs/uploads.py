@@ -1,4 +1,4 @@
-"""Jobs over uploaded files. Their input folder holds the tables ``uploads`` and ``upload_lines``."""
+"""Jobs over uploaded files. Their input folder has the tables ``uploads`` and ``upload_lines``."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from basketlens.functions.columns import with_doubles
 from basketlens.operators.joins import join_lookup
 from basketlens.operators.uploads import file_layouts, parse_lines, upload_customers, verdicts
 from basketlens.parallel import concurrently
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Store
 from basketlens.sources.tables import load_table
 
 
+@scratch_scope()
 def ingest_uploads(
     spark: SparkSession, input_path: str, output_path: str, upload_ids: Sequence[int] | None = None
 ) -> Store:
@@ -53,6 +54,7 @@ def read_loaded(store: Store, table: str) -> DataFrame:
     return rows.drop("commit", "newest")
 
 
+@scratch_scope()
 def analyse_uploads(
     spark: SparkSession, input_path: str, output_path: str, upload_ids: Sequence[int] | None = None
 ) -> Store:

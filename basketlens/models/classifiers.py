@@ -15,7 +15,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.geometry import nearest_index, squared_distances_to
+from basketlens.functions.geometry import nearest_index, squared_distances
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
 from basketlens.sources.scratch import cached, materialize
@@ -29,9 +29,9 @@ FEATURES = (*METRICS, "total_price", "quantity")
 # of the line itself need few. The grid has at most 524,288 cells however many lines there are.
 TREE_BINS = (32, 32, 32, 4, 4)
 
-# A forest makes a few heavy passes over the cells, boosting very many light ones.
-_FOREST_CELLS_PER_TASK = 8_000
-_BOOSTING_CELLS_PER_TASK = 32_000
+# A forest and a prediction make a few heavy passes over the cells, boosting very many light ones.
+_CELLS_PER_HEAVY_TASK = 8_000
+_CELLS_PER_LIGHT_TASK = 32_000
 
 
 def label_index(counted: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def label_index(counted: DataFrame) -> DataFrame:
 
 def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> Predictor:
     """Multinomial logistic regression with intercepts and no penalty, on the exact features."""
-    scores = _scores(lines)
+    cases = materialize(_cases(lines, FEATURES))
+    scores = _scores(cases)
     if len(scores) < 2:
         return _always(scores)
     estimator = LogisticRegression(
@@ -61,8 +62,7 @@ def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> Predictor:
         # A block's margins have one column per class; small blocks keep them in the CPU cache.
         maxBlockSizeInMB=0.03,
     )
-    with cached(_cases(lines, FEATURES)) as cases:
-        model = estimator.fit(_with_label(_with_vector(cases, FEATURES), scores))
+    model = estimator.fit(_with_label(_with_vector(cases, FEATURES), scores))
 
     def predict(rows: DataFrame) -> DataFrame:
         predicted = model.transform(_with_vector(rows, FEATURES))
@@ -80,7 +80,7 @@ def fit_forest(lines: DataFrame, trees: int = 100, depth: int = 5, seed: int = S
         )
         return estimator.fit(_with_label(cases, scores)).transform
 
-    return _fit_on_grid(lines, label_cells, _FOREST_CELLS_PER_TASK)
+    return _fit_on_grid(lines, label_cells, _CELLS_PER_HEAVY_TASK)
 
 
 def fit_boosted_trees(
@@ -115,8 +115,8 @@ def fit_boosted_trees(
     def label_cells(cases: DataFrame, scores: Sequence[str]) -> Predictor:
         places = range(len(scores[0]))
         models = concurrently(lines.sparkSession, *[partial(fit_digit, cases, at) for at in places])
-        known = ", ".join(f"array({', '.join(score)})" for score in scores)
-        gaps = squared_distances_to([f"digit_{place}" for place in places], f"array({known})")
+        known = [tuple(map(float, score)) for score in scores]
+        gaps = squared_distances([f"digit_{place}" for place in places], known)
 
         def predict(cells: DataFrame) -> DataFrame:
             for model in models:
@@ -126,7 +126,7 @@ def fit_boosted_trees(
 
         return predict
 
-    return _fit_on_grid(lines, label_cells, _BOOSTING_CELLS_PER_TASK)
+    return _fit_on_grid(lines, label_cells, _CELLS_PER_LIGHT_TASK)
 
 
 CLASSIFIERS: dict[str, Callable[[DataFrame], Predictor]] = {
@@ -146,22 +146,25 @@ def _fit_on_grid(
     Trees only ever see which bin a value is in. Counting lines per cell once makes the many
     passes of training, and the cost of walking the trees, independent of the size of the input.
     """
-    scores = _scores(lines)
-    if len(scores) < 2:
-        return _always(scores)
+    if lines.isEmpty():
+        return _always([])
     bins = [f"{feature}_bin" for feature in FEATURES]
     binning = QuantileDiscretizer(
         inputCols=list(FEATURES), outputCols=bins, numBucketsArray=list(TREE_BINS)
     ).fit(lines)
     cells = materialize(_cases(binning.transform(lines), bins))
-    tasks = 1 + cells.count() // cells_per_task
-    in_fixed_order = cells.repartition(tasks, *bins).sortWithinPartitions(*bins, "rfm_score")
-    with cached(in_fixed_order) as cases:
+    scores = _scores(cells)
+    if len(scores) < 2:
+        return _always(scores)
+    size = cells.count()
+    dealt = cells.repartition(1 + size // cells_per_task, *bins)
+    # A seed gives the same trees only if the rows come in the same order.
+    with cached(dealt.sortWithinPartitions(*bins, "rfm_score")) as cases:
         with_prediction = label_cells(_with_vector(cases, bins), scores)
 
     def predict(rows: DataFrame) -> DataFrame:
         binned = binning.transform(rows)
-        used = binned.select(bins).distinct().repartition(tasks)
+        used = binned.select(bins).distinct().repartition(1 + size // _CELLS_PER_HEAVY_TASK)
         answers = with_prediction(_with_vector(used, bins)).select(*bins, "prediction")
         predicted = binned.join(F.broadcast(materialize(answers)), bins)
         return predicted.select(*rows.columns, _score_of(F.col("prediction"), scores))
@@ -173,9 +176,9 @@ def _cases(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.groupBy(*columns, "rfm_score").agg(F.count("*").alias("lines"))
 
 
-def _scores(lines: DataFrame) -> list[str]:
+def _scores(cases: DataFrame) -> list[str]:
     """The scores that occur, in label order."""
-    labels = label_index(_cases(lines, [])).select("label", "rfm_score")
+    labels = label_index(cases).select("label", "rfm_score")
     return [score for _, score in sorted(labels.collect())]
 
 

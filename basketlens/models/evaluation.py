@@ -44,9 +44,11 @@ def mean_silhouette(points: Points, cluster: str = "cluster") -> float | None:
         F.expr(f"sum({weight} * ({length}))"),
         *[F.expr(f"sum({weight} * {name}) / sum({weight})") for name in points.columns],
     )
+    # The summed squared lengths are each cluster's cost around the origin.
     origin = (0.0,) * len(points.columns)
     clusters = [
-        Cluster(origin, size, tuple(mean), cost) for _, size, cost, *mean in sorted(moments.collect())
+        Cluster(origin, size, tuple(mean), cost)
+        for _, size, cost, *mean in sorted(moments.collect())
     ]
     each = silhouette(points.columns, clusters, cluster)
     return points.rows.selectExpr(f"sum({weight} * {each}) / sum({weight})").first()[0]

@@ -10,6 +10,7 @@ centres come from a grid summary of bounded size, which leaves few passes to mak
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -18,7 +19,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.geometry import Point, nearest_centre, nearest_index, squared_distances
+from basketlens.functions.geometry import (
+    Point,
+    nearest_centre,
+    nearest_index,
+    squared_distances,
+    squared_distances_to_first,
+)
 from basketlens.models.seeding import seed_centres, squared_gaps
 
 SEED = 42
@@ -29,10 +36,10 @@ TOLERANCE = 1e-4
 NO_SHIFT = 1e-12
 
 SEED_ATTEMPTS = 10
-MAX_CELLS = 2048
+MAX_CELLS = 4096
 # Grid cells per unit near the origin, finest first. Cells widen in proportion to their distance
 # from it, so even extreme points add few cells to the coarsest grid.
-_RESOLUTIONS = (256, 128, 64, 16, 4, 1)
+_RESOLUTIONS = (128, 64, 32, 16, 4, 1)
 
 
 @dataclass(frozen=True)
@@ -74,15 +81,15 @@ def measure(points: Points, fits: Sequence[Sequence[Point]]) -> list[list[Cluste
     measured = [[Cluster(centre, 0, centre, 0.0) for centre in centres] for centres in fits]
     if not any(fits):
         return measured
-    per_fit = ", ".join(squared_distances(points.columns, centres) for centres in fits)
+    # The centres are data rather than code, so that every pass reuses the same compiled plan.
+    all_centres = f"from_json('{json.dumps(fits)}', 'array<array<array<double>>>')"
+    distances = squared_distances_to_first(points.columns, "centres", max(map(len, fits)))
+    figures = ["sum(weight * array_min(distances))", *_weight_and_mean(points.columns)]
     totals = (
-        points.rows.selectExpr(
-            *points.columns,
-            f"{points.weight} AS weight",
-            f"posexplode(array({per_fit})) AS (fit, distances)",
-        )
+        points.rows.selectExpr("*", f"posexplode({all_centres}) AS (fit, centres)")
+        .selectExpr("fit", *points.columns, f"{points.weight} weight", f"{distances} distances")
         .groupBy("fit", F.expr(nearest_index("distances")))
-        .agg(*map(F.expr, ["sum(weight * array_min(distances))", *_weight_and_mean(points.columns)]))
+        .agg(*map(F.expr, figures))
     )
     for fit, number, cost, weight, *mean in totals.collect():
         measured[fit][number] = Cluster(fits[fit][number], weight, tuple(mean), cost)
@@ -178,11 +185,11 @@ def _fit_from_grid(
     seed: int,
     max_iterations: int,
 ) -> dict[int, list[Cluster]]:
-    moving = {
-        k: list(map(tuple, seed_centres(cells, weights, k, seed, SEED_ATTEMPTS, max_iterations).tolist()))
-        for k in ks
-    }
-    fits = {}
+    """Seed a fit per ``k`` on the grid, then make passes over all points until each settles."""
+    moving, fits = {}, {}
+    for k in ks:
+        seeds = seed_centres(cells, weights, k, seed, SEED_ATTEMPTS, max_iterations)
+        moving[k] = [tuple(centre) for centre in seeds.tolist()]
     for _ in range(max_iterations):
         for k, measured in zip(list(moving), measure(points, list(moving.values()))):
             clusters = [cluster for cluster in measured if cluster.weight]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ DEVIATIONS = tuple(f"deviation_{metric}" for metric in METRICS)
 
 
 def _moments() -> list[Column]:
-    """Means, then population deviations. Extremes reveal a constant metric; float noise would not."""
+    """Means, then population deviations. A constant metric is known by its extremes, exactly."""
     means, deviations = [], []
     for metric, mean, deviation in zip(METRICS, MEANS, DEVIATIONS):
         value = f"double({metric})"
@@ -29,7 +30,7 @@ def _moments() -> list[Column]:
     return means + deviations
 
 
-def _with_z_scores(rows: DataFrame, means, deviations) -> DataFrame:
+def _with_z_scores(rows: DataFrame, means: Iterable[str], deviations: Iterable[str]) -> DataFrame:
     return rows.withColumns(
         {
             name: F.expr(f"(double({metric}) - {mean}) / {deviation}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ class SegmentModel:
     def from_table(cls, table: DataFrame) -> SegmentModel:
         """The model that :meth:`to_table` wrote."""
         saved = table.first()
-        scaler = Standardizer(*[tuple(saved[name] for name in part) for part in (MEANS, DEVIATIONS)])
+        scaler = Standardizer(itemgetter(*MEANS)(saved), itemgetter(*DEVIATIONS)(saved))
         return cls(scaler, tuple(saved["names"]), tuple(map(tuple, saved["centres"])))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -123,9 +124,13 @@ class SegmentModel:
     def answer(self, requests: DataFrame) -> DataFrame:
         """Give each request a ``status`` (ok, incomplete, out_of_range) and, if ok, its segment."""
         missing = " OR ".join(f"{metric} IS NULL OR isnan({metric})" for metric in METRICS)
-        in_range = " AND ".join(f"{name} BETWEEN 0 AND {top}" for name, top in REQUEST_LIMITS.items())
-        status = f"CASE WHEN {missing} THEN 'incomplete' WHEN {in_range} THEN 'ok' ELSE 'out_of_range' END"
-        return self.assign(requests.withColumn("status", F.expr(status)), where="status = 'ok'")
+        ranges = [f"{metric} BETWEEN 0 AND {limit}" for metric, limit in REQUEST_LIMITS.items()]
+        status = (
+            F.when(F.expr(missing), "incomplete")
+            .when(F.expr(" AND ".join(ranges)), "ok")
+            .otherwise("out_of_range")
+        )
+        return self.assign(requests.withColumn("status", status), where="status = 'ok'")
 
 
 def name_clusters(means: Sequence[Point]) -> list[str]:
@@ -148,8 +153,13 @@ def _in_units(scaler: Standardizer, centre: Point) -> dict[str, float]:
 
 def _cluster_records(scaler: Standardizer, clusters: Sequence[kmeans.Cluster]) -> list[dict]:
     return [
-        {"cluster": n, "customers": each.weight, **_in_units(scaler, each.centre), "cost": each.cost}
-        for n, each in enumerate(clusters)
+        {
+            "cluster": number,
+            "customers": cluster.weight,
+            **_in_units(scaler, cluster.centre),
+            "cost": cluster.cost,
+        }
+        for number, cluster in enumerate(clusters)
     ]
 
 

@@ -76,7 +76,7 @@ def _monthly_activity(lines: DataFrame) -> DataFrame:
 
 
 def score_migration(snapshots: DataFrame) -> DataFrame:
-    """Per month, the customers who went ``from_score`` (or ``new``) ``to_score``, and their spend."""
+    """Customers and their spend per month, ``from_score`` (or ``new``) and ``to_score``."""
     history = Window.partitionBy("customer_id").orderBy("year_month")
     return (
         snapshots.withColumn("from_score", F.lag("rfm_score", default="new").over(history))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import quoted
@@ -80,6 +80,7 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
         .when(is_within, _STEP["within_fences"])
         .otherwise(F.col("last_step"))
     )
+    furthest = F.max("last_step").over(Window.partitionBy("customer_id"))
     fates = (
         labelled.groupBy("customer_id", last_step.alias("last_step"))
         .agg(
@@ -87,10 +88,7 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
             F.count("*").alias("lines"),
             F.sum("total_price").alias("revenue"),
         )
-        .withColumn(
-            "most_durable",
-            F.expr("customer_id IS NOT NULL AND last_step = max(last_step) OVER (PARTITION BY customer_id)"),
-        )
+        .withColumn("most_durable", F.isnotnull("customer_id") & (F.col("last_step") == furthest))
     )
     stages = ", ".join(_funnel_row(stage) for stage in FUNNEL_STAGES)
     return fates.selectExpr(f"array({stages}) AS stages").select(F.inline("stages"))

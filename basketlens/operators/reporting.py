@@ -74,7 +74,9 @@ class Preparation:
 
         self._lines = lines
         (self._prices, self._medians), self._tiers = concurrently(
-            lines.sparkSession, product_tables, lambda: materialize(spend_tiers(lines).drop("spend"))
+            lines.sparkSession,
+            product_tables,
+            lambda: materialize(spend_tiers(lines).drop("spend")),
         )
 
     def lines(self) -> DataFrame:

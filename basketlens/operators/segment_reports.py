@@ -98,5 +98,5 @@ def segment_monthly_growth(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 def segment_top_products(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The best sellers of each segment, with the number of its customers who bought them."""
-    products = _segment_sales(lines, customers, "description")
-    return best_sellers(products.select("segment", "description", "revenue", "customers"), "segment")
+    best = best_sellers(_segment_sales(lines, customers, "description"), by="segment")
+    return best.select("segment", "position", "description", "revenue", "customers")

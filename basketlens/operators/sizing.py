@@ -26,9 +26,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal out a table by its unique ``key`` if it is too small to give every core a split.
+    """Deal out a table that is too small to give every core a split; leave a large one alone.
 
-    Worth its shuffle only before work that costs much more per row. Large tables are left alone.
+    Worth its shuffle only before work that costs much more per row. A unique ``key`` saves the
+    sort that dealing in turn needs.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

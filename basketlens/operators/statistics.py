@@ -32,7 +32,8 @@ def summary_statistics(*tables: DataFrame) -> DataFrame:
         values = _numeric_values(table)
         numbered = ", ".join(f"{n}, {sql}" for n, sql in enumerate(values.values(), len(names)))
         weight = "lines" if "lines" in table.columns else "1L AS lines"
-        cells.append(table.selectExpr(f"stack({len(values)}, {numbered}) AS (place, value)", weight))
+        stacked = f"stack({len(values)}, {numbered}) AS (place, value)"
+        cells.append(table.selectExpr(stacked, weight))
         names += values
     counts = materialize(
         reduce(DataFrame.union, cells)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,11 @@ from pyspark.sql import SparkSession
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of ``actions``, submitted together so that one fills the cores another leaves.
 
-    Each keeps the caller's job group and scheduler pool. All end before an error is raised.
+    Each keeps the caller's job group and scratch scope. All end before an error is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

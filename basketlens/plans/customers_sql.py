@@ -32,7 +32,8 @@ digits (metric, quartile, amount) AS (
 SELECT metric, quartile, count(*) AS customers,
     min(amount)::DOUBLE AS low, max(amount)::DOUBLE AS high,
     count(*) FILTER (quartiles > 1) AS split_ties
-FROM (SELECT *, count(DISTINCT quartile) OVER (PARTITION BY metric, amount) AS quartiles FROM digits)
+FROM (
+    SELECT *, count(DISTINCT quartile) OVER (PARTITION BY metric, amount) AS quartiles FROM digits)
 GROUP BY metric, quartile
 """
 

@@ -71,7 +71,8 @@ cells AS (
     FROM (
         SELECT row_number() OVER () AS row_no, [
             invoice_no, stock_code, description, quantity::VARCHAR, invoice_date,
-            if(isnan(unit_price), NULL, unit_price)::VARCHAR, customer_id::VARCHAR, country] AS texts
+            if(isnan(unit_price), NULL, unit_price)::VARCHAR, customer_id::VARCHAR,
+            country] AS texts
         FROM invoice_lines)),
 gaps AS (
     SELECT *, count(*) OVER (PARTITION BY row_no) AS in_row

@@ -85,7 +85,10 @@ def candidates(valid_rows: str) -> str:
     unmarked = " AND ".join(f"{name} NOT IN {MARKERS}" for name in TEXT_COLUMNS)
     return f"""
     SELECT *, [word FOR word IN {KEYWORDS} IF contains(lower(description), word)][1] AS keyword
-    FROM (SELECT * REPLACE ({cleaned}), stock_code AS raw_code FROM ({valid_rows}) WHERE {unmarked})"""
+    FROM (
+        SELECT * REPLACE ({cleaned}), stock_code AS raw_code
+        FROM ({valid_rows})
+        WHERE {unmarked})"""
 
 
 def fenced(candidate_rows: str, per: str = "NULL") -> str:

@@ -100,4 +100,5 @@ def predict_request_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the segments, then answer every segment request from the saved model."""
     saved = inputs.run_job(jobs.fit_segments, spark, data_dir)
     requests = table_path(data_dir, "segment_requests")
-    return jobs.answer_requests(spark, saved.folder, requests, scratch_path(spark)).latest("answers")
+    store = jobs.answer_requests(spark, saved.folder, requests, scratch_path(spark))
+    return store.latest("answers")

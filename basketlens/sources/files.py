@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,10 +46,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when the application ends; fail if it exists."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/basketlens-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

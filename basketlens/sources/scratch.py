@@ -12,12 +12,15 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.sources import files
+from basketlens.sources.files import TemporaryFolder
 
-_run_folders: dict[str, str] = {}
+# The folders that have been made for scratch tables, by the shared folder that they lie in.
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folders: ContextVar[dict[str, TemporaryFolder]] = ContextVar("scope_folders")
 _lock = threading.Lock()
 
 
@@ -34,14 +37,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path inside a folder that this application makes, and removes when it ends."""
-    shared = shared_folder(spark)
+    """An unused path that lasts until the current :func:`scratch_scope` or the application ends."""
+    shared, folders = shared_folder(spark), _scope_folders.get(_application_folders)
     with _lock:
-        if shared not in _run_folders:
-            folder = f"{shared}/basketlens-{uuid.uuid4().hex}"
-            files.create_temporary_folder(spark, folder)
-            _run_folders[shared] = folder
-    return f"{_run_folders[shared]}/{uuid.uuid4().hex}"
+        if shared not in folders:
+            folders[shared] = TemporaryFolder(spark, shared)
+    return f"{folders[shared].path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a block or a decorated function makes as soon as it ends."""
+    folders: dict[str, TemporaryFolder] = {}
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders.values():
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

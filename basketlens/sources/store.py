@@ -12,7 +12,6 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,10 +87,9 @@ class Store:
         newest = self.newest(table)
         return self.read(table, [newest] if newest else []).drop("commit")
 
-    def appended(self, table: str, after: int = -1) -> DataFrame:
-        """A table that every run adds to, or only what was added ``after`` a commit."""
-        commits = takewhile(lambda commit: commit.number > after, self.commits(table))
-        return self.read(table, list(commits)).drop("commit")
+    def appended(self, table: str) -> DataFrame:
+        """A table that every run adds to."""
+        return self.read(table, list(self.commits(table))).drop("commit")
 
     def _marker(self, number: int, kind: str) -> str:
         return f"{self.folder}/_commits/{number}.{kind}"

@@ -28,18 +28,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
-def stream_table(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream of table ``name``."""
     if files.is_file(spark, path):
         # A file stream accepts a folder or a pattern, so name a lone file by a pattern.
         folder, file_name = posixpath.split(path)
         path = posixpath.join(folder, "{" + file_name + "}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(path)
 
 
 def literal_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from basketlens.sources.scratch import cached
+from basketlens.operators.sizing import shuffle_partitions
+from basketlens.sources.scratch import cached, scratch_scope
 from basketlens.sources.store import Commit, Store
 from basketlens.sources.tables import stream_table
 
@@ -23,12 +24,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BYTES_PER_PARTITION = 32 * 2**20
+
 
 class StreamJob:
     """The queries, checkpoints and tables under one output folder.
 
     Without an ``interval`` such as ``"1 minute"``, the queries work off the files that are there
-    and end. ``files_per_batch`` limits the size of a micro-batch.
+    and end. A micro-batch takes ``files_per_batch`` files, or by default up to 32 MB of them per
+    shuffle partition, so that a long backlog is committed in steps.
     """
 
     def __init__(
@@ -42,17 +46,21 @@ class StreamJob:
         self.store = Store(spark, output_path)
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._files_per_batch = files_per_batch
+        self._batch_limit = (
+            {"maxFilesPerTrigger": files_per_batch}
+            if files_per_batch
+            else {"maxBytesPerTrigger": _BYTES_PER_PARTITION * shuffle_partitions(spark)}
+        )
         self._appended: dict[str, StructType] = {}
 
     def source(self, path: str, table: str) -> DataFrame:
         """The files at ``path`` as a stream with the declared schema of ``table``."""
-        return stream_table(self.spark, path, table, self._files_per_batch)
+        return stream_table(self.spark, path, table, **self._batch_limit)
 
     def fixed(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A table that is computed when the job first starts and stays the same when it resumes."""
         if self.store.newest(table) is None:
-            with self.store.commit() as commit:
+            with scratch_scope(), self.store.commit() as commit:
                 commit.write(table, compute())
         return self.store.latest(table)
 

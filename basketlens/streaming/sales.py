@@ -24,7 +24,9 @@ from basketlens.streaming.totals import RunningTotals
 
 LATE_AFTER_HOURS = 72
 
-CUSTOMERS = RunningTotals("customers", ["customer_id"], ["frequency", "monetary"], ["last_purchase"])
+CUSTOMERS = RunningTotals(
+    "customers", ["customer_id"], sums=["frequency", "monetary"], maxima=["last_purchase"]
+)
 DAILY_SALES = RunningTotals("daily_sales", ["sales_date"], ["customers", "transactions", "revenue"])
 PRODUCT_SALES = RunningTotals("product_sales", ["year_month", "description"], ["revenue"])
 
@@ -63,7 +65,8 @@ def track_customers(job: StreamJob, feed_path: str) -> StreamJob:
         )
         CUSTOMERS.add(job.store, commit, changes)
 
-    job.on_first_arrival(CUSTOMERS.table, _with_pairs(sales, ["customer_id", "invoice"]), write)
+    lines_and_invoices = _with_pairs(sales, ["customer_id", "invoice"])
+    job.on_first_arrival(CUSTOMERS.table, lines_and_invoices, write)
     return job
 
 
@@ -96,7 +99,8 @@ def track_daily_sales(job: StreamJob, feed_path: str) -> StreamJob:
         )
         DAILY_SALES.add(job.store, commit, changes)
 
-    job.on_first_arrival(DAILY_SALES.table, _with_pairs(on_time, ["sales_date", "customer_id"]), write)
+    lines_and_visits = _with_pairs(on_time, ["sales_date", "customer_id"])
+    job.on_first_arrival(DAILY_SALES.table, lines_and_visits, write)
     job.append("late_deliveries", sales.where(is_late).drop("sold_at"))
     return job
 

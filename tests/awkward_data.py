@@ -136,10 +136,11 @@ def uploaded_files():
         good.replace("X", ""),
     ]
     seven = "\ufeffKäufer,InvoiceNo,InvoiceDate,StockCode,Quantity,\"Price, net\",Description"
+    short = "7,1,3/7/2024 9:05,K,2,1.5,MUG"
     return {
         1: (defaults, [HEADER, *sales[:300], *sales[:20], *broken]),
         2: (defaults, [",".join(f'"{name}"' for name in HEADER.split(",")), *sales[300:]]),
-        3: (("Käufer", None, None, "Price, net", None), [seven, *["7,1,3/7/2024 9:05,K,2,1.5,MUG"] * 2]),
+        3: (("Käufer", None, None, "Price, net", None), [seven, short, short]),
         4: (defaults, [HEADER + ",Quantity,", good + ",many,x", good + ",NA,x"]),
         5: (("customerid", "", " Quantity", None, None), [HEADER, good]),
         6: (defaults, [HEADER.replace(",", ";"), good.replace(",", ";")]),

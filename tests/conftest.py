@@ -30,7 +30,9 @@ def spark():
             # A zone with clock changes, which must not affect any result.
             "spark.sql.session.timeZone": "America/New_York",
             # Tests are short, so compiling quickly matters more than compiling well.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )

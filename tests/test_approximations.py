@@ -72,7 +72,8 @@ def test_monthly_metrics(spark, data_dir):
         FROM (SELECT *, {rules_sql.YEAR_MONTH} AS month FROM ({rules_sql.REPORTING}))
         GROUP BY ROLLUP (month)"""
     exact = run_sql(sql, data_dir).to_pandas().set_index("period").sort_index()
-    found = sales.approx_monthly_metrics(spark, data_dir).toPandas().set_index("period").sort_index()
+    found = sales.approx_monthly_metrics(spark, data_dir).toPandas()
+    found = found.set_index("period").sort_index()
     estimated = ["customers", "invoices"]
     pd.testing.assert_frame_equal(found.drop(columns=estimated), exact.drop(columns=estimated))
     errors = (found[estimated] - exact[estimated]).abs()

@@ -16,9 +16,12 @@ from basketlens.functions import csv_fields, dates, formatting, money, products,
 from tests.awkward_data import BAD_DATES, DESCRIPTIONS, STOCK_CODES
 from tests.support import evaluate
 
+ALPHABET = "aZ9_ -!\t\n\x1f\x85\xa0\u200b\u3000\u0301éß½茶𝐀🌿"
+
 
 def without_punctuation(value):
-    return "".join(c for c in value if unicodedata.category(c)[0] in "LN" or c == "_" or c.isspace())
+    kept = [c for c in value if unicodedata.category(c)[0] in "LN" or c == "_" or c.isspace()]
+    return "".join(kept)
 
 
 def test_whitespace_is_what_unicode_calls_so():
@@ -33,11 +36,13 @@ def test_the_two_cleaning_orders_differ_in_leftover_space(spark):
     assert reporting == ["MUG ", "MUG ", "CAFÉ  MUG_2 ", "", None]
 
 
-@given(st.lists(st.text("aZ9_ -!\t\n\x1f\x85\xa0\u200b\u3000\u0301éß½茶𝐀🌿", max_size=6), min_size=80))
+@given(st.lists(st.text(ALPHABET, max_size=6), min_size=80))
 def test_cleaning_agrees_with_python(spark, generated):
     values = [*generated, *DESCRIPTIONS, *STOCK_CODES, *map(chr, range(0x250))]
     both = evaluate(spark, F.array(text.scoring_text("x"), text.reporting_text("x")), x=values)
-    assert both == [[without_punctuation(v).strip(), without_punctuation(v.strip())] for v in values]
+    assert both == [
+        [without_punctuation(value).strip(), without_punctuation(value.strip())] for value in values
+    ]
 
 
 def test_dates_are_read_in_both_forms_and_no_other(spark):

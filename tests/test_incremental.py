@@ -35,8 +35,8 @@ def test_batch_by_batch_with_repeats_and_stops(spark, awkward_dir, tmp_path):
         return with_doubles(customers), with_doubles(sales.latest("monthly_sales"))
 
     ledger = incremental.start_ledger(spark, history, ledger_path)
-    starting, _ = refresh()
-    assert_matches_sql(starting.drop("initial_score"), customers_sql.CUSTOMER_RFM_SCORES, awkward_dir)
+    starting = refresh()[0].drop("initial_score")
+    assert_matches_sql(starting, customers_sql.CUSTOMER_RFM_SCORES, awkward_dir)
 
     incremental.merge_batches(spark, feed, ledger_path, [1])
     stopped_after_writing(incremental.refresh_customer_scores, spark, ledger_path, scores_path)

@@ -56,7 +56,8 @@ def test_preparation_job_writes_lines_and_customers(spark, awkward_csv, awkward_
 
 def test_dashboard_job_writes_statistics_and_preview(spark, awkward_csv, awkward_dir, tmp_path):
     store = reporting.write_dashboard(spark, awkward_csv, str(tmp_path))
-    assert_matches_sql(store.latest("summary_statistics"), sales_sql.SUMMARY_STATISTICS, awkward_dir)
+    statistics = store.latest("summary_statistics")
+    assert_matches_sql(statistics, sales_sql.SUMMARY_STATISTICS, awkward_dir)
     assert_matches_sql(store.latest("preview"), sales_sql.PREPARED_LINES_PREVIEW, awkward_dir)
 
 
@@ -125,7 +126,8 @@ def test_loading_an_upload_again_replaces_its_rows(spark, tmp_path):
 def test_an_upload_is_analysed_the_same_alone(spark, awkward_dir, tmp_path):
     everything = uploads.analyse_uploads(spark, awkward_dir, str(tmp_path / "all"))
     some = uploads.analyse_uploads(spark, awkward_dir, str(tmp_path / "some"), [2, 5])
-    assert bag(some.latest("customers")) == bag(everything.latest("customers").where("upload_id = 2"))
+    expected = everything.latest("customers").where("upload_id = 2")
+    assert bag(some.latest("customers")) == bag(expected)
     assert some.latest("refused_uploads").collect() == [(5, "CustomerID, InvoiceDate, Quantity")]
 
 
@@ -138,7 +140,8 @@ def test_copies_of_one_row_are_rejected_by_many_tasks(spark):
 
 def test_repair_changes_totals_only_on_request(spark):
     prices = (2.0, 2.0, 2.0, 250.0, 0.01)
-    lines = valid_lines(raw_lines(spark, [Line(str(n), unit_price=p) for n, p in enumerate(prices)]))
+    raw = raw_lines(spark, [Line(str(n), unit_price=price) for n, price in enumerate(prices)])
+    lines = valid_lines(raw)
     medians = median_prices(price_counts(lines))
 
     def repaired(recompute_total):

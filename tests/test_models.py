@@ -1,4 +1,4 @@
-"""Features, clusterings, the regression and the classifiers, against NumPy and MLlib on all lines."""
+"""Features, clusterings, regression and classifiers, against NumPy and MLlib on all lines."""
 
 import numpy as np
 import pandas as pd

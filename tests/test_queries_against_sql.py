@@ -29,7 +29,8 @@ SETTINGS = {"sample_dir": {}, "awkward_dir": CLUSTER_LIKE, "empty_dir": {}}
 def started(request, spark):
     """A data folder and the selected queries, run side by side since each mostly waits."""
     data_dir = request.getfixturevalue(request.param)
-    cases = [test.callspec.params for test in request.session.items if "started" in test.fixturenames]
+    selected = [test for test in request.session.items if "started" in test.fixturenames]
+    cases = [test.callspec.params for test in selected]
     names = [case["name"] for case in cases if case["started"] == request.param]
     with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
         yield data_dir, {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}

@@ -91,7 +91,8 @@ def test_a_lone_segment_has_no_silhouette_and_is_only_reactivated(spark):
     model = SegmentModel.given(rows)
     silhouettes = segment_silhouettes(rows, model).collect()
     assert sorted(silhouettes) == [("At Risk", 2, None), ("all", 2, None)]
-    assert [row.kind for row in segment_recommendations(model.assign(rows)).collect()] == ["reactivate"]
+    advice = segment_recommendations(model.assign(rows)).collect()
+    assert [row.kind for row in advice] == ["reactivate"]
 
 
 def test_silhouettes_equal_those_from_all_pairs(spark, data_dir, customers):
@@ -100,7 +101,8 @@ def test_silhouettes_equal_those_from_all_pairs(spark, data_dir, customers):
     each = pd.Series(pairwise_silhouettes(points, names))
     found = segments.segment_silhouette(spark, data_dir).toPandas().set_index("segment")
     assert dict(found.customers) == {**each.groupby(names).size(), "all": len(each)}
-    assert dict(found.silhouette) == pytest.approx({**each.groupby(names).mean(), "all": each.mean()})
+    expected = {**each.groupby(names).mean(), "all": each.mean()}
+    assert dict(found.silhouette) == pytest.approx(expected)
 
 
 def test_refined_centres_equal_textbook_kmeans(spark, data_dir, customers):
@@ -192,7 +194,8 @@ def test_requests_get_the_nearest_saved_centre(spark, data_dir, customers):
     ok, refused = found[found.status == "ok"], found[found.status != "ok"]
     assert refused[["segment", *CENTRE_COLUMNS]].isna().all(axis=None)
     shown = ok[["segment", *CENTRE_COLUMNS]].drop_duplicates().set_index("segment")
-    distances = squared_distances(z_scores(customers, ok[list(METRICS)]), z_scores(customers, shown))
+    points = z_scores(customers, ok[list(METRICS)])
+    distances = squared_distances(points, z_scores(customers, shown))
     assert shown.index.is_unique and list(shown.index[distances.argmin(axis=1)]) == list(ok.segment)
 
 

@@ -3,11 +3,13 @@
 import math
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from basketlens.parallel import concurrently
 from basketlens.schema import REPORTING_HEADERS, SCORING_HEADERS, TRANSACTION_COLUMNS
-from basketlens.sources.scratch import materialize, shared_folder
+from basketlens.sources.scratch import materialize, scratch_scope, shared_folder
 from basketlens.sources.store import Store
 from basketlens.sources.transactions import (
     MissingColumnsError,
@@ -38,7 +40,8 @@ def test_awkward_text_survives_csv(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["csv", "csv-lines"])
 def test_numbers_and_gaps_in_a_spreadsheet_export(spark, tmp_path, file_format):
     lines = ["\ufeff" + HEADER, "1,K,NA,6.0,soon,NaN,17850.9,", "2,K,MUG,2.5,,two,17850.0, X "]
-    first, second = read_text(spark, tmp_path, "\r\n".join(lines), file_format=file_format).collect()
+    rows = read_text(spark, tmp_path, "\r\n".join(lines), file_format=file_format)
+    first, second = rows.collect()
     assert first[:5] == ("1", "K", "NA", 6, "soon") and first[6:] == (17850, None)
     assert math.isnan(first.unit_price)
     assert second == ("2", "K", "MUG", None, None, None, 17850, " X ")
@@ -63,7 +66,8 @@ def test_mapping_renames_and_other_columns_pass_through(spark, tmp_path):
 
 
 def test_a_further_date_format_and_inferred_types(spark, tmp_path):
-    lines = [f"007,K,MUG,2,{date},1.5,7,X,0.15" for date in ("10.03.2024 02:30", "31.02.2024 09:00")]
+    dates = ("10.03.2024 02:30", "31.02.2024 09:00")
+    lines = [f"007,K,MUG,2,{date},1.5,7,X,0.15" for date in dates]
     content = "\n".join([HEADER + ",Discount", *lines])
     rows = read_text(spark, tmp_path, content, date_format="dd.MM.yyyy HH:mm", infer_types=True)
     assert rows.select("invoice_no", "invoice_date", "Discount").collect() == [
@@ -101,6 +105,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        (inner,) = concurrently(spark, lambda: materialize(outer))
+        assert exists(inner)
+    assert exists(outer) and not exists(inner)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -27,7 +27,8 @@ def in_two_runs(spark, tmp_path):
         source, output = tmp_path / "source", str(tmp_path / "output")
 
         def run(*arguments):
-            return start(StreamJob(spark, output, files_per_batch=1), str(source), *arguments).wait()
+            job = StreamJob(spark, output, files_per_batch=1)
+            return start(job, str(source), *arguments).wait()
 
         write_table(source / "0.parquet", table, rows[0::3])
         run(*first)
@@ -110,7 +111,9 @@ def test_daily_sales_and_late_deliveries(in_two_runs, awkward_dir):
     ],
     ids=["top_products", "tagged_sales", "price_alerts", "answers"],
 )
-def test_history_stays_fixed_on_resume(in_two_runs, awkward_dir, empty_dir, start, table, read, sql):
+def test_history_stays_fixed_on_resume(
+    in_two_runs, awkward_dir, empty_dir, start, table, read, sql
+):
     history, changed = (table_path(folder, "invoice_lines") for folder in (awkward_dir, empty_dir))
     assert_matches_sql(read(in_two_runs(start, table, [history], [changed])), sql, awkward_dir)
 
