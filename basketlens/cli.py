@@ -13,7 +13,7 @@ from basketlens.jobs import incremental, modelling, reporting, scoring, segmenta
 from basketlens.models.classifiers import CLASSIFIERS
 from basketlens.plans.catalog import named_queries
 from basketlens.session import job_session
-from basketlens.sources.transactions import INPUT_FORMATS, TransactionSource
+from basketlens.sources.transactions import INPUT_FORMATS, MissingColumnsError, TransactionSource
 from basketlens.streaming import lookups, sales
 from basketlens.streaming.runner import StreamJob
 
@@ -113,8 +113,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command in STREAMS:
         settings = [options.pop(name) for name in ("output_path", "interval", "files_per_batch")]
         command(StreamJob(spark, *settings), **options).wait()
-    else:
+        return
+    try:
         command(spark, **options)
+    except MissingColumnsError as error:
+        raise SystemExit(f"{error}. If they have other names, give those with --mapping.") from None
 
 
 def _add_command(commands, function: Callable) -> argparse.ArgumentParser:

@@ -12,7 +12,7 @@ from basketlens.models import line_models
 from basketlens.models.classifiers import CLASSIFIERS
 from basketlens.models.evaluation import classification_metrics
 from basketlens.models.scaling import scale_over_lines
-from basketlens.operators.sampling import sample_rows
+from basketlens.operators.sampling import is_drawn, sample_rows
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
 from basketlens.sources.scratch import materialize, scratch_scope
@@ -42,7 +42,8 @@ def compare_models(
     ``input_path`` is the output folder of the scoring job. All lines are used, unless a quick
     trial on about ``sample_size`` of them is asked for. Table: ``metrics``.
     """
-    lines = Store(spark, input_path).latest("scored_lines")
+    scored = Store(spark, input_path).latest("scored_lines")
+    lines = scored.select([name for name in CASE_COLUMNS if name in scored.columns])
     if sample_size is not None:
         lines = materialize(sample_rows(lines, sample_size / max(lines.count(), 1)))
     customers = materialize(line_models.weighted_customers(lines))
@@ -86,12 +87,12 @@ def write_predictions(lines: DataFrame, output_path: str, model: str) -> Store:
 
 
 @scratch_scope()
-def holdout_metrics(lines: DataFrame, folds: int = 5) -> DataFrame:
-    """Accuracy and weighted F1 of each classifier on one in ``folds`` customers, unseen by it.
+def holdout_metrics(lines: DataFrame, test_share: float = 0.2) -> DataFrame:
+    """Accuracy and weighted F1 of each classifier on a share of the customers, unseen by it.
 
     Whole customers are held out, since lines of one customer share their score and would leak it.
     """
-    held_out = F.pmod(F.xxhash64("customer_id"), folds) == 0
+    held_out = is_drawn(["customer_id"], test_share)
     training, test = lines.where(~held_out), lines.where(held_out)
     trials = {model: partial(_classifier_trial, model, training, test) for model in CLASSIFIERS}
     sizes = {"training_rows": _row_count(training), "test_rows": _row_count(test)}

@@ -14,6 +14,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,12 +22,12 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.geometry import (
     Point,
-    nearest_centre,
     nearest_index,
     squared_distances,
     squared_distances_to_first,
 )
 from basketlens.models.seeding import seed_centres, squared_gaps
+from basketlens.sources.scratch import cached
 
 SEED = 42
 MAX_ITERATIONS = 300
@@ -71,6 +72,39 @@ class Cluster:
         return max(self.cost - self.weight * self.shift**2, 0.0)
 
 
+class Grid(NamedTuple):
+    """A bounded summary of any number of points: the mean and weight of each occupied cell."""
+
+    cells: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, points: Points) -> Grid:
+        """The finest grid over ``points`` that has about ``MAX_CELLS`` occupied cells or fewer."""
+        grids = [grid_cell(points.columns, resolution) for resolution in _RESOLUTIONS]
+        sizes = points.rows.selectExpr(
+            *[f"approx_count_distinct(xxhash64({', '.join(grid)}), 0.1)" for grid in grids]
+        ).first()
+        cell = next((grid for grid, size in zip(grids, sizes) if size <= MAX_CELLS), grids[-1])
+        summary = (
+            points.rows.selectExpr(*points.columns, f"{points.weight} AS weight")
+            .groupBy(*map(F.expr, cell))
+            .agg(*map(F.expr, _weight_and_mean(points.columns)))
+        )
+        table = np.array(summary.collect(), dtype=float).reshape(-1, len(summary.columns))
+        return cls(table[:, len(cell) + 1 :], table[:, len(cell)])
+
+    def nearest_to(self, centres: Sequence[Point], number: int) -> Grid:
+        """The cells whose nearest of ``centres`` has the given number."""
+        chosen = squared_gaps(self.cells, np.array(centres)).argmin(axis=1) == number
+        return Grid(self.cells[chosen], self.weights[chosen])
+
+
+def grid_cell(columns: Sequence[str], resolution: int) -> list[str]:
+    """SQL for the coordinates of a row's grid cell."""
+    return [f"floor(asinh({name}) * {resolution})" for name in columns]
+
+
 def centres_of(clusters: Sequence[Cluster]) -> list[Point]:
     """The centres of a fit, in cluster order."""
     return [cluster.centre for cluster in clusters]
@@ -103,89 +137,28 @@ def refine(
 
     A centre without members stays where it is.
     """
-    for _ in range(max_iterations):
-        (clusters,) = measure(points, [centres])
-        centres = [cluster.mean for cluster in clusters]
-        if all(cluster.shift <= NO_SHIFT for cluster in clusters):
-            break
+    with cached(points.rows.selectExpr(*points.columns, f"{points.weight} AS weight")) as rows:
+        for _ in range(max_iterations):
+            (clusters,) = measure(Points(rows, points.columns, "weight"), [centres])
+            centres = [cluster.mean for cluster in clusters]
+            if all(cluster.shift <= NO_SHIFT for cluster in clusters):
+                break
     return [replace(each, centre=each.mean, cost=each.scatter) for each in clusters]
 
 
 def fit_kmeans(
-    points: Points, ks: Sequence[int], seed: int = SEED, max_iterations: int = MAX_ITERATIONS
+    points: Points,
+    ks: Sequence[int],
+    seed: int = SEED,
+    max_iterations: int = MAX_ITERATIONS,
+    grid: Grid | None = None,
 ) -> dict[int, list[Cluster]]:
     """A fit for each of ``ks``, with clusters by descending last coordinate and none empty.
 
+    Each is seeded on the points' ``grid`` and then makes passes over all points until it settles.
     A fit has fewer than ``k`` clusters only if there are fewer distinct points.
     """
-    return _fit_from_grid(points, *_grid(points), ks, seed, max_iterations)
-
-
-def fit_bisecting(points: Points, k: int, seed: int = SEED, max_iterations: int = 20) -> str:
-    """Split clusters in two, level by level and heavier ones first, until there are ``k``.
-
-    Returns SQL for a row's cluster number. A cluster of equal points is not split.
-    """
-    cells, weights = _grid(points)
-    # A cluster is known by the SQL test for its members, its weight and its share of the grid.
-    level = [("true", 0, np.ones(len(cells), dtype=bool))]
-    final: list[str] = []
-    count = 1
-    while level:
-        parents, level = sorted(level, key=lambda cluster: -cluster[1]), []
-        for test, _, in_grid in parents:
-            halves = []
-            if count < k:
-                members = replace(points, rows=points.rows.where(test))
-                grid = cells[in_grid], weights[in_grid]
-                halves = _fit_from_grid(members, *grid, [2], seed, max_iterations)[2]
-            if len(halves) < 2:
-                final.append(test)
-                continue
-            count += 1
-            row_side = nearest_centre(points.columns, centres_of(halves))
-            cell_side = squared_gaps(cells, np.array(centres_of(halves))).argmin(axis=1)
-            level += [
-                (f"{test} AND {row_side} = {side}", half.weight, in_grid & (cell_side == side))
-                for side, half in enumerate(halves)
-            ]
-    return f"CASE {' '.join(f'WHEN {test} THEN {n}' for n, test in enumerate(final))} END"
-
-
-def grid_cell(columns: Sequence[str], resolution: int) -> list[str]:
-    """SQL for the coordinates of a row's grid cell."""
-    return [f"floor(asinh({name}) * {resolution})" for name in columns]
-
-
-def _weight_and_mean(columns: Sequence[str]) -> list[str]:
-    return ["sum(weight)", *[f"sum(weight * {name}) / sum(weight)" for name in columns]]
-
-
-def _grid(points: Points) -> tuple[np.ndarray, np.ndarray]:
-    """Means and weights of the cells of the finest grid that has about ``MAX_CELLS`` or fewer."""
-    grids = [grid_cell(points.columns, resolution) for resolution in _RESOLUTIONS]
-    sizes = points.rows.selectExpr(
-        *[f"approx_count_distinct(xxhash64({', '.join(grid)}), 0.1)" for grid in grids]
-    ).first()
-    grid = next((grid for grid, size in zip(grids, sizes) if size <= MAX_CELLS), grids[-1])
-    cells = (
-        points.rows.selectExpr(*points.columns, f"{points.weight} AS weight")
-        .groupBy(*map(F.expr, grid))
-        .agg(*map(F.expr, _weight_and_mean(points.columns)))
-    )
-    table = np.array(cells.collect(), dtype=float).reshape(-1, len(cells.columns))
-    return table[:, len(grid) + 1 :], table[:, len(grid)]
-
-
-def _fit_from_grid(
-    points: Points,
-    cells: np.ndarray,
-    weights: np.ndarray,
-    ks: Sequence[int],
-    seed: int,
-    max_iterations: int,
-) -> dict[int, list[Cluster]]:
-    """Seed a fit per ``k`` on the grid, then make passes over all points until each settles."""
+    cells, weights = grid or Grid.of(points)
     moving, fits = {}, {}
     for k in ks:
         seeds = seed_centres(cells, weights, k, seed, SEED_ATTEMPTS, max_iterations)
@@ -214,3 +187,7 @@ def _farthest(points: Points, centres: Sequence[Point]) -> list[Point]:
         .select(*points.columns)
     )
     return [tuple(row) for row in farthest.take(1)]
+
+
+def _weight_and_mean(columns: Sequence[str]) -> list[str]:
+    return ["sum(weight)", *[f"sum(weight * {name}) / sum(weight)" for name in columns]]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.geometry import nearest_centre
 from basketlens.models import kmeans
+from basketlens.models.bisecting import fit_bisecting
 from basketlens.models.evaluation import mean_silhouette, regression_metrics
 from basketlens.models.scaling import SCALED_METRICS, scale_over_lines
 from basketlens.operators.joins import join_lookup
@@ -51,8 +52,7 @@ def cluster_kmeans(scaled: DataFrame, k: int = CLUSTERS, seed: int = kmeans.SEED
 
 def cluster_bisecting(scaled: DataFrame, k: int = CLUSTERS, seed: int = kmeans.SEED) -> DataFrame:
     """Add the ``cluster`` found by repeated two-way splits to customers scaled over lines."""
-    leaf = kmeans.fit_bisecting(_points(scaled), k, seed, MAX_ITERATIONS)
-    return scaled.withColumn("cluster", F.expr(leaf))
+    return scaled.withColumn("cluster", fit_bisecting(_points(scaled), k, seed, MAX_ITERATIONS))
 
 
 def line_silhouette(clustered: DataFrame) -> float | None:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.geometry import Point, nearest_centre
@@ -143,6 +143,16 @@ def name_clusters(means: Sequence[Point]) -> list[str]:
     return [names[number] for number in range(len(means))]
 
 
+def name_group_clusters(profiles: DataFrame, by: str) -> DataFrame:
+    """:func:`name_clusters` for a table with the ``mean_<metric>`` of each group's ``cluster``s."""
+    named = profiles.withColumn("segment", F.lit(None).cast("string"))
+    for name, metric in NAMING_RULE:
+        unnamed_first = F.asc_nulls_first("segment"), F.desc(f"mean_{metric}"), "cluster"
+        is_next = F.row_number().over(Window.partitionBy(by).orderBy(*unnamed_first)) == 1
+        named = named.withColumn("segment", F.coalesce("segment", F.when(is_next, name)))
+    return named
+
+
 def _points(scaler: Standardizer, customers: DataFrame) -> kmeans.Points:
     return kmeans.Points(scaler.transform(customers), Z_SCORES)
 

@@ -42,6 +42,19 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, weight: str, how
     return salted.drop("_salts").join(copies, [key, "_salt"], how)
 
 
+def lookup_for_batch(batch: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Cut a lookup that is too large to broadcast down to the keys of a much smaller batch.
+
+    While those keys can be broadcast, the large table is only scanned. ``lines`` then counts the
+    batch's rows, also for keys that the lookup lacks, so that any heavy key gets salted.
+    """
+    if fits_broadcast(lookup):
+        return lookup
+    keys = materialize(batch.groupBy(key).agg(F.count("*").alias("lines")))
+    known = lookup.drop("lines").join(keys, key, "left_semi")
+    return materialize(keys.join(known, key, "left"))
+
+
 def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Compute a one-row aggregate now and add its columns to ``rows`` as constants."""
     # Values travel as text, which keeps decimals exact and times free of any zone.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.joins import attach_summary
+from basketlens.operators.sizing import fits_broadcast
 from basketlens.sources.scratch import materialize
 
 
@@ -49,7 +50,8 @@ def with_positions(
         F.sum("_size").over(slices_of_group).alias("group_size"),
     )
     if weight is None:
-        offsets = materialize(offsets)
+        # Once written, offsets that prove small are broadcast and the slices stay where they are.
+        offsets = offsets if fits_broadcast(offsets) else materialize(offsets)
         in_slice = F.expr("_serial - _first")
     else:
         in_slice = F.sum(weight).over(Window.partitionBy(piece).orderBy("_serial")) - F.col(weight)

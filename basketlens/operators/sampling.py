@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import quoted
@@ -10,19 +12,22 @@ from basketlens.operators.cleaning import scoring_lines, valid_lines
 from basketlens.operators.customers import attach_scores, score_customers
 
 SEED = 42
-_DRAWS = 2**53
+_DRAW_BITS = 53
 
 
-def sample_rows(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
-    """Keep each distinct row, with all its copies, with probability ``fraction``.
+def is_drawn(columns: Sequence[str], fraction: float, seed: int = SEED) -> Column:
+    """True with probability ``fraction``, and always the same for the same values of ``columns``.
 
-    A hash of the row is its draw. ``DataFrame.sample`` draws by place in the partition, which
-    after a shuffle differs from run to run.
+    ``DataFrame.sample`` draws by a row's place in its partition, which after a shuffle differs
+    from run to run. Here a hash of the values is the draw.
     """
-    if fraction >= 1:
-        return rows
-    draw = F.pmod(F.xxhash64(F.lit(seed), *map(quoted, rows.columns)), _DRAWS)
-    return rows.where(draw < int(fraction * _DRAWS))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(quoted, columns)), 64 - _DRAW_BITS)
+    return draw < int(min(fraction, 1) * 2**_DRAW_BITS)
+
+
+def sample_rows(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
+    """Keep each distinct row, with all its copies, with probability ``fraction``."""
+    return rows.where(is_drawn(rows.columns, fraction, seed))
 
 
 def sample_scored_lines(raw: DataFrame, size: int = 10_000, seed: int = SEED) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.formatting import dollar_text, plain_text
 from basketlens.functions.money import mean_to_cents
 from basketlens.operators.joins import join_lookup
+from basketlens.operators.ranking import group_columns
 from basketlens.operators.sales import best_sellers, with_growth, with_year_month
 from basketlens.schema import METRICS
 
@@ -20,26 +21,23 @@ ADVICE = {
 }
 
 
-def _of_all_segments(column: str) -> Column:
-    return F.sum(column).over(Window.partitionBy())
-
-
 def segment_distribution(customers: DataFrame) -> DataFrame:
     """The ``customers`` and ``share`` of each segment, largest first."""
     sizes = segment_profiles(customers).select("segment", "customers", "share")
     return sizes.orderBy(F.desc("customers"), "segment")
 
 
-def segment_profiles(customers: DataFrame) -> DataFrame:
+def segment_profiles(customers: DataFrame, by: str | None = None) -> DataFrame:
     """Per segment: size, share, mean metrics, a description and a list of ``recommendations``.
 
     A segment that bought more recently than the average customer is ``active``, any other is to
     ``reactivate``, and one that spends more than the average is ``vip`` as well.
     """
-    totals = customers.groupBy("segment").agg(
+    all_segments = Window.partitionBy(group_columns(by))
+    totals = customers.groupBy(*group_columns(by), "segment").agg(
         F.count("*").alias("customers"), *[F.sum(metric).alias(metric) for metric in METRICS]
     )
-    size, everyone = F.col("customers"), _of_all_segments("customers")
+    size, everyone = F.col("customers"), F.sum("customers").over(all_segments)
     means = {f"mean_{metric}": mean_to_cents(F.col(metric), size) for metric in METRICS}
     recency, frequency, monetary = map(F.col, means)
     description = F.format_string(
@@ -49,13 +47,14 @@ def segment_profiles(customers: DataFrame) -> DataFrame:
         plain_text(recency.cast("double"), 0),
     )
     # Multiplying out the overall means keeps both comparisons exact.
-    is_active = recency * everyone < _of_all_segments("recency")
-    is_vip = monetary * everyone > _of_all_segments("monetary")
+    is_active = recency * everyone < F.sum("recency").over(all_segments)
+    is_vip = monetary * everyone > F.sum("monetary").over(all_segments)
     advice = F.array(
         F.when(is_active, _advice("active")).otherwise(_advice("reactivate")),
         F.when(is_vip, _advice("vip")),
     )
     return totals.withColumns(means).select(
+        *group_columns(by),
         "segment",
         "customers",
         (size / everyone).alias("share"),
@@ -79,6 +78,18 @@ def segment_recommendations(customers: DataFrame) -> DataFrame:
     return segment_profiles(customers).select("segment", F.inline("recommendations"))
 
 
+def scatter_cells(customers: DataFrame) -> DataFrame:
+    """Customers per segment and cell of the metric space, for plotting any number of them.
+
+    Each metric is cut down to its leading digit, so ``monetary_from`` 300 covers 300 to below 400.
+    """
+    cells = []
+    for metric in METRICS:
+        digits = f"string(floor({metric}))"
+        cells.append(F.expr(f"double(rpad(left({digits}, 1), len({digits}), '0')) {metric}_from"))
+    return customers.groupBy("segment", "segment_color", *cells).agg(F.expr("count(*) customers"))
+
+
 def _segment_sales(lines: DataFrame, customers: DataFrame, per: str) -> DataFrame:
     """Buyers and revenue per segment and ``per``. Lines are summed per buyer before the join."""
     purchases = lines.groupBy("customer_id", per).agg(F.sum("total_price").alias("revenue"))

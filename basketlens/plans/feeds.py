@@ -23,7 +23,7 @@ def _merged_ledger(spark: SparkSession, data_dir: str) -> Store:
 
 def _stream(
     start: Callable[..., StreamJob], spark: SparkSession, data_dir: str, *tables: str
-) -> StreamJob:
+) -> Store:
     paths = [table_path(data_dir, table) for table in tables]
     return start(StreamJob(spark, scratch_path(spark)), *paths).wait()
 
@@ -49,40 +49,40 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct valid lines of the feed, cleaned as they arrive."""
-    return _stream(sales.clean_lines, spark, data_dir, "invoice_feed").store.appended("lines")
+    return _stream(sales.clean_lines, spark, data_dir, "invoice_feed").appended("lines")
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest purchase, metrics and spend tier at the end of the feed."""
-    job = _stream(sales.track_customers, spark, data_dir, "invoice_feed")
-    return with_doubles(sales.current_customers(job.store))
+    store = _stream(sales.track_customers, spark, data_dir, "invoice_feed")
+    return with_doubles(sales.current_customers(store))
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, transactions and revenue per sales day, from deliveries that came on time."""
-    job = _stream(sales.track_daily_sales, spark, data_dir, "invoice_feed")
-    return with_doubles(sales.DAILY_SALES.read(job.store))
+    store = _stream(sales.track_daily_sales, spark, data_dir, "invoice_feed")
+    return with_doubles(sales.DAILY_SALES.read(store))
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten best sellers in the feed, within the ledger's outlier fences."""
-    job = _stream(sales.track_top_products, spark, data_dir, "invoice_feed", "invoice_lines")
-    return job.store.latest("top_products")
+    store = _stream(sales.track_top_products, spark, data_dir, "invoice_feed", "invoice_lines")
+    return store.latest("top_products")
 
 
 def stream_attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid delivery, tagged with its customer's score from the ledger."""
-    job = _stream(lookups.tag_sales, spark, data_dir, "invoice_feed", "invoice_lines")
-    return job.appended("tagged_sales")
+    store = _stream(lookups.tag_sales, spark, data_dir, "invoice_feed", "invoice_lines")
+    return store.appended("tagged_sales")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose price is off by two decimal places against the ledger's medians."""
-    job = _stream(lookups.alert_prices, spark, data_dir, "invoice_feed", "invoice_lines")
-    return job.appended("price_alerts")
+    store = _stream(lookups.alert_prices, spark, data_dir, "invoice_feed", "invoice_lines")
+    return store.appended("price_alerts")
 
 
 def stream_request_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per segment request, from the standard centres."""
-    job = _stream(lookups.segment_requests, spark, data_dir, "segment_requests", "invoice_lines")
-    return job.store.appended("answers")
+    store = _stream(lookups.segment_requests, spark, data_dir, "segment_requests", "invoice_lines")
+    return store.appended("answers")

@@ -41,6 +41,11 @@ def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.segment_distribution(_in_standard_segments(_customers(spark, data_dir)))
 
 
+def segment_scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter plot of all customers by standard segment, as counts per cell."""
+    return segment_reports.scatter_cells(_in_standard_segments(_customers(spark, data_dir)))
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, share, mean metrics and a one-sentence description of each standard segment."""
     return with_doubles(

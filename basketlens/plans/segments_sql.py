@@ -54,6 +54,19 @@ FROM ({_MEANS_IN_CENTS})
 
 SEGMENT_DISTRIBUTION = f"SELECT segment, customers, share FROM ({SEGMENT_SUMMARY})"
 
+_CELL_STARTS = [0, *(digit * 10**power for power in range(24) for digit in range(1, 10))]
+
+SEGMENT_SCATTER_CELLS = f"""
+WITH cells AS (SELECT unnest({_CELL_STARTS})::DOUBLE AS start)
+SELECT segment, segment_color, r.start AS recency_from, f.start AS frequency_from,
+    m.start AS monetary_from, count(*) AS customers
+FROM ({_ASSIGNED})
+ASOF JOIN cells AS r ON recency >= r.start
+ASOF JOIN cells AS f ON frequency >= f.start
+ASOF JOIN cells AS m ON monetary >= m.start
+GROUP BY ALL
+"""
+
 SEGMENT_RECOMMENDATIONS = f"""
 WITH verdicts AS (
     SELECT segment,

@@ -3,12 +3,13 @@
 Every run writes ordinary Parquet or CSV under ``<folder>/<table>/commit=<number>`` and marks the
 number as done last of all. Readers see only marked numbers, so a run that stops half-way leaves
 the previous output intact, and running it again doubles nothing. No file is ever overwritten or
-deleted. A folder has one writer at a time.
+deleted. One application at a time may write to a folder.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from basketlens.sources import files
 
+_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
+
 
 @dataclass
 class Commit:
@@ -42,7 +45,7 @@ class Commit:
     ) -> DataFrame:
         """Write ``rows`` as this run's part of ``table`` and return them as written."""
         writer = rows.write.format(file_format).partitionBy(*partition_by)
-        writer.save(self.path(table), header=True)
+        writer.save(self.path(table), **_FORMAT_OPTIONS[file_format])
         self.tables[table] = {"format": file_format, "schema": rows.schema.jsonValue()}
         return _read(rows.sparkSession, table, [self]).drop("commit")
 
@@ -53,12 +56,14 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._numbering = threading.Lock()
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:
         """Open a commit, which becomes visible only if the block ends without an error."""
-        number = max(self._numbers("started"), default=-1) + 1
-        files.create_text(self.spark, self._marker(number, "started"), "")
+        with self._numbering:
+            number = max(self._numbers("started"), default=-1) + 1
+            files.create_text(self.spark, self._marker(number, "started"), "")
         commit = Commit(self.folder, number, notes)
         yield commit
         manifest = json.dumps({"notes": commit.notes, "tables": commit.tables})
@@ -107,6 +112,6 @@ def _read(spark: SparkSession, table: str, commits: Sequence[Commit]) -> DataFra
         layout["format"],
         schema,
         basePath=f"{commits[0].folder}/{table}",
-        header=True,
+        **_FORMAT_OPTIONS[layout["format"]],
     )
     return rows.to(schema)

@@ -9,12 +9,13 @@ from basketlens.functions.text import reporting_text
 from basketlens.models.segmentation import SegmentModel
 from basketlens.operators.cleaning import scoring_lines, valid_lines
 from basketlens.operators.customers import attach_scores, score_customers
+from basketlens.operators.joins import lookup_for_batch
 from basketlens.operators.prices import median_prices, price_counts, price_repairs
 from basketlens.operators.reporting import reporting_customers, reporting_lines
 from basketlens.schema import DIGITS, METRICS
 from basketlens.sources.store import Commit
 from basketlens.sources.tables import read_table
-from basketlens.streaming.runner import StreamJob
+from basketlens.streaming.runner import StreamJob, first_arrivals
 
 
 def tag_sales(job: StreamJob, feed_path: str, history_path: str) -> StreamJob:
@@ -27,10 +28,15 @@ def tag_sales(job: StreamJob, feed_path: str, history_path: str) -> StreamJob:
         return score_customers(scoring_lines(_history(job, history_path)))
 
     scores = job.fixed("scores", history_scores)
-    sales = _deliveries(job, feed_path).select(
+
+    def write(sales: DataFrame, commit: Commit) -> None:
+        tagged = attach_scores(sales, lookup_for_batch(sales, scores, "customer_id"))
+        commit.write("tagged_sales", with_doubles(tagged.drop(*DIGITS.values())))
+
+    deliveries = _deliveries(job, feed_path).select(
         "delivery_id", "customer_id", "invoice_date", "total_price"
     )
-    job.append("tagged_sales", with_doubles(attach_scores(sales, scores).drop(*DIGITS.values())))
+    job.start("tagged_sales", deliveries, write)
     return job
 
 
@@ -45,13 +51,15 @@ def alert_prices(job: StreamJob, feed_path: str, history_path: str) -> StreamJob
         return median_prices(price_counts(lines))
 
     medians = job.fixed("medians", history_medians)
-    prices = _deliveries(job, feed_path).select(
+
+    def write(prices: DataFrame, commit: Commit) -> None:
+        alerts = price_repairs(prices, lookup_for_batch(prices, medians, "stock_code"))
+        commit.write("price_alerts", with_doubles(alerts.drop("quantity", "repaired_total")))
+
+    deliveries = _deliveries(job, feed_path).select(
         "delivery_id", reporting_text("stock_code").alias("stock_code"), "quantity", "unit_price"
     )
-    alerts = price_repairs(prices, medians).select(
-        "delivery_id", "stock_code", "unit_price", "median_price", "action", "repaired_price"
-    )
-    job.append("price_alerts", with_doubles(alerts))
+    job.start("price_alerts", deliveries, write)
     return job
 
 
@@ -72,7 +80,7 @@ def segment_requests(job: StreamJob, requests_path: str, history_path: str) -> S
         commit.write("answers", answers)
 
     requests = job.source(requests_path, "segment_requests").select("request_id", *METRICS)
-    job.on_first_arrival("answers", requests, write)
+    job.start("answers", first_arrivals(requests), write)
     return job
 
 

@@ -7,8 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.operators.sizing import shuffle_partitions
 from basketlens.sources.scratch import cached, scratch_scope
@@ -51,7 +50,6 @@ class StreamJob:
             if files_per_batch
             else {"maxBytesPerTrigger": _BYTES_PER_PARTITION * shuffle_partitions(spark)}
         )
-        self._appended: dict[str, StructType] = {}
 
     def source(self, path: str, table: str) -> DataFrame:
         """The files at ``path`` as a stream with the declared schema of ``table``."""
@@ -64,20 +62,10 @@ class StreamJob:
                 commit.write(table, compute())
         return self.store.latest(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Start appending a stateless stream to ``table`` with Spark's exactly-once file sink."""
-        self._appended[table] = rows.schema
-        writer = rows.writeStream.format("parquet").option("path", f"{self.store.folder}/{table}")
-        self._start(table, writer)
-
-    def appended(self, table: str) -> DataFrame:
-        """What :meth:`append` has written so far."""
-        return self.spark.read.schema(self._appended[table]).parquet(f"{self.store.folder}/{table}")
-
-    def on_first_arrival(
+    def start(
         self, table: str, rows: DataFrame, write: Callable[[DataFrame, Commit], object]
     ) -> None:
-        """Start handing each distinct row of a stream to ``write`` exactly once.
+        """Start a query that hands each micro-batch of ``rows`` to ``write`` exactly once.
 
         ``write`` must write ``table`` in the commit it is given. A micro-batch that Spark replays
         after that commit only rebuilds its state.
@@ -88,31 +76,37 @@ class StreamJob:
             with cached(batch):
                 newest = self.store.newest(table)
                 if newest is None or newest.notes["batch_id"] < batch_id:
-                    with self.store.commit(batch_id=batch_id) as commit:
+                    with scratch_scope(), self.store.commit(batch_id=batch_id) as commit:
                         write(batch, commit)
 
-        writer = first_arrivals(rows).writeStream.outputMode("update").foreachBatch(handle)
+        writer = (
+            rows.writeStream.outputMode("update")
+            .foreachBatch(handle)
+            .option("checkpointLocation", f"{self.store.folder}/_checkpoints/{table}")
+            .trigger(**self._trigger)
+        )
         with _default_settings(self.spark, _STATE_SETTINGS):
-            self._start(table, writer)
+            self.queries.append(writer.start())
 
-    def wait(self) -> StreamJob:
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Start a query that appends ``rows`` to ``table``."""
+        self.start(table, rows, lambda batch, commit: commit.write(table, batch))
+
+    def wait(self) -> Store:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
-        return self
+        return self.store
 
     def stop(self) -> None:
         """Stop all queries."""
         for query in self.queries:
             query.stop()
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", f"{self.store.folder}/_checkpoints/{name}")
-        self.queries.append(writer.trigger(**self._trigger).start())
-
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the micro-batch that first brings it. Needs update mode.

@@ -19,7 +19,7 @@ from basketlens.operators.sales import best_sellers, with_year_month
 from basketlens.schema import METRICS, TRANSACTION_COLUMNS
 from basketlens.sources.store import Commit, Store
 from basketlens.sources.tables import read_table
-from basketlens.streaming.runner import StreamJob
+from basketlens.streaming.runner import StreamJob, first_arrivals
 from basketlens.streaming.totals import RunningTotals
 
 LATE_AFTER_HOURS = 72
@@ -42,7 +42,7 @@ def clean_lines(job: StreamJob, feed_path: str) -> StreamJob:
         lines = cleaning.scoring_lines(cleaning.valid_lines(sales, keep_repeats=True))
         commit.write("lines", with_doubles(lines))
 
-    job.on_first_arrival("lines", _sales(feed), write)
+    job.start("lines", _new_sales(feed), write)
     job.append("quarantine", cleaning.failed_rows(cleaning.with_verdict(feed)))
     return job
 
@@ -65,8 +65,7 @@ def track_customers(job: StreamJob, feed_path: str) -> StreamJob:
         )
         CUSTOMERS.add(job.store, commit, changes)
 
-    lines_and_invoices = _with_pairs(sales, ["customer_id", "invoice"])
-    job.on_first_arrival(CUSTOMERS.table, lines_and_invoices, write)
+    job.start(CUSTOMERS.table, _new_lines_and_pairs(sales, ["customer_id", "invoice"]), write)
     return job
 
 
@@ -99,8 +98,8 @@ def track_daily_sales(job: StreamJob, feed_path: str) -> StreamJob:
         )
         DAILY_SALES.add(job.store, commit, changes)
 
-    lines_and_visits = _with_pairs(on_time, ["sales_date", "customer_id"])
-    job.on_first_arrival(DAILY_SALES.table, lines_and_visits, write)
+    lines_and_visits = _new_lines_and_pairs(on_time, ["sales_date", "customer_id"])
+    job.start(DAILY_SALES.table, lines_and_visits, write)
     job.append("late_deliveries", sales.where(is_late).drop("sold_at"))
     return job
 
@@ -125,23 +124,24 @@ def track_top_products(job: StreamJob, feed_path: str, history_path: str) -> Str
         products = PRODUCT_SALES.add(job.store, commit, changes)
         commit.write("top_products", with_doubles(best_sellers(products, by="year_month")))
 
-    job.on_first_arrival("top_products", _sales(job.source(feed_path, "invoice_feed")), write)
+    job.start("top_products", _new_sales(job.source(feed_path, "invoice_feed")), write)
     return job
 
 
-def _sales(feed: DataFrame) -> DataFrame:
-    return cleaning.complete_sales(feed.select(*TRANSACTION_COLUMNS))
+def _new_sales(feed: DataFrame) -> DataFrame:
+    return first_arrivals(cleaning.complete_sales(feed.select(*TRANSACTION_COLUMNS)))
 
 
 def _dated_sales(feed: DataFrame) -> DataFrame:
     return cleaning.with_sale_time(cleaning.complete_sales(feed)).where("sold_at IS NOT NULL")
 
 
-def _with_pairs(sales: DataFrame, pair: Sequence[str]) -> DataFrame:
-    """Each sale twice: whole (``is_line``), and with nulls in all columns but ``pair``.
+def _new_lines_and_pairs(sales: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """First arrivals of whole sales (``is_line``), and of their values in the columns ``pair``.
 
-    Streams have no exact distinct count. First arrivals of the second kind of row provide one,
-    from the same state and the same pass as the lines.
+    Streams have no exact distinct count. Rows of the second kind, which are null in all other
+    columns, provide one from the same state and the same pass as the lines.
     """
     others = {name: F.expr(f"if(is_line, {name}, NULL)") for name in sales.drop(*pair).columns}
-    return sales.withColumn("is_line", F.expr("explode(array(true, false))")).withColumns(others)
+    twice = sales.withColumn("is_line", F.expr("explode(array(true, false))"))
+    return first_arrivals(twice.withColumns(others))

@@ -158,6 +158,12 @@ def test_a_named_query_can_be_written_from_the_command_line(spark, sample_dir, t
     assert_matches_sql(spark.read.parquet(output), lines_sql.VALID_LINES, sample_dir)
 
 
+def test_the_command_line_names_missing_columns(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("InvoiceNo,InvoiceDate,UnitPrice\n")
+    with pytest.raises(SystemExit, match="CustomerID, Quantity"):
+        main(["score-lines", "--input-path", str(tmp_path), "--output-path", str(tmp_path / "out")])
+
+
 def test_help_lists_every_job():
     text = build_parser().format_help()
     assert all(job.__name__.replace("_", "-") in text for job in (*BATCH_JOBS, *STREAMS))

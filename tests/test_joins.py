@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators.joins import attach_scalars, join_lookup, unseen_rows
+from basketlens.operators.joins import attach_scalars, join_lookup, lookup_for_batch, unseen_rows
 from basketlens.operators.sizing import fits_broadcast
 from basketlens.sources.scratch import materialize
 from tests.support import CLUSTER_LIKE, bag, frame, session_settings
@@ -41,6 +41,15 @@ def test_a_heavy_key_is_spread_over_partitions(facts, lookup):
     assert max(size for _, size in sizes.collect()) < 0.45 * facts.count()
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_a_key_that_is_heavy_only_in_the_batch_is_spread_too(facts, lookup):
+    history = lookup.where("key <> 0")
+    joined = join_lookup(facts, lookup_for_batch(facts, history, "key"), "key", how="left")
+    assert bag(joined) == bag(facts.join(history, "key", "left").select("id", "key", "name"))
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("name"))
+    assert max(size for _, size, _ in sizes.collect()) < 0.45 * facts.count()
+
+
 def test_scalars_keep_their_exact_values(spark):
     one_row = spark.sql(
         "SELECT 123456789012345678901.000001 AS a, TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' AS b,"

@@ -5,6 +5,8 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from basketlens.jobs import segmentation as jobs
 from basketlens.models import kmeans
@@ -15,6 +17,7 @@ from basketlens.models.segmentation import (
     SEGMENT_COLORS,
     STANDARD_CENTRES,
     SegmentModel,
+    name_clusters,
     segment_count_sweep,
     segment_silhouettes,
 )
@@ -151,6 +154,14 @@ def test_many_spread_out_points_settle_from_a_coarse_grid(spark):
     assert nearest_own == 1 and cost <= 1.001 * lowest_cost(points, 3, starts=5)
 
 
+def test_the_fit_is_at_least_as_tight_as_that_of_mllib(spark, customers):
+    points = customers_at(spark, z_scores(customers))
+    vectors = VectorAssembler(inputCols=list(METRICS), outputCol="features").transform(points)
+    by_mllib = KMeans(k=4, seed=42, maxIter=300).fit(vectors).summary.trainingCost
+    fit = kmeans.fit_kmeans(kmeans.Points(points, METRICS), [4])[4]
+    assert sum(cluster.cost for cluster in fit) <= by_mllib + 1e-9
+
+
 def test_export(spark, data_dir, customers):
     store = inputs.run_job(jobs.export_segments, spark, data_dir)
     for part in Path(store.newest("customer_segments").path("customer_segments")).glob("*.csv"):
@@ -215,6 +226,20 @@ def test_every_upload_gets_its_own_segments(spark, data_dir):
     assert_settled_per_group(found.toPandas(), "upload_id")
 
 
+def test_every_upload_gets_a_report_of_named_segments(spark, sample_dir):
+    analysed = run_sql(uploads_sql.ANALYSE_UPLOADS, sample_dir).to_pandas().groupby("upload_id")
+    reports = uploads.upload_segment_report(spark, sample_dir).toPandas().sort_values("cluster")
+    assert set(reports.upload_id) == set(analysed.groups)
+    for upload_id, report in reports.groupby("upload_id"):
+        customers = analysed.get_group(upload_id)[list(METRICS)]
+        means = report[[f"mean_{metric}" for metric in METRICS]].to_numpy()
+        assert report.customers.sum() == len(customers)
+        assert np.allclose(report.share @ means, customers.mean(), atol=0.0051, rtol=0)
+        assert list(report.segment) == name_clusters(means)
+        is_vip = [ADVICE["vip"] in advice for advice in report.advice]
+        assert is_vip == list(report.mean_monetary > customers.monetary.mean())
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_large_groups_settle_over_all_their_customers(spark):
     random = np.random.default_rng(2)

@@ -59,26 +59,26 @@ def crash(after_marker):
 
 
 def test_clean_lines_after_a_crash_before_the_commit(in_two_runs, awkward_dir):
-    job = in_two_runs(sales.clean_lines, between=crash(".json"))
-    assert_matches_sql(job.store.appended("lines"), feeds_sql.STREAM_CLEAN_LINES, awkward_dir)
+    store = in_two_runs(sales.clean_lines, between=crash(".json"))
+    assert_matches_sql(store.appended("lines"), feeds_sql.STREAM_CLEAN_LINES, awkward_dir)
     judged = rules_sql.judged("FROM invoice_feed")
     failed = f"SELECT * EXCLUDE (sold_at) FROM ({judged}) WHERE reason IS NOT NULL"
-    assert_matches_sql(job.appended("quarantine"), failed, awkward_dir)
+    assert_matches_sql(store.appended("quarantine"), failed, awkward_dir)
 
 
 def test_customers_after_a_committed_batch_is_replayed(in_two_runs, awkward_dir):
-    job = in_two_runs(sales.track_customers, between=crash(".done"))
-    customers = with_doubles(sales.current_customers(job.store))
+    store = in_two_runs(sales.track_customers, between=crash(".done"))
+    customers = with_doubles(sales.current_customers(store))
     assert_matches_sql(customers, feeds_sql.STREAM_CUSTOMER_RFM, awkward_dir)
 
 
 def test_daily_sales_and_late_deliveries(in_two_runs, awkward_dir):
-    job = in_two_runs(sales.track_daily_sales)
-    days = with_doubles(sales.DAILY_SALES.read(job.store))
+    store = in_two_runs(sales.track_daily_sales)
+    days = with_doubles(sales.DAILY_SALES.read(store))
     assert_matches_sql(days, feeds_sql.STREAM_DAILY_SALES, awkward_dir)
     late = f"""SELECT delivery_id FROM ({rules_sql.valid("FROM invoice_feed")})
         WHERE received_at > invoice_date + INTERVAL 3 DAYS"""
-    assert_matches_sql(job.appended("late_deliveries").select("delivery_id"), late, awkward_dir)
+    assert_matches_sql(store.appended("late_deliveries").select("delivery_id"), late, awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -87,25 +87,25 @@ def test_daily_sales_and_late_deliveries(in_two_runs, awkward_dir):
         (
             sales.track_top_products,
             "invoice_feed",
-            lambda job: job.store.latest("top_products"),
+            lambda store: store.latest("top_products"),
             feeds_sql.STREAM_TOP_PRODUCTS,
         ),
         (
             lookups.tag_sales,
             "invoice_feed",
-            lambda job: job.appended("tagged_sales"),
+            lambda store: store.appended("tagged_sales"),
             feeds_sql.STREAM_ATTACH_SCORES,
         ),
         (
             lookups.alert_prices,
             "invoice_feed",
-            lambda job: job.appended("price_alerts"),
+            lambda store: store.appended("price_alerts"),
             feeds_sql.STREAM_PRICE_ALERTS,
         ),
         (
             lookups.segment_requests,
             "segment_requests",
-            lambda job: job.store.appended("answers"),
+            lambda store: store.appended("answers"),
             feeds_sql.STREAM_REQUEST_SEGMENTS,
         ),
     ],
