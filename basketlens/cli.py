@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -106,6 +107,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the subcommand that ``arguments``, by default those of the process, name."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("basketlens").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or job_session(f"basketlens {command.__name__}")
     if "path" in options:
         parts = {field.name: options.pop(field.name) for field in fields(TransactionSource)}

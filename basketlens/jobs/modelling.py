@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -32,6 +33,8 @@ CASE_COLUMNS = (
 
 Figures = dict[str, float | None]
 
+_log = logging.getLogger(__name__)
+
 
 @scratch_scope()
 def compare_models(
@@ -122,6 +125,7 @@ def _run_trials(spark: SparkSession, trials: dict[str, Callable[[], Figures]]) -
 
 
 def _metrics_table(spark: SparkSession, results: dict[str, Figures]) -> DataFrame:
+    _log.info("Model metrics: %s", results)
     records = [
         {"model": model, "metric": metric, "value": value}
         for model, figures in results.items()

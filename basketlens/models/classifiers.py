@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +24,13 @@ from basketlens.sources.scratch import cached, materialize
 Predictor = Callable[[DataFrame], DataFrame]
 
 SEED = 42
-FEATURES = (*METRICS, "total_price", "quantity")
+LINE_FEATURES = ("total_price", "quantity")
+FEATURES = (*METRICS, *LINE_FEATURES)
 
 # Quantile bins per feature for tree splits. The score belongs to the customer, so the two values
 # of the line itself need few. The grid has at most 524,288 cells however many lines there are.
-TREE_BINS = (32, 32, 32, 4, 4)
+METRIC_BINS = 32
+LINE_FEATURE_BINS = 4
 
 # A forest and a prediction make a few heavy passes over the cells, boosting very many light ones.
 _CELLS_PER_HEAVY_TASK = 8_000
@@ -97,7 +100,7 @@ def fit_boosted_trees(
     lowers its training error by 1%.
     """
 
-    def fit_digit(cases: DataFrame, place: int):
+    def fit_digit(cases: DataFrame, place: int) -> GBTRegressionModel:
         estimator = GBTRegressor(
             maxIter=max_iterations,
             maxDepth=depth,
@@ -148,10 +151,7 @@ def _fit_on_grid(
     """
     if lines.isEmpty():
         return _always([])
-    bins = [f"{feature}_bin" for feature in FEATURES]
-    binning = QuantileDiscretizer(
-        inputCols=list(FEATURES), outputCols=bins, numBucketsArray=list(TREE_BINS)
-    ).fit(lines)
+    binning, bins = _fit_binning(lines), _bin_columns(FEATURES)
     cells = materialize(_cases(binning.transform(lines), bins))
     scores = _scores(cells)
     if len(scores) < 2:
@@ -172,6 +172,26 @@ def _fit_on_grid(
     return predict
 
 
+def _fit_binning(lines: DataFrame) -> PipelineModel:
+    """Quantile bins. Those of the metrics count each point once, or one buyer could fill many."""
+
+    def fit(rows: DataFrame, bins: int) -> Bucketizer:
+        columns = {"inputCols": rows.columns, "outputCols": _bin_columns(rows.columns)}
+        return QuantileDiscretizer(numBuckets=bins, **columns).fit(rows)
+
+    return PipelineModel(
+        concurrently(
+            lines.sparkSession,
+            lambda: fit(lines.select(*METRICS).distinct(), METRIC_BINS),
+            lambda: fit(lines.select(*LINE_FEATURES), LINE_FEATURE_BINS),
+        )
+    )
+
+
+def _bin_columns(features: Sequence[str]) -> list[str]:
+    return [f"{feature}_bin" for feature in features]
+
+
 def _cases(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.groupBy(*columns, "rfm_score").agg(F.count("*").alias("lines"))
 

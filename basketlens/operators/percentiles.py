@@ -12,10 +12,11 @@ from decimal import Decimal, localcontext
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.ranking import with_positions
+from basketlens.operators.sizing import fits_broadcast
 
 # The first histogram has this many bins per factor of e, so under 12,000 for any decimal column.
 _BINS_PER_MAGNITUDE = 64
@@ -98,5 +99,13 @@ def grouped_percentiles(counts: DataFrame, by: str, percents: Mapping[str, int])
         above = f"max(if(position <= ({hundredths} + 99) DIV 100, value, NULL))"
         fraction = f"cast(max({hundredths} % 100) * 0.01 AS decimal(2,2))"
         results.append(F.expr(f"{below} + ({above} - {below}) * {fraction} AS {name}"))
-    ranked = with_positions(counts, order_by=["value"], group_by=[by], weight="lines")
-    return ranked.groupBy(by).agg(F.max("group_size").alias("lines"), *results)
+    return _ranked(counts, by).groupBy(by).agg(F.max("group_size").alias("lines"), *results)
+
+
+def _ranked(counts: DataFrame, by: str) -> DataFrame:
+    if not fits_broadcast(counts):
+        return with_positions(counts, order_by=["value"], group_by=[by], weight="lines")
+    # All groups together are small enough for one task, so no single one needs slicing.
+    group = Window.partitionBy(by)
+    position = F.sum("lines").over(group.orderBy("value")) - F.col("lines")
+    return counts.withColumns({"position": position, "group_size": F.sum("lines").over(group)})

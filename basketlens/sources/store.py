@@ -9,6 +9,8 @@ deleted. One application at a time may write to a folder.
 from __future__ import annotations
 
 import json
+import logging
+import re
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +24,8 @@ from basketlens.sources import files
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Commit:
@@ -47,7 +51,7 @@ class Commit:
         writer = rows.write.format(file_format).partitionBy(*partition_by)
         writer.save(self.path(table), **_FORMAT_OPTIONS[file_format])
         self.tables[table] = {"format": file_format, "schema": rows.schema.jsonValue()}
-        return _read(rows.sparkSession, table, [self]).drop("commit")
+        return _read(rows.sparkSession, table, self, [self.number]).drop("commit")
 
 
 class Store:
@@ -62,20 +66,18 @@ class Store:
     def commit(self, **notes: Any) -> Iterator[Commit]:
         """Open a commit, which becomes visible only if the block ends without an error."""
         with self._numbering:
-            number = max(self._numbers("started"), default=-1) + 1
+            number = max(self._numbers("_commits", r"(\d+)\.started"), default=-1) + 1
             files.create_text(self.spark, self._marker(number, "started"), "")
         commit = Commit(self.folder, number, notes)
         yield commit
         manifest = json.dumps({"notes": commit.notes, "tables": commit.tables})
         files.create_text(self.spark, self._marker(number, "json"), manifest)
         files.create_text(self.spark, self._marker(number, "done"), "")
+        _log.info("Commit %d in %s wrote %s", number, self.folder, ", ".join(commit.tables))
 
     def commits(self, table: str) -> Iterator[Commit]:
         """The finished commits that wrote ``table``, newest first."""
-        for number in sorted(self._numbers("done"), reverse=True):
-            manifest = json.loads(files.read_text(self.spark, self._marker(number, "json")))
-            if table in manifest["tables"]:
-                yield Commit(self.folder, number, **manifest)
+        return map(self._load, self._finished(table))
 
     def newest(self, table: str) -> Commit | None:
         """The last finished commit that wrote ``table``, if any."""
@@ -83,35 +85,41 @@ class Store:
 
     def read(self, table: str, commits: Sequence[Commit]) -> DataFrame:
         """The rows that ``commits`` wrote to ``table``, with their number in column ``commit``."""
-        if not commits:
-            raise FileNotFoundError(f"No finished run has written {table} in {self.folder}")
-        return _read(self.spark, table, commits)
+        return self._read_numbers(table, [commit.number for commit in commits])
 
     def latest(self, table: str) -> DataFrame:
         """A table that every run writes whole."""
-        newest = self.newest(table)
-        return self.read(table, [newest] if newest else []).drop("commit")
+        return self._read_numbers(table, self._finished(table)[:1]).drop("commit")
 
     def appended(self, table: str) -> DataFrame:
         """A table that every run adds to."""
-        return self.read(table, list(self.commits(table))).drop("commit")
+        return self._read_numbers(table, self._finished(table)).drop("commit")
+
+    def _read_numbers(self, table: str, numbers: Sequence[int]) -> DataFrame:
+        if not numbers:
+            raise FileNotFoundError(f"No finished run has written {table} in {self.folder}")
+        return _read(self.spark, table, self._load(max(numbers)), numbers)
+
+    def _finished(self, table: str) -> list[int]:
+        done = self._numbers("_commits", r"(\d+)\.done")
+        return sorted(done & self._numbers(table, r"commit=(\d+)"), reverse=True)
+
+    def _numbers(self, subfolder: str, pattern: str) -> set[int]:
+        names = files.list_names(self.spark, f"{self.folder}/{subfolder}")
+        return {int(found[1]) for name in names if (found := re.fullmatch(pattern, name))}
+
+    def _load(self, number: int) -> Commit:
+        manifest = json.loads(files.read_text(self.spark, self._marker(number, "json")))
+        return Commit(self.folder, number, **manifest)
 
     def _marker(self, number: int, kind: str) -> str:
         return f"{self.folder}/_commits/{number}.{kind}"
 
-    def _numbers(self, kind: str) -> list[int]:
-        names = files.list_names(self.spark, f"{self.folder}/_commits")
-        return [int(name.partition(".")[0]) for name in names if name.endswith(f".{kind}")]
-
 
-def _read(spark: SparkSession, table: str, commits: Sequence[Commit]) -> DataFrame:
-    layout = commits[0].tables[table]
+def _read(spark: SparkSession, table: str, newest: Commit, numbers: Sequence[int]) -> DataFrame:
+    """Some commits of a table, with the format and schema that the ``newest`` one recorded."""
+    layout, folder = newest.tables[table], f"{newest.folder}/{table}"
     schema = StructType.fromJson(layout["schema"]).toNullable().add("commit", "long")
-    rows = spark.read.load(
-        [commit.path(table) for commit in commits],
-        layout["format"],
-        schema,
-        basePath=f"{commits[0].folder}/{table}",
-        **_FORMAT_OPTIONS[layout["format"]],
-    )
+    reader = spark.read.schema(schema).options(basePath=folder, **_FORMAT_OPTIONS[layout["format"]])
+    rows = reader.load([f"{folder}/commit={number}" for number in numbers], layout["format"])
     return rows.to(schema)
