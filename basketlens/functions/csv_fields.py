@@ -14,7 +14,7 @@ from basketlens.functions.text import MISSING_MARKERS
 # A field holds no double quote, or is enclosed in them with inner ones doubled. Possessive
 # quantifiers keep matching linear and free of recursion on very long lines.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 # The accepted forms of numbers.
 QUANTITY_FORM = r"\A-?[0-9]{1,9}\z"
@@ -26,7 +26,7 @@ def split_fields(line: Column) -> Column:
     """The unquoted fields of a line, untrimmed; null if its quoting is broken."""
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_FORMED_LINE), F.transform(as_written, _unquote)
+        line.rlike(WELL_FORMED_LINE), F.transform(as_written, _unquote)
     )
 
 

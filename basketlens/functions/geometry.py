@@ -27,14 +27,8 @@ def squared_distances(columns: Sequence[str], centres: Sequence[Point]) -> str:
     return f"cast(array({distances}) AS array<double>)"
 
 
-def squared_distances_to(columns: Sequence[str], centres: str) -> str:
-    """Like :func:`squared_distances`, for ``centres`` given as SQL for an array of arrays."""
-    coordinates = [f"centre[{axis}]" for axis in range(len(columns))]
-    return f"transform({centres}, centre -> {_sum_of_squares(columns, coordinates)})"
-
-
-def squared_distances_to_first(columns: Sequence[str], centres: str, count: int) -> str:
-    """A compiled :func:`squared_distances_to` for up to ``count`` centres; null for absent ones."""
+def squared_distances_to(columns: Sequence[str], centres: str, count: int) -> str:
+    """Like :func:`squared_distances`, for a column of up to ``count`` centres; null for others."""
     distances = [
         _sum_of_squares(columns, [f"get({centres}, {n})[{axis}]" for axis in range(len(columns))])
         for n in range(count)

@@ -24,7 +24,7 @@ from basketlens.functions.geometry import (
     Point,
     nearest_index,
     squared_distances,
-    squared_distances_to_first,
+    squared_distances_to,
 )
 from basketlens.models.seeding import seed_centres, squared_gaps
 from basketlens.sources.scratch import cached
@@ -117,7 +117,7 @@ def measure(points: Points, fits: Sequence[Sequence[Point]]) -> list[list[Cluste
         return measured
     # The centres are data rather than code, so that every pass reuses the same compiled plan.
     all_centres = f"from_json('{json.dumps(fits)}', 'array<array<array<double>>>')"
-    distances = squared_distances_to_first(points.columns, "centres", max(map(len, fits)))
+    distances = squared_distances_to(points.columns, "centres", max(map(len, fits)))
     figures = ["sum(weight * array_min(distances))", *_weight_and_mean(points.columns)]
     totals = (
         points.rows.selectExpr("*", f"posexplode({all_centres}) AS (fit, centres)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import quoted
-from basketlens.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
+from basketlens.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
 from basketlens.sources.scratch import materialize
 
 

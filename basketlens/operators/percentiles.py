@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.ranking import with_positions
-from basketlens.operators.sizing import fits_broadcast
+from basketlens.sizing import fits_broadcast
 
 # The first histogram has this many bins per factor of e, so under 12,000 for any decimal column.
 _BINS_PER_MAGNITUDE = 64
@@ -91,7 +91,10 @@ def value_counts(rows: DataFrame, by: str, value: Column) -> DataFrame:
 
 
 def grouped_percentiles(counts: DataFrame, by: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per group of :func:`value_counts`, its ``lines`` and one column per named percentile."""
+    """Per group of :func:`value_counts`, its ``lines`` and one column per named percentile.
+
+    A value may be listed more than once.
+    """
     results = []
     for name, percent in percents.items():
         hundredths = f"({percent} * (group_size - 1))"
@@ -107,5 +110,6 @@ def _ranked(counts: DataFrame, by: str) -> DataFrame:
         return with_positions(counts, order_by=["value"], group_by=[by], weight="lines")
     # All groups together are small enough for one task, so no single one needs slicing.
     group = Window.partitionBy(by)
-    position = F.sum("lines").over(group.orderBy("value")) - F.col("lines")
+    so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.sum("lines").over(so_far) - F.col("lines")
     return counts.withColumns({"position": position, "group_size": F.sum("lines").over(group)})

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.joins import attach_summary
-from basketlens.operators.sizing import fits_broadcast
+from basketlens.sizing import fits_broadcast
 from basketlens.sources.scratch import materialize
 
 
@@ -68,38 +69,44 @@ def with_tiles(
     distributed sort, which only finds the row that opens each tile. Every row is then compared
     with those openers, so the result is a plain projection of ``rows``.
     """
+    openers = _tile_openers(rows, list(outputs), tie_break, tiles, by)
+    tile_numbers = []
+    for column, output in outputs.items():
+        terms = ["1"]
+        for tile in range(2, tiles + 1):
+            value, tie = _opener_columns(column, tile)
+            reached = f"{column} > {value} OR ({column} = {value} AND {tie_break} >= {tie})"
+            terms.append(f"if({reached}, 1, 0)")
+        tile_numbers.append(f"{' + '.join(terms)} AS {output}")
+    return attach_summary(rows, openers, by).selectExpr(*rows.columns, *tile_numbers)
+
+
+def _opener_columns(column: str, tile: int) -> tuple[str, str]:
+    return f"_{column}_value_{tile}", f"_{column}_tie_{tile}"
+
+
+def _tile_openers(
+    rows: DataFrame, columns: Sequence[str], tie_break: str, tiles: int, by: str | None
+) -> DataFrame:
+    """Per group, the value and tie-break of the first row in each tile; null for an empty tile."""
     groups = group_columns(by)
     ranked = with_positions(
-        rows.unpivot([*groups, tie_break], list(outputs), "_column", "_value"),
+        rows.unpivot([*groups, tie_break], columns, "_column", "_value"),
         order_by=["_value", tie_break],
         group_by=[*groups, "_column"],
     )
     # Tile sizes differ by at most one, and the larger tiles come first.
-    openings = [
-        f"{earlier} * (group_size DIV {tiles}) + least({earlier}, group_size % {tiles})"
-        for earlier in range(tiles)
-    ]
-    openers: dict[str, str] = {}
-    tile_numbers: dict[str, Column] = {}
-    for column, output in outputs.items():
-        terms = ["1"]
-        for earlier in range(1, tiles):
-            opens = f"_column = '{column}' AND position = {openings[earlier]}"
-            value, tie = f"_{column}_value_{earlier}", f"_{column}_tie_{earlier}"
-            openers[value] = f"max(if({opens}, _value, NULL))"
-            openers[tie] = f"max(if({opens}, {tie_break}, NULL))"
-            reached = f"{column} > {value} OR ({column} = {value} AND {tie_break} >= {tie})"
-            terms.append(f"if({reached}, 1, 0)")
-        tile_numbers[output] = F.expr(" + ".join(terms))
-    summary = (
-        ranked.where(f"position IN ({', '.join(openings)})")
-        .groupBy(groups)
-        .agg(
-            F.max("group_size").alias("group_size"),
-            *[F.expr(f"{opener} AS {name}") for name, opener in openers.items()],
-        )
-    )
-    return attach_summary(rows, summary, by).withColumns(tile_numbers).drop(*openers)
+    openings = {
+        tile: f"{tile - 1} * (group_size DIV {tiles}) + least({tile - 1}, group_size % {tiles})"
+        for tile in range(1, tiles + 1)
+    }
+    figures = ["max(group_size) AS group_size"]
+    for column, tile in product(columns, range(2, tiles + 1)):
+        opens = f"_column = '{column}' AND position = {openings[tile]}"
+        for source, name in zip(("_value", tie_break), _opener_columns(column, tile)):
+            figures.append(f"max(if({opens}, {source}, NULL)) AS {name}")
+    opening_rows = ranked.where(f"position IN ({', '.join(openings.values())})")
+    return opening_rows.groupBy(groups).agg(*map(F.expr, figures))
 
 
 def top_rows(

@@ -16,8 +16,8 @@ from basketlens.functions.money import spend_tier
 from basketlens.operators.cleaning import valid_lines
 from basketlens.operators.joins import join_lookup
 from basketlens.operators.reporting import reporting_customers
-from basketlens.operators.sizing import spread_if_small
 from basketlens.schema import HEADER_COLUMNS, REPORTING_HEADERS
+from basketlens.sizing import spread_if_small
 from basketlens.sources.scratch import materialize
 
 # Header names for which an uploader may give their own, in the column <name>_column.

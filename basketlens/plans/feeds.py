@@ -67,7 +67,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten best sellers in the feed, within the ledger's outlier fences."""
     store = _stream(sales.track_top_products, spark, data_dir, "invoice_feed", "invoice_lines")
-    return store.latest("top_products")
+    return with_doubles(store.latest("top_products"))
 
 
 def stream_attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:

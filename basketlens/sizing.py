@@ -15,6 +15,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def split_size(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes`` in bytes."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """``spark.sql.shuffle.partitions``."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,6 +38,6 @@ def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(rows) < cores * spark._jconf.filesMaxPartitionBytes():
+    if size_in_bytes(rows) < cores * split_size(spark):
         return rows.repartition(cores, *key)
     return rows

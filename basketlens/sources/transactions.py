@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StringType, StructType
 
+from basketlens.functions.csv_fields import WELL_FORMED_LINE
 from basketlens.functions.dates import in_iso_form
 from basketlens.schema import DERIVED_COLUMNS, HEADER_COLUMNS, REPORTING_HEADERS
+from basketlens.sizing import split_size
 
 INPUT_FORMATS = ("csv", "csv-lines", "parquet")
 
 # Inner quotes are doubled, and white space around a value belongs to it.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A file is large if it would make more than this many splits.
+_LARGE_FILE_SPLITS = 4
+
 # Exports often write whole numbers as 17850.0, so numbers are read wide and narrowed afterwards.
 _CSV_TYPES = {
     **dict.fromkeys(HEADER_COLUMNS.values(), StringType()),
@@ -53,9 +58,9 @@ class TransactionSource:
 
     Attributes:
         path: A file, a folder of files or a pattern.
-        file_format: ``csv`` allows line breaks inside quoted values, so each file is read by one
-            task. ``csv-lines`` promises one record per line, which lets Spark split large files.
-            ``parquet`` is the third.
+        file_format: ``csv``, ``csv-lines`` or ``parquet``. A CSV file can be split among tasks
+            only if no value holds a line break. ``csv`` spends a pass on finding that out where
+            there are large files, and ``csv-lines`` promises it.
         mapping: The input's own name for a usual header name, as in ``{"CustomerID": "Account"}``.
         date_format: A Spark datetime pattern to accept besides the two usual forms.
         infer_types: Spend a pass over CSV input on the types of its extra columns. Otherwise they
@@ -85,29 +90,37 @@ class TransactionSource:
             columns = map_columns(rows.columns, self.mapping)
             require_columns(columns, required)
         else:
-            header = [name or "" for name in self._csv(spark).first() or ()]
+            header = [name or "" for name in self._csv(spark, multiLine=True).first() or ()]
             columns = map_columns(header, self.mapping)
             require_columns(columns, required)
             rows = self._csv_with_declared_schema(spark, header, columns)
         return self._with_standard_types(rows.toDF(*columns))
 
     def _csv(self, spark: SparkSession, **options) -> DataFrame:
-        multiline = self.file_format == "csv"
-        return spark.read.csv(self.path, multiLine=multiline, **CSV_DIALECT, **options)
+        return spark.read.csv(self.path, **CSV_DIALECT, **options)
+
+    def _is_split_by_line(self, spark: SparkSession) -> bool:
+        if self.file_format == "csv-lines":
+            return True
+        lines = spark.read.text(self.path)
+        if lines.where(f"_metadata.file_size > {_LARGE_FILE_SPLITS * split_size(spark)}").isEmpty():
+            return False
+        return lines.where(~F.col("value").rlike(WELL_FORMED_LINE)).isEmpty()
 
     def _csv_with_declared_schema(
         self, spark: SparkSession, header: Sequence[str], columns: Sequence[str]
     ) -> DataFrame:
+        options = {"header": True, "multiLine": not self._is_split_by_line(spark)}
         other_types = [StringType()] * len(header)
         if self.infer_types:
-            inferred = self._csv(spark, header=True, inferSchema=True).schema
+            inferred = self._csv(spark, inferSchema=True, **options).schema
             other_types = [each.dataType for each in inferred]
         # Spark checks the header of every file against the schema, unless a name repeats in it.
         repeats = len({name.lower() for name in header}) < len(header)
         schema = StructType()
         for name, column, other_type in zip(header, columns, other_types):
             schema.add(column if repeats else name, _CSV_TYPES.get(column, other_type))
-        return self._csv(spark, schema=schema, header=True, enforceSchema=repeats)
+        return self._csv(spark, schema=schema, enforceSchema=repeats, **options)
 
     def _with_standard_types(self, rows: DataFrame) -> DataFrame:
         types = dict(rows.dtypes)

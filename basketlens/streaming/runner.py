@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.operators.sizing import shuffle_partitions
+from basketlens.sizing import shuffle_partitions
 from basketlens.sources.scratch import cached, scratch_scope
 from basketlens.sources.store import Commit, Store
 from basketlens.sources.tables import stream_table

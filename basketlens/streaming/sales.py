@@ -107,6 +107,7 @@ def track_daily_sales(job: StreamJob, feed_path: str) -> StreamJob:
 def track_top_products(job: StreamJob, feed_path: str, history_path: str) -> StreamJob:
     """Keep each month's best sellers current, within the outlier fences of past transactions.
 
+    Revenue only grows, so only the products of a micro-batch can displace the previous leaders.
     Tables: ``top_products``, ``product_sales`` behind it, and the fixed ``fences``.
     """
 
@@ -121,8 +122,12 @@ def track_top_products(job: StreamJob, feed_path: str, history_path: str) -> Str
         candidates = candidate_lines(cleaning.valid_lines(sales, keep_repeats=True))
         lines = with_year_month(candidates.where(within_fences(quartiles)).where("keyword IS NULL"))
         changes = lines.selectExpr("year_month", "description", "total_price AS revenue")
-        products = PRODUCT_SALES.add(job.store, commit, changes)
-        commit.write("top_products", with_doubles(best_sellers(products, by="year_month")))
+        PRODUCT_SALES.add(job.store, commit, changes)
+        contenders = PRODUCT_SALES.changed_by(job.store, changes)
+        if job.store.newest("top_products"):
+            both = contenders.unionByName(job.store.latest("top_products").drop("position"))
+            contenders = both.groupBy(PRODUCT_SALES.keys).agg(F.max("revenue").alias("revenue"))
+        commit.write("top_products", best_sellers(contenders, by="year_month"))
 
     job.start("top_products", _new_sales(job.source(feed_path, "invoice_feed")), write)
     return job

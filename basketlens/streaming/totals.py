@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.sources.scratch import materialize
 from basketlens.sources.store import Commit, Store
 
 
@@ -25,18 +26,27 @@ class RunningTotals:
     maxima: Sequence[str] = ()
     max_parts: int = 16
 
-    def add(self, store: Store, commit: Commit, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` within ``commit``, and return the totals as they will then stand."""
+    def add(self, store: Store, commit: Commit, rows: DataFrame) -> None:
+        """Add ``rows``, which have the key, sum and maximum columns, within ``commit``."""
         parts = self._parts(store)
         if len(parts) >= self.max_parts:
-            rows, parts = self._combine(store, parts, rows), []
+            rows = rows.unionByName(store.read(self.table, parts).select(rows.columns))
+            parts = []
         commit.notes["whole"] = not parts
-        return self._combine(store, parts, commit.write(self.table, self._total(rows)))
+        commit.write(self.table, self._total(rows))
 
     def read(self, store: Store) -> DataFrame:
         """The totals as of the last finished micro-batch."""
         return self._total(store.read(self.table, self._parts(store)))
 
+    def changed_by(self, store: Store, rows: DataFrame) -> DataFrame:
+        """The totals of the keys in ``rows``, as they will stand once ``rows`` are added."""
+        changes = materialize(self._total(rows))
+        if parts := self._parts(store):
+            stored = store.read(self.table, parts).join(changes, list(self.keys), "left_semi")
+            return self._total(changes.unionByName(stored.drop("commit")))
+        return changes
+
     def _parts(self, store: Store) -> list[Commit]:
         parts = []
         for commit in store.commits(self.table):
@@ -45,12 +55,6 @@ class RunningTotals:
                 break
         return parts
 
-    def _combine(self, store: Store, parts: Sequence[Commit], rows: DataFrame) -> DataFrame:
-        if not parts:
-            return rows
-        stored = store.read(self.table, parts)
-        return self._total(rows.unionByName(stored, allowMissingColumns=True))
-
     def _total(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(
             *[F.max(name).alias(name) for name in self.maxima],

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators.joins import attach_scalars, join_lookup, lookup_for_batch, unseen_rows
-from basketlens.operators.sizing import fits_broadcast
+from basketlens.sizing import fits_broadcast
 from basketlens.sources.scratch import materialize
 from tests.support import CLUSTER_LIKE, bag, frame, session_settings
 

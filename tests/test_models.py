@@ -189,6 +189,12 @@ def test_comparison_of_all_models(spark, scored, lines, tmp_path):
         assert 0 < found.value[model, "weighted_f1"] <= 1
 
 
+def test_a_quick_comparison_trains_on_a_sample(spark, scored, tmp_path, monkeypatch):
+    monkeypatch.setattr(modelling, "CLASSIFIERS", {})
+    store = modelling.compare_models(spark, scored.folder, str(tmp_path), sample_size=1000)
+    assert all(880 < row.training_rows < 1120 for row in store.latest("metrics").collect())
+
+
 def test_predictions_cover_every_line_and_match_their_metrics(spark, scored, sample_dir, tmp_path):
     store = modelling.predict_scores(spark, scored.folder, str(tmp_path), "random_forest")
     assert_matches_sql(store.latest("predictions").drop("predicted_score"), CASES_SQL, sample_dir)

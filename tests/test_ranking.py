@@ -79,10 +79,14 @@ def test_exact_percentiles_tell_apart_values_that_doubles_cannot(spark):
     assert found == [percentile(values, 25), percentile(values, 75)]
 
 
-def test_grouped_percentiles(groups):
-    counts = value_counts(groups, "grp", F.col("many") % 7)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("value", ["{} % 7", "floor({} % 3) * 1.0"], ids=["few ties", "many ties"])
+def test_grouped_percentiles(spark, groups, value, broadcast_limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    counts = value_counts(groups, "grp", F.col("many"))
+    counts = counts.withColumn("value", F.expr(value.format("value")))
     found = grouped_percentiles(counts, "grp", {"q1": 25, "median": 50})
-    members = groups.groupBy("grp").agg(F.collect_list(F.col("many") % 7)).collect()
+    members = groups.groupBy("grp").agg(F.collect_list(F.expr(value.format("many")))).collect()
     assert sorted(found.collect()) == [
         (name, len(values), percentile(values, 25), percentile(values, 50))
         for name, values in sorted(members)

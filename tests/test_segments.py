@@ -82,6 +82,12 @@ def test_there_are_as_many_segments_as_distinct_points_allow(spark, points, name
     assert {row.segment for row in SegmentModel.fit(rows).assign(rows).collect()} == names
 
 
+def test_own_names_go_by_descending_spend(spark):
+    rows = customers_at(spark, [(1, 1, 10), (1, 1, 900), (1, 1, 12)])
+    model = SegmentModel.fit(rows, names=["Large", "Small"])
+    assert [row.segment for row in model.assign(rows).collect()] == ["Small", "Large", "Small"]
+
+
 def test_a_constant_metric_has_z_scores_of_zero(spark):
     rows = customers_at(spark, [(n, 5, 0.1) for n in range(49)]).repartition(5)
     scores = Standardizer.fit(rows).transform(rows).toPandas()[list(Z_SCORES)].to_numpy()

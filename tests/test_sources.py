@@ -17,7 +17,7 @@ from basketlens.sources.transactions import (
     write_transactions,
 )
 from tests.awkward_data import DESCRIPTIONS, HEADER
-from tests.support import Line, bag, raw_lines
+from tests.support import Line, bag, raw_lines, session_settings
 
 
 def read_text(spark, folder, *contents, required=REPORTING_HEADERS, **options):
@@ -47,6 +47,16 @@ def test_numbers_and_gaps_in_a_spreadsheet_export(spark, tmp_path, file_format):
     assert second == ("2", "K", "MUG", None, None, None, 17850, " X ")
 
 
+@pytest.mark.parametrize(("description", "is_split"), [('"A, B"', True), ('"A\nB"', False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, description, is_split):
+    lines = [HEADER, *[f"{n},K,{description},2,soon,1.5,7,X" for n in range(500)]]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows = read_text(spark, tmp_path, "\n".join(lines))
+        found = rows.selectExpr("int(invoice_no)", "spark_partition_id()").collect()
+    assert sorted(number for number, _ in found) == list(range(500))
+    assert (len({task for _, task in found}) > 1) == is_split
+
+
 def test_mapping_renames_and_other_columns_pass_through(spark, tmp_path):
     header = ',Account,InvoiceNo,Quantity,InvoiceDate,"Price, net",CustomerID,Year,till.no'
     mapping = {"CustomerID": "Account", "UnitPrice": "Price, net"}

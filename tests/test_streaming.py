@@ -1,6 +1,7 @@
 """Streams end with their batch result under shuffled arrival, restarts and replayed batches."""
 
 import random
+from datetime import datetime
 
 import pytest
 
@@ -14,7 +15,7 @@ from basketlens.streaming import lookups, sales
 from basketlens.streaming.runner import StreamJob
 from basketlens.streaming.totals import RunningTotals
 from tests import awkward_data
-from tests.support import assert_matches_sql, frame, write_table
+from tests.support import Line, assert_matches_sql, frame, write_table
 
 
 @pytest.fixture
@@ -87,7 +88,7 @@ def test_daily_sales_and_late_deliveries(in_two_runs, awkward_dir):
         (
             sales.track_top_products,
             "invoice_feed",
-            lambda store: store.latest("top_products"),
+            lambda store: with_doubles(store.latest("top_products")),
             feeds_sql.STREAM_TOP_PRODUCTS,
         ),
         (
@@ -118,6 +119,24 @@ def test_history_stays_fixed_on_resume(
     assert_matches_sql(read(in_two_runs(start, table, [history], [changed])), sql, awkward_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    def deliver(number, *invoices):
+        rows = [(number, 1, datetime(2024, 3, 8), *Line(invoice)) for invoice in invoices]
+        write_table(tmp_path / "ready.parquet", "invoice_feed", rows)
+        (tmp_path / "ready.parquet").rename(tmp_path / "feed" / f"{number}.parquet")
+        job.queries[0].processAllAvailable()
+        return sales.current_customers(job.store).select("frequency", "monetary").collect()
+
+    (tmp_path / "feed").mkdir()
+    job = StreamJob(spark, str(tmp_path / "output"), interval="100 milliseconds")
+    try:
+        sales.track_customers(job, str(tmp_path / "feed"))
+        assert deliver(1, "1", "#1") == [(1, 5)]
+        assert deliver(2, "1", "2") == [(2, 7.5)]
+    finally:
+        job.stop()
+
+
 def test_running_totals_fold_their_parts(spark, tmp_path):
     totals = RunningTotals("totals", ["key"], sums=["amount"], maxima=["latest"], max_parts=2)
     store = Store(spark, tmp_path)
