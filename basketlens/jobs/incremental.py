@@ -52,7 +52,8 @@ def merge_batches(
     """Add the new valid lines of some batches to the ledger; by default of all not yet merged.
 
     Batches that wait together are merged in one pass, with the same result as one by one: a line
-    gets the ``first_batch`` that delivered it. Only the months they touch are compared.
+    gets the ``first_batch`` that delivered it. Only the months they touch are compared. Name a
+    batch again if more of it arrives later; its stored lines are not doubled.
     """
     ledger = Store(spark, ledger_path)
     stored = ledger.appended("lines")

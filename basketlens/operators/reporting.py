@@ -38,10 +38,15 @@ def candidate_totals(valid: DataFrame) -> DataFrame:
     return materialize(candidate_lines(valid).select("total_price"))
 
 
+def counted_lines(candidates: DataFrame, by: str | None = None) -> DataFrame:
+    """The lines of a written table of candidates that lie within its fences and are products."""
+    return drop_outliers(candidates, by).where("keyword IS NULL").drop("keyword")
+
+
 def reporting_lines(
     valid: DataFrame, columns: Sequence[str] | None = None, by: str | None = None
 ) -> DataFrame:
-    """The candidate lines that are products and lie within the outlier fences.
+    """The valid lines that reports count.
 
     The fences need every candidate first, so these are written once and the result is cheap to
     read again. Name the ``columns`` that are needed besides ``total_price``, and no others are
@@ -51,7 +56,7 @@ def reporting_lines(
     if columns is not None:
         needed = dict.fromkeys([*group_columns(by), *columns, "total_price", "keyword"])
         candidates = candidates.select(*needed)
-    return drop_outliers(materialize(candidates), by).where("keyword IS NULL").drop("keyword")
+    return counted_lines(materialize(candidates), by)
 
 
 def with_product_category(lines: DataFrame) -> DataFrame:

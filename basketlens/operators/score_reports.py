@@ -1,4 +1,4 @@
-"""Reports that explain a table of scored customers."""
+"""Reports that explain customer scores and the metrics behind them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.money import AMOUNT, ratio, sum_or_zero
+from basketlens.functions.products import non_product_keyword
+from basketlens.functions.text import reporting_text, scoring_text
+from basketlens.operators.cleaning import has_marker
+from basketlens.operators.customers import reporting_rfm, scoring_rfm
+from basketlens.operators.reporting import counted_lines
+from basketlens.parallel import concurrently
 from basketlens.schema import DIGITS, METRICS
+from basketlens.sources.scratch import materialize
 
 
 def score_summary(scores: DataFrame) -> DataFrame:
@@ -44,8 +51,26 @@ def quartile_ranges(scores: DataFrame) -> DataFrame:
     )
 
 
-def rule_comparison(scoring: DataFrame, reporting: DataFrame) -> DataFrame:
-    """Each customer's metrics under both rule sets, and what the reporting rules drop."""
+def rule_comparison(valid: DataFrame) -> DataFrame:
+    """Each customer's metrics under both rule sets, and what the reporting rules drop.
+
+    Both work from one narrow table of what they need to know about each valid line.
+    """
+    lines = materialize(
+        valid.select(
+            "customer_id",
+            "invoice_date",
+            "total_price",
+            scoring_text("invoice_no").alias("invoice_no"),
+            has_marker(valid).alias("is_marked"),
+            non_product_keyword(reporting_text("description")).alias("keyword"),
+        )
+    )
+    scoring, reporting = concurrently(
+        valid.sparkSession,
+        lambda: scoring_rfm(lines),
+        lambda: reporting_rfm(counted_lines(lines.where("NOT is_marked"))),
+    )
     both = scoring.withColumnsRenamed({metric: f"scoring_{metric}" for metric in METRICS}).join(
         reporting.withColumnsRenamed({metric: f"reporting_{metric}" for metric in METRICS}),
         "customer_id",

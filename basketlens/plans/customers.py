@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens.functions.columns import with_doubles
 from basketlens.jobs.scoring import backfill_snapshots, read_snapshots
 from basketlens.operators import customers, history, score_reports
-from basketlens.operators.cleaning import scoring_lines
 from basketlens.operators.reporting import reporting_customers
 from basketlens.operators.sales import first_lines
-from basketlens.parallel import concurrently
 from basketlens.plans import inputs
 from basketlens.schema import METRICS, SCORE_COLUMNS
-from basketlens.sources.scratch import materialize
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +57,7 @@ def rfm_quartile_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring and the reporting metrics of each customer, side by side."""
-    valid = materialize(inputs.valid(spark, data_dir))
-    scoring, reporting = concurrently(
-        spark,
-        lambda: customers.scoring_rfm(scoring_lines(valid)),
-        lambda: reporting_customers(valid),
-    )
-    return with_doubles(score_reports.rule_comparison(scoring, reporting))
+    return with_doubles(score_reports.rule_comparison(inputs.valid(spark, data_dir)))
 
 
 def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

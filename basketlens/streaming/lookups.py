@@ -1,4 +1,4 @@
-"""Streams that judge each arrival against what past transactions say, which stays fixed."""
+"""Streams that compare each arrival with what past transactions say, which stays fixed."""
 
 from __future__ import annotations
 
