@@ -72,10 +72,13 @@ class StreamJob:
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            newest = self.store.newest(table)
+            written = newest.notes["batch_id"] if newest else -1
+            if batch_id < written:
+                raise RuntimeError(f"The checkpoint of {table} is older than the table itself")
             # State is saved only for partitions that are computed, and `write` may skip some.
             with cached(batch):
-                newest = self.store.newest(table)
-                if newest is None or newest.notes["batch_id"] < batch_id:
+                if batch_id > written:
                     with scratch_scope(), self.store.commit(batch_id=batch_id) as commit:
                         write(batch, commit)
 

@@ -29,10 +29,9 @@ def spark():
         settings={
             # A zone with clock changes, which must not affect any result.
             "spark.sql.session.timeZone": "America/New_York",
-            # Tests are short, so compiling quickly matters more than compiling well.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            # Tests run many small, similar plans, so their generated code is worth keeping.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )

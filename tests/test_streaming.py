@@ -137,6 +137,15 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         job.stop()
 
 
+def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, sample_dir, tmp_path):
+    job = StreamJob(spark, str(tmp_path))
+    with job.store.commit(batch_id=7) as commit:
+        commit.write("deliveries", spark.range(1))
+    job.append("deliveries", job.source(table_path(sample_dir, "invoice_feed"), "invoice_feed"))
+    with pytest.raises(Exception, match="older than the table"):
+        job.wait()
+
+
 def test_running_totals_fold_their_parts(spark, tmp_path):
     totals = RunningTotals("totals", ["key"], sums=["amount"], maxima=["latest"], max_parts=2)
     store = Store(spark, tmp_path)
