@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import quoted
+from basketlens.functions.columns import quoted, with_costly_column
 from basketlens.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
 from basketlens.sources.scratch import materialize
 
@@ -42,6 +42,16 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, weight: str, how
     return salted.drop("_salts").join(copies, [key, "_salt"], how)
 
 
+def for_skewed_join(totals: DataFrame, key: str) -> DataFrame:
+    """Prepare an aggregate by ``key`` to be joined back to rows among which a key may be hot.
+
+    Adaptive execution splits a hot partition only if both sides of the join come straight from a
+    shuffle. An aggregate is partitioned by its key already and would get none, so this hides that
+    from the planner, at the price of shuffling one row per key again.
+    """
+    return with_costly_column(totals, key, F.col(key))
+
+
 def lookup_for_batch(batch: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Cut a lookup that is too large to broadcast down to the keys of a much smaller batch.
 

@@ -1,8 +1,13 @@
-"""Spark sessions for the command line and for local work. The library runs in any session."""
+"""Spark sessions for the command line and for local work.
+
+The library runs in any classic session. It does not run over Spark Connect, because it asks the
+JVM for table sizes and for Hadoop's file systems.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +36,16 @@ def local_session(
         "spark.ui.showConsoleProgress": "false",
     }
     return job_session("basketlens", {**local, **(settings or {})})
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value during a block, unless the session has chosen its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -53,7 +53,8 @@ class TemporaryFolder:
     """A new, uniquely named folder in ``parent`` that is removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/basketlens-{uuid.uuid4().hex}"
+        self.name = f"basketlens-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

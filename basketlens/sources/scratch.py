@@ -7,21 +7,22 @@ a join strategy is chosen.
 
 from __future__ import annotations
 
+import functools
 import tempfile
-import threading
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.session import default_setting
 from basketlens.sources.files import TemporaryFolder
 
-# The folders that have been made for scratch tables, by the shared folder that they lie in.
-_application_folders: dict[str, TemporaryFolder] = {}
-_scope_folders: ContextVar[dict[str, TemporaryFolder]] = ContextVar("scope_folders")
-_lock = threading.Lock()
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scope_folders")
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,38 +33,69 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketlens-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _scope_folders.get([]).append(folder)
+    return folder
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the current :func:`scratch_scope` or the application ends."""
-    shared, folders = shared_folder(spark), _scope_folders.get(_application_folders)
-    with _lock:
-        if shared not in folders:
-            folders[shared] = TemporaryFolder(spark, shared)
-    return f"{folders[shared].path}/{uuid.uuid4().hex}"
+    return f"{_new_folder(spark).path}/data"
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[TemporaryFolder]]:
     """Remove the scratch tables that a block or a decorated function makes as soon as it ends."""
-    folders: dict[str, TemporaryFolder] = {}
+    folders: list[TemporaryFolder] = []
     token = _scope_folders.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _scope_folders.reset(token)
-        for folder in folders.values():
+        for folder in folders:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a scratch table and return that table."""
+def releasing_scratch(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Of the scratch tables that ``function`` makes, keep only those that its result reads."""
+
+    @functools.wraps(function)
+    def run(*args, **kwargs) -> DataFrame:
+        outer = _scope_folders.get([])
+        with scratch_scope() as folders:
+            result = function(*args, **kwargs)
+            paths = result.inputFiles() if folders else []
+            read = {name for path in paths for name in path.split("/")}
+            outer.extend(folder for folder in folders if folder.name in read)
+            folders[:] = [folder for folder in folders if folder.name not in read]
+        return result
+
+    return run
+
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` now into a scratch table, with Parquet ``options``, and return that table.
+
+    The shuffle files behind it are of no use once it is written, so Spark may drop them at once.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    with default_setting(spark, _REMOVE_SHUFFLE_FILES, "true"):
+        rows.write.options(**options or {}).mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 @contextmanager
