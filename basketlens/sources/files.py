@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,15 +19,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    # Fetched as one string, since a long-running stream lists thousands of names per batch.
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return [path.rpartition("/")[2] for path in listing.splitlines()]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new name in one step; fail if the name is taken."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise FileExistsError(f"Cannot rename {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -59,6 +62,14 @@ class TemporaryFolder:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def subfolder(self, name: str) -> TemporaryFolder:
+        """A folder within this one, which can be removed earlier."""
+        inner = copy.copy(self)
+        inner.name, inner.path = name, f"{self.path}/{name}"
+        inner._location = self._location.suffix(f"/{name}")
+        self._file_system.mkdirs(inner._location)
+        return inner
+
     def remove(self) -> None:
         """Remove the folder and its content now."""
         self._file_system.delete(self._location, True)

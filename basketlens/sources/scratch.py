@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -83,17 +83,34 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
 
     The shuffle files behind it are of no use once it is written, so Spark may drop them at once.
     """
-    spark = rows.sparkSession
-    folder = _new_folder(spark)
-    with default_setting(spark, _REMOVE_SHUFFLE_FILES, "true"):
-        rows.write.options(**options or {}).mode("append").parquet(folder.path)
-    table = spark.read.schema(rows.schema).parquet(folder.path)
+    return _read(rows, _write(rows, options, partition_by=[]))
+
+
+def materialize_parts(
+    rows: DataFrame, column: str, values: Sequence[str], options: Mapping[str, str] | None = None
+) -> list[DataFrame]:
+    """Like :func:`materialize`, into a table of its own for each of the ``values`` of ``column``."""
+    folder = _write(rows, options, partition_by=[column])
+    return [_read(rows.drop(column), folder.subfolder(f"{column}={value}")) for value in values]
+
+
+def _write(
+    rows: DataFrame, options: Mapping[str, str] | None, partition_by: list[str]
+) -> TemporaryFolder:
+    folder = _new_folder(rows.sparkSession)
+    with default_setting(rows.sparkSession, _REMOVE_SHUFFLE_FILES, "true"):
+        rows.write.options(**options or {}).parquet(folder.path, "append", partition_by)
+    return folder
+
+
+def _read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _table_folders[table] = folder
     return table
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    """Remove scratch tables, as they were returned here, that nothing will read again."""
     for table in tables:
         _table_folders.pop(table).remove()
 

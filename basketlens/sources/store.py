@@ -1,16 +1,18 @@
 """The output folder of a job: tables that appear all together or not at all.
 
-Every run writes ordinary Parquet or CSV under ``<folder>/<table>/commit=<number>`` and marks the
-number as done last of all. Readers see only marked numbers, so a run that stops half-way leaves
-the previous output intact, and running it again doubles nothing. No file is ever overwritten or
-deleted. One application at a time may write to a folder.
+Every run claims a number, writes ordinary Parquet or CSV under ``<folder>/<table>/commit=<number>``
+and adds an entry to the log last of all. Readers see only logged runs, so one that stops half-way
+leaves the previous output intact, and running it again doubles nothing. No file is ever overwritten
+or deleted. One application at a time may write to a folder.
+
+Claims and log entries are numbered without gaps, and the last entry points at the newest entry of
+every table. So a commit lists no folder and reads a few small files, however many came before.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import re
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,12 +20,17 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketlens.sources import files
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
 
+# What the log says before its first entry: the ``heads`` are each table's newest entry, and all
+# commits up to the ``highest`` are done, but for the ``unfinished`` ones.
+_EMPTY_LOG = {"heads": {}, "highest": -1, "unfinished": []}
+
 _log = logging.getLogger(__name__)
 
 
@@ -51,7 +58,28 @@ class Commit:
         writer = rows.write.format(file_format).partitionBy(*partition_by)
         writer.save(self.path(table), **_FORMAT_OPTIONS[file_format])
         self.tables[table] = {"format": file_format, "schema": rows.schema.jsonValue()}
-        return _read(rows.sparkSession, table, self, [self.number]).drop("commit")
+        return _read(rows.sparkSession, table, self, [self.path(table)]).drop("commit")
+
+
+class _NumberedFiles:
+    """Files that are numbered from 0 without gaps."""
+
+    def __init__(self, spark: SparkSession, folder: str, suffix: str):
+        self._spark, self._folder, self._suffix, self._known = spark, folder, suffix, 0
+
+    def path(self, number: int) -> str:
+        return f"{self._folder}/{number}.{self._suffix}"
+
+    def count(self) -> int:
+        """How many there are now, by probing in doubling steps beyond those known."""
+        known, step = self._known, 1
+        while step:
+            if files.exists(self._spark, self.path(known + step - 1)):
+                known, step = known + step, 2 * step
+            else:
+                step //= 2
+        self._known = known
+        return known
 
 
 class Store:
@@ -60,66 +88,85 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._claims = _NumberedFiles(spark, f"{self.folder}/_commits", "started")
+        self._entries = _NumberedFiles(spark, f"{self.folder}/_log", "done")
         self._numbering = threading.Lock()
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:
         """Open a commit, which becomes visible only if the block ends without an error."""
         with self._numbering:
-            number = max(self._numbers("_commits", r"(\d+)\.started"), default=-1) + 1
-            files.create_text(self.spark, self._marker(number, "started"), "")
-        commit = Commit(self.folder, number, notes)
+            commit = Commit(self.folder, self._claims.count(), notes)
+            files.create_text(self.spark, self._claims.path(commit.number), "")
         yield commit
-        manifest = json.dumps({"notes": commit.notes, "tables": commit.tables})
-        files.create_text(self.spark, self._marker(number, "json"), manifest)
-        files.create_text(self.spark, self._marker(number, "done"), "")
-        _log.info("Commit %d in %s wrote %s", number, self.folder, ", ".join(commit.tables))
+        with self._numbering:
+            self._publish(commit)
+        _log.info("Commit %d in %s wrote %s", commit.number, self.folder, ", ".join(commit.tables))
 
     def commits(self, table: str) -> Iterator[Commit]:
-        """The finished commits that wrote ``table``, newest first."""
-        return map(self._load, self._finished(table))
+        """The finished commits that wrote ``table``, newest first. Each is read when it is reached."""
+        place = self._last_entry()["heads"].get(table)
+        while place is not None:
+            entry = self._entry(place)
+            yield Commit(self.folder, entry["number"], entry["notes"], entry["tables"])
+            place = entry["previous"].get(table)
 
     def newest(self, table: str) -> Commit | None:
         """The last finished commit that wrote ``table``, if any."""
         return next(self.commits(table), None)
 
+    def require(self, table: str) -> Commit:
+        """Like :meth:`newest`, for a table that must be there."""
+        if commit := self.newest(table):
+            return commit
+        raise FileNotFoundError(f"No finished run has written {table} in {self.folder}")
+
     def read(self, table: str, commits: Sequence[Commit]) -> DataFrame:
         """The rows that ``commits`` wrote to ``table``, with their number in column ``commit``."""
-        return self._read_numbers(table, [commit.number for commit in commits])
+        newest = max(commits, key=lambda commit: commit.number) if commits else self.require(table)
+        return _read(self.spark, table, newest, [commit.path(table) for commit in commits])
 
     def latest(self, table: str) -> DataFrame:
         """A table that every run writes whole."""
-        return self._read_numbers(table, self._finished(table)[:1]).drop("commit")
+        return self.read(table, [self.require(table)]).drop("commit")
 
     def appended(self, table: str) -> DataFrame:
         """A table that every run adds to."""
-        return self._read_numbers(table, self._finished(table)).drop("commit")
-
-    def _read_numbers(self, table: str, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
-            raise FileNotFoundError(f"No finished run has written {table} in {self.folder}")
-        return _read(self.spark, table, self._load(max(numbers)), numbers)
-
-    def _finished(self, table: str) -> list[int]:
-        done = self._numbers("_commits", r"(\d+)\.done")
-        return sorted(done & self._numbers(table, r"commit=(\d+)"), reverse=True)
-
-    def _numbers(self, subfolder: str, pattern: str) -> set[int]:
-        names = files.list_names(self.spark, f"{self.folder}/{subfolder}")
-        return {int(found[1]) for name in names if (found := re.fullmatch(pattern, name))}
-
-    def _load(self, number: int) -> Commit:
-        manifest = json.loads(files.read_text(self.spark, self._marker(number, "json")))
-        return Commit(self.folder, number, **manifest)
-
-    def _marker(self, number: int, kind: str) -> str:
-        return f"{self.folder}/_commits/{number}.{kind}"
-
-
-def _read(spark: SparkSession, table: str, newest: Commit, numbers: Sequence[int]) -> DataFrame:
-    """Some commits of a table, with the format and schema that the ``newest`` one recorded."""
+        newest, log = self.require(table), self._last_entry()
+        is_done = (F.col("commit") <= log["highest"]) & ~F.col("commit").isin(log["unfinished"])
+        rows = _read(self.spark, table, newest, [f"{self.folder}/{table}"])
+        return rows.where(is_done).drop("commit")
+
+    def _publish(self, commit: Commit) -> None:
+        place = self._entries.count()
+        log = self._entry(place - 1)
+        passed_over = [*log["unfinished"], *range(log["highest"] + 1, commit.number)]
+        entry = {
+            "number": commit.number,
+            "notes": commit.notes,
+            "tables": commit.tables,
+            "previous": log["heads"],
+            "heads": log["heads"] | dict.fromkeys(commit.tables, place),
+            "highest": max(log["highest"], commit.number),
+            "unfinished": [number for number in passed_over if number != commit.number],
+        }
+        # The entry gets its name only when it is complete.
+        draft = f"{self.folder}/_log/{commit.number}.json"
+        files.create_text(self.spark, draft, json.dumps(entry))
+        files.rename(self.spark, draft, self._entries.path(place))
+
+    def _last_entry(self) -> dict:
+        return self._entry(self._entries.count() - 1)
+
+    def _entry(self, place: int) -> dict:
+        if place < 0:
+            return _EMPTY_LOG
+        return json.loads(files.read_text(self.spark, self._entries.path(place)))
+
+
+def _read(spark: SparkSession, table: str, newest: Commit, paths: list[str]) -> DataFrame:
+    """Some folders of a table, with the format and schema that the ``newest`` commit recorded."""
     layout, folder = newest.tables[table], f"{newest.folder}/{table}"
     schema = StructType.fromJson(layout["schema"]).toNullable().add("commit", "long")
     reader = spark.read.schema(schema).options(basePath=folder, **_FORMAT_OPTIONS[layout["format"]])
-    rows = reader.load([f"{folder}/commit={number}" for number in numbers], layout["format"])
-    return rows.to(schema)
+    return reader.load(paths, layout["format"]).to(schema)

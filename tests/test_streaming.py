@@ -44,16 +44,17 @@ def in_two_runs(spark, tmp_path):
 
 def crash(after_marker):
     """Runs a stream that fails right after it has written a commit's marker of the given kind."""
-    create_text = files.create_text
+    name = {".json": "create_text", ".done": "rename"}[after_marker]
+    operation = getattr(files, name)
 
-    def create_and_crash(spark, path, text):
-        create_text(spark, path, text)
-        if path.endswith(after_marker):
+    def write_and_crash(spark, *arguments):
+        operation(spark, *arguments)
+        if any(argument.endswith(after_marker) for argument in arguments):
             raise InterruptedError("simulated crash")
 
     def run_and_crash(run):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated"):
-            patch.setattr(files, "create_text", create_and_crash)
+            patch.setattr(files, name, write_and_crash)
             run()
 
     return run_and_crash
