@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
@@ -12,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def group_columns(by: str | Sequence[str] | None) -> list[str]:
+    """The grouping columns of an operator that works per ``by``, or on all rows."""
+    return [by] if isinstance(by, str) else [*(by or ())]
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     """Names of the string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

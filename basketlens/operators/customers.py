@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import group_columns
 from basketlens.functions.dates import calendar_days, elapsed_days
 from basketlens.functions.money import spend_tier
 from basketlens.operators.joins import attach_summary, join_lookup
-from basketlens.operators.ranking import group_columns, with_tiles
+from basketlens.operators.ranking import with_tiles
 from basketlens.schema import DIGITS, METRICS, SCORE_COLUMNS
 from basketlens.sources.scratch import materialize
 
@@ -94,9 +95,10 @@ def attach_scores(lines: DataFrame, scores: DataFrame) -> DataFrame:
     return join_lookup(lines, lookup, "customer_id", how="left")
 
 
-def spend_tiers(lines: DataFrame) -> DataFrame:
+def spend_tiers(lines: DataFrame, by: str | None = None) -> DataFrame:
     """Per customer: ``spend``, ``spend_tier``, invoices as ``purchase_frequency``, ``lines``."""
-    return customer_activity(lines).select(
+    return customer_activity(lines, by).select(
+        *group_columns(by),
         "customer_id",
         F.col("monetary").alias("spend"),
         spend_tier(F.col("monetary")).alias("spend_tier"),

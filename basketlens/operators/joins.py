@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import quoted, with_costly_column
+from basketlens.functions.columns import group_columns, quoted, with_costly_column
 from basketlens.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
 from basketlens.sources.scratch import materialize
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, weight: str = "lines", how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str | Sequence[str],
+    weight: str = "lines",
+    how: str = "inner",
 ) -> DataFrame:
     """Add the columns of ``lookup``, a written table with one row per ``key``, to ``facts``.
 
@@ -21,25 +25,35 @@ def join_lookup(
     within the broadcast limit is broadcast. Beyond it both sides are shuffled, and the facts of
     a heavy key are salted into pieces of at most a quarter of an even partition.
     """
+    keys = group_columns(key)
     if fits_broadcast(lookup):
-        joined = facts.join(F.broadcast(lookup.drop(weight)), key, how)
+        joined = facts.join(F.broadcast(lookup.drop(weight)), keys, how)
     else:
-        joined = _salted_join(facts, lookup, key, weight, how)
-    return joined.select(*map(quoted, facts.columns + lookup.drop(key, weight).columns))
+        joined = _salted_join(facts, lookup, keys, weight, how)
+    return joined.select(*map(quoted, facts.columns + lookup.drop(*keys, weight).columns))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, weight: str, how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], weight: str, how: str
+) -> DataFrame:
     pieces = 4 * shuffle_partitions(facts.sparkSession)
-    total = lookup.agg(F.sum(weight)).first()[0] or 1
+    total, heaviest = lookup.agg(F.sum(weight), F.max(weight)).first()
+    if not total or heaviest * pieces <= total:
+        return facts.join(lookup.drop(weight), keys, how)
     sized = lookup.withColumn("_salts", F.ceil(F.col(weight) * (pieces / total))).drop(weight)
     # Each heavy key holds more than 1/pieces of the facts, so there are fewer than `pieces`.
-    heavy = F.broadcast(sized.where("_salts > 1").select(key, "_salts"))
-    content = F.xxhash64(*map(quoted, facts.columns))
-    salted = facts.join(heavy, key, "left").withColumn(
-        "_salt", F.coalesce(F.pmod(content, "_salts"), F.lit(0))
+    heavy = F.broadcast(sized.where("_salts > 1").select(*keys, "_salts"))
+    # Salts go by position, so that equal rows part too. Sorting a task's heavy rows by their
+    # content first gives a retried task the same rows at the same positions.
+    content = F.when(F.isnotnull("_salts"), F.xxhash64(*map(quoted, facts.columns)))
+    salted = (
+        facts.join(heavy, keys, "left")
+        .sortWithinPartitions(content)
+        .withColumn("_serial", F.monotonically_increasing_id())
+        .withColumn("_salt", F.expr("coalesce(pmod(xxhash64(_serial), _salts), 0)"))
     )
     copies = sized.withColumn("_salt", F.expr("explode(sequence(0, greatest(_salts, 1) - 1))"))
-    return salted.drop("_salts").join(copies, [key, "_salt"], how)
+    return salted.drop("_salts", "_serial").join(copies, [*keys, "_salt"], how)
 
 
 def for_skewed_join(totals: DataFrame, key: str) -> DataFrame:

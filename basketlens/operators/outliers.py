@@ -53,14 +53,19 @@ def within_fences(quartiles: Quartiles) -> Column:
     return _within(_fences(*map(F.lit, quartiles)))
 
 
-def drop_outliers(lines: DataFrame, by: str | None = None) -> DataFrame:
-    """Keep the lines of a written table within the fences of all lines, or of their own group."""
+def with_fence_test(lines: DataFrame, by: str | None = None) -> DataFrame:
+    """Add ``is_within`` to a written table, by the fences of all its lines or of each group."""
     if by is None:
-        return lines.where(within_fences(exact_quartiles(lines)))
+        return lines.withColumn("is_within", within_fences(exact_quartiles(lines)))
     totals = value_counts(lines, by, F.col("total_price"))
     quartiles = materialize(grouped_percentiles(totals, by, {"_q1": 25, "_q3": 75}))
     within = _within(_fences(F.col("_q1"), F.col("_q3")))
-    return join_lookup(lines, quartiles, by).where(within).drop("_q1", "_q3")
+    return join_lookup(lines, quartiles, by).withColumn("is_within", within).drop("_q1", "_q3")
+
+
+def drop_outliers(lines: DataFrame, by: str | None = None) -> DataFrame:
+    """Keep the lines of a written table within the fences of all lines, or of their own group."""
+    return with_fence_test(lines, by).where("is_within").drop("is_within")
 
 
 def fence_report(lines: DataFrame, quartiles: Quartiles) -> DataFrame:

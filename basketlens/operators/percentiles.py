@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import group_columns
 from basketlens.operators.ranking import with_positions
 from basketlens.sizing import fits_broadcast
 
@@ -90,12 +91,14 @@ def value_counts(rows: DataFrame, by: str, value: Column) -> DataFrame:
     return rows.groupBy(by, value.alias("value")).agg(F.count("*").alias("lines"))
 
 
-def grouped_percentiles(counts: DataFrame, by: str, percents: Mapping[str, int]) -> DataFrame:
+def grouped_percentiles(
+    counts: DataFrame, by: str | Sequence[str], percents: Mapping[str, int]
+) -> DataFrame:
     """Per group of :func:`value_counts`, its ``lines`` and one column per named percentile.
 
     A value may be listed more than once.
     """
-    results = []
+    by, results = group_columns(by), []
     for name, percent in percents.items():
         hundredths = f"({percent} * (group_size - 1))"
         below = f"max(if(position <= {hundredths} DIV 100, value, NULL))"
@@ -105,9 +108,9 @@ def grouped_percentiles(counts: DataFrame, by: str, percents: Mapping[str, int])
     return _ranked(counts, by).groupBy(by).agg(F.max("group_size").alias("lines"), *results)
 
 
-def _ranked(counts: DataFrame, by: str) -> DataFrame:
+def _ranked(counts: DataFrame, by: list[str]) -> DataFrame:
     if not fits_broadcast(counts):
-        return with_positions(counts, order_by=["value"], group_by=[by], weight="lines")
+        return with_positions(counts, order_by=["value"], group_by=by, weight="lines")
     # All groups together are small enough for one task, so no single one needs slicing.
     group = Window.partitionBy(by)
     so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)

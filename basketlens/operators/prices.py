@@ -1,4 +1,7 @@
-"""Median prices, and the repair of prices whose decimal point has slipped by two places."""
+"""Median prices, and the repair of prices whose decimal point has slipped by two places.
+
+With ``by``, the same stock code in two groups is two products.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import group_columns
 from basketlens.functions.money import exact_price
 from basketlens.operators.joins import join_lookup
 from basketlens.operators.percentiles import grouped_percentiles
@@ -14,15 +18,19 @@ from basketlens.operators.percentiles import grouped_percentiles
 SLIP_FACTOR = 100
 
 
-def price_counts(lines: DataFrame) -> DataFrame:
+def _product(by: str | None) -> list[str]:
+    return [*group_columns(by), "stock_code"]
+
+
+def price_counts(lines: DataFrame, by: str | None = None) -> DataFrame:
     """Each product's distinct unit prices with their ``lines``. Even a best seller has few."""
-    return lines.groupBy("stock_code", "unit_price").agg(F.count("*").alias("lines"))
+    return lines.groupBy(*_product(by), "unit_price").agg(F.count("*").alias("lines"))
 
 
-def median_prices(prices: DataFrame) -> DataFrame:
+def median_prices(prices: DataFrame, by: str | None = None) -> DataFrame:
     """Per product of :func:`price_counts`, its ``lines`` and their exact ``median_price``."""
-    counts = prices.select("stock_code", exact_price().alias("value"), "lines")
-    return grouped_percentiles(counts, "stock_code", {"median_price": 50})
+    counts = prices.select(*_product(by), exact_price().alias("value"), "lines")
+    return grouped_percentiles(counts, _product(by), {"median_price": 50})
 
 
 def approx_median_prices(lines: DataFrame, rank_error: float = 0.005) -> DataFrame:
@@ -36,7 +44,7 @@ def approx_median_prices(lines: DataFrame, rank_error: float = 0.005) -> DataFra
     )
 
 
-def with_price_check(lines: DataFrame, medians: DataFrame) -> DataFrame:
+def with_price_check(lines: DataFrame, medians: DataFrame, by: str | None = None) -> DataFrame:
     """Add ``median_price`` from a written table, and ``action`` and ``repaired_price``.
 
     A price above 100 times its product's median is ``divided`` by 100, and one below a hundredth
@@ -45,7 +53,7 @@ def with_price_check(lines: DataFrame, medians: DataFrame) -> DataFrame:
     price, median = exact_price(), F.col("median_price")
     lowered, raised = price * (1 / Decimal(SLIP_FACTOR)), price * SLIP_FACTOR
     too_high, too_low = lowered > median, raised < median
-    return join_lookup(lines, medians, "stock_code", how="left").withColumns(
+    return join_lookup(lines, medians, _product(by), how="left").withColumns(
         {
             "action": F.when(too_high, "divided").when(too_low, "multiplied"),
             "repaired_price": F.when(too_high, lowered).when(too_low, raised),
@@ -62,7 +70,9 @@ def price_repairs(lines: DataFrame, medians: DataFrame) -> DataFrame:
     )
 
 
-def repair_prices(lines: DataFrame, medians: DataFrame, recompute_total: bool = False) -> DataFrame:
+def repair_prices(
+    lines: DataFrame, medians: DataFrame, recompute_total: bool = False, by: str | None = None
+) -> DataFrame:
     """Replace each ``unit_price`` that needs repair, once.
 
     ``total_price`` is what was invoiced, so revenue changes only with ``recompute_total``.
@@ -70,5 +80,5 @@ def repair_prices(lines: DataFrame, medians: DataFrame, recompute_total: bool =
     repairs = {"unit_price": F.expr("coalesce(double(repaired_price), unit_price)")}
     if recompute_total:
         repairs["total_price"] = F.expr("coalesce(quantity * repaired_price, total_price)")
-    checked = with_price_check(lines, medians)
+    checked = with_price_check(lines, medians, by)
     return checked.withColumns(repairs).drop("median_price", "action", "repaired_price")

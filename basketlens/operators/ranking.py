@@ -8,16 +8,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import group_columns
 from basketlens.operators.joins import attach_summary
 from basketlens.sizing import fits_broadcast
 from basketlens.sources.scratch import materialize
 
 
-def group_columns(by: str | None) -> list[str]:
-    """The grouping columns of an operator that works per ``by``, or on all rows."""
-    return [] if by is None else [by]
-
-
 def with_positions(
     rows: DataFrame,
     order_by: Sequence[str],

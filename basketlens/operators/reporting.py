@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import group_columns
 from basketlens.functions.products import non_product_keyword, product_category
 from basketlens.functions.text import reporting_text
 from basketlens.operators.cleaning import clean_text, has_marker, with_calendar
@@ -18,8 +19,8 @@ from basketlens.operators.customers import reporting_rfm, spend_tiers
 from basketlens.operators.joins import join_lookup
 from basketlens.operators.outliers import drop_outliers
 from basketlens.operators.prices import median_prices, price_counts, repair_prices
-from basketlens.operators.ranking import group_columns
-from basketlens.operators.sales import first_lines
+from basketlens.operators.ranking import top_rows
+from basketlens.operators.sales import PREVIEW_LINES, first_lines
 from basketlens.parallel import concurrently
 from basketlens.sources.scratch import materialize
 
@@ -70,18 +71,21 @@ def reporting_customers(valid: DataFrame, by: str | None = None) -> DataFrame:
 
 
 class Preparation:
-    """Repairs prices and adds attributes, by the products and customers of some reporting lines."""
+    """Repairs prices and adds attributes, by the products and customers of some reporting lines.
 
-    def __init__(self, lines: DataFrame):
+    With ``by``, each group has its own products and customers.
+    """
+
+    def __init__(self, lines: DataFrame, by: str | None = None):
         def product_tables() -> tuple[DataFrame, DataFrame]:
-            prices = materialize(price_counts(lines))
-            return prices, materialize(median_prices(prices))
+            prices = materialize(price_counts(lines, by))
+            return prices, materialize(median_prices(prices, by))
 
-        self._lines = lines
+        self._lines, self._by = lines, by
         (self._prices, self._medians), self._tiers = concurrently(
             lines.sparkSession,
             product_tables,
-            lambda: materialize(spend_tiers(lines).drop("spend")),
+            lambda: materialize(spend_tiers(lines, by).drop("spend")),
         )
 
     def lines(self) -> DataFrame:
@@ -95,6 +99,11 @@ class Preparation:
         """The earliest prepared lines. They are chosen before anything is joined to them."""
         return self._prepare(first_lines(self._lines))
 
+    def leading(self, order_by: str) -> DataFrame:
+        """Like :meth:`preview`, for the first lines of each group by the column ``order_by``."""
+        first = top_rows(self._lines, [order_by], PREVIEW_LINES, self._by)
+        return self._prepare(first.drop("position"))
+
     def numbers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The numeric columns of the prepared lines, in three tables, for statistics.
 
@@ -103,11 +112,11 @@ class Preparation:
         """
         return (
             with_calendar(self._lines, F.weekday).drop("unit_price"),
-            repair_prices(self._prices, self._medians),
-            self._tiers.select("purchase_frequency", "lines"),
+            repair_prices(self._prices, self._medians, by=self._by),
+            self._tiers.select(*group_columns(self._by), "purchase_frequency", "lines"),
         )
 
     def _prepare(self, lines: DataFrame) -> DataFrame:
-        repaired = repair_prices(lines, self._medians)
+        repaired = repair_prices(lines, self._medians, by=self._by)
         described = with_product_category(with_calendar(repaired, F.weekday))
-        return join_lookup(described, self._tiers, "customer_id")
+        return join_lookup(described, self._tiers, [*group_columns(self._by), "customer_id"])

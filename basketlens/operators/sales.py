@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import quoted
+from basketlens.functions.columns import group_columns, quoted
 from basketlens.functions.dates import season, year_month
 from basketlens.functions.formatting import count_text, dollar_text
 from basketlens.functions.money import growth_percent, ratio, spend_tier, sum_or_zero
 from basketlens.functions.products import product_category
-from basketlens.operators.ranking import group_columns, top_rows
+from basketlens.operators.ranking import top_rows
 
 TOP_PRODUCTS = 10
 PREVIEW_LINES = 5
@@ -19,13 +19,18 @@ PREVIEW_LINES = 5
 _SKETCH_BITS = 14
 
 
-def key_metrics(lines: DataFrame, by: str | None = None) -> DataFrame:
-    """Customers, transactions and revenue, as numbers and as display text."""
-    figures = lines.groupBy(group_columns(by)).agg(
+def key_figures() -> list[Column]:
+    """The aggregates ``customers``, ``transactions`` and ``revenue``; a row of nulls adds nothing."""
+    return [
         F.count_distinct("customer_id").alias("customers"),
-        F.count("*").alias("transactions"),
+        F.count("total_price").alias("transactions"),
         sum_or_zero("total_price").alias("revenue"),
-    )
+    ]
+
+
+def key_metrics(lines: DataFrame, by: str | None = None) -> DataFrame:
+    """Customers, transactions and revenue, as numbers and as display text."""
+    figures = lines.groupBy(group_columns(by)).agg(*key_figures())
     return figures.withColumns(
         {
             "customers_text": count_text("customers"),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import group_columns
 from basketlens.functions.formatting import dollar_text, plain_text
 from basketlens.functions.money import mean_to_cents
 from basketlens.operators.joins import join_lookup
-from basketlens.operators.ranking import group_columns
 from basketlens.operators.sales import best_sellers, with_growth, with_year_month
 from basketlens.schema import METRICS
 
@@ -90,6 +90,20 @@ def scatter_cells(customers: DataFrame) -> DataFrame:
     return customers.groupBy("segment", "segment_color", *cells).agg(F.expr("count(*) customers"))
 
 
+def scatter_points(customers: DataFrame) -> DataFrame:
+    """One point to plot per segment and cell: its ``customers`` and their mean metrics.
+
+    A metric's cell is the least ``c`` from 0 for which ``2 ** c`` is above it, so cells stay few.
+    """
+    cells = []
+    for metric in METRICS:
+        high, low = f"{metric} DIV {2**62}", f"{metric} DIV 1"
+        bits = f"WHEN {high} > 0 THEN 62 + len(bin({high})) WHEN {low} > 0 THEN len(bin({low}))"
+        cells.append(F.expr(f"CASE {bits} ELSE 0 END AS {metric}_cell"))
+    means = [F.expr(f"double(sum({metric})) / count(*) AS mean_{metric}") for metric in METRICS]
+    return customers.groupBy("segment", *cells).agg(F.count("*").alias("customers"), *means)
+
+
 def _segment_sales(lines: DataFrame, customers: DataFrame, per: str) -> DataFrame:
     """Buyers and revenue per segment and ``per``. Lines are summed per buyer before the join."""
     purchases = lines.groupBy("customer_id", per).agg(F.sum("total_price").alias("revenue"))

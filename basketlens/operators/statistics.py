@@ -6,16 +6,17 @@ stands for that many.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from basketlens.functions.columns import quoted
+from basketlens.operators.joins import join_lookup
 from basketlens.operators.percentiles import grouped_percentiles
 from basketlens.sources.scratch import materialize
-from basketlens.sources.tables import literal_table
 
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 _FIGURES = ("n", "mean", "std", "minimum", *QUARTILES, "maximum")
@@ -27,30 +28,52 @@ def summary_statistics(*tables: DataFrame) -> DataFrame:
     A single pass reduces all columns to counts of their distinct values, and every figure is
     computed from those. The tables that are broadcast have one row per column.
     """
+    names, counts = _value_counts(tables, [])
+    columns = counts.sparkSession.range(1, numPartitions=1).select(_each_of(names))
+    moments = _moments(counts.join(F.broadcast(_means(counts, ["place"])), "place"), ["place"])
+    quartiles = grouped_percentiles(counts, "place", QUARTILES)
+    return _describe(columns, F.broadcast(moments), F.broadcast(quartiles), [])
+
+
+def grouped_statistics(groups: DataFrame, *tables: DataFrame) -> DataFrame:
+    """:func:`summary_statistics` for each of ``groups``, whose columns the tables have too."""
+    by, keys = groups.columns, [*groups.columns, "place"]
+    names, counts = _value_counts(tables, by)
+    moments = _moments(join_lookup(counts, materialize(_means(counts, keys)), keys, "size"), keys)
+    quartiles = grouped_percentiles(counts, keys, QUARTILES)
+    return _describe(groups.select(*by, _each_of(names)), moments, quartiles, by)
+
+
+def _value_counts(tables: Sequence[DataFrame], by: list[str]) -> tuple[list[str], DataFrame]:
+    """The numeric columns' names, and the ``lines`` of each ``value`` of the column at ``place``."""
     names, cells = [], []
     for table in tables:
-        values = _numeric_values(table)
+        values = _numeric_values(table.drop(*by))
         numbered = ", ".join(f"{n}, {sql}" for n, sql in enumerate(values.values(), len(names)))
         weight = "lines" if "lines" in table.columns else "1L AS lines"
         stacked = f"stack({len(values)}, {numbered}) AS (place, value)"
-        cells.append(table.selectExpr(stacked, weight))
+        cells.append(table.selectExpr(*by, stacked, weight))
         names += values
-    counts = materialize(
+    return names, materialize(
         reduce(DataFrame.union, cells)
         .where("value IS NOT NULL")
-        .groupBy("place", "value")
+        .groupBy(*by, "place", "value")
         .agg(F.sum("lines").alias("lines"))
     )
-    columns = literal_table(
-        counts.sparkSession,
-        [{"place": place, "column_name": name} for place, name in enumerate(names)],
-        "place int, column_name string",
-    )
+
+
+def _each_of(names: list[str]) -> Column:
+    return F.posexplode(F.lit(names)).alias("place", "column_name")
+
+
+def _describe(
+    columns: DataFrame, moments: DataFrame, quartiles: DataFrame, by: list[str]
+) -> DataFrame:
     return (
-        columns.join(F.broadcast(_moments(counts)), "place", "left")
-        .join(F.broadcast(grouped_percentiles(counts, "place", QUARTILES)), "place", "left")
+        columns.join(moments, [*by, "place"], "left")
+        .join(quartiles, [*by, "place"], "left")
         .withColumn("n", F.coalesce("lines", F.lit(0)))
-        .select("column_name", *_FIGURES)
+        .select(*by, "column_name", *_FIGURES)
     )
 
 
@@ -88,16 +111,16 @@ def _numeric_values(rows: DataFrame) -> dict[str, str]:
     }
 
 
-def _moments(counts: DataFrame) -> DataFrame:
-    means = counts.groupBy("place").agg(F.expr("sum(value * lines) / sum(lines) AS mean"))
+def _means(counts: DataFrame, keys: list[str]) -> DataFrame:
+    mean = F.expr("sum(value * lines) / sum(lines) AS mean")
+    return counts.groupBy(keys).agg(mean, F.count("*").alias("size"))
+
+
+def _moments(counts_with_mean: DataFrame, keys: list[str]) -> DataFrame:
     spread = "if(min(value) = max(value), 0, sum(lines * pow(value - mean, 2)))"
-    return (
-        counts.join(F.broadcast(means), "place")
-        .groupBy("place")
-        .agg(
-            F.max("mean").alias("mean"),
-            F.expr(f"sqrt(try_divide({spread}, sum(lines) - 1)) AS std"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
+    return counts_with_mean.groupBy(keys).agg(
+        F.max("mean").alias("mean"),
+        F.expr(f"sqrt(try_divide({spread}, sum(lines) - 1)) AS std"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
     )

@@ -41,6 +41,23 @@ def test_a_heavy_key_is_spread_over_partitions(facts, lookup):
     assert max(size for _, size in sizes.collect()) < 0.45 * facts.count()
 
 
+def test_identical_rows_of_a_heavy_key_are_spread_too(spark):
+    equal = spark.range(60_000, numPartitions=1).selectExpr("id DIV 60000 AS key", "'MUG' AS text")
+    lookup = materialize(frame(spark, key=[0, 1], lines=[60_000, 1], name=["a", "b"]))
+    with session_settings(spark, CLUSTER_LIKE):
+        sizes = join_lookup(equal, lookup, "key").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 60_000 and max(size for _, size in sizes) < 27_000
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_task_that_sees_its_rows_in_another_order_deals_them_the_same(spark, lookup):
+    def dealt(ids):
+        rows = materialize(frame(spark, id=ids, key=[0] * len(ids)).coalesce(1))
+        return bag(join_lookup(rows, lookup, "key").select("id", F.spark_partition_id()))
+
+    assert dealt([*range(300)] * 2) == dealt(sorted([*range(300)] * 2, reverse=True))
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_a_key_that_is_heavy_only_in_the_batch_is_spread_too(facts, lookup):
     history = lookup.where("key <> 0")
