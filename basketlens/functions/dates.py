@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,12 +22,22 @@ def parse_invoice_date(text: Column) -> Column:
     return readable.try_cast("timestamp_ntz")
 
 
-def in_iso_form(text: Column, pattern: str) -> Column:
-    """Rewrite dates that follow a datetime ``pattern`` in the ISO form, and leave other text."""
+def in_iso_form(text: Column, patterns: Sequence[str]) -> Column:
+    """Rewrite dates that follow one of the datetime ``patterns`` in the ISO form; leave other text.
+
+    Parts of the time that a pattern lacks are 0.
+    """
+    return F.coalesce(*[_time_by(text, pattern).cast("string") for pattern in patterns], text)
+
+
+def _time_by(text: Column, pattern: str) -> Column:
     # Read as UTC, because the session's zone may lack the hour that the text names.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     time = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.unix_seconds(instant))
-    return F.coalesce(time.cast("string"), text)
+    # Spark would also take a quoted letter, such as 'T', in the other case.
+    for literal in pattern.split("'")[1::2]:
+        time = F.when(text.contains(literal), time)
+    return time
 
 
 def season(month: Column) -> Column:

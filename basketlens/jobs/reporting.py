@@ -13,7 +13,7 @@ from basketlens.operators.statistics import summary_statistics
 from basketlens.parallel import concurrently
 from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Store
-from basketlens.sources.transactions import TransactionSource
+from basketlens.sources.transactions import TransactionSource, set_aside_faults
 
 
 @scratch_scope()
@@ -21,9 +21,9 @@ def prepare_lines(spark: SparkSession, source: TransactionSource, output_path: s
     """Clean transactions for reports, repair prices, and add calendar and customer attributes.
 
     Tables: ``prepared_lines``, ``customers`` with the reporting metrics, and ``quarantine`` with
-    the rows that fail a test, such as those with an unreadable date.
+    the rows that fail a test, such as those with an unreadable date, or that could not be read.
     """
-    screened = materialize(screen_rows(source.read(spark)))
+    screened = materialize(screen_rows(source.read_with_faults(spark)))
     lines = reporting_lines(accepted_lines(screened))
     store = Store(spark, output_path)
     with store.commit() as commit:
@@ -40,12 +40,13 @@ def prepare_lines(spark: SparkSession, source: TransactionSource, output_path: s
 def write_dashboard(spark: SparkSession, source: TransactionSource, output_path: str) -> Store:
     """Write the tables of the sales dashboard, all from one cleaning of the input.
 
-    Tables: ``key_metrics``, ``monthly_sales``, ``top_products``, ``summary_statistics`` and
-    ``preview``.
+    Tables: ``key_metrics``, ``monthly_sales``, ``top_products``, ``summary_statistics``,
+    ``preview`` and ``unreadable``.
     """
-    lines = reporting_lines(valid_lines(source.read(spark)))
+    records = source.read_with_faults(spark)
     store = Store(spark, output_path)
     with store.commit() as commit:
+        lines = reporting_lines(valid_lines(set_aside_faults(records, commit)))
 
         def write(table: str, report: DataFrame) -> None:
             commit.write(table, with_doubles(report))

@@ -23,7 +23,7 @@ from basketlens.parallel import concurrently
 from basketlens.schema import SCORE_COLUMNS, SCORING_HEADERS
 from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Store
-from basketlens.sources.transactions import TransactionSource
+from basketlens.sources.transactions import TransactionSource, set_aside_faults
 
 
 @scratch_scope()
@@ -31,10 +31,9 @@ def score_lines(spark: SparkSession, source: TransactionSource, output_path: str
     """Clean transactions and write every line with its customer's metrics and score.
 
     Tables: ``scored_lines``, and ``quarantine`` with the rows that fail a test, such as those
-    with an unreadable date.
+    with an unreadable date. A record that could not be read is there with its file and raw text.
     """
-    raw = source.read(spark, SCORING_HEADERS)
-    screened = materialize(screen_rows(raw))
+    screened = materialize(screen_rows(source.read_with_faults(spark, SCORING_HEADERS)))
     lines = scoring_lines(accepted_lines(screened))
     store = Store(spark, output_path)
     with store.commit() as commit:
@@ -52,7 +51,7 @@ def quarantine_rows(spark: SparkSession, source: TransactionSource, output_path:
 
     Table: ``rejected_lines``.
     """
-    raw = source.read(spark, SCORING_HEADERS)
+    raw = source.read_with_faults(spark, SCORING_HEADERS)
     store = Store(spark, output_path)
     with store.commit() as commit:
         commit.write("rejected_lines", rejected_rows(screen_rows(raw)))
@@ -68,13 +67,15 @@ def backfill_snapshots(
 ) -> Store:
     """Write every customer's score as of each month's end, or replace only some months.
 
-    Table: ``snapshots``, partitioned by month; read it with :func:`read_snapshots`.
+    Tables: ``snapshots``, partitioned by month (read it with :func:`read_snapshots`), and
+    ``unreadable``.
     """
-    raw = source.read(spark, SCORING_HEADERS)
-    snapshots = monthly_snapshots(scoring_lines(valid_lines(raw)), months)
-    rows = with_doubles(snapshots.select("year_month", "customer_id", *SCORE_COLUMNS))
+    records = source.read_with_faults(spark, SCORING_HEADERS)
     store = Store(spark, output_path)
     with store.commit(months=months) as commit:
+        lines = scoring_lines(valid_lines(set_aside_faults(records, commit)))
+        snapshots = monthly_snapshots(lines, months)
+        rows = with_doubles(snapshots.select("year_month", "customer_id", *SCORE_COLUMNS))
         commit.write("snapshots", rows, partition_by=["year_month"])
     return store
 

@@ -6,7 +6,7 @@ apart, a gap in them drops the row, and their text is cleaned.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from basketlens.functions import dates
 from basketlens.functions.columns import quoted, text_columns, with_costly_column
 from basketlens.functions.money import line_total
 from basketlens.functions.text import marker_test, scoring_text
+from basketlens.schema import FAULT_COLUMNS
 
 # Returns and free items are not sales. The upper limit keeps a price within its exact type.
 SALE_TEST = "quantity > 0 AND unit_price > 0 AND unit_price < 1e12"
@@ -49,22 +50,33 @@ def complete_sales(raw: DataFrame) -> DataFrame:
     return raw.where(is_complete(raw)).where(SALE_TEST)
 
 
-def with_sale_time(raw: DataFrame) -> DataFrame:
-    """Add ``sold_at``, the time that ``invoice_date`` states, or null if it is unreadable."""
+def with_sale_time(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Add ``sold_at``, the time that ``invoice_date`` states, or null if it is unreadable.
+
+    ``date_formats`` are datetime patterns to accept besides the two usual forms.
+    """
     stated = F.col("invoice_date")
-    if "invoice_date" in text_columns(raw):
-        return with_costly_column(raw, "sold_at", dates.parse_invoice_date(stated))
-    return raw.withColumn("sold_at", stated.cast("timestamp_ntz"))
+    if "invoice_date" not in text_columns(raw):
+        return raw.withColumn("sold_at", stated.cast("timestamp_ntz"))
+    if date_formats:
+        raw = with_costly_column(raw, "sold_at", dates.in_iso_form(stated, date_formats))
+        stated = F.col("sold_at")
+    return with_costly_column(raw, "sold_at", dates.parse_invoice_date(stated))
 
 
-def with_verdict(raw: DataFrame) -> DataFrame:
-    """Add ``sold_at`` and ``reason``: the first test that a raw row fails, null if it is valid."""
+def with_verdict(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Add ``sold_at`` and ``reason``: the first test that a raw row fails, null if it is valid.
+
+    For a record that could not be read, its fault is the reason.
+    """
     reason = (
-        F.when(~is_complete(raw), "incomplete")
+        F.when(~is_complete(raw.drop(*FAULT_COLUMNS)), "incomplete")
         .when(F.isnull("sold_at"), "bad_date")
         .when(~F.expr(SALE_TEST), "not_a_sale")
     )
-    return with_sale_time(raw).withColumn("reason", reason)
+    if "record_fault" in raw.columns:
+        reason = F.coalesce("record_fault", reason)
+    return with_sale_time(raw, date_formats).withColumn("reason", reason).drop("record_fault")
 
 
 def as_lines(timed: DataFrame) -> DataFrame:
@@ -73,7 +85,9 @@ def as_lines(timed: DataFrame) -> DataFrame:
     return timed.withColumns(columns).drop("sold_at")
 
 
-def valid_lines(raw: DataFrame, keep_repeats: bool = False) -> DataFrame:
+def valid_lines(
+    raw: DataFrame, keep_repeats: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The distinct raw rows that are complete, dated sales, as lines. Also works on a stream.
 
     Repeats are judged on the raw values, so rows that differ only in the form of their date both
@@ -82,7 +96,7 @@ def valid_lines(raw: DataFrame, keep_repeats: bool = False) -> DataFrame:
     sales = complete_sales(raw)
     if not keep_repeats:
         sales = sales.distinct()
-    return as_lines(with_sale_time(sales).where("sold_at IS NOT NULL"))
+    return as_lines(with_sale_time(sales, date_formats).where("sold_at IS NOT NULL"))
 
 
 def screen_rows(raw: DataFrame) -> DataFrame:
@@ -96,7 +110,7 @@ def screen_rows(raw: DataFrame) -> DataFrame:
 
 def accepted_lines(screened: DataFrame) -> DataFrame:
     """The valid lines among screened rows; the same as :func:`valid_lines` of the raw rows."""
-    return as_lines(screened.where("reason IS NULL").drop("copies", "reason"))
+    return as_lines(screened.where("reason IS NULL").drop("copies", "reason", *FAULT_COLUMNS))
 
 
 def failed_rows(screened: DataFrame) -> DataFrame:
@@ -104,9 +118,11 @@ def failed_rows(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").drop("sold_at")
 
 
-def clean_text(lines: DataFrame, rule: Callable[[str], Column]) -> DataFrame:
-    """Apply ``rule`` to every text column, keys included: ``A-1`` and ``A1`` become one code."""
-    return lines.withColumns({name: rule(quoted(name)) for name in text_columns(lines)})
+def clean_text(lines: DataFrame, rule: Callable[[Column | str], Column]) -> DataFrame:
+    """Apply ``rule`` to all text, in lists and keys too: ``A-1`` and ``A1`` become one code."""
+    cleaned = {name: rule(quoted(name)) for name in text_columns(lines)}
+    lists = [name for name, dtype in lines.dtypes if dtype == "array<string>"]
+    return lines.withColumns(cleaned | {name: F.transform(quoted(name), rule) for name in lists})
 
 
 def with_calendar(lines: DataFrame, day_of_week: Callable[[str], Column]) -> DataFrame:

@@ -40,9 +40,13 @@ METRICS = ("recency", "frequency", "monetary")
 DIGITS = {"recency": "r", "frequency": "f", "monetary": "m"}
 SCORE_COLUMNS = (*METRICS, *DIGITS.values(), "rfm_score")
 
+# Why a record could not be read, the file that holds it, and its text; all null if it could.
+FAULT_COLUMNS = ("record_fault", "record_file", "record_text")
+
 # Every column that the library adds to a line at some point. Input columns must not use them.
 DERIVED_COLUMNS = (
     *SCORE_COLUMNS,
+    *FAULT_COLUMNS,
     "total_price",
     "year",
     "month",
@@ -60,6 +64,7 @@ DERIVED_COLUMNS = (
     "sold_at",
     "reason",
     "keyword",
+    "is_within",
     "commit",
 )
 

@@ -5,32 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StringType, StructType
 
-from basketlens.functions.csv_fields import WELL_FORMED_LINE
+from basketlens.functions.columns import quoted
 from basketlens.functions.dates import in_iso_form
-from basketlens.schema import DERIVED_COLUMNS, HEADER_COLUMNS, REPORTING_HEADERS
-from basketlens.sizing import split_size
+from basketlens.schema import DERIVED_COLUMNS, FAULT_COLUMNS, HEADER_COLUMNS, REPORTING_HEADERS
+from basketlens.sources.csv_records import CSV_DIALECT, CsvFiles
+from basketlens.sources.store import Commit
 
 INPUT_FORMATS = ("csv", "csv-lines", "parquet")
 
-# Inner quotes are doubled, and white space around a value belongs to it.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# An extra CSV column gets the first of these types that fits all its values.
+_INFERRED_TYPES = ("bigint", "double", "timestamp_ntz")
 
-# A file is large if it would make more than this many splits.
-_LARGE_FILE_SPLITS = 4
-
-# Exports often write whole numbers as 17850.0, so numbers are read wide and narrowed afterwards.
-_CSV_TYPES = {
-    **dict.fromkeys(HEADER_COLUMNS.values(), StringType()),
-    "quantity": DoubleType(),
-    "unit_price": DoubleType(),
-    "customer_id": DecimalType(38, 18),
-}
-
-# The type of each known column, and SQL that converts it from any other.
+# The type of each known column, and SQL that converts it from any other. Exports often write whole
+# numbers as 17850.0, so those are read wide and narrowed afterwards.
 _CONVERSIONS = {
     "invoice_no": ("string", "string(invoice_no)"),
     "stock_code": ("string", "string(stock_code)"),
@@ -58,11 +48,10 @@ class TransactionSource:
 
     Attributes:
         path: A file, a folder of files or a pattern.
-        file_format: ``csv``, ``csv-lines`` or ``parquet``. A CSV file can be split among tasks
-            only if no value holds a line break. ``csv`` spends a pass on finding that out where
-            there are large files, and ``csv-lines`` promises it.
+        file_format: ``csv``, ``csv-lines`` or ``parquet``. In ``csv`` a quoted value may hold
+            line breaks; in ``csv-lines`` every line is a record.
         mapping: The input's own name for a usual header name, as in ``{"CustomerID": "Account"}``.
-        date_format: A Spark datetime pattern to accept besides the two usual forms.
+        date_formats: Spark datetime patterns to accept besides the two usual forms.
         infer_types: Spend a pass over CSV input on the types of its extra columns. Otherwise they
             are text, and lose their punctuation like all text.
     """
@@ -70,7 +59,7 @@ class TransactionSource:
     path: str
     file_format: str = "csv"
     mapping: Mapping[str, str] = field(default_factory=dict)
-    date_format: str | None = None
+    date_formats: Sequence[str] = ()
     infer_types: bool = False
 
     def __post_init__(self):
@@ -83,55 +72,79 @@ class TransactionSource:
         """The raw rows under the library's column names and types; other columns pass through.
 
         An empty field or an unreadable number is null, while ``NA`` is ordinary text. A customer
-        id loses its fraction. Input that lacks a ``required`` column is refused.
+        id loses its fraction. Input that lacks a ``required`` column is refused, and a malformed
+        record stops whatever reads it.
         """
-        if self.file_format == "parquet":
-            rows = spark.read.parquet(self.path)
-            columns = map_columns(rows.columns, self.mapping)
-            require_columns(columns, required)
-        else:
-            header = [name or "" for name in self._csv(spark, multiLine=True).first() or ()]
-            columns = map_columns(header, self.mapping)
-            require_columns(columns, required)
-            rows = self._csv_with_declared_schema(spark, header, columns)
-        return self._with_standard_types(rows.toDF(*columns))
-
-    def _csv(self, spark: SparkSession, **options) -> DataFrame:
-        return spark.read.csv(self.path, **CSV_DIALECT, **options)
-
-    def _is_split_by_line(self, spark: SparkSession) -> bool:
-        if self.file_format == "csv-lines":
-            return True
-        lines = spark.read.text(self.path)
-        if lines.where(f"_metadata.file_size > {_LARGE_FILE_SPLITS * split_size(spark)}").isEmpty():
-            return False
-        return lines.where(~F.col("value").rlike(WELL_FORMED_LINE)).isEmpty()
-
-    def _csv_with_declared_schema(
-        self, spark: SparkSession, header: Sequence[str], columns: Sequence[str]
+        error = "raise_error(concat('Malformed record in ', record_file, ': ', record_text))"
+        check = f"if(record_fault <=> 'malformed', {error}, true)"
+        return self.read_with_faults(spark, required).where(check).drop(*FAULT_COLUMNS)
+
+    def read_with_faults(
+        self, spark: SparkSession, required: Sequence[str] = REPORTING_HEADERS
     ) -> DataFrame:
-        options = {"header": True, "multiLine": not self._is_split_by_line(spark)}
-        other_types = [StringType()] * len(header)
-        if self.infer_types:
-            inferred = self._csv(spark, inferSchema=True, **options).schema
-            other_types = [each.dataType for each in inferred]
-        # Spark checks the header of every file against the schema, unless a name repeats in it.
-        repeats = len({name.lower() for name in header}) < len(header)
-        schema = StructType()
-        for name, column, other_type in zip(header, columns, other_types):
-            schema.add(column if repeats else name, _CSV_TYPES.get(column, other_type))
-        return self._csv(spark, schema=schema, enforceSchema=repeats, **options)
-
-    def _with_standard_types(self, rows: DataFrame) -> DataFrame:
-        types = dict(rows.dtypes)
-        converted = {
-            name: F.expr(conversion)
-            for name, (wanted, conversion) in _CONVERSIONS.items()
-            if types.get(name, wanted) != wanted
-        }
-        if self.date_format:
-            converted["invoice_date"] = in_iso_form(F.col("invoice_date"), self.date_format)
-        return rows.withColumns(converted)
+        """Like :meth:`read`, with a row for every record, readable or not.
+
+        ``record_fault`` is ``malformed`` for broken quotes or a wrong number of fields, where all
+        values are null, or else ``bad_number``. Such a row has its ``record_file`` and its raw
+        ``record_text``. In other rows all three are null.
+        """
+        read = self._parquet_rows if self.file_format == "parquet" else self._csv_rows
+        return with_iso_dates(_with_standard_types(read(spark, required)), self.date_formats)
+
+    def _parquet_rows(self, spark: SparkSession, required: Sequence[str]) -> DataFrame:
+        rows = spark.read.parquet(self.path)
+        columns = map_columns(rows.columns, self.mapping)
+        require_columns(columns, required)
+        described = rows.selectExpr("*", "string(NULL)", "_metadata.file_path", "to_json(struct(*))")
+        return described.toDF(*columns, *FAULT_COLUMNS)
+
+    def _csv_rows(self, spark: SparkSession, required: Sequence[str]) -> DataFrame:
+        files = CsvFiles(spark, self.path, multi_line=self.file_format == "csv")
+        columns = map_columns(files.header, self.mapping)
+        require_columns(columns, required)
+        fault = "if(fields IS NULL, 'malformed', NULL)"
+        rows = files.records().selectExpr("fields.*", fault, "file", "text")
+        rows = rows.toDF(*columns, *FAULT_COLUMNS)
+        extra = [name for name in columns if name not in HEADER_COLUMNS.values()]
+        return rows.withColumns(_inferred(rows, extra)) if self.infer_types and extra else rows
+
+
+def _inferred(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """The text columns among ``names`` that fit a narrower type, in that type."""
+    trials = [(name, kind) for name in names for kind in reversed(_INFERRED_TYPES)]
+    fits = [
+        f"every(try_cast({quoted(name)} AS {kind}) IS NOT NULL)"
+        f" FILTER (WHERE {quoted(name)} IS NOT NULL)"
+        for name, kind in trials
+    ]
+    fitting = [trial for trial, fit in zip(trials, rows.selectExpr(fits).first()) if fit]
+    return {name: F.col(quoted(name)).try_cast(kind) for name, kind in fitting}
+
+
+def _with_standard_types(rows: DataFrame) -> DataFrame:
+    types = dict(rows.dtypes)
+    converted = {
+        name: F.expr(conversion)
+        for name, (wanted, conversion) in _CONVERSIONS.items()
+        if types.get(name, wanted) != wanted
+    }
+    lost = [F.when(F.isnotnull(name) & new.isNull(), "bad_number") for name, new in converted.items()]
+    typed = rows.withColumns({**converted, "record_fault": F.coalesce("record_fault", *lost)})
+    is_faulty = F.isnotnull("record_fault")
+    return typed.withColumns({name: F.when(is_faulty, F.col(name)) for name in FAULT_COLUMNS[1:]})
+
+
+def with_iso_dates(rows: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Rewrite each ``invoice_date`` that follows one of ``date_formats`` in the usual ISO form."""
+    if not date_formats:
+        return rows
+    return rows.withColumn("invoice_date", in_iso_form(F.col("invoice_date"), date_formats))
+
+
+def set_aside_faults(rows: DataFrame, commit: Commit) -> DataFrame:
+    """Write the records that could not be read to table ``unreadable``, and return the others."""
+    commit.write("unreadable", rows.where("record_fault IS NOT NULL").select(*FAULT_COLUMNS))
+    return rows.where("record_fault IS NULL").drop(*FAULT_COLUMNS)
 
 
 def map_columns(names: Sequence[str], mapping: Mapping[str, str]) -> list[str]:

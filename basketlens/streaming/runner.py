@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketlens.session import default_setting
 from basketlens.sizing import shuffle_partitions
 from basketlens.sources.scratch import cached, scratch_scope
 from basketlens.sources.store import Commit, Store
 from basketlens.sources.tables import stream_table
+from basketlens.sources.transactions import with_iso_dates
 
 # A repeat may come at any time, so no watermark can expire state. RocksDB keeps it on disk, and
 # change logs keep each checkpoint proportional to its batch. A session's own settings win.
@@ -31,7 +33,8 @@ class StreamJob:
 
     Without an ``interval`` such as ``"1 minute"``, the queries work off the files that are there
     and end. A micro-batch takes ``files_per_batch`` files, or by default up to 32 MB of them per
-    shuffle partition, so that a long backlog is committed in steps.
+    shuffle partition, so that a long backlog is committed in steps. ``date_formats`` are datetime
+    patterns that the feed may use besides the two usual forms of a date.
     """
 
     def __init__(
@@ -40,10 +43,12 @@ class StreamJob:
         output_path: str,
         interval: str | None = None,
         files_per_batch: int | None = None,
+        date_formats: Sequence[str] = (),
     ):
         self.spark = spark
         self.store = Store(spark, output_path)
         self.queries: list[StreamingQuery] = []
+        self._date_formats = date_formats
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._batch_limit = (
             {"maxFilesPerTrigger": files_per_batch}
@@ -53,7 +58,8 @@ class StreamJob:
 
     def source(self, path: str, table: str) -> DataFrame:
         """The files at ``path`` as a stream with the declared schema of ``table``."""
-        return stream_table(self.spark, path, table, **self._batch_limit)
+        rows = stream_table(self.spark, path, table, **self._batch_limit)
+        return with_iso_dates(rows, self._date_formats) if "invoice_date" in rows.columns else rows
 
     def fixed(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A table that is computed when the job first starts and stays the same when it resumes."""
@@ -88,7 +94,9 @@ class StreamJob:
             .option("checkpointLocation", f"{self.store.folder}/_checkpoints/{table}")
             .trigger(**self._trigger)
         )
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with ExitStack() as settings:
+            for name, value in _STATE_SETTINGS.items():
+                settings.enter_context(default_setting(self.spark, name, value))
             self.queries.append(writer.start())
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -121,15 +129,3 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     stamped = rows.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return stamped.groupBy(rows.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

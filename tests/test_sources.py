@@ -9,7 +9,8 @@ import pytest
 
 from basketlens.parallel import concurrently
 from basketlens.schema import REPORTING_HEADERS, SCORING_HEADERS, TRANSACTION_COLUMNS
-from basketlens.sources.scratch import materialize, scratch_scope, shared_folder
+from basketlens.sources import files
+from basketlens.sources.scratch import materialize, releasing_scratch, scratch_scope, shared_folder
 from basketlens.sources.store import Store
 from basketlens.sources.transactions import (
     MissingColumnsError,
@@ -47,14 +48,15 @@ def test_numbers_and_gaps_in_a_spreadsheet_export(spark, tmp_path, file_format):
     assert second == ("2", "K", "MUG", None, None, None, 17850, " X ")
 
 
-@pytest.mark.parametrize(("description", "is_split"), [('"A, B"', True), ('"A\nB"', False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, description, is_split):
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("description", ['"A, B"', '"A\nB"'])
+def test_a_large_file_is_split_even_if_values_span_lines(spark, tmp_path, description):
     lines = [HEADER, *[f"{n},K,{description},2,soon,1.5,7,X" for n in range(500)]]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         rows = read_text(spark, tmp_path, "\n".join(lines))
         found = rows.selectExpr("int(invoice_no)", "spark_partition_id()").collect()
     assert sorted(number for number, _ in found) == list(range(500))
-    assert (len({task for _, task in found}) > 1) == is_split
+    assert len({task for _, task in found}) > 1
 
 
 def test_mapping_renames_and_other_columns_pass_through(spark, tmp_path):
@@ -79,7 +81,8 @@ def test_a_further_date_format_and_inferred_types(spark, tmp_path):
     dates = ("10.03.2024 02:30", "31.02.2024 09:00")
     lines = [f"007,K,MUG,2,{date},1.5,7,X,0.15" for date in dates]
     content = "\n".join([HEADER + ",Discount", *lines])
-    rows = read_text(spark, tmp_path, content, date_format="dd.MM.yyyy HH:mm", infer_types=True)
+    forms = ["yyyy-MM-dd", "dd.MM.yyyy HH:mm"]
+    rows = read_text(spark, tmp_path, content, date_formats=forms, infer_types=True)
     assert rows.select("invoice_no", "invoice_date", "Discount").collect() == [
         ("007", "2024-03-10 02:30:00", 0.15),
         ("007", "31.02.2024 09:00", 0.15),
@@ -111,14 +114,29 @@ def test_files_whose_columns_differ_in_order_are_refused(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
+    paths = materialize(spark.range(3)).inputFiles()
+    assert paths and all(shared_folder(spark).removeprefix("file:") in path for path in paths)
 
 
-def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
-    def exists(table):
-        return Path(urlparse(table.inputFiles()[0]).path).exists()
+def exists(table):
+    return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+
+def test_only_the_scratch_tables_that_a_result_reads_outlast_its_function(spark):
+    tables = []
+
+    @releasing_scratch
+    def two_steps():
+        tables.append(materialize(spark.range(3)))
+        tables.append(materialize(tables[0]))
+        return tables[1].where("id > 0")
+
+    with scratch_scope():
+        assert two_steps().count() == 2 and [*map(exists, tables)] == [False, True]
+    assert not exists(tables[1])
 
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outer = materialize(spark.range(3))
     with scratch_scope():
         (inner,) = concurrently(spark, lambda: materialize(outer))
@@ -150,6 +168,39 @@ def test_a_stopped_run_is_invisible_and_destroys_nothing(spark, tmp_path):
     assert before <= set(Path(tmp_path).rglob("*"))
 
 
+def test_commits_that_end_out_of_order_appear_as_they_end(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.commit() as earlier:
+        earlier.write("ids", spark.range(2))
+        with store.commit() as later:
+            later.write("ids", spark.range(3))
+        assert Store(spark, tmp_path).appended("ids").count() == 3
+    assert store.appended("ids").count() == 5
+
+
+def test_the_thousandth_commit_costs_as_many_file_operations_as_the_tenth(monkeypatch):
+    texts, calls = {}, []
+    in_memory = {
+        "exists": texts.__contains__,
+        "read_text": texts.__getitem__,
+        "create_text": texts.__setitem__,
+        "rename": lambda source, target: texts.update({target: texts.pop(source)}),
+    }
+    for name, operation in in_memory.items():
+        monkeypatch.setattr(files, name, lambda _, *paths, run=operation: calls.append(1) or run(*paths))
+    store, costs = Store(None, "output"), []
+    for batch_id in range(1000):
+        calls.clear()
+        newest = store.newest("lines")
+        assert (newest.notes["batch_id"] if newest else -1) == batch_id - 1
+        with store.commit(batch_id=batch_id) as commit:
+            commit.tables["lines"] = {}
+        costs.append(len(calls))
+    assert costs[999] == costs[9] and max(map(len, texts.values())) < 200
+    calls.clear()
+    assert Store(None, "output").newest("lines").number == 999 and len(calls) < 50
+
+
 def test_reading_before_any_run_says_what_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="scored_lines"):
         Store(spark, tmp_path).latest("scored_lines")
