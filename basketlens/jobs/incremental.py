@@ -9,6 +9,7 @@ however often it is repeated.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from basketlens.schema import HEADER_COLUMNS, TRANSACTION_COLUMNS
 from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Commit, Store
 from basketlens.sources.tables import read_table
-from basketlens.sources.transactions import TransactionSource
+from basketlens.sources.transactions import TransactionSource, set_aside_faults, with_iso_dates
 
-# A line is known by its eight raw values, so the ledger keeps the date's text as well.
-_LINE_IDENTITY = [name if name != "invoice_date" else "date_text" for name in TRANSACTION_COLUMNS]
+# A line is known by two independent 64-bit hashes of its eight raw values, the date's text among
+# them. Merging thus reads 16 bytes of a stored line. Among a trillion lines, the chance that any
+# two different ones share both hashes is about 1e-15.
+_LINE_KEY = ("key_0", "key_1")
 
 # Makes the next state of a table from ledger lines, and may add side tables to the commit.
 _Step = Callable[[DataFrame, Commit], DataFrame]
@@ -33,13 +36,14 @@ _Step = Callable[[DataFrame, Commit], DataFrame]
 def start_ledger(spark: SparkSession, source: TransactionSource, ledger_path: str) -> Store:
     """Start the ledger with the valid lines of past transactions, unless it has been started.
 
-    Table: ``lines``, partitioned by month; read it with :func:`ledger_lines`.
+    Tables: ``lines``, partitioned by month (read it with :func:`ledger_lines`), and ``unreadable``.
     """
     ledger = Store(spark, ledger_path)
     if ledger.newest("lines") is None:
-        raw = source.read(spark, list(HEADER_COLUMNS))
-        sales = complete_sales(raw.select(*TRANSACTION_COLUMNS)).distinct()
-        with ledger.commit(batches=[]) as commit:
+        records = source.read_with_faults(spark, list(HEADER_COLUMNS))
+        with ledger.commit(deliveries={}) as commit:
+            raw = set_aside_faults(records, commit)
+            sales = complete_sales(raw.select(*TRANSACTION_COLUMNS)).distinct()
             rows = _ledger_rows(sales.withColumn("first_batch", F.lit(0)))
             commit.write("lines", rows, partition_by=["year_month"])
     return ledger
@@ -47,21 +51,25 @@ def start_ledger(spark: SparkSession, source: TransactionSource, ledger_path: st
 
 @scratch_scope()
 def merge_batches(
-    spark: SparkSession, feed_path: str, ledger_path: str, batches: Sequence[int] | None = None
+    spark: SparkSession,
+    feed_path: str,
+    ledger_path: str,
+    batches: Sequence[int] | None = None,
+    date_formats: Sequence[str] = (),
 ) -> Store:
-    """Add the new valid lines of some batches to the ledger; by default of all not yet merged.
+    """Add the new valid lines of some batches to the ledger; by default of all that have grown.
 
-    Batches that wait together are merged in one pass, with the same result as one by one: a line
-    gets the ``first_batch`` that delivered it. Only the months they touch are compared. Name a
-    batch again if more of it arrives later; its stored lines are not doubled.
+    The ledger notes how many deliveries each batch had when it was merged, so rows that arrive
+    late under an old batch number are picked up. Batches that wait together are merged in one pass,
+    with the same result as one by one: a line gets the ``first_batch`` that delivered it. Only the
+    keys of the months they touch are read. ``date_formats`` are further forms of dates to accept.
     """
     ledger = Store(spark, ledger_path)
-    stored = ledger.appended("lines")
-    feed = read_table(spark, feed_path, "invoice_feed")
+    stored, merged = ledger.appended("lines"), ledger.require("lines").notes["deliveries"]
+    feed = with_iso_dates(read_table(spark, feed_path, "invoice_feed"), date_formats)
+    sizes = dict(feed.groupBy("batch_no").count().collect())
     if batches is None:
-        merged = {batch for commit in ledger.commits("lines") for batch in commit.notes["batches"]}
-        waiting = feed.where(~F.col("batch_no").isin(merged)).select("batch_no").distinct()
-        batches = [row.batch_no for row in waiting.collect()]
+        batches = [batch for batch, size in sizes.items() if size != merged.get(str(batch))]
     if not batches:
         return ledger
 
@@ -73,8 +81,9 @@ def merge_batches(
         )
     )
     months = [row.year_month for row in arrivals.select("year_month").distinct().collect()]
-    new = unseen_rows(arrivals, stored.where(F.col("year_month").isin(months)), _LINE_IDENTITY)
-    with ledger.commit(batches=sorted(batches)) as commit:
+    new = unseen_rows(arrivals, stored.where(F.col("year_month").isin(months)), _LINE_KEY)
+    deliveries = merged | {str(batch): sizes.get(batch, 0) for batch in batches}
+    with ledger.commit(deliveries=deliveries) as commit:
         commit.write("lines", new.select(stored.columns), partition_by=["year_month"])
     return ledger
 
@@ -122,19 +131,22 @@ def refresh_monthly_sales(spark: SparkSession, ledger_path: str, output_path: st
 
 
 def _ledger_rows(sales: DataFrame) -> DataFrame:
-    timed = with_sale_time(sales.withColumn("date_text", F.col("invoice_date").cast("string")))
+    values = [name for name in TRANSACTION_COLUMNS if name != "invoice_date"]
+    values.append(F.col("invoice_date").cast("string"))
+    keys = {name: F.xxhash64(F.lit(seed), *values) for seed, name in enumerate(_LINE_KEY)}
+    timed = with_sale_time(sales.withColumns(keys))
     return with_year_month(as_lines(timed.where("sold_at IS NOT NULL")))
 
 
 def _follow(ledger: Store, store: Store, table: str, start: _Step, update: _Step) -> Store:
     """Bring ``table`` up to date: ``start`` it from the starting lines, ``update`` with others."""
-    available = list(ledger.commits("lines"))
+    ledger.require("lines")
     if store.newest(table) is None:
-        starting = ledger.read("lines", available[-1:])
-        with store.commit(ledger_commit=available[-1].number) as commit:
-            commit.write(table, start(starting, commit))
-    taken = store.newest(table).notes["ledger_commit"]
-    if waiting := [commit for commit in available if commit.number > taken]:
+        *_, first = ledger.commits("lines")
+        with store.commit(ledger_commit=first.number) as commit:
+            commit.write(table, start(ledger.read("lines", [first]), commit))
+    taken = store.require(table).notes["ledger_commit"]
+    if waiting := list(takewhile(lambda commit: commit.number > taken, ledger.commits("lines"))):
         with store.commit(ledger_commit=waiting[0].number) as commit:
             commit.write(table, update(ledger.read("lines", waiting), commit))
     return store

@@ -9,18 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens.functions.columns import with_doubles
 from basketlens.jobs import incremental
 from basketlens.plans import inputs
-from basketlens.sources.scratch import scratch_path
+from basketlens.sources.scratch import releasing_scratch, scratch_path
 from basketlens.sources.store import Store
 from basketlens.sources.tables import table_path
 from basketlens.streaming import lookups, sales
 from basketlens.streaming.runner import StreamJob
 
 
-def _merged_ledger(spark: SparkSession, data_dir: str) -> Store:
-    ledger = inputs.run_job(incremental.start_ledger, spark, data_dir)
-    return incremental.merge_batches(spark, table_path(data_dir, "invoice_feed"), ledger.folder)
-
-
 def _stream(
     start: Callable[..., StreamJob], spark: SparkSession, data_dir: str, *tables: str
 ) -> Store:
@@ -28,60 +23,70 @@ def _stream(
     return start(StreamJob(spark, scratch_path(spark)), *paths).wait()
 
 
+@releasing_scratch
 def merge_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after all batches are merged in, with the batch that first brought each line."""
-    return with_doubles(incremental.ledger_lines(_merged_ledger(spark, data_dir)))
+    return with_doubles(incremental.ledger_lines(inputs.merged_ledger(spark, data_dir)))
 
 
+@releasing_scratch
 def upsert_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores after all batches, beside each customer's starting score."""
-    ledger = _merged_ledger(spark, data_dir)
+    ledger = inputs.merged_ledger(spark, data_dir)
     store = incremental.refresh_customer_scores(spark, ledger.folder, scratch_path(spark))
     return with_doubles(store.latest("customers").drop("last_purchase"))
 
 
+@releasing_scratch
 def refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly sales after all batches, with the portion that the feed added."""
-    ledger = _merged_ledger(spark, data_dir)
+    ledger = inputs.merged_ledger(spark, data_dir)
     store = incremental.refresh_monthly_sales(spark, ledger.folder, scratch_path(spark))
     return with_doubles(store.latest("monthly_sales"))
 
 
+@releasing_scratch
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct valid lines of the feed, cleaned as they arrive."""
     return _stream(sales.clean_lines, spark, data_dir, "invoice_feed").appended("lines")
 
 
+@releasing_scratch
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest purchase, metrics and spend tier at the end of the feed."""
     store = _stream(sales.track_customers, spark, data_dir, "invoice_feed")
     return with_doubles(sales.current_customers(store))
 
 
+@releasing_scratch
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, transactions and revenue per sales day, from deliveries that came on time."""
     store = _stream(sales.track_daily_sales, spark, data_dir, "invoice_feed")
     return with_doubles(sales.DAILY_SALES.read(store))
 
 
+@releasing_scratch
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten best sellers in the feed, within the ledger's outlier fences."""
     store = _stream(sales.track_top_products, spark, data_dir, "invoice_feed", "invoice_lines")
     return with_doubles(store.latest("top_products"))
 
 
+@releasing_scratch
 def stream_attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid delivery, tagged with its customer's score from the ledger."""
     store = _stream(lookups.tag_sales, spark, data_dir, "invoice_feed", "invoice_lines")
     return store.appended("tagged_sales")
 
 
+@releasing_scratch
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose price is off by two decimal places against the ledger's medians."""
     store = _stream(lookups.alert_prices, spark, data_dir, "invoice_feed", "invoice_lines")
     return store.appended("price_alerts")
 
 
+@releasing_scratch
 def stream_request_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per segment request, from the standard centres."""
     store = _stream(lookups.segment_requests, spark, data_dir, "segment_requests", "invoice_lines")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.jobs.incremental import merge_batches, start_ledger
 from basketlens.operators.cleaning import scoring_lines, valid_lines
 from basketlens.operators.customers import ACTIVITY_COLUMNS
 from basketlens.operators.reporting import reporting_lines
@@ -46,3 +47,9 @@ def run_job(job: Callable[..., Store], spark: SparkSession, data_dir: str) -> St
     """Run a transaction job on the ledger, with a scratch folder for its output."""
     source = TransactionSource(table_path(data_dir, "invoice_lines"), "parquet")
     return job(spark, source, scratch_path(spark))
+
+
+def merged_ledger(spark: SparkSession, data_dir: str) -> Store:
+    """The stored ledger after all batches of the feed have been merged into it."""
+    ledger = run_job(start_ledger, spark, data_dir)
+    return merge_batches(spark, table_path(data_dir, "invoice_feed"), ledger.folder)

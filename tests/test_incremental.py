@@ -1,5 +1,8 @@
 """Stored tables end the same however the feed's batches are grouped, repeated or interrupted."""
 
+import re
+from datetime import datetime
+
 import pytest
 
 from basketlens.functions.columns import with_doubles
@@ -8,7 +11,7 @@ from basketlens.plans import customers_sql, feeds_sql
 from basketlens.sources.store import Commit
 from basketlens.sources.tables import table_path
 from basketlens.sources.transactions import TransactionSource
-from tests.support import assert_matches_sql
+from tests.support import Line, assert_matches_sql, write_table
 
 
 def stopped_after_writing(job, *arguments):
@@ -59,6 +62,42 @@ def test_batch_by_batch_with_repeats_and_stops(spark, awkward_dir, tmp_path):
     assert_matches_sql(months, feeds_sql.REFRESH_MONTHLY_SALES, awkward_dir)
 
 
+@pytest.fixture
+def small_ledger(spark, tmp_path):
+    """A ledger of invoice 1, and a function that delivers lines in batch 1 and merges the feed."""
+    history = write_table(tmp_path / "history.parquet", "invoice_lines", [Line("1")])
+    ledger = incremental.start_ledger(spark, TransactionSource(history, "parquet"), tmp_path / "out")
+
+    def deliver(name, *lines, **options):
+        rows = [(0, 1, datetime(2024, 3, 8), *line) for line in lines]
+        write_table(tmp_path / "feed" / f"{name}.parquet", "invoice_feed", rows)
+        incremental.merge_batches(spark, str(tmp_path / "feed"), ledger.folder, **options)
+        return sorted(incremental.ledger_lines(ledger).select("invoice_no", "first_batch").collect())
+
+    return deliver
+
+
+def test_late_rows_of_a_merged_batch_are_picked_up(small_ledger):
+    assert small_ledger("early", Line("1"), Line("2")) == [("1", 0), ("2", 1)]
+    late = Line("2"), Line("3", invoice_date="2024-03-07")
+    assert small_ledger("late", *late, date_formats=["yyyy-MM-dd"]) == [("1", 0), ("2", 1), ("3", 1)]
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_merging_reads_only_the_keys_of_the_touched_months(small_ledger, monkeypatch):
+    plans, write = [], Commit.write
+
+    def write_and_note(commit, table, rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(commit, table, rows, **options)
+
+    monkeypatch.setattr(Commit, "write", write_and_note)
+    small_ledger("batch", Line("2"))
+    (stored,) = re.findall(r"FileScan parquet \[([^]]*commit[^]]*)\].*PartitionFilters: \[\S", plans[0])
+    assert "Broadcast" not in plans[0]
+    assert set(re.sub(r"#\w+", "", stored).split(",")) == {"key_0", "key_1", "commit", "year_month"}
+
+
 def test_merging_needs_a_started_ledger(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         incremental.merge_batches(spark, table_path(awkward_dir, "invoice_feed"), str(tmp_path))
