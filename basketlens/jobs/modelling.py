@@ -6,13 +6,17 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import with_doubles
+from basketlens.jobs.incremental import ledger_lines
 from basketlens.models import line_models
-from basketlens.models.classifiers import CLASSIFIERS
+from basketlens.models.classifiers import CLASSIFIERS, ScoreClassifier, fit_forest
 from basketlens.models.evaluation import classification_metrics
 from basketlens.models.scaling import scale_over_lines
+from basketlens.operators.joins import join_lookup, lookup_for_batch
 from basketlens.operators.sampling import is_drawn, sample_rows
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
@@ -42,22 +46,26 @@ def compare_models(
 ) -> Store:
     """Fit two clusterings, a regression and three classifiers, and measure them on their input.
 
-    ``input_path`` is the output folder of the scoring job. All lines are used, unless a quick
-    trial on about ``sample_size`` of them is asked for. Table: ``metrics``.
+    ``input_path`` is the output folder of the scoring job. With ``sample_size``, the classifiers
+    are fitted on about so many lines; the other fits and all measures still use every line.
+    Table: ``metrics``.
     """
     scored = Store(spark, input_path).latest("scored_lines")
     lines = scored.select([name for name in CASE_COLUMNS if name in scored.columns])
+    labelled = lines
     if sample_size is not None:
-        lines = materialize(sample_rows(lines, sample_size / max(lines.count(), 1)))
+        labelled = materialize(sample_rows(lines, sample_size / max(lines.count(), 1)))
     customers = materialize(line_models.weighted_customers(lines))
     scaled = scale_over_lines(customers)
     trials: dict[str, Callable[[], Figures]] = {
         "bisecting_kmeans": partial(_clustering_trial, line_models.cluster_bisecting, scaled),
         "kmeans": partial(_clustering_trial, line_models.cluster_kmeans, scaled),
         "linear_regression": partial(_regression_trial, customers),
-        **{model: partial(_classifier_trial, model, lines, lines) for model in CLASSIFIERS},
+        **{model: partial(_classifier_trial, model, labelled, lines) for model in CLASSIFIERS},
     }
-    metrics = _run_trials(spark, trials).withColumn("training_rows", _row_count(lines))
+    is_classifier = F.col("model").isin(list(CLASSIFIERS))
+    training_rows = F.when(is_classifier, _row_count(labelled)).otherwise(_row_count(lines))
+    metrics = _run_trials(spark, trials).withColumn("training_rows", training_rows)
     store = Store(spark, output_path)
     with store.commit() as commit:
         commit.write("metrics", metrics)
@@ -89,6 +97,58 @@ def write_predictions(lines: DataFrame, output_path: str, model: str) -> Store:
     return store
 
 
+@scratch_scope()
+def save_score_forest(spark: SparkSession, input_path: str, output_path: str) -> Store:
+    """Train the random forest on all scored lines, and save it for :func:`predict_new_lines`.
+
+    ``input_path`` is the output folder of the scoring job. Table: ``labels`` with the score of each
+    of the forest's labels. The forest lies in the folder ``forest``, in MLlib's format.
+    """
+    return write_score_forest(Store(spark, input_path).latest("scored_lines"), output_path)
+
+
+def write_score_forest(lines: DataFrame, output_path: str) -> Store:
+    """:func:`save_score_forest` for scored lines that are at hand as a DataFrame."""
+    spark, forest = lines.sparkSession, fit_forest(lines)
+    labels = [{"label": label, "rfm_score": score} for label, score in enumerate(forest.scores)]
+    store = Store(spark, output_path)
+    with store.commit() as commit:
+        commit.write("labels", literal_table(spark, labels, "label int, rfm_score string"))
+        if forest.model:
+            forest.model.save(commit.path("forest"))
+    return store
+
+
+def load_score_forest(store: Store) -> ScoreClassifier:
+    """The forest that was saved last."""
+    saved = store.require("labels")
+    scores = [row.rfm_score for row in sorted(store.read("labels", [saved]).collect())]
+    if len(scores) < 2:
+        return ScoreClassifier(scores)
+    return ScoreClassifier(scores, RandomForestClassificationModel.load(saved.path("forest")))
+
+
+@scratch_scope()
+def predict_new_lines(
+    spark: SparkSession, model_path: str, ledger_path: str, scores_path: str, output_path: str
+) -> Store:
+    """Apply a saved forest to the lines that the feed has added to the ledger.
+
+    ``scores_path`` is the output folder of the job that refreshes customer scores. Table:
+    ``predictions``, with each line's predicted score beside its customer's current one.
+    """
+    predict = load_score_forest(Store(spark, model_path))
+    customers = Store(spark, scores_path).latest("customers")
+    customers = customers.selectExpr("customer_id", *METRICS, "rfm_score", "frequency AS lines")
+    added = ledger_lines(Store(spark, ledger_path)).where("first_batch > 0")
+    added = added.select([name for name in CASE_COLUMNS if name in added.columns])
+    cases = join_lookup(added, lookup_for_batch(added, customers, "customer_id"), "customer_id")
+    store = Store(spark, output_path)
+    with store.commit() as commit:
+        commit.write("predictions", predict(with_doubles(cases)))
+    return store
+
+
 @scratch_scope()
 def holdout_metrics(lines: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Accuracy and weighted F1 of each classifier on a share of the customers, unseen by it.

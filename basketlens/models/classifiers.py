@@ -1,17 +1,21 @@
 """Three MLlib models that predict a line's ``rfm_score`` from five of its numbers.
 
-Every line takes part in training, but lines that a model cannot tell apart are merged into one
-weighted row first. Each ``fit_*`` returns a function that adds ``predicted_score`` to any lines.
+Every line takes part in training with its exact features; trees bin each of them by 32 quantiles.
+Each ``fit_*`` returns a function that adds ``predicted_score`` to any lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer, VectorAssembler
+from pyspark.ml.classification import (
+    LogisticRegression,
+    ProbabilisticClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.geometry import nearest_index, squared_distances
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
-from basketlens.sources.scratch import cached, materialize
+from basketlens.sources.scratch import materialize
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -27,14 +31,25 @@ SEED = 42
 LINE_FEATURES = ("total_price", "quantity")
 FEATURES = (*METRICS, *LINE_FEATURES)
 
-# Quantile bins per feature for tree splits. The score belongs to the customer, so the two values
-# of the line itself need few. The grid has at most 524,288 cells however many lines there are.
-METRIC_BINS = 32
-LINE_FEATURE_BINS = 4
+# MLlib would run the model once more for each of these columns.
+_NO_SCORES = {"rawPredictionCol": "", "probabilityCol": ""}
 
-# A forest and a prediction make a few heavy passes over the cells, boosting very many light ones.
-_CELLS_PER_HEAVY_TASK = 8_000
-_CELLS_PER_LIGHT_TASK = 32_000
+
+@dataclass(frozen=True)
+class ScoreClassifier:
+    """An MLlib ``model`` of labels, and the score of each label. One score needs no model."""
+
+    scores: Sequence[str]
+    model: ProbabilisticClassificationModel | None = None
+
+    def __call__(self, lines: DataFrame) -> DataFrame:
+        """Add ``predicted_score``, which is null if there was nothing to train on."""
+        if self.model is None:
+            only = F.lit(self.scores[0] if self.scores else None).cast("string")
+            return lines.withColumn("predicted_score", only)
+        settings = {self.model.getParam(name): value for name, value in _NO_SCORES.items()}
+        predicted = self.model.transform(_with_vector(lines), settings)
+        return predicted.select(*lines.columns, _score_of(F.col("prediction"), self.scores))
 
 
 def label_index(counted: DataFrame) -> DataFrame:
@@ -52,12 +67,12 @@ def label_index(counted: DataFrame) -> DataFrame:
     )
 
 
-def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> Predictor:
-    """Multinomial logistic regression with intercepts and no penalty, on the exact features."""
-    cases = materialize(_cases(lines, FEATURES))
+def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> ScoreClassifier:
+    """Multinomial logistic regression with intercepts and no penalty."""
+    cases = _weighted_cases(lines)
     scores = _scores(cases)
     if len(scores) < 2:
-        return _always(scores)
+        return ScoreClassifier(scores)
     estimator = LogisticRegression(
         family="multinomial",
         weightCol="lines",
@@ -65,25 +80,24 @@ def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> Predictor:
         # A block's margins have one column per class; small blocks keep them in the CPU cache.
         maxBlockSizeInMB=0.03,
     )
-    model = estimator.fit(_with_label(_with_vector(cases, FEATURES), scores))
-
-    def predict(rows: DataFrame) -> DataFrame:
-        predicted = model.transform(_with_vector(rows, FEATURES))
-        return predicted.select(*rows.columns, _score_of(F.col("prediction"), scores))
-
-    return predict
+    return ScoreClassifier(scores, estimator.fit(_with_label(_with_vector(cases), scores)))
 
 
-def fit_forest(lines: DataFrame, trees: int = 100, depth: int = 5, seed: int = SEED) -> Predictor:
-    """A random forest, split by Gini impurity."""
+def fit_forest(
+    lines: DataFrame, trees: int = 100, depth: int = 5, seed: int = SEED
+) -> ScoreClassifier:
+    """A random forest, split by Gini impurity. Each tree draws its own sample of the lines.
 
-    def label_cells(cases: DataFrame, scores: Sequence[str]) -> Predictor:
-        estimator = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, impurity="gini", weightCol="lines", seed=seed
-        )
-        return estimator.fit(_with_label(cases, scores)).transform
-
-    return _fit_on_grid(lines, label_cells, _CELLS_PER_HEAVY_TASK)
+    The lines are read several times, so they should be a written table.
+    """
+    cases = lines.select(*FEATURES, "rfm_score")
+    scores = _scores(cases.withColumn("lines", F.lit(1)))
+    if len(scores) < 2:
+        return ScoreClassifier(scores)
+    estimator = RandomForestClassifier(numTrees=trees, maxDepth=depth, impurity="gini", seed=seed)
+    # A seed gives the same trees only if the rows come in the same order.
+    ordered = cases.sortWithinPartitions(cases.columns)
+    return ScoreClassifier(scores, estimator.fit(_with_label(_with_vector(ordered), scores)))
 
 
 def fit_boosted_trees(
@@ -92,44 +106,57 @@ def fit_boosted_trees(
     depth: int = 5,
     learning_rate: float = 0.1,
     seed: int = SEED,
+    min_gain: float | None = 0.01,
 ) -> Predictor:
     """Gradient-boosted trees for all scores: one ensemble per digit, and the nearest known score.
 
     MLlib boosts two classes at a time, and one-against-the-rest would take 64 ensembles. A score
-    is three ordered digits, so three suffice. Each ends early once a further tree no longer
-    lowers its training error by 1%.
+    is three ordered digits, so three suffice. Each ends early once a further tree lowers its
+    training error by less than the share ``min_gain``; with ``None`` it makes all iterations.
     """
+    cases = _weighted_cases(lines)
+    scores = _scores(cases)
+    if len(scores) < 2:
+        return ScoreClassifier(scores)
+    training, early_stop = _with_vector(cases), {}
+    if min_gain is not None:
+        # MLlib watches the error only on rows it does not train on, so every case comes twice.
+        training = training.withColumn("measures_error", F.expr("explode(array(false, true))"))
+        early_stop = {"validationIndicatorCol": "measures_error", "validationTol": min_gain}
 
-    def fit_digit(cases: DataFrame, place: int) -> GBTRegressionModel:
+    def fit_digit(place: int) -> GBTRegressionModel:
         estimator = GBTRegressor(
             maxIter=max_iterations,
             maxDepth=depth,
             stepSize=learning_rate,
             seed=seed,
             weightCol="lines",
-            validationIndicatorCol="measures_error",
             predictionCol=f"digit_{place}",
+            **early_stop,
         )
-        # MLlib watches the error only on rows it does not train on, so every case comes twice.
-        twice = cases.withColumn("measures_error", F.expr("explode(array(false, true))"))
         digit = F.substring("rfm_score", place + 1, 1).cast("double")
-        return estimator.fit(twice.withColumn("label", digit))
+        return estimator.fit(training.withColumn("label", digit))
 
-    def label_cells(cases: DataFrame, scores: Sequence[str]) -> Predictor:
-        places = range(len(scores[0]))
-        models = concurrently(lines.sparkSession, *[partial(fit_digit, cases, at) for at in places])
-        known = [tuple(map(float, score)) for score in scores]
-        gaps = squared_distances([f"digit_{place}" for place in places], known)
+    fits = [partial(fit_digit, place) for place in range(len(scores[0]))]
+    return DigitEnsembles(scores, concurrently(lines.sparkSession, *fits))
 
-        def predict(cells: DataFrame) -> DataFrame:
-            for model in models:
-                cells = model.transform(cells)
-            nearest = F.expr(nearest_index("gaps"))
-            return cells.withColumn("gaps", F.expr(gaps)).withColumn("prediction", nearest)
 
-        return predict
+@dataclass(frozen=True)
+class DigitEnsembles:
+    """One of the ``models`` estimates each digit, and the nearest of ``scores`` is predicted."""
 
-    return _fit_on_grid(lines, label_cells, _CELLS_PER_LIGHT_TASK)
+    scores: Sequence[str]
+    models: Sequence[GBTRegressionModel]
+
+    def __call__(self, lines: DataFrame) -> DataFrame:
+        """Add ``predicted_score``."""
+        estimated = _with_vector(lines)
+        for model in self.models:
+            estimated = model.transform(estimated)
+        digits = [model.getPredictionCol() for model in self.models]
+        gaps = squared_distances(digits, [tuple(map(float, score)) for score in self.scores])
+        nearest = _score_of(F.expr(nearest_index("gaps")), self.scores)
+        return estimated.withColumn("gaps", F.expr(gaps)).select(*lines.columns, nearest)
 
 
 CLASSIFIERS: dict[str, Callable[[DataFrame], Predictor]] = {
@@ -139,61 +166,9 @@ CLASSIFIERS: dict[str, Callable[[DataFrame], Predictor]] = {
 }
 
 
-def _fit_on_grid(
-    lines: DataFrame,
-    label_cells: Callable[[DataFrame, Sequence[str]], Predictor],
-    cells_per_task: int,
-) -> Predictor:
-    """Fit and apply a tree model on the cells of the feature grid instead of on lines.
-
-    Trees only ever see which bin a value is in. Counting lines per cell once makes the many
-    passes of training, and the cost of walking the trees, independent of the size of the input.
-    """
-    if lines.isEmpty():
-        return _always([])
-    binning, bins = _fit_binning(lines), _bin_columns(FEATURES)
-    cells = materialize(_cases(binning.transform(lines), bins))
-    scores = _scores(cells)
-    if len(scores) < 2:
-        return _always(scores)
-    size = cells.count()
-    dealt = cells.repartition(1 + size // cells_per_task, *bins)
-    # A seed gives the same trees only if the rows come in the same order.
-    with cached(dealt.sortWithinPartitions(*bins, "rfm_score")) as cases:
-        with_prediction = label_cells(_with_vector(cases, bins), scores)
-
-    def predict(rows: DataFrame) -> DataFrame:
-        binned = binning.transform(rows)
-        used = binned.select(bins).distinct().repartition(1 + size // _CELLS_PER_HEAVY_TASK)
-        answers = with_prediction(_with_vector(used, bins)).select(*bins, "prediction")
-        predicted = binned.join(F.broadcast(materialize(answers)), bins)
-        return predicted.select(*rows.columns, _score_of(F.col("prediction"), scores))
-
-    return predict
-
-
-def _fit_binning(lines: DataFrame) -> PipelineModel:
-    """Quantile bins. Those of the metrics count each point once, or one buyer could fill many."""
-
-    def fit(rows: DataFrame, bins: int) -> Bucketizer:
-        columns = {"inputCols": rows.columns, "outputCols": _bin_columns(rows.columns)}
-        return QuantileDiscretizer(numBuckets=bins, **columns).fit(rows)
-
-    return PipelineModel(
-        concurrently(
-            lines.sparkSession,
-            lambda: fit(lines.select(*METRICS).distinct(), METRIC_BINS),
-            lambda: fit(lines.select(*LINE_FEATURES), LINE_FEATURE_BINS),
-        )
-    )
-
-
-def _bin_columns(features: Sequence[str]) -> list[str]:
-    return [f"{feature}_bin" for feature in features]
-
-
-def _cases(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return lines.groupBy(*columns, "rfm_score").agg(F.count("*").alias("lines"))
+def _weighted_cases(lines: DataFrame) -> DataFrame:
+    """Lines that are equal in all features and the score, merged; a loss sums to the same."""
+    return materialize(lines.groupBy(*FEATURES, "rfm_score").agg(F.count("*").alias("lines")))
 
 
 def _scores(cases: DataFrame) -> list[str]:
@@ -202,8 +177,8 @@ def _scores(cases: DataFrame) -> list[str]:
     return [score for _, score in sorted(labels.collect())]
 
 
-def _with_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
 
 
 def _listed(scores: Sequence[str]) -> Column:
@@ -216,8 +191,3 @@ def _with_label(cases: DataFrame, scores: Sequence[str]) -> DataFrame:
 
 def _score_of(label: Column, scores: Sequence[str]) -> Column:
     return F.get(_listed(scores), label.cast("int")).alias("predicted_score")
-
-
-def _always(scores: Sequence[str]) -> Predictor:
-    only = F.lit(scores[0] if scores else None).cast("string")
-    return lambda rows: rows.withColumn("predicted_score", only)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.functions.columns import with_doubles
-from basketlens.jobs import modelling
+from basketlens.jobs import incremental, modelling
 from basketlens.jobs.scoring import score_lines
 from basketlens.models import line_models
 from basketlens.models.classifiers import label_index
 from basketlens.models.scaling import scale_over_lines
 from basketlens.operators.customers import attach_scores, score_customers, scoring_rfm
 from basketlens.operators.sampling import sample_scored_lines
+from basketlens.parallel import concurrently
 from basketlens.plans import inputs
-from basketlens.sources.scratch import materialize, scratch_path
+from basketlens.sources.scratch import materialize, releasing_scratch, scratch_path
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +32,14 @@ def _predictions(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     return modelling.write_predictions(lines, scratch_path(spark), model).latest("predictions")
 
 
+@releasing_scratch
 def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of about 10,000 scored lines, for quick model trials."""
     sample = sample_scored_lines(inputs.raw(spark, data_dir))
     return with_doubles(sample.select(*modelling.CASE_COLUMNS))
 
 
+@releasing_scratch
 def scaled_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer metrics of every line as a feature list, plain and scaled."""
     lines = inputs.written_scoring(spark, data_dir, "stock_code")
@@ -44,49 +47,75 @@ def scaled_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_models.with_line_features(shown, scoring_rfm(lines))
 
 
+@releasing_scratch
 def score_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores as dense class labels, most frequent first."""
     return label_index(score_customers(inputs.scoring(spark, data_dir)))
 
 
+@releasing_scratch
 def line_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four k-means clusters of all scored lines, listed by customer."""
     clustered = line_models.cluster_kmeans(scale_over_lines(_customers(spark, data_dir)))
     return clustered.select("customer_id", "lines", "cluster")
 
 
+@releasing_scratch
 def line_clusters_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters of all scored lines from repeated two-way splits, listed by customer."""
     clustered = line_models.cluster_bisecting(scale_over_lines(_customers(spark, data_dir)))
     return clustered.select("customer_id", "lines", "cluster")
 
 
+@releasing_scratch
 def spend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares fit of spend to recency and frequency over all scored lines."""
     return line_models.spend_regression(_customers(spark, data_dir))
 
 
+@releasing_scratch
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored line with the score that a logistic regression predicts for it."""
     return _predictions(spark, data_dir, "logistic_regression")
 
 
+@releasing_scratch
 def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored line with the score that a random forest predicts for it."""
     return _predictions(spark, data_dir, "random_forest")
 
 
+@releasing_scratch
 def score_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored line with the score that gradient-boosted trees predict for it."""
     return _predictions(spark, data_dir, "boosted_trees")
 
 
+@releasing_scratch
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring job and the model job: training metrics of six models, side by side."""
     scored = inputs.run_job(score_lines, spark, data_dir)
     return modelling.compare_models(spark, scored.folder, scratch_path(spark)).latest("metrics")
 
 
+@releasing_scratch
 def holdout_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of the three classifiers on customers they were not trained on."""
     return modelling.holdout_metrics(_training_lines(spark, data_dir))
+
+
+@releasing_scratch
+def predict_feed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a forest on the ledger, then predict the score of every line the feed adds."""
+
+    def train() -> str:
+        lines = _training_lines(spark, data_dir)
+        return modelling.write_score_forest(lines, scratch_path(spark)).folder
+
+    def merge() -> tuple[str, str]:
+        ledger = inputs.merged_ledger(spark, data_dir).folder
+        return ledger, incremental.refresh_customer_scores(spark, ledger, scratch_path(spark)).folder
+
+    model, (ledger, scores) = concurrently(spark, train, merge)
+    store = modelling.predict_new_lines(spark, model, ledger, scores, scratch_path(spark))
+    return store.latest("predictions")

@@ -10,11 +10,11 @@ from basketlens.functions.columns import with_doubles
 from basketlens.jobs import modelling
 from basketlens.jobs.scoring import score_lines
 from basketlens.models import line_models
-from basketlens.models.classifiers import CLASSIFIERS, FEATURES
+from basketlens.models.classifiers import CLASSIFIERS, FEATURES, fit_boosted_trees, fit_forest
 from basketlens.models.evaluation import classification_metrics
 from basketlens.models.scaling import scale_over_lines
 from basketlens.operators.sampling import sample_scored_lines
-from basketlens.plans import inputs, lines_sql, models
+from basketlens.plans import feeds_sql, inputs, lines_sql, models
 from basketlens.schema import METRICS
 from tests.support import (
     Line,
@@ -176,9 +176,8 @@ def test_lines_that_cleaning_makes_equal_are_drawn_separately(spark):
     assert 60 < sample_scored_lines(raw, size=100).count() < 140
 
 
-def test_comparison_of_all_models(spark, scored, lines, tmp_path):
-    metrics = modelling.compare_models(spark, scored.folder, str(tmp_path)).latest("metrics")
-    found = metrics.toPandas().set_index(["model", "metric"])
+def test_comparison_of_all_models(spark, sample_dir, lines):
+    found = models.model_comparison(spark, sample_dir).toPandas().set_index(["model", "metric"])
     assert len(found) == 10 and set(found.training_rows) == {len(lines)}
     assert found.value[:, "silhouette"].between(0.3, 1).all()
     regression = found.value["linear_regression"]
@@ -189,10 +188,73 @@ def test_comparison_of_all_models(spark, scored, lines, tmp_path):
         assert 0 < found.value[model, "weighted_f1"] <= 1
 
 
-def test_a_quick_comparison_trains_on_a_sample(spark, scored, tmp_path, monkeypatch):
-    monkeypatch.setattr(modelling, "CLASSIFIERS", {})
+def test_a_quick_comparison_samples_only_what_classifiers_learn_from(
+    spark, scored, lines, tmp_path, monkeypatch
+):
+    def fit(training):
+        assert 880 < training.count() < 1120
+        return lambda rows: rows.selectExpr("*", "'144' AS predicted_score")
+
+    monkeypatch.setattr(modelling, "CLASSIFIERS", {"constant": fit})
     store = modelling.compare_models(spark, scored.folder, str(tmp_path), sample_size=1000)
-    assert all(880 < row.training_rows < 1120 for row in store.latest("metrics").collect())
+    found = store.latest("metrics").toPandas().set_index(["model", "metric"])
+    assert found.training_rows["constant"].between(880, 1120).all()
+    assert set(found.training_rows.drop("constant", level="model")) == {len(lines)}
+    assert found.value["constant", "accuracy"] == pytest.approx((lines.rfm_score == "144").mean())
+
+
+def assert_lawful(found, training):
+    """Only known scores are predicted, and from the features alone."""
+    assert set(found.predicted_score) <= set(training.rfm_score)
+    assert found.groupby(list(FEATURES)).predicted_score.nunique().max() == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "limit"),
+    [*zip([models.score_logistic, models.score_forest, models.score_boosted_trees], ERROR_LIMITS.values())],
+)
+def test_returned_predictions_keep_their_error_limit(spark, sample_dir, lines, query, limit):
+    predictions = query(spark, sample_dir)
+    assert_matches_sql(predictions.drop("predicted_score"), CASES_SQL, sample_dir)
+    found = predictions.toPandas()
+    assert_lawful(found, lines)
+    baseline_errors = len(lines) - lines.rfm_score.value_counts().max()
+    assert (found.predicted_score != found.rfm_score).sum() <= limit * baseline_errors
+
+
+def test_a_saved_forest_predicts_the_lines_that_the_feed_adds(spark, awkward_dir):
+    predictions = models.predict_feed_scores(spark, awkward_dir)
+    added = f"""SELECT {", ".join(modelling.CASE_COLUMNS)}
+        FROM ({feeds_sql.MERGE_FEED_LINES}) JOIN ({feeds_sql.UPSERT_CUSTOMER_SCORES})
+        USING (customer_id) WHERE first_batch > 0"""
+    assert_matches_sql(predictions.drop("predicted_score"), added, awkward_dir)
+    assert_lawful(predictions.toPandas(), run_sql(CASES_SQL, awkward_dir).to_pandas())
+
+
+def by_quantity(spark):
+    """Lines whose score changes at a quantity that is no quartile."""
+    constant = dict.fromkeys(FEATURES, [1.0] * 300)
+    scores = ["111"] * 30 + ["444"] * 270
+    return frame(spark, **constant | {"quantity": np.arange(300) // 10}, rfm_score=scores)
+
+
+def test_a_forest_splits_finely_on_line_features_and_is_the_same_when_loaded(spark, tmp_path):
+    cases = by_quantity(spark)
+    loaded = modelling.load_score_forest(modelling.write_score_forest(cases, str(tmp_path)))
+    assert bag(loaded(cases)) == bag(fit_forest(cases)(cases))
+    assert loaded(cases).where("predicted_score <> rfm_score").isEmpty()
+
+
+@pytest.mark.parametrize(("min_gain", "trees"), [(0.01, 1), (None, 4)])
+def test_boosting_stops_early_only_if_asked(spark, min_gain, trees):
+    fitted = fit_boosted_trees(by_quantity(spark), max_iterations=4, min_gain=min_gain)
+    assert [model.getNumTrees for model in fitted.models] == [trees] * 3
+
+
+def test_held_out_customers_of_the_sample_ledger(spark, sample_dir, lines):
+    found = models.holdout_classifier_metrics(spark, sample_dir).toPandas()
+    assert len(found) == 6 and found.value.between(0.3, 1).all()
+    assert set(found.training_rows + found.test_rows) == {len(lines)}
 
 
 def test_predictions_cover_every_line_and_match_their_metrics(spark, scored, sample_dir, tmp_path):
