@@ -5,14 +5,16 @@ when they choose starting centres and the cluster to split, give different answe
 different partitionings, and need separate passes for every ``k``.
 
 Here one pass over all points is one ``groupBy`` that serves any number of fits at once. Starting
-centres come from a grid summary of bounded size, which leaves few passes to make.
+centres come from a summary on one fixed grid, whatever the number of points, which leaves few
+passes to make.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -37,10 +39,9 @@ TOLERANCE = 1e-4
 NO_SHIFT = 1e-12
 
 SEED_ATTEMPTS = 10
-MAX_CELLS = 4096
-# Grid cells per unit near the origin, finest first. Cells widen in proportion to their distance
-# from it, so even extreme points add few cells to the coarsest grid.
-_RESOLUTIONS = (128, 64, 32, 16, 4, 1)
+# Grid cells per standard deviation near the origin. Cells widen in proportion to their distance
+# from it, so a coordinate of up to a million has fewer than 500 cells to fall into.
+_RESOLUTION = 16
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,8 @@ class Grid(NamedTuple):
 
     @classmethod
     def of(cls, points: Points) -> Grid:
-        """The finest grid over ``points`` that has about ``MAX_CELLS`` occupied cells or fewer."""
-        grids = [grid_cell(points.columns, resolution) for resolution in _RESOLUTIONS]
-        sizes = points.rows.selectExpr(
-            *[f"approx_count_distinct(xxhash64({', '.join(grid)}), 0.1)" for grid in grids]
-        ).first()
-        cell = next((grid for grid, size in zip(grids, sizes) if size <= MAX_CELLS), grids[-1])
+        """The cells that ``points`` occupy."""
+        cell = grid_cell(points.columns)
         summary = (
             points.rows.selectExpr(*points.columns, f"{points.weight} AS weight")
             .groupBy(*map(F.expr, cell))
@@ -100,9 +97,9 @@ class Grid(NamedTuple):
         return Grid(self.cells[chosen], self.weights[chosen])
 
 
-def grid_cell(columns: Sequence[str], resolution: int) -> list[str]:
+def grid_cell(columns: Sequence[str]) -> list[str]:
     """SQL for the coordinates of a row's grid cell."""
-    return [f"floor(asinh({name}) * {resolution})" for name in columns]
+    return [f"floor(asinh({name}) * {_RESOLUTION})" for name in columns]
 
 
 def centres_of(clusters: Sequence[Cluster]) -> list[Point]:
@@ -137,9 +134,9 @@ def refine(
 
     A centre without members stays where it is.
     """
-    with cached(points.rows.selectExpr(*points.columns, f"{points.weight} AS weight")) as rows:
+    with _cached(points) as narrow:
         for _ in range(max_iterations):
-            (clusters,) = measure(Points(rows, points.columns, "weight"), [centres])
+            (clusters,) = measure(narrow, [centres])
             centres = [cluster.mean for cluster in clusters]
             if all(cluster.shift <= NO_SHIFT for cluster in clusters):
                 break
@@ -158,11 +155,22 @@ def fit_kmeans(
     Each is seeded on the points' ``grid`` and then makes passes over all points until it settles.
     A fit has fewer than ``k`` clusters only if there are fewer distinct points.
     """
-    cells, weights = grid or Grid.of(points)
-    moving, fits = {}, {}
-    for k in ks:
-        seeds = seed_centres(cells, weights, k, seed, SEED_ATTEMPTS, max_iterations)
-        moving[k] = [tuple(centre) for centre in seeds.tolist()]
+    with _cached(points) as narrow:
+        cells, weights = grid or Grid.of(narrow)
+        seeds = {k: seed_centres(cells, weights, k, seed, SEED_ATTEMPTS, max_iterations) for k in ks}
+        return _settle(narrow, seeds, max_iterations)
+
+
+@contextmanager
+def _cached(points: Points) -> Iterator[Points]:
+    with cached(points.rows.selectExpr(*points.columns, f"{points.weight} AS weight")) as rows:
+        yield Points(rows, points.columns, "weight")
+
+
+def _settle(
+    points: Points, seeds: dict[int, np.ndarray], max_iterations: int
+) -> dict[int, list[Cluster]]:
+    moving, fits = {k: [*map(tuple, centres.tolist())] for k, centres in seeds.items()}, {}
     for _ in range(max_iterations):
         for k, measured in zip(list(moving), measure(points, list(moving.values()))):
             clusters = [cluster for cluster in measured if cluster.weight]

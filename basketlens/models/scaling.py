@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.geometry import Point, double_literal
-from basketlens.operators.joins import attach_scalars, attach_summary
+from basketlens.operators.joins import attach_scalars
 from basketlens.schema import METRICS
 
 Z_SCORES = tuple(f"z_{metric}" for metric in METRICS)
@@ -69,14 +69,14 @@ class Standardizer:
         return tuple(z * dev + mean for z, mean, dev in zip(point, self.means, self.deviations))
 
 
-def standardize_groups(customers: DataFrame, by: str) -> DataFrame:
-    """Add z-scores by each group's own means and deviations, and its ``group_customers``."""
-    size = F.count("*")
-    moments = customers.groupBy(by).agg(
-        size.alias("group_size"), size.alias("group_customers"), *_moments()
-    )
-    with_moments = attach_summary(customers, moments, by)
-    return _with_z_scores(with_moments, MEANS, DEVIATIONS).drop(*MEANS, *DEVIATIONS)
+def group_scalings(customers: DataFrame, by: str) -> DataFrame:
+    """Per group, its ``group_size`` and the mean and deviation of each metric."""
+    return customers.groupBy(by).agg(F.count("*").alias("group_size"), *_moments())
+
+
+def standardize_by(rows: DataFrame) -> DataFrame:
+    """Add z-scores to rows that carry the columns of their :func:`group_scalings`."""
+    return _with_z_scores(rows, MEANS, DEVIATIONS)
 
 
 def scale_over_lines(customers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.geometry import Point, nearest_centre
@@ -123,14 +123,18 @@ class SegmentModel:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Give each request a ``status`` (ok, incomplete, out_of_range) and, if ok, its segment."""
-        missing = " OR ".join(f"{metric} IS NULL OR isnan({metric})" for metric in METRICS)
-        ranges = [f"{metric} BETWEEN 0 AND {limit}" for metric, limit in REQUEST_LIMITS.items()]
-        status = (
-            F.when(F.expr(missing), "incomplete")
-            .when(F.expr(" AND ".join(ranges)), "ok")
-            .otherwise("out_of_range")
-        )
-        return self.assign(requests.withColumn("status", status), where="status = 'ok'")
+        return self.assign(requests.withColumn("status", request_status()), where="status = 'ok'")
+
+
+def request_status() -> Column:
+    """``incomplete`` if a metric is null or NaN, else ``ok`` or ``out_of_range``."""
+    missing = " OR ".join(f"{metric} IS NULL OR isnan({metric})" for metric in METRICS)
+    ranges = [f"{metric} BETWEEN 0 AND {limit}" for metric, limit in REQUEST_LIMITS.items()]
+    return (
+        F.when(F.expr(missing), "incomplete")
+        .when(F.expr(" AND ".join(ranges)), "ok")
+        .otherwise("out_of_range")
+    )
 
 
 def name_clusters(means: Sequence[Point]) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.functions.columns import with_doubles
 from basketlens.jobs import segmentation as jobs
@@ -13,7 +14,7 @@ from basketlens.operators import segment_reports
 from basketlens.operators.customers import reporting_rfm
 from basketlens.operators.reporting import reporting_customers
 from basketlens.plans import inputs
-from basketlens.sources.scratch import scratch_path
+from basketlens.sources.scratch import releasing_scratch, scratch_path
 from basketlens.sources.tables import table_path
 
 
@@ -25,27 +26,32 @@ def _in_standard_segments(customers: DataFrame) -> DataFrame:
     return SegmentModel.given(customers).assign(customers).drop(*CENTRE_COLUMNS)
 
 
+@releasing_scratch
 def standardized_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's reporting metrics as z-scores."""
     customers = _customers(spark, data_dir)
     return Standardizer.fit(customers).transform(customers).select("customer_id", *Z_SCORES)
 
 
+@releasing_scratch
 def assigned_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with the nearest of the four standard centres."""
     return with_doubles(_in_standard_segments(_customers(spark, data_dir)))
 
 
+@releasing_scratch
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and share of each standard segment, largest first."""
     return segment_reports.segment_distribution(_in_standard_segments(_customers(spark, data_dir)))
 
 
+@releasing_scratch
 def segment_scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter plot of all customers by standard segment, as counts per cell."""
     return segment_reports.scatter_cells(_in_standard_segments(_customers(spark, data_dir)))
 
 
+@releasing_scratch
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, share, mean metrics and a one-sentence description of each standard segment."""
     return with_doubles(
@@ -53,12 +59,14 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing_scratch
 def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing advice for each standard segment, from how it compares with all customers."""
     customers = _in_standard_segments(_customers(spark, data_dir))
     return segment_reports.segment_recommendations(customers)
 
 
+@releasing_scratch
 def segment_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly buyers, revenue and growth of each standard segment."""
     lines = inputs.reporting(spark, data_dir, ["customer_id", "invoice_date"])
@@ -66,6 +74,7 @@ def segment_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(segment_reports.segment_monthly_growth(lines, customers))
 
 
+@releasing_scratch
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best sellers of each standard segment."""
     lines = inputs.reporting(spark, data_dir, ["customer_id", "invoice_date", "description"])
@@ -73,34 +82,49 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(segment_reports.segment_top_products(lines, customers))
 
 
+@releasing_scratch
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the standard segments are separated, each and overall."""
     customers = _customers(spark, data_dir)
     return segmentation.segment_silhouettes(customers, SegmentModel.given(customers))
 
 
+@releasing_scratch
 def refined_segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where k-means takes the standard centres, in original units."""
     customers = _customers(spark, data_dir)
     return segmentation.refined_centres(customers, SegmentModel.given(customers))
 
 
+@releasing_scratch
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits of two to eight segments with their cost and silhouette, to see whether four suit."""
     return segmentation.segment_count_sweep(_customers(spark, data_dir))
 
 
+@releasing_scratch
 def segment_and_export_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the export job and return its CSV: every customer with their learned segment."""
     export = inputs.run_job(jobs.export_segments, spark, data_dir).latest("customer_segments")
     return export.withColumnsRenamed(jobs.EXPORT_COLUMNS)
 
 
+@releasing_scratch
 def fitted_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job: size, means, centre, description and advice of each learned segment."""
     return inputs.run_job(jobs.report_segments, spark, data_dir).latest("segment_report")
 
 
+@releasing_scratch
+def fitted_segment_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter plot of the learned segments: a point per cell of customers, and the centres."""
+    customers = _customers(spark, data_dir)
+    model = SegmentModel.fit(customers)
+    points = segment_reports.scatter_points(model.assign(customers))
+    return points.join(F.broadcast(model.segments(spark).drop("cluster")), "segment")
+
+
+@releasing_scratch
 def predict_request_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the segments, then answer every segment request from the saved model."""
     saved = inputs.run_job(jobs.fit_segments, spark, data_dir)

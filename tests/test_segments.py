@@ -1,5 +1,6 @@
 """Learned segments against textbook k-means and all-pairs silhouettes."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,7 @@ from basketlens.models.segmentation import (
 from basketlens.operators.segment_reports import ADVICE, segment_recommendations
 from basketlens.plans import customers_sql, feeds_sql, inputs, segments, uploads, uploads_sql
 from basketlens.schema import METRICS
+from tests.awkward_data import HEADER
 from tests.support import (
     assert_matches_sql,
     cluster_quality,
@@ -33,6 +35,7 @@ from tests.support import (
     plain_kmeans,
     run_sql,
     squared_distances,
+    write_tables,
     z_scores,
 )
 
@@ -203,6 +206,18 @@ def test_report_describes_the_members_of_its_centres(spark, data_dir, customers)
         assert list(row.advice) == [ADVICE[kind] for kind in kinds]
 
 
+def test_the_scatter_plot_covers_every_customer_by_nearest_centre(spark, data_dir, customers):
+    found = segments.fitted_segment_scatter(spark, data_dir).toPandas()
+    centres = found.groupby("segment")[list(CENTRE_COLUMNS)].first()
+    nearest = squared_distances(z_scores(customers), z_scores(customers, centres)).argmin(axis=1)
+    cells = [[int(value).bit_length() for value in customers[metric]] for metric in METRICS]
+    expected = customers.groupby([centres.index[nearest], *cells])[list(METRICS)]
+    found = found.sort_values(list(found.columns[:4]))
+    assert list(found.iloc[:, :5].itertuples(False)) == [(*at, n) for at, n in expected.size().items()]
+    assert np.allclose(found[[f"mean_{metric}" for metric in METRICS]], expected.mean())
+    assert set(zip(found.segment, found.segment_color)) == set(SEGMENT_COLORS.items())
+
+
 def test_requests_get_the_nearest_saved_centre(spark, data_dir, customers):
     answers = segments.predict_request_segments(spark, data_dir)
     statuses = f"SELECT request_id, status FROM ({feeds_sql.STREAM_REQUEST_SEGMENTS})"
@@ -232,6 +247,26 @@ def test_every_upload_gets_its_own_segments(spark, data_dir):
     assert_settled_per_group(found.toPandas(), "upload_id")
 
 
+def test_an_upload_of_many_customers_settles_among_small_ones(spark, tmp_path):
+    random, sizes, lines = np.random.default_rng(3), {1: 10_500, 2: 3, 3: 40}, []
+    for upload_id, size in sizes.items():
+        months, prices = random.choice([1, 11], size), random.choice([5, 15], size) + random.random(size)
+        sales = [f"1,K,MUG,1,{months[n]}/{1 + n % 28}/2024 9:05,{prices[n]:.2f},{n},X" for n in range(size)]
+        lines += [(upload_id, line_no, text) for line_no, text in enumerate([HEADER, *sales], 1)]
+    files = [(upload_id, "a.csv", datetime(2025, 1, 1)) for upload_id in sizes]
+    folder = write_tables(tmp_path, uploads=files, upload_lines=lines)
+    found = uploads.segments_per_upload(spark, folder).toPandas()
+    assert dict(found.upload_id.value_counts()) == sizes
+    assert_settled_per_group(found, "upload_id")
+
+
+def test_the_size_of_a_group_does_not_change_its_fit(spark):
+    points = pd.DataFrame(np.random.default_rng(4).lognormal(size=(300, 3)), columns=METRICS)
+    rows = pd.concat([points.assign(shop="once"), *[points.assign(shop="forty times")] * 40])
+    found = cluster_groups(frame(spark, **rows), "shop").toPandas()
+    assert found.groupby(list(METRICS)).cluster.nunique().max() == 1
+
+
 def test_every_upload_gets_a_report_of_named_segments(spark, sample_dir):
     analysed = run_sql(uploads_sql.ANALYSE_UPLOADS, sample_dir).to_pandas().groupby("upload_id")
     reports = uploads.upload_segment_report(spark, sample_dir).toPandas().sort_values("cluster")
@@ -247,7 +282,7 @@ def test_every_upload_gets_a_report_of_named_segments(spark, sample_dir):
 
 
 @pytest.mark.usefixtures("cluster_like")
-def test_large_groups_settle_over_all_their_customers(spark):
+def test_groups_of_any_shape_settle_over_all_their_customers(spark):
     random = np.random.default_rng(2)
     groups = {
         "spread": np.repeat(list(BLOBS.values()), 100, axis=0) * random.uniform(0.6, 1.4, (400, 3)),
@@ -259,6 +294,6 @@ def test_large_groups_settle_over_all_their_customers(spark):
         pd.DataFrame(points, columns=METRICS, dtype=float).assign(shop=name)
         for name, points in groups.items()
     )
-    found = cluster_groups(frame(spark, **rows), "shop", small_group=20).toPandas()
+    found = cluster_groups(frame(spark, **rows), "shop").toPandas()
     assert len(found) == len(rows)
     assert_settled_per_group(found, "shop")
