@@ -10,7 +10,15 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from basketlens.jobs import incremental, modelling, reporting, scoring, segmentation, uploads
+from basketlens.jobs import (
+    incremental,
+    modelling,
+    reporting,
+    scoring,
+    segmentation,
+    upload_segments,
+    uploads,
+)
 from basketlens.models.classifiers import CLASSIFIERS
 from basketlens.plans.catalog import named_queries
 from basketlens.session import job_session
@@ -30,8 +38,14 @@ BATCH_JOBS = (
     segmentation.answer_requests,
     modelling.compare_models,
     modelling.predict_scores,
+    modelling.save_score_forest,
+    modelling.predict_new_lines,
     uploads.ingest_uploads,
     uploads.analyse_uploads,
+    uploads.write_upload_dashboards,
+    upload_segments.fit_upload_segments,
+    upload_segments.export_upload_segments,
+    upload_segments.answer_upload_requests,
     incremental.start_ledger,
     incremental.merge_batches,
     incremental.refresh_customer_scores,
@@ -63,6 +77,7 @@ _OPTIONS = {
     "upload_ids": {"nargs": "+", "type": int},
     "model": {"choices": list(CLASSIFIERS)},
     "sample_size": {"type": int},
+    "date_formats": {"nargs": "+", "help": "further date patterns, such as 'dd.MM.yyyy HH:mm'"},
 }
 
 # The options that make up a job's ``source``.
@@ -70,7 +85,7 @@ _SOURCE_OPTIONS = {
     "--input-path": {"dest": "path", "required": True},
     "--input-format": {"dest": "file_format", "choices": INPUT_FORMATS, "default": "csv"},
     "--mapping": {"nargs": "+", "metavar": "USUAL=OWN", "action": _MappingAction, "default": {}},
-    "--date-format": {"help": "a further date pattern, such as 'dd.MM.yyyy HH:mm'"},
+    "--date-formats": {**_OPTIONS["date_formats"], "default": ()},
     "--infer-types": {"action": "store_true", "help": "infer the types of extra CSV columns"},
 }
 
@@ -86,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output-path", required=True)
         command.add_argument("--interval", help="such as '1 minute'; else end when caught up")
         command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--date-formats", **_SOURCE_OPTIONS["--date-formats"])
     query = commands.add_parser("query", help=_summary(run_query))
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data-dir", required=True)
@@ -114,8 +130,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parts = {field.name: options.pop(field.name) for field in fields(TransactionSource)}
         options["source"] = TransactionSource(**parts)
     if command in STREAMS:
-        settings = [options.pop(name) for name in ("output_path", "interval", "files_per_batch")]
-        command(StreamJob(spark, *settings), **options).wait()
+        names = ("output_path", "interval", "files_per_batch", "date_formats")
+        job = StreamJob(spark, **{name: options.pop(name) for name in names})
+        command(job, **options).wait()
         return
     try:
         command(spark, **options)

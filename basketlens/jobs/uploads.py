@@ -1,4 +1,7 @@
-"""Jobs over uploaded files. Their input folder has the tables ``uploads`` and ``upload_lines``."""
+"""Jobs over uploaded files. Their input folder has the tables ``uploads`` and ``upload_lines``.
+
+``date_formats`` are Spark datetime patterns to accept besides the two usual forms of a date.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import with_doubles
+from basketlens.functions.money import spend_tier
+from basketlens.models.group_segments import fit_group_segments, group_segment_report
+from basketlens.operators import sales
+from basketlens.operators import upload_reports as reports
+from basketlens.operators.cleaning import accepted_lines
+from basketlens.operators.customers import reporting_rfm
 from basketlens.operators.joins import join_lookup
-from basketlens.operators.uploads import file_layouts, parse_lines, upload_customers, verdicts
+from basketlens.operators.reporting import Preparation, reporting_lines
+from basketlens.operators.uploads import file_layouts, parse_lines, verdicts
 from basketlens.parallel import concurrently
 from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Store
 from basketlens.sources.tables import load_table
 
+_BY = "upload_id"
+
 
 @scratch_scope()
 def ingest_uploads(
@@ -26,7 +38,7 @@ def ingest_uploads(
     ok, and ``quarantine`` with the raw text of the others. Read them with :func:`read_loaded`.
     """
     layouts, parsed = read_uploads(spark, input_path, upload_ids)
-    parsed = materialize(parsed)
+    parsed = materialize(parsed.withColumn("line_text", F.expr("if(status = 'ok', '', line_text)")))
     transactions = parsed.where("status = 'ok'").drop("status", "line_text")
     broken = parsed.where("status <> 'ok'").select("upload_id", "line_no", "status", "line_text")
     store = Store(spark, output_path)
@@ -56,21 +68,91 @@ def read_loaded(store: Store, table: str) -> DataFrame:
 
 @scratch_scope()
 def analyse_uploads(
-    spark: SparkSession, input_path: str, output_path: str, upload_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    upload_ids: Sequence[int] | None = None,
+    date_formats: Sequence[str] = (),
 ) -> Store:
     """Validate, clean and measure the customers of every upload, each on its own data.
 
-    Tables: ``customers``, and ``refused_uploads`` with the columns that each of those lacks.
+    Tables: ``customers``; ``refused_uploads`` with the columns that each of those lacks;
+    ``date_report`` with how many dates of each upload had which form; and ``unreadable_dates``
+    with the rows whose date had none.
     """
-    layouts, parsed = read_uploads(spark, input_path, upload_ids)
+    return write_analysis(*read_uploads(spark, input_path, upload_ids), output_path, date_formats)
+
+
+@scratch_scope()
+def write_analysis(
+    layouts: DataFrame, parsed: DataFrame, output_path: str, date_formats: Sequence[str] = ()
+) -> Store:
+    """:func:`analyse_uploads` for the two tables of :func:`read_uploads`."""
+    spark = parsed.sparkSession
+    screened = materialize(reports.screen_upload_lines(parsed, date_formats))
     refused = layouts.where("NOT accepted").select("upload_id", "missing_columns")
     store = Store(spark, output_path)
     with store.commit() as commit:
-        concurrently(
+        lines, *_ = concurrently(
             spark,
-            lambda: commit.write("customers", with_doubles(upload_customers(parsed))),
+            lambda: reporting_lines(accepted_lines(screened), ["customer_id", "invoice_date"], _BY),
+            lambda: commit.write("unreadable_dates", reports.unreadable_dates(screened)),
             lambda: commit.write("refused_uploads", refused),
         )
+        dates = reports.date_report(layouts, screened, lines)
+        concurrently(
+            spark,
+            lambda: commit.write("customers", with_doubles(_tiered_customers(lines))),
+            lambda: commit.write("date_report", with_doubles(dates)),
+        )
+    return store
+
+
+def _tiered_customers(lines: DataFrame) -> DataFrame:
+    return reporting_rfm(lines, _BY).withColumn("spend_tier", spend_tier(F.col("monetary")))
+
+
+@scratch_scope()
+def write_upload_dashboards(
+    spark: SparkSession, input_path: str, output_path: str, date_formats: Sequence[str] = ()
+) -> Store:
+    """Write every uploader's dashboard, and tell them what became of each line of their file.
+
+    Tables, all by ``upload_id`` and from one cleaning: ``accounts`` with each upload's outcome and
+    its lines by fate, ``quarantine`` with every dropped line, ``preview``, ``summary_statistics``,
+    ``key_metrics``, ``monthly_sales``, ``top_products``, ``segment_report`` and its ``models``.
+    """
+    layouts, parsed = read_uploads(spark, input_path)
+    parsed = materialize(parsed)
+    screened = materialize(reports.screen_upload_lines(parsed, date_formats))
+    candidates = materialize(reports.judged_candidates(screened))
+    lines = candidates.where("reason IS NULL").drop("reason")
+    store = Store(spark, output_path)
+    with store.commit() as commit:
+
+        def write(table: str, report: DataFrame) -> DataFrame:
+            return commit.write(table, with_doubles(report))
+
+        def accounts() -> None:
+            dropped = write("quarantine", reports.dropped_lines(parsed, screened, candidates))
+            write("accounts", reports.upload_accounts(layouts, dropped, lines))
+
+        def overview() -> None:
+            prepared = Preparation(lines, _BY)
+            write("preview", prepared.leading("line_no"))
+            write("summary_statistics", reports.upload_statistics(layouts, prepared))
+
+        def sales_reports() -> None:
+            write("key_metrics", reports.upload_key_metrics(layouts, lines))
+            write("monthly_sales", sales.monthly_growth(lines, _BY))
+            write("top_products", sales.top_products(lines, _BY))
+
+        def segments() -> None:
+            customers = reporting_rfm(lines, _BY)
+            models = write("models", fit_group_segments(customers, _BY))
+            write("segment_report", group_segment_report(customers, models, _BY))
+
+        concurrently(spark, accounts, overview, sales_reports, segments)
     return store
 
 

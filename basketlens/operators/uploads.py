@@ -6,13 +6,14 @@ one huge upload spreads over the cluster like any other data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions import csv_fields
 from basketlens.functions.columns import with_costly_column
 from basketlens.functions.dates import parse_invoice_date
-from basketlens.functions.money import spend_tier
 from basketlens.operators.cleaning import valid_lines
 from basketlens.operators.joins import join_lookup
 from basketlens.operators.reporting import reporting_customers
@@ -85,7 +86,7 @@ def parse_lines(upload_lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Read the data lines of accepted uploads into typed columns, given a written layout table.
 
     ``status`` is ``ok``, ``malformed`` (broken quotes or a wrong number of fields) or
-    ``bad_number``. Lines that are not ok have no values and keep their ``line_text``.
+    ``bad_number``. Lines that are not ok have no values. All keep their ``line_text``.
     """
     accepted = layouts.where("accepted").drop("accepted", "missing_columns")
     texts = {
@@ -106,11 +107,7 @@ def parse_lines(upload_lines: DataFrame, layouts: DataFrame) -> DataFrame:
     is_ok = F.col("status") == "ok"
     typed = F.when(is_ok, F.struct([value.alias(name) for name, value in values.items()]))
     return with_costly_column(judged, "typed", typed).select(
-        "upload_id",
-        "line_no",
-        "status",
-        "typed.*",
-        F.when(~is_ok, F.col("line_text")).alias("line_text"),
+        "upload_id", "line_no", "status", "typed.*", "line_text"
     )
 
 
@@ -121,15 +118,15 @@ def _split_lines(upload_lines: DataFrame, files: DataFrame) -> DataFrame:
     return with_costly_column(lines, "fields", csv_fields.data_fields(F.col("line_text")))
 
 
-def valid_upload_lines(parsed: DataFrame) -> DataFrame:
+def valid_upload_lines(parsed: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The valid lines of all uploads. Repeats are judged within an upload, on all its fields."""
-    return valid_lines(parsed.where("status = 'ok'").select("upload_id", *VALUE_COLUMNS))
+    rows = parsed.where("status = 'ok'").select("upload_id", *VALUE_COLUMNS)
+    return valid_lines(rows, date_formats=date_formats)
 
 
-def upload_customers(parsed: DataFrame) -> DataFrame:
-    """Reporting metrics and spend tiers, by each upload's own fences and latest time."""
-    customers = reporting_customers(valid_upload_lines(parsed), by="upload_id")
-    return customers.withColumn("spend_tier", spend_tier(F.col("monetary")))
+def upload_customers(parsed: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """The reporting metrics of every customer, by their upload's own fences and latest time."""
+    return reporting_customers(valid_upload_lines(parsed, date_formats), by="upload_id")
 
 
 def column_types(upload_lines: DataFrame) -> DataFrame:

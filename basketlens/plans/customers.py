@@ -11,66 +11,78 @@ from basketlens.operators.reporting import reporting_customers
 from basketlens.operators.sales import first_lines
 from basketlens.plans import inputs
 from basketlens.schema import METRICS, SCORE_COLUMNS
+from basketlens.sources.scratch import releasing_scratch
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.score_customers(inputs.scoring(spark, data_dir))
 
 
+@releasing_scratch
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency, frequency and monetary value, their quartiles and score."""
     return with_doubles(_scores(spark, data_dir).select("customer_id", *SCORE_COLUMNS))
 
 
+@releasing_scratch
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores against sketched cut points, which give equal values equal digits."""
     scores = customers.with_approx_scores(customers.scoring_rfm(inputs.scoring(spark, data_dir)))
     return with_doubles(scores.select("customer_id", *SCORE_COLUMNS))
 
 
+@releasing_scratch
 def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores within each country, so that small markets are not ranked against large ones."""
     scores = customers.score_customers(inputs.scoring(spark, data_dir), by="country")
     return with_doubles(scores.select("country", "customer_id", *SCORE_COLUMNS))
 
 
+@releasing_scratch
 def reporting_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's metrics by the reporting rules, the input of segmentation."""
     return with_doubles(reporting_customers(inputs.valid(spark, data_dir)))
 
 
+@releasing_scratch
 def customer_spend_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's spend, spend tier and number of invoices."""
     lines = inputs.reporting(spark, data_dir, customers.ACTIVITY_COLUMNS)
     return with_doubles(customers.spend_tiers(lines).drop("lines"))
 
 
+@releasing_scratch
 def rfm_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and value of each score group, for choosing campaign audiences."""
     return with_doubles(score_reports.score_summary(_scores(spark, data_dir)))
 
 
+@releasing_scratch
 def rfm_quartile_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind each score digit, and the customers whose digit a tie decided."""
     return with_doubles(score_reports.quartile_ranges(_scores(spark, data_dir)))
 
 
+@releasing_scratch
 def rfm_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring and the reporting metrics of each customer, side by side."""
     return with_doubles(score_reports.rule_comparison(inputs.valid(spark, data_dir)))
 
 
+@releasing_scratch
 def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's metrics and score as they stood at the end of each month."""
     return read_snapshots(inputs.run_job(backfill_snapshots, spark, data_dir))
 
 
+@releasing_scratch
 def rfm_score_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between scores from month to month, and what they spend meanwhile."""
     snapshots = history.monthly_snapshots(inputs.scoring(spark, data_dir))
     return with_doubles(history.score_migration(snapshots))
 
 
+@releasing_scratch
 def scored_lines_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics and score of the five earliest lines, as a quick check of a scoring run."""
     lines = inputs.written_scoring(spark, data_dir)

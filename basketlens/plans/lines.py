@@ -9,39 +9,46 @@ from basketlens.jobs.scoring import quarantine_rows
 from basketlens.operators import outliers, prices, quality
 from basketlens.operators.reporting import candidate_totals, with_product_category
 from basketlens.plans import inputs
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import materialize, releasing_scratch
 
 
+@releasing_scratch
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct, complete, dated sales with their line totals."""
     return with_doubles(inputs.valid(spark, data_dir))
 
 
+@releasing_scratch
 def scoring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines with text cleaned for scoring, and year, month, weekday and season."""
     return with_doubles(inputs.scoring(spark, data_dir))
 
 
+@releasing_scratch
 def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that reports count: products within the outlier fences, with their category."""
     return with_doubles(with_product_category(inputs.reporting(spark, data_dir)))
 
 
+@releasing_scratch
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every raw row that is not a valid line, with the reason."""
     return inputs.run_job(quarantine_rows, spark, data_dir).latest("rejected_lines")
 
 
+@releasing_scratch
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, customers and revenue left after each cleaning rule."""
     return with_doubles(quality.cleaning_funnel(inputs.raw(spark, data_dir)))
 
 
+@releasing_scratch
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per input column, and the rows that each column alone costs."""
     return quality.missing_value_profile(inputs.raw(spark, data_dir))
 
 
+@releasing_scratch
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and fences of line totals, and what falls outside them."""
     totals = candidate_totals(inputs.valid(spark, data_dir))
@@ -49,6 +56,7 @@ def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(report.drop("lines_kept"))
 
 
+@releasing_scratch
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles and fences of line totals, and the exact number of lines they keep."""
     totals = candidate_totals(inputs.valid(spark, data_dir))
@@ -56,28 +64,33 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(report.drop("iqr", "lines_below", "lines_above", "revenue_outside"))
 
 
+@releasing_scratch
 def non_product_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the non-product keywords remove, which shows real products caught by one."""
     return with_doubles(quality.non_product_audit(inputs.valid(spark, data_dir)))
 
 
+@releasing_scratch
 def stock_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product codes that text cleaning merges into one."""
     return quality.stock_code_collisions(inputs.valid(spark, data_dir))
 
 
+@releasing_scratch
 def product_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's exact median unit price."""
     lines = inputs.reporting(spark, data_dir, ["stock_code", "unit_price"])
     return with_doubles(prices.median_prices(prices.price_counts(lines)))
 
 
+@releasing_scratch
 def approx_product_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's median unit price, estimated from a sketch."""
     lines = inputs.reporting(spark, data_dir, ["stock_code", "unit_price"])
     return with_doubles(prices.approx_median_prices(lines))
 
 
+@releasing_scratch
 def price_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with a misplaced decimal point, its repair, and the total it would give."""
     shown = ["invoice_no", "stock_code", "customer_id", "invoice_date", "quantity", "unit_price"]

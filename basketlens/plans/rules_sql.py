@@ -177,7 +177,7 @@ def dollars(whole_cents: str) -> str:
 
 KEY_FIGURES = f"""
     count(DISTINCT customer_id) AS customers,
-    count(*) AS transactions,
+    count(total) AS transactions,
     coalesce(sum(total), 0)::DOUBLE AS revenue,
     format('{{:,}}', customers) AS customers_text,
     format('{{:,}}', transactions) AS transactions_text,

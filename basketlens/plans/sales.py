@@ -10,6 +10,7 @@ from basketlens.operators import sales, statistics
 from basketlens.operators.customers import ACTIVITY_COLUMNS
 from basketlens.operators.reporting import Preparation
 from basketlens.plans import inputs
+from basketlens.sources.scratch import releasing_scratch
 
 
 def _prepared_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
@@ -17,54 +18,64 @@ def _prepared_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ..
     return Preparation(inputs.reporting(spark, data_dir, columns)).numbers()
 
 
+@releasing_scratch
 def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, transactions and revenue, as numbers and as display text."""
     return with_doubles(sales.key_metrics(inputs.reporting(spark, data_dir, ["customer_id"])))
 
 
+@releasing_scratch
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and its change from the previous month with sales."""
     return with_doubles(sales.monthly_growth(inputs.reporting(spark, data_dir, ["invoice_date"])))
 
 
+@releasing_scratch
 def approx_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated customers and invoices per month and overall, with exact lines and revenue."""
     lines = inputs.reporting(spark, data_dir, ["invoice_date", "customer_id", "invoice_no"])
     return with_doubles(sales.approx_monthly_metrics(lines))
 
 
+@releasing_scratch
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue of every product."""
     lines = inputs.reporting(spark, data_dir, ["description", "quantity"])
     return with_doubles(sales.product_revenue(lines))
 
 
+@releasing_scratch
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue."""
     return with_doubles(sales.top_products(inputs.reporting(spark, data_dir, ["description"])))
 
 
+@releasing_scratch
 def seasonal_sales_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by year, season, product category and customer spend tier."""
     lines = inputs.reporting(spark, data_dir, ["customer_id", "invoice_date", "description"])
     return with_doubles(sales.seasonal_mix(lines))
 
 
+@releasing_scratch
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the prepared lines' numbers."""
     return statistics.summary_statistics(*_prepared_numbers(spark, data_dir))
 
 
+@releasing_scratch
 def approx_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary statistics with sketched quartiles."""
     return statistics.approx_summary_statistics(*_prepared_numbers(spark, data_dir))
 
 
+@releasing_scratch
 def prepared_lines_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest prepared lines, as the dashboard shows them."""
     return with_doubles(Preparation(inputs.reporting(spark, data_dir)).preview())
 
 
+@releasing_scratch
 def sales_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dashboard job and return its figures as written, one row per report and label."""
     return dashboard_figures(inputs.run_job(write_dashboard, spark, data_dir))

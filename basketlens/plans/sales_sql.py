@@ -35,7 +35,7 @@ FROM (
     GROUP BY ALL)
 """
 
-_NUMBERS = (
+NUMBERS = (
     "quantity",
     "unit_price",
     "customer_id",
@@ -52,7 +52,7 @@ SUMMARY_STATISTICS = f"WITH prepared AS ({PREPARED_LINES})" + " UNION ALL ".join
         min(x) AS minimum, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
         quantile_cont(x, 0.75) AS p75, max(x) AS maximum
     FROM (SELECT "{name}"::DOUBLE AS x FROM prepared)"""
-    for name in _NUMBERS
+    for name in NUMBERS
 )
 
 PREPARED_LINES_PREVIEW = f"""

@@ -1,6 +1,8 @@
 """The queries over uploaded files, stated in DuckDB SQL."""
 
 from basketlens.plans import rules_sql as rules
+from basketlens.plans.lines_sql import PRODUCT_CATEGORY
+from basketlens.plans.sales_sql import NUMBERS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _INTEGER = r"'-?\d{1,18}'"
@@ -81,25 +83,36 @@ FROM cells
 GROUP BY upload_id, position, column_name
 """
 
-# The other fields stand in for the country: a gap among them is a gap in that column.
-_RAW = f"""
-SELECT DISTINCT * EXCLUDE (line_no),
-    if(list_count(other_fields) = len(other_fields), 'complete', NULL) AS country
-FROM ({INGEST_UPLOADS})
-WHERE status = 'ok'
-"""
+ACCEPTED = f"SELECT upload_id FROM ({VALIDATE_UPLOADS}) WHERE accepted"
+OK_ROWS = f"FROM ({INGEST_UPLOADS}) WHERE status = 'ok'"
 
-_REPORTING = f"""
-SELECT * FROM ({rules.fenced(rules.candidates(rules.valid(_RAW)), "upload_id")})
-WHERE is_within AND keyword IS NULL
-"""
+
+def first_copies(rows: str) -> str:
+    """Distinct ok rows. Other fields stand in for the country: a gap in them is a gap in it."""
+    return f"""
+    SELECT * EXCLUDE (line_no), min(line_no) AS line_no,
+        if(list_count(other_fields) = len(other_fields), 'complete', NULL) AS country
+    FROM ({rows})
+    GROUP BY ALL"""
+
+
+def fenced(distinct_rows: str) -> str:
+    """The candidates among distinct rows, with the fences of their upload."""
+    return rules.fenced(rules.candidates(rules.valid(distinct_rows)), "upload_id")
+
+
+_REPORTING = f"FROM ({fenced(first_copies(OK_ROWS))}) WHERE is_within AND keyword IS NULL"
 
 ANALYSE_UPLOADS = f"""
 SELECT part AS upload_id, customer_id, recency, frequency, monetary, spend_tier
 FROM ({rules.measured(_REPORTING, "upload_id")})
 """
 
-UPLOAD_KEY_METRICS = f"SELECT upload_id, {rules.KEY_FIGURES} FROM ({_REPORTING}) GROUP BY upload_id"
+UPLOAD_KEY_METRICS = f"""
+SELECT upload_id, {rules.KEY_FIGURES}
+FROM ({ACCEPTED}) LEFT JOIN ({_REPORTING}) USING (upload_id)
+GROUP BY upload_id
+"""
 
 UPLOAD_MONTHLY_GROWTH = f"""
 SELECT upload_id, {rules.YEAR_MONTH} AS year_month, sum(total)::DOUBLE AS revenue,
@@ -115,3 +128,67 @@ FROM ({_REPORTING})
 GROUP BY upload_id, description
 QUALIFY position <= 10
 """
+
+_PREPARED = f"""
+WITH lines AS MATERIALIZED ({_REPORTING}),
+medians AS (
+    SELECT upload_id, stock_code,
+        (list(price ORDER BY price)[(count(*) + 1) // 2]
+            + list(price ORDER BY price)[count(*) // 2 + 1]) * 0.5 AS median
+    FROM lines
+    GROUP BY ALL)
+SELECT upload_id, line_no, invoice_no, stock_code, description, quantity, invoice_date,
+    CASE WHEN price > 100 * median THEN (price * 0.01)::DOUBLE
+        WHEN price < 0.01 * median THEN (price * 100)::DOUBLE ELSE unit_price END AS unit_price,
+    customer_id,
+    [{rules.unpunctuated(rules.stripped("item"))} FOR item IN other_fields] AS other_fields,
+    total::DOUBLE AS total_price, year(invoice_date)::INT AS year, month(invoice_date)::INT AS month,
+    (isodow(invoice_date) - 1)::INT AS day_of_week, {rules.SEASON} AS season,
+    {PRODUCT_CATEGORY} AS product_category, spend_tier, purchase_frequency
+FROM lines
+JOIN medians USING (upload_id, stock_code)
+JOIN (SELECT part AS upload_id, * FROM ({rules.measured("FROM lines", "upload_id")}))
+    USING (upload_id, customer_id)
+"""
+
+UPLOAD_PREVIEW = f"""
+FROM ({_PREPARED}) QUALIFY row_number() OVER (PARTITION BY upload_id ORDER BY line_no) <= 5
+"""
+
+UPLOAD_SUMMARY_STATISTICS = f"""
+WITH cells AS (
+    SELECT upload_id, unnest({list(NUMBERS)}) AS column_name,
+        unnest([{", ".join(f'"{name}"::DOUBLE' for name in NUMBERS)}]) AS x
+    FROM ({ACCEPTED}) LEFT JOIN ({_PREPARED}) USING (upload_id))
+SELECT upload_id, column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std,
+    min(x) AS minimum, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+    quantile_cont(x, 0.75) AS p75, max(x) AS maximum
+FROM cells
+GROUP BY ALL
+"""
+
+UPLOAD_DASHBOARD_TABLES = f"""
+WITH ingested AS MATERIALIZED ({INGEST_UPLOADS}),
+firsts AS MATERIALIZED ({first_copies("FROM ingested WHERE status = 'ok'")}),
+counts AS (
+    SELECT upload_id,
+        count(*) FILTER (ingested.status <> 'ok') AS broken,
+        count(*) FILTER (ingested.status = 'ok' AND judged.status IS NULL) AS repeats,
+        count(*) FILTER (reason = 'incomplete') AS incomplete,
+        count(*) FILTER (reason = 'bad_date') AS bad_date,
+        count(*) FILTER (reason = 'not_a_sale') AS not_a_sale,
+        count(*) FILTER (NOT is_within) AS outliers,
+        count(keyword) FILTER (is_within) AS non_products,
+        count(*) FILTER (is_within AND keyword IS NULL) AS transactions,
+        coalesce(sum(total) FILTER (is_within AND keyword IS NULL), 0)::DOUBLE AS revenue
+    FROM ({ACCEPTED})
+    LEFT JOIN ingested USING (upload_id)
+    LEFT JOIN ({rules.judged("FROM firsts")}) AS judged USING (upload_id, line_no)
+    LEFT JOIN ({fenced("FROM firsts")}) USING (upload_id, line_no)
+    GROUP BY upload_id)
+SELECT upload_id,
+    CASE WHEN transactions > 0 THEN 'analysed' WHEN accepted THEN 'empty' ELSE 'refused' END
+        AS outcome,
+    missing_columns, data_lines, counts.* EXCLUDE (upload_id)
+FROM ({VALIDATE_UPLOADS}) LEFT JOIN counts USING (upload_id)
+"""
