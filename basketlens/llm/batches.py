@@ -26,7 +26,7 @@ def _row_bytes(column: pa.Array) -> np.ndarray:
 def portions(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """All rows in order, in batches that end with the row where ``column`` reaches ``limit`` bytes."""
+    """All rows in order, in batches that end where ``column`` reaches ``limit`` bytes."""
     held, room = [], limit
     for batch in batches:
         ends = np.cumsum(_row_bytes(batch[column]))

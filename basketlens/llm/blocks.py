@@ -52,7 +52,7 @@ def numbered(blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
 
 
 def write_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """A scratch table with a row per block of about ``block_bytes`` of text. Null texts are empty."""
+    """A scratch table with a row per block of about ``block_bytes`` of text; null is no text."""
 
     def pack(batches):
         for number, rows in numbered(portions(batches, "text", block_bytes)):

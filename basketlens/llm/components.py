@@ -15,7 +15,7 @@ from basketlens.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component_id``, the least id reachable through the pairs of ids in ``links``.
+    """``doc_id`` and ``component_id``, the least id reachable through the pairs in ``links``.
 
     The least id of a component has no row itself.
     """

@@ -147,7 +147,8 @@ class _Reader:
 
     def _text_kind(self, name: str, attributes: dict[str, str], claim: int) -> str:
         inherited = self.stack[-1].text_kind
-        if _is_furniture(name, attributes, self.open_names["article"] + self.open_names["main"] > 0):
+        in_article = bool(self.open_names["article"] or self.open_names["main"])
+        if _is_furniture(name, attributes, in_article):
             return FURNITURE_TEXT
         if inherited == FURNITURE_TEXT:
             # Some pages wrap everything in a form, or in an element named after its sidebar.

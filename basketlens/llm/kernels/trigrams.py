@@ -47,7 +47,7 @@ _UNKNOWN = _Summary(None, EVERYTHING)
 
 
 def trigram_query(pattern: str) -> Query:
-    """What a text must hold to match ``pattern`` in ASCII mode; ``EVERYTHING`` if nothing is sure."""
+    """What a text must hold to match ``pattern`` in ASCII mode; ``EVERYTHING`` if nothing."""
     return _sequence(parser.parse(pattern, re.ASCII)).query
 
 

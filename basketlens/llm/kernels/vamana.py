@@ -53,7 +53,9 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> np
     return np.column_stack([graph, np.append(np.roll(np.arange(size, dtype=np.int32), -1), size)])
 
 
-def search_graph(graph: np.ndarray, vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def search_graph(
+    graph: np.ndarray, vectors: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query, the ``beam`` nodes of largest inner product that were found, or all nodes."""
     directions, norms = _directions_and_norms(vectors)
     points, entries, found = directions * norms, _entries(norms), []
@@ -78,7 +80,7 @@ def _directions_and_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _entries(norms: np.ndarray) -> np.ndarray:
-    """Where searches start: the oldest nodes, which have the long edges, and the longest vectors."""
+    """Where searches start: the oldest nodes, which have long edges, and the longest vectors."""
     oldest = np.arange(min(len(norms), _ENTRY_NODES))
     return np.union1d(oldest, np.argsort(-norms[:, 0], kind="stable")[:_ENTRY_NODES])
 
@@ -170,5 +172,5 @@ def _add_reverse_edges(
     crowded = np.flatnonzero(edges[:, room] < size)
     for first in range(0, len(crowded), _SEARCHES_AT_A_TIME):
         some = crowded[first : first + _SEARCHES_AT_A_TIME]
-        graph[targets[some]] = size
-        graph[targets[some], :degree] = _robust_prune(points, targets[some], edges[some], degree, alpha)
+        pruned = _robust_prune(points, targets[some], edges[some], degree, alpha)
+        graph[targets[some]] = np.pad(pruned, ((0, 0), (0, room - degree)), constant_values=size)

@@ -43,7 +43,7 @@ class LanguageModels(NamedTuple):
 def fit_languages(
     docs: DataFrame, order: int = 4, max_documents: int = 20_000, max_grams: int = 1_000_000
 ) -> LanguageModels:
-    """Learn a model for each value of ``lang`` from ``text``; rows with a null in either are unused.
+    """Learn a model for each value of ``lang`` from ``text``; a null in either teaches nothing.
 
     About ``max_documents`` rows per language are used, drawn by a hash of the text; repeated rows
     count each time. Contexts have up to ``order`` bytes. All trees together hold at most

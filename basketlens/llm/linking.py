@@ -34,9 +34,9 @@ def representatives(sets: DataFrame) -> DataFrame:
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The rows of ``bucket`` and ``doc_id`` whose bucket has several ids, the least as ``pivot``."""
-    ids = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    pivots = ids.where("pivot < last").drop("last")
+    """The ``bucket`` and ``doc_id`` rows of buckets with several ids, the least as ``pivot``."""
+    ids = entries.groupBy("bucket").agg(F.min("doc_id"), F.max("doc_id"))
+    pivots = ids.toDF("bucket", "pivot", "last").where("pivot < last").drop("last")
     return entries.join(for_skewed_join(pivots, "bucket"), "bucket")
 
 

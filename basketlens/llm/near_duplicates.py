@@ -44,7 +44,7 @@ def find_near_duplicates(
     """Group documents that are linked by a similarity of at least ``threshold``, directly or not.
 
     Words are separated by ASCII white space, with A to Z in lower case. A document's set holds its
-    distinct runs of ``shingle_words`` words, as 64-bit hashes; with fewer words, all of them as one.
+    distinct runs of ``shingle_words`` words, as 64-bit hashes; with fewer words, all as one.
     Every link is confirmed on the full sets. A pair exactly at the threshold is overlooked with a
     chance below 1e-5, and a closer one far more rarely. ``tile_side`` affects only the cost.
 
@@ -130,7 +130,7 @@ def _bands(sketches: DataFrame, width: int) -> DataFrame:
 
 
 def _likely_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
-    """The documents of each tile that are in a pair worth confirming; left ones list their partners."""
+    """Each tile's documents that are in a pair worth confirming; left ones list their partners."""
     width = band_width(threshold)
 
     def estimate(batches):

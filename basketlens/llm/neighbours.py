@@ -28,10 +28,10 @@ _INDEX = (
 def build_index(
     vectors: DataFrame, shard_size: int = 8192, degree: int = 32, beam: int = 64, alpha: float = 1.2
 ) -> DataFrame:
-    """Index every usable row of ``vec_id`` and ``embedding``. The result is a table; keep it at will.
+    """Index every usable row of ``vec_id`` and ``embedding``, as a table that can be saved.
 
     It has a row per distinct vector of a shard, with its ids and its neighbours in the graph.
-    ``degree`` edges per node survive pruning, out of those that a search of width ``beam`` proposes;
+    ``degree`` edges per node survive pruning, of those that a search of width ``beam`` proposes;
     an ``alpha`` above 1 relaxes the pruning.
 
     A row takes no part if its id is null, or if its vector is null, empty, zero or has a null or
@@ -53,7 +53,7 @@ def search_index(
     """The ``k`` largest inner products found for each query, among all ids but its own.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, which is exact, in double
-    precision. Ties go to the smaller id. If there are fewer than ``k`` candidates, all are returned;
+    precision. Ties go to the smaller id. With fewer than ``k`` candidates, all are returned;
     with an empty index or no queries, nothing is.
 
     Queries have the columns of the indexed table, and the same rows of them take no part. A query
@@ -107,9 +107,10 @@ def _index_shard(shard: pa.Table, degree: int, beam: int, alpha: float) -> pa.Ta
     order = np.random.default_rng(0).permutation(size)
     vectors, node_of_row = vectors[order], np.argsort(order)[vector_of_row]
     ids = shard["vec_id"].to_numpy()
+    ids = ids[np.lexsort([ids, node_of_row])]
     graph = build_graph(vectors, degree, beam, alpha)[:-1].astype(np.int64)
     lists = {
-        "vec_ids": Ragged(ids[np.lexsort([ids, node_of_row])], offsets_of(np.bincount(node_of_row))),
+        "vec_ids": Ragged(ids, offsets_of(np.bincount(node_of_row))),
         "embedding": Ragged(vectors.ravel(), dimensions * np.arange(size + 1)),
         "neighbours": Ragged(graph[graph < size], offsets_of((graph < size).sum(axis=1))),
     }

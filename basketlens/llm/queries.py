@@ -40,7 +40,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's predicted language; a quarter is ``held_out`` from learning, to measure on."""
+    """Every document's predicted language; a quarter is ``held_out`` from learning, as a test."""
     held_out = F.expr("crc32(CAST(CAST(doc_id AS string) AS binary)) % 4 <=> 2")
     docs = load(spark, data_dir).withColumn("held_out", held_out)
     predicted = predict_languages(docs, fit_languages(docs.where("NOT held_out")))

@@ -13,7 +13,7 @@ that all occurrences of a window meet in one shard:
 
 Routes depend on how often the minimizer occurs, which bounds every shard:
 
-- A rare one follows the stretch of text where it is first seen, so a copied page stays in one piece.
+- A rare one follows the stretch of text where it is first seen, so a copied page stays whole.
 - A frequent one has a route of its own.
 - A hot one has none. Its windows travel singly, each routed by its own bytes, and meet their
   equals as equal passages.

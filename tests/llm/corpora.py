@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "12 345 !?", "É é \x00 茶碗 🌿\x1c\x85", "\n\nend\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "12 345 !?", "É\xa0é \x00 茶碗 🌿\x1c\x85", "\nend\n"]
 
 # Names that operators use for their own columns.
 CLASHING = (
@@ -18,8 +18,8 @@ CLASHING = (
 
 def prose(words, seed):
     """Random words, of which no run of several occurs in the text of another seed."""
-    pick = random.Random(seed)
-    return " ".join("".join(pick.choices("abcdefghiklmnoprstué", k=pick.randint(2, 11))) for _ in range(words))
+    pick, letters = random.Random(seed), "abcdefghiklmnoprstué"
+    return " ".join("".join(pick.choices(letters, k=pick.randint(2, 11))) for _ in range(words))
 
 
 def edited(text, changes, seed):
@@ -53,7 +53,7 @@ def sha256(data):
 
 
 def components_by_all_pairs(ids, sets, percent=80):
-    """For each row: its id, the size of its set, the least id it is linked to, and if that is its own."""
+    """Per row: its id, its set's size, the least id linked to it, and whether that is its own."""
     least = {doc_id: doc_id for doc_id in ids}
     rows = [(doc_id, found) for doc_id, found in zip(ids, sets) if found and doc_id is not None]
     links = [

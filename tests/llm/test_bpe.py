@@ -14,8 +14,9 @@ from tests.support import frame, session_settings
 
 # Pieces that normalisation or splitting treats specially.
 TRICKY = [
-    *" \t\n\x0b\x1c\x85  ​\x00",
-    *["e", "́", "İ", "ΟΣ", "ß", "ﬁ", "ᄀ", "ᅡ", "茶", "🌿", "12", "½", "'s", "'LL", "?!"],
+    *" \t\n\x0b\x1c\x85\u00a0\u2003\u200b\x00",
+    *["e", "́", "İ", "ΟΣ", "ß", "ﬁ", "ᄀ", "ᅡ", "茶", "🌿"],
+    *["12", "½", "'s", "'LL", "?!"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "word"],
 ]
 
@@ -46,10 +47,11 @@ def test_ids_and_decoding_equal_those_of_whole_texts(spark, tokenizer, library):
         found = bpe.decode(encoded, tokenizer).collect()
     assert len(found) == len(texts) + 2
     for row in found:
-        assert (row.id, row.packed_ids, row.decoded) == expected_row(library, texts[row.doc_id or 0])
+        text = texts[row.doc_id or 0]
+        assert (row.id, row.packed_ids, row.decoded) == expected_row(library, text)
 
 
-@pytest.mark.parametrize("texts", [[], [None, "", " "]], ids=["no rows", "no tokens"])
+@pytest.mark.parametrize("texts", [[], [None, "", "\u00a0"]], ids=["no rows", "no tokens"])
 def test_nothing_to_encode(spark, tokenizer, texts):
     found = bpe.decode(bpe.encode(documents(spark, texts), tokenizer), tokenizer)
     assert sorted(found.collect()) == [(n, b"", "") for n in range(len(texts))]

@@ -48,7 +48,8 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
         9005: f"{longest['text'][:300]} password={CREDENTIAL}",
         None: longest["text"][300:600],
     }
-    rows += [{"doc_id": n, "text": text, "weight": "extra"} for n, text in planted.items()] + rows[:1]
+    rows += [{"doc_id": n, "text": text, "weight": "extra"} for n, text in planted.items()]
+    rows.append(rows[0])
     tables = run(spark, tmp_path, rows)
     raw, known, single, redacted, mixed, encoded = (
         {row["doc_id"]: row for row in table} for table in tables

@@ -9,7 +9,13 @@ import numpy as np
 import pytest
 
 from basketlens.llm import queries
-from basketlens.llm.fingerprints import ANCHORS, SpotRule, fingerprint, group_by_fingerprint, likeness
+from basketlens.llm.fingerprints import (
+    ANCHORS,
+    SpotRule,
+    fingerprint,
+    group_by_fingerprint,
+    likeness,
+)
 from basketlens.llm.kernels.spots import length_partitions
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -51,11 +57,14 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
     text, long = story(300, 0), story(30_000, 1)
     pairs = [(text, edited(text, n, n)) for n in range(0, 100, 9)]
     pairs += [(text, text[:end]) for end in (5, 200, 900, 1400)]
-    pairs += [(long, edited(long, 500, 0)), (prose(50, 2), edited(prose(50, 2), 2, 0)), ("?! *", "?!")]
+    pairs += [(long, edited(long, 500, 0)), ("?! *", "?!")]
+    pairs += [(prose(50, 2), edited(prose(50, 2), 2, 0))]
     pairs += [(one, other) for one in ODD_TEXTS for other in ODD_TEXTS]
     docs = documents(spark, [one for one, _ in pairs], other=[other for _, other in pairs])
-    left, right = (fingerprint(name, SpotRule(ANCHORS, length, distance)) for name in ("text", "other"))
-    for number, signed, found in docs.select("doc_id", left, likeness(left, right, floor)).collect():
+    rule = SpotRule(ANCHORS, length, distance)
+    left, right = fingerprint("text", rule), fingerprint("other", rule)
+    compared = docs.select("doc_id", left, likeness(left, right, floor))
+    for number, signed, found in compared.collect():
         sets = [chains(text, length, distance) for text in pairs[number]]
         assert len(signed) == 8 * len(sets[0])
         assert found == (jaccard(*sets) if jaccard(*sets) >= floor else 0)
@@ -64,7 +73,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
 def test_a_frame_without_anchors_hardly_changes_a_fingerprint(spark):
     text, menu = story(300, 0), "Home | News | Sport | Login | " * 10
     docs = documents(spark, [menu + text.upper() + "!", story(300, 1)], other=[text] * 2)
-    found = dict(docs.select("doc_id", likeness(fingerprint("text"), fingerprint("other"))).collect())
+    compared = docs.select("doc_id", likeness(fingerprint("text"), fingerprint("other")))
+    found = dict(compared.collect())
     assert found[0] > 0.95 and found[1] == 0
 
 
@@ -79,7 +89,8 @@ def test_sizes_that_allow_the_threshold_lie_in_neighbouring_partitions(threshold
 @pytest.mark.usefixtures("cluster_like")
 def test_groups_equal_those_from_all_pairs(spark):
     page = story(200, 0)
-    texts = [edited(page, n % 14, n) for n in range(70)] + [page[:end] for end in range(20, 1300, 90)]
+    texts = [edited(page, n % 14, n) for n in range(70)]
+    texts += [page[:end] for end in range(20, 1300, 90)]
     texts += [*[story(40, 1)] * 40, *ODD_TEXTS * 2, page, page, page]
     ids = [*random.Random(0).sample(range(500), len(texts) - 3), 700, 700, None]
     found = group_by_fingerprint(documents(spark, texts, ids), tile_side=9)

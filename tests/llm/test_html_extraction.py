@@ -21,6 +21,7 @@ TITLE, BLOCKS = prose(6, "title"), [prose(60, 0), "Yes.", prose(45, 1), prose(30
 ARTICLE = "\n".join([TITLE, *BLOCKS])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(2, n)}</a>' for n in range(8)) + "</ul>"
 NOISE = prose(25, "noise")
+SOUP = "< > </ <p> </p> <li> <a <!-- <script> <nav> = ' \" / x &#".split()
 
 
 def paragraphs(blocks, tag="p"):
@@ -28,14 +29,16 @@ def paragraphs(blocks, tag="p"):
 
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><div id="cookieNotice">{NOISE}</div>
+    "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header>
+        <div id="cookieNotice">{NOISE}</div>
         <main><article class="post tag-ads"><header><h1>{TITLE}</h1></header>
         <div class="share">{LINKS}</div>{paragraphs(BLOCKS[:2])}<aside>{NOISE}</aside>
         <div class="ad-slot"><p>{NOISE}</div><p hidden>{NOISE}{paragraphs(BLOCKS[2:])}
         <section id="comments"><article>{prose(900, 3)}</article></section></article>
         <article><a href="/more">More</a><p>{NOISE}</article></main><footer>{NOISE}</footer>""",
-    "nameless divisions": f"""<div class="a">{LINKS}</div><div class="b"><div><span>{prose(9, 4)}</span>
-        </div></div><div class="c"><h1>{TITLE}</h1><div class="d">{paragraphs(BLOCKS, "div")}</div></div>
+    "nameless divisions": f"""<div class="a">{LINKS}</div>
+        <div class="b"><div><span>{prose(9, 4)}</span></div></div>
+        <div class="c"><h1>{TITLE}</h1><div class="d">{paragraphs(BLOCKS, "div")}</div></div>
         <div class="e">{f"<div><div><b>Kim</b></div><p>{NOISE}</p></div>" * 6}</div>{LINKS}""",
     "table": f"""<TABLE><TR><TD>{LINKS}<TD><H1>{TITLE}</H1>{"<BR><BR>".join(BLOCKS)}<TD>{LINKS}
         <TR><TD><FONT>{prose(5, 5)}</FONT></TABLE>""",
@@ -73,7 +76,7 @@ def test_the_scan_finds_the_best_of_all_runs(scores):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <a <!-- <script> <nav> = ' \" / x &#".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_can_be_read(pieces):
     page = read_page("".join(pieces))
     assert len(page.kinds) == len(page.texts) == len(page.sizes)
@@ -115,7 +118,7 @@ def test_odd_pages(spark, counts):
         "just  text < 3": "just text < 3",
         "<p>a&amp;lt;b &#x1F33F;&nbsp;\t&eacute; un<i>bro</i>ken": "a&lt;b 🌿 é unbroken",
         '<p title="a>b">one<script>"</p>"</script> <!-- <p>no --> two</b></div>': "one two",
-        "<p>&#" + "9" * 5000 + ";": "�",
+        "<p>&#" + "9" * 5000 + ";": "\ufffd",
         "<div>" * 5000 + "deep": "deep",
         paragraphs(long): "\n".join(long),
     }

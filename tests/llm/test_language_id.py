@@ -36,7 +36,10 @@ def models(training):
 
 def contexts_and_symbols(text, order=3):
     data = b" " * order + re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode()).lstrip(b" ")
-    return [([data[at - n : at] for n in range(order, -1, -1)], data[at]) for at in range(order, len(data))]
+    return [
+        ([data[at - length : at] for length in range(order, -1, -1)], data[at])
+        for at in range(order, len(data))
+    ]
 
 
 def textbook_bits(text, lang):
@@ -59,7 +62,8 @@ def textbook_bits(text, lang):
 
 
 def test_code_lengths_are_exact(spark, models):
-    texts = ["then they were there", "ICH SCHLIESSE die Tür!", "e", "?茶碗", "the other thing " * 3000]
+    texts = ["then they were there", "ICH SCHLIESSE die Tür!", "e", "?茶碗"]
+    texts.append("the other thing " * 3000)
     for row in predict_languages(documents(spark, texts * 2), models).collect():
         bits = {lang: textbook_bits(row.text, lang) for lang in ("de", "en")}
         least = min(bits.values())

@@ -41,7 +41,8 @@ def sketched_pairs(pairs, shared, own):
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(own):
     left, right, *sizes = sketched_pairs(1000, 8 * own, own)
     width = hyperminhash.band_width(0.8)
-    assert (hyperminhash.band_keys(left, width) == hyperminhash.band_keys(right, width)).any(1).all()
+    bands = [hyperminhash.band_keys(side, width) for side in (left, right)]
+    assert (bands[0] == bands[1]).any(axis=1).all()
     assert hyperminhash.may_reach(left, right, *sizes, 0.8).all()
     assert hyperminhash.estimate_jaccard(left, right, *sizes)[0].mean() == pytest.approx(0.8, 0.01)
 
@@ -58,8 +59,8 @@ def test_unrelated_sets_share_no_band_and_their_collisions_are_corrected():
 @pytest.mark.usefixtures("cluster_like")
 @pytest.mark.parametrize("width", [2, 5])
 def test_groups_equal_those_from_all_pairs(spark, width):
-    page, long, chain = prose(40 * width, "page"), prose(40_000, "long"), prose(260, "chain").split()
-    edge = prose(width + 4, "edge").split()
+    page, long = prose(40 * width, "page"), prose(40_000, "long")
+    chain, edge = prose(260, "chain").split(), prose(width + 4, "edge").split()
     texts = [
         *[edited(page, 1 + n % 7, n) for n in range(90)],
         *[" ".join(chain[start : start + 100]) for start in range(0, 160, 8)],
@@ -83,7 +84,7 @@ def test_tiles_hold_every_open_pair_once_and_stay_small(spark):
     settled = frame(spark, bucket=[2] * 300, doc_id=range(300), component_id=[0] * 300)
     tiles = linking._open_tiles(members.union(settled), 10).toArrow().sort_by("tile")
     (rows,), ids = tiles.combine_chunks().to_batches(), tiles["doc_id"].to_numpy()
-    pairs = [sorted(pair) for left, right in tile_pairs(rows) for pair in zip(ids[left], ids[right])]
+    pairs = [sorted(pair) for one, other in tile_pairs(rows) for pair in zip(ids[one], ids[other])]
     open_pairs = [[a, b] for a, b in combinations(range(330), 2) if components[a] != components[b]]
     assert sorted(pairs) == open_pairs
     assert max(Counter(tiles["tile"].to_pylist()).values()) < 45
@@ -92,7 +93,8 @@ def test_tiles_hold_every_open_pair_once_and_stay_small(spark):
 def test_a_long_shuffled_chain_is_one_component(spark):
     path = random.Random(0).sample(range(150), 150)
     links = frame(spark, a=[*path[:-1], 500, 502, None], b=[*path[1:], 501, 502, 3])
-    assert dict(connected_components(links).collect()) == {**dict.fromkeys(range(1, 150), 0), 501: 500}
+    expected = {**dict.fromkeys(range(1, 150), 0), 501: 500}
+    assert dict(connected_components(links).collect()) == expected
 
 
 def test_one_whole_row_of_each_group_stays(spark):
@@ -100,7 +102,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, [edited(page, 1, 0), page, page, "", "", page], [5, 2, 2, 7, 8, None])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text")) == Counter([(2, page), (7, ""), (8, ""), (None, page)])
+    expected = [(2, page), (7, ""), (8, ""), (None, page)]
+    assert bag(kept.select("doc_id", "text")) == Counter(expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):

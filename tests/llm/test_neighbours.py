@@ -67,10 +67,12 @@ def test_shards_are_merged_and_a_common_vector_is_spread(spark):
 
 
 def test_odd_rows(spark):
-    usable = [(-1, [1, 2]), (2, [1, 2]), (3, [-3e38, 0]), (4, [1e-40, 0]), (5, [1, 2, 3]), (6, [2, 1])]
+    usable = [(-1, [1, 2]), (2, [1, 2]), (3, [-3e38, 0]), (4, [1e-40, 0]), (5, [1, 2, 3])]
+    usable.append((6, [2, 1]))
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1], [1, -math.inf]]
     rows = table(spark, [*usable * 2, *enumerate(unusable, 10), (None, [5, 5])])
-    assert sorted(search_index(build_index(rows), rows).collect()) == exact(usable, range(-1, 7), 20)
+    found = search_index(build_index(rows), rows)
+    assert sorted(found.collect()) == exact(usable, range(-1, 7), 20)
 
 
 def test_an_empty_table_gives_no_rows(spark):

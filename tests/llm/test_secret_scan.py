@@ -24,7 +24,7 @@ FORMATS = {
 }
 
 patterns = st.recursive(
-    st.sampled_from(["a", "b", "ab", "Aba", "é", "[ab]", "[^a]", "[a-c]", ".", r"\w", r"\b", "(?!a)"]),
+    st.sampled_from(r"a b ab Aba é [ab] [^a] [a-c] . \w \b (?!a)".split()),
     lambda inner: st.one_of(
         st.lists(inner, min_size=2, max_size=4).map("".join),
         st.builds("(?:{}|{})".format, inner, inner),
@@ -70,8 +70,9 @@ def test_secrets_are_found_at_their_code_points(spark):
         f"'apikey':{ACCESS} {ACCESS[:-1]} {HEX[1:]}": [("assign", ACCESS), ("access", ACCESS)],
         "passwd=1234567 PASSWORD : '12345678'": [("assign", "12345678")],
         "token: secret: swallowed_by_a_short_match": [],
-        "toKen=not_an_ascii_k token\t=no_tab_allowed": [],
-        "db://app:hunter2@host Bearer " + "x" * 20: [("url_password", "hunter2"), ("bearer", "x" * 20)],
+        "to\u212aen=not_an_ascii_k token\t=no_tab_allowed": [],
+        "db://app:hunter2@host": [("url_password", "hunter2")],
+        "Bearer " + "x" * 20: [("bearer", "x" * 20)],
         " ".join(FORMATS.values()): [*FORMATS.items()],
         f"{prose(150_000, 0)} {HEX}": [("hex", HEX)],
         **dict.fromkeys(ODD_TEXTS, []),

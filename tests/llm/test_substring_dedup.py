@@ -51,7 +51,8 @@ def test_passages_of_a_window_or_more_go_everywhere(spark):
     ]
     ids = [*range(len(texts) - 4), 99, 99, None, None]
     removed = assert_equals_counting(spark, texts, ids, block_bytes=600)
-    assert [removed[n] for n in (*range(10), 99, None)] == [35, 35, 0, 0, 100, 0, 0, 0, 0, 36, 40, 40]
+    assert [removed[n] for n in range(10)] == [35, 35, 0, 0, 100, 0, 0, 0, 0, 36]
+    assert removed[99] == removed[None] == 40
 
 
 @pytest.mark.parametrize(("window", "first_window"), [(1, 9), (11, 3)])

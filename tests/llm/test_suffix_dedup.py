@@ -87,7 +87,8 @@ def test_only_later_documents_lose_bytes_however_they_are_routed(spark, routing)
     }
     ids, texts = [*cases, 300, 300, None], [*cases.values(), *[prose(30, "row")] * 2, page]
     removed = assert_equals_dictionary(spark, texts, ids, block_bytes=5000, **routing)
-    assert [removed[n] for n in (-7, *range(1, 10), 300, None)] == [0, 50, *[0] * 5, 50, 0, 50, 0, 0]
+    assert [removed[n] for n in range(1, 10)] == [50, 0, 0, 0, 0, 0, 50, 0, 50]
+    assert removed[-7] == removed[300] == removed[None] == 0
 
 
 def test_short_windows_over_two_letters(spark):
