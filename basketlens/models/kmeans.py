@@ -156,8 +156,8 @@ def fit_kmeans(
     A fit has fewer than ``k`` clusters only if there are fewer distinct points.
     """
     with _cached(points) as narrow:
-        cells, weights = grid or Grid.of(narrow)
-        seeds = {k: seed_centres(cells, weights, k, seed, SEED_ATTEMPTS, max_iterations) for k in ks}
+        grid = grid or Grid.of(narrow)
+        seeds = {k: seed_centres(*grid, k, seed, SEED_ATTEMPTS, max_iterations) for k in ks}
         return _settle(narrow, seeds, max_iterations)
 
 

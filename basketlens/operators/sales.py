@@ -20,7 +20,7 @@ _SKETCH_BITS = 14
 
 
 def key_figures() -> list[Column]:
-    """The aggregates ``customers``, ``transactions`` and ``revenue``; a row of nulls adds nothing."""
+    """The aggregates ``customers``, ``transactions`` and ``revenue``; null rows add nothing."""
     return [
         F.count_distinct("customer_id").alias("customers"),
         F.count("total_price").alias("transactions"),

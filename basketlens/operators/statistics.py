@@ -45,7 +45,7 @@ def grouped_statistics(groups: DataFrame, *tables: DataFrame) -> DataFrame:
 
 
 def _value_counts(tables: Sequence[DataFrame], by: list[str]) -> tuple[list[str], DataFrame]:
-    """The numeric columns' names, and the ``lines`` of each ``value`` of the column at ``place``."""
+    """The numeric columns' names, and the ``lines`` of each ``value`` of each, by ``place``."""
     names, cells = [], []
     for table in tables:
         values = _numeric_values(table.drop(*by))

@@ -46,7 +46,7 @@ def screen_upload_lines(parsed: DataFrame, date_formats: Sequence[str] = ()) ->
 
 
 def judged_candidates(screened: DataFrame) -> DataFrame:
-    """The valid lines, cleaned, with the ``reason`` why reports leave them out; null if they count."""
+    """The valid lines, cleaned, with the ``reason`` why reports leave them out, if they do."""
     candidates = materialize(candidate_lines(accepted_lines(screened)))
     reason = F.when(~F.col("is_within"), "outlier").when(F.isnotnull("keyword"), "non_product")
     judged = with_fence_test(candidates, "upload_id").withColumn("reason", reason)
@@ -68,8 +68,9 @@ def upload_accounts(layouts: DataFrame, dropped: DataFrame, lines: DataFrame) ->
     fates = dropped.select("upload_id", "reason")
     for others in lines.select("upload_id", "total_price"), accepted_ids(layouts):
         fates = fates.unionByName(others, allowMissingColumns=True)
+    reason = F.col("reason")
     counts = fates.groupBy("upload_id").agg(
-        *[F.count_if(F.col("reason").isin(*why)).alias(name) for name, why in DROP_COUNTERS.items()],
+        *[F.count_if(reason.isin(*why)).alias(name) for name, why in DROP_COUNTERS.items()],
         F.count("total_price").alias("transactions"),
         sum_or_zero("total_price").alias("revenue"),
     )
@@ -113,8 +114,8 @@ def date_report(layouts: DataFrame, screened: DataFrame, lines: DataFrame) -> Da
         for form in ("standard", "further", "unreadable")
     ]
     period = F.min("invoice_date").alias("first_sale"), F.max("invoice_date").alias("last_sale")
-    covered = _with_blank_rows(lines, layouts).groupBy("upload_id").agg(*sales.key_figures(), *period)
-    return _with_blank_rows(forms, layouts).groupBy("upload_id").agg(*counts).join(covered, "upload_id")
+    forms, lines = (_with_blank_rows(rows, layouts).groupBy("upload_id") for rows in (forms, lines))
+    return forms.agg(*counts).join(lines.agg(*sales.key_figures(), *period), "upload_id")
 
 
 def _with_blank_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:

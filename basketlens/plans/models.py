@@ -114,7 +114,8 @@ def predict_feed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def merge() -> tuple[str, str]:
         ledger = inputs.merged_ledger(spark, data_dir).folder
-        return ledger, incremental.refresh_customer_scores(spark, ledger, scratch_path(spark)).folder
+        scores = incremental.refresh_customer_scores(spark, ledger, scratch_path(spark))
+        return ledger, scores.folder
 
     model, (ledger, scores) = concurrently(spark, train, merge)
     store = modelling.predict_new_lines(spark, model, ledger, scores, scratch_path(spark))

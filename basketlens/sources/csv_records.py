@@ -58,14 +58,16 @@ class CsvFiles:
         records = with_costly_column(records, "text", _without_cr(F.col("line"))).drop("line")
         schema = ", ".join(f"field_{place} string" for place in range(width))
         fields = F.when(_has_fields(text, width), F.from_csv(text, schema, CSV_DIALECT))
-        return with_costly_column(records.where(~text.isin("", *self._header_lines)), "fields", fields)
+        data = records.where(~text.isin("", *self._header_lines))
+        return with_costly_column(data, "fields", fields)
 
 
 def _survey(lines: DataFrame, multi_line: bool) -> list:
     """A row per file: its first line that is not blank, and whether any ends inside quotes."""
-    numbered = lines.where("line NOT IN ('', '\\r')").withColumn("n", F.monotonically_increasing_id())
     return (
-        numbered.groupBy("file")
+        lines.where(~F.col("line").isin("", "\r"))
+        .withColumn("n", F.monotonically_increasing_id())
+        .groupBy("file")
         .agg(
             _without_cr(F.min_by("line", F.struct("split", "n"))).alias("header"),
             F.bool_or(F.lit(multi_line) & _opens_quotes(F.col("line"))).alias("has_open_line"),
@@ -109,17 +111,19 @@ def _join_lines(lines: DataFrame, width: int) -> DataFrame:
     """``lines`` with those of each multi-line record joined into one.
 
     Lines that would not make a record of ``width`` fields stay as they are, so a stray quote spoils
-    only its own line. Just the lines with an odd number of quotes are put in the order of their file.
+    only its own line. Just the lines with an odd number of quotes are sorted by file.
     """
     lines = _numbered(lines)
-    members = materialize(_spans(lines).selectExpr("file", "first", "explode(sequence(first, last)) n"))
+    members = _spans(lines).selectExpr("file", "first", "explode(sequence(first, last)) AS n")
+    members = materialize(members)
     gathered = (
         lines.join(members, ["file", "n"])
         .groupBy("file", "first")
         .agg(F.sort_array(F.collect_list(F.struct("n", "line")))["line"].alias("lines"))
     )
     whole = F.array_join("lines", "\n")
-    records = F.when(_has_fields(_without_cr(whole), width), F.array(whole)).otherwise(F.col("lines"))
+    is_record = _has_fields(_without_cr(whole), width)
+    records = F.when(is_record, F.array(whole)).otherwise(F.col("lines"))
     others = lines.join(members, ["file", "n"], "left_anti").select("file", "line")
     return others.union(gathered.select("file", F.explode(records)))
 

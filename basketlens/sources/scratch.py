@@ -89,7 +89,7 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
 def materialize_parts(
     rows: DataFrame, column: str, values: Sequence[str], options: Mapping[str, str] | None = None
 ) -> list[DataFrame]:
-    """Like :func:`materialize`, into a table of its own for each of the ``values`` of ``column``."""
+    """Like :func:`materialize`, into one table for each of the ``values`` of ``column``."""
     folder = _write(rows, options, partition_by=[column])
     return [_read(rows.drop(column), folder.subfolder(f"{column}={value}")) for value in values]
 

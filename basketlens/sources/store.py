@@ -104,7 +104,7 @@ class Store:
         _log.info("Commit %d in %s wrote %s", commit.number, self.folder, ", ".join(commit.tables))
 
     def commits(self, table: str) -> Iterator[Commit]:
-        """The finished commits that wrote ``table``, newest first. Each is read when it is reached."""
+        """The finished commits that wrote ``table``, newest first, each read when reached."""
         place = self._last_entry()["heads"].get(table)
         while place is not None:
             entry = self._entry(place)

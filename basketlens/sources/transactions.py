@@ -95,8 +95,8 @@ class TransactionSource:
         rows = spark.read.parquet(self.path)
         columns = map_columns(rows.columns, self.mapping)
         require_columns(columns, required)
-        described = rows.selectExpr("*", "string(NULL)", "_metadata.file_path", "to_json(struct(*))")
-        return described.toDF(*columns, *FAULT_COLUMNS)
+        origin = "string(NULL)", "_metadata.file_path", "to_json(struct(*))"
+        return rows.selectExpr("*", *origin).toDF(*columns, *FAULT_COLUMNS)
 
     def _csv_rows(self, spark: SparkSession, required: Sequence[str]) -> DataFrame:
         files = CsvFiles(spark, self.path, multi_line=self.file_format == "csv")
@@ -128,7 +128,10 @@ def _with_standard_types(rows: DataFrame) -> DataFrame:
         for name, (wanted, conversion) in _CONVERSIONS.items()
         if types.get(name, wanted) != wanted
     }
-    lost = [F.when(F.isnotnull(name) & new.isNull(), "bad_number") for name, new in converted.items()]
+    lost = [
+        F.when(F.isnotnull(name) & value.isNull(), "bad_number")
+        for name, value in converted.items()
+    ]
     typed = rows.withColumns({**converted, "record_fault": F.coalesce("record_fault", *lost)})
     is_faulty = F.isnotnull("record_fault")
     return typed.withColumns({name: F.when(is_faulty, F.col(name)) for name in FAULT_COLUMNS[1:]})

@@ -27,7 +27,7 @@ def write_files(folder):
     """Write broken files, and return each record's invoice and description, or fault and text."""
     odd_records = {
         "unclosed": {UNCLOSED: "malformed"},
-        "unclosed_twice": {UNCLOSED: "malformed", sale(11, "ok"): "ok", UNCLOSED + " ": "malformed"},
+        "twice": {UNCLOSED: "malformed", sale(11, "ok"): "ok", UNCLOSED + " ": "malformed"},
         "fields": {TOO_MANY: "malformed", TOO_FEW: "malformed", BAD_NUMBER: "bad_number"},
         "quotes": {sale(11, '12" PLATE'): '12" PLATE', sale(11, '"A"B'): "malformed"},
         "breaks": {
@@ -62,7 +62,8 @@ def test_every_record_is_read_or_has_its_fault(spark, tmp_path, split_size):
 
 def test_values_of_quotes_commas_and_line_breaks_survive_small_splits(spark, tmp_path):
     pick, text = random.Random(0), io.StringIO()
-    rows = [["".join(pick.choices('",\n\r a#\\', k=pick.randint(1, 4))) for _ in "abc"] for _ in range(600)]
+    values = ["".join(pick.choices('",\n\r a#\\', k=pick.randint(1, 4))) for _ in range(1800)]
+    rows = [values[at : at + 3] for at in range(0, len(values), 3)]
     csv.writer(text).writerows([["a", "b", "c"], *rows])
     (tmp_path / "in.csv").write_bytes(text.getvalue().encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):

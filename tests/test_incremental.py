@@ -66,13 +66,15 @@ def test_batch_by_batch_with_repeats_and_stops(spark, awkward_dir, tmp_path):
 def small_ledger(spark, tmp_path):
     """A ledger of invoice 1, and a function that delivers lines in batch 1 and merges the feed."""
     history = write_table(tmp_path / "history.parquet", "invoice_lines", [Line("1")])
-    ledger = incremental.start_ledger(spark, TransactionSource(history, "parquet"), tmp_path / "out")
+    source = TransactionSource(history, "parquet")
+    ledger = incremental.start_ledger(spark, source, str(tmp_path / "out"))
 
     def deliver(name, *lines, **options):
         rows = [(0, 1, datetime(2024, 3, 8), *line) for line in lines]
         write_table(tmp_path / "feed" / f"{name}.parquet", "invoice_feed", rows)
         incremental.merge_batches(spark, str(tmp_path / "feed"), ledger.folder, **options)
-        return sorted(incremental.ledger_lines(ledger).select("invoice_no", "first_batch").collect())
+        stored = incremental.ledger_lines(ledger)
+        return sorted(stored.select("invoice_no", "first_batch").collect())
 
     return deliver
 
@@ -80,7 +82,8 @@ def small_ledger(spark, tmp_path):
 def test_late_rows_of_a_merged_batch_are_picked_up(small_ledger):
     assert small_ledger("early", Line("1"), Line("2")) == [("1", 0), ("2", 1)]
     late = Line("2"), Line("3", invoice_date="2024-03-07")
-    assert small_ledger("late", *late, date_formats=["yyyy-MM-dd"]) == [("1", 0), ("2", 1), ("3", 1)]
+    stored = small_ledger("late", *late, date_formats=["yyyy-MM-dd"])
+    assert stored == [("1", 0), ("2", 1), ("3", 1)]
 
 
 @pytest.mark.usefixtures("cluster_like")
@@ -93,7 +96,8 @@ def test_merging_reads_only_the_keys_of_the_touched_months(small_ledger, monkeyp
 
     monkeypatch.setattr(Commit, "write", write_and_note)
     small_ledger("batch", Line("2"))
-    (stored,) = re.findall(r"FileScan parquet \[([^]]*commit[^]]*)\].*PartitionFilters: \[\S", plans[0])
+    pruned_scan = r"FileScan parquet \[([^]]*commit[^]]*)\].*PartitionFilters: \[[^]]"
+    (stored,) = re.findall(pruned_scan, plans[0])
     assert "Broadcast" not in plans[0]
     assert set(re.sub(r"#\w+", "", stored).split(",")) == {"key_0", "key_1", "commit", "year_month"}
 

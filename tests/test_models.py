@@ -211,7 +211,11 @@ def assert_lawful(found, training):
 
 @pytest.mark.parametrize(
     ("query", "limit"),
-    [*zip([models.score_logistic, models.score_forest, models.score_boosted_trees], ERROR_LIMITS.values())],
+    [
+        (models.score_logistic, ERROR_LIMITS["logistic_regression"]),
+        (models.score_forest, ERROR_LIMITS["random_forest"]),
+        (models.score_boosted_trees, ERROR_LIMITS["boosted_trees"]),
+    ],
 )
 def test_returned_predictions_keep_their_error_limit(spark, sample_dir, lines, query, limit):
     predictions = query(spark, sample_dir)

@@ -213,7 +213,8 @@ def test_the_scatter_plot_covers_every_customer_by_nearest_centre(spark, data_di
     cells = [[int(value).bit_length() for value in customers[metric]] for metric in METRICS]
     expected = customers.groupby([centres.index[nearest], *cells])[list(METRICS)]
     found = found.sort_values(list(found.columns[:4]))
-    assert list(found.iloc[:, :5].itertuples(False)) == [(*at, n) for at, n in expected.size().items()]
+    sizes = [(*cell, size) for cell, size in expected.size().items()]
+    assert list(found.iloc[:, :5].itertuples(index=False)) == sizes
     assert np.allclose(found[[f"mean_{metric}" for metric in METRICS]], expected.mean())
     assert set(zip(found.segment, found.segment_color)) == set(SEGMENT_COLORS.items())
 
@@ -250,8 +251,9 @@ def test_every_upload_gets_its_own_segments(spark, data_dir):
 def test_an_upload_of_many_customers_settles_among_small_ones(spark, tmp_path):
     random, sizes, lines = np.random.default_rng(3), {1: 10_500, 2: 3, 3: 40}, []
     for upload_id, size in sizes.items():
-        months, prices = random.choice([1, 11], size), random.choice([5, 15], size) + random.random(size)
-        sales = [f"1,K,MUG,1,{months[n]}/{1 + n % 28}/2024 9:05,{prices[n]:.2f},{n},X" for n in range(size)]
+        dates = [f"{random.choice([1, 11])}/{1 + n % 28}/2024 9:05" for n in range(size)]
+        prices = random.choice([5, 15], size) + random.random(size)
+        sales = [f"1,K,MUG,1,{dates[n]},{prices[n]:.2f},{n},X" for n in range(size)]
         lines += [(upload_id, line_no, text) for line_no, text in enumerate([HEADER, *sales], 1)]
     files = [(upload_id, "a.csv", datetime(2025, 1, 1)) for upload_id in sizes]
     folder = write_tables(tmp_path, uploads=files, upload_lines=lines)

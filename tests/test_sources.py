@@ -186,8 +186,16 @@ def test_the_thousandth_commit_costs_as_many_file_operations_as_the_tenth(monkey
         "create_text": texts.__setitem__,
         "rename": lambda source, target: texts.update({target: texts.pop(source)}),
     }
+
+    def counted(operation):
+        def run(spark, *arguments):
+            calls.append(arguments)
+            return operation(*arguments)
+
+        return run
+
     for name, operation in in_memory.items():
-        monkeypatch.setattr(files, name, lambda _, *paths, run=operation: calls.append(1) or run(*paths))
+        monkeypatch.setattr(files, name, counted(operation))
     store, costs = Store(None, "output"), []
     for batch_id in range(1000):
         calls.clear()

@@ -38,7 +38,8 @@ def upload_folder(folder, files):
 
 def test_every_accepted_upload_has_key_metrics(spark, tmp_path):
     sales = [f"{n},K,MUG,2,3/7/2024 9:05,300.25,{n % 2},X" for n in range(3)]
-    files = {1: [HEADER, *sales], 2: [HEADER], 3: [HEADER, "1,K,POSTAGE,1,3/7/2024 9:05,2,7,X"], 4: ["a"]}
+    postage = "1,K,POSTAGE,1,3/7/2024 9:05,2,7,X"
+    files = {1: [HEADER, *sales], 2: [HEADER], 3: [HEADER, postage], 4: ["no,header"]}
     assert sorted(queries.upload_key_metrics(spark, upload_folder(tmp_path, files)).collect()) == [
         (1, 2, 3, 1801.5, "2", "3", "$1,801.50"),
         (2, 0, 0, 0, "0", "0", "$0.00"),
@@ -48,7 +49,8 @@ def test_every_accepted_upload_has_key_metrics(spark, tmp_path):
 
 def test_plain_dates_are_reported_unless_their_form_is_given(spark, tmp_path):
     dates = ["2024-03-07", "2024-03-07", "2024-03-10T02:30:00", "2024-03-10t02:30:00", "2024-02-30"]
-    folder = upload_folder(tmp_path, {1: [HEADER, *[f"1,K,MUG,2,{date},1.5,7,X" for date in dates]]})
+    sales = [f"1,K,MUG,2,{date},1.5,7,X" for date in dates]
+    folder = upload_folder(tmp_path, {1: [HEADER, *sales]})
     command = ["analyse-uploads", "--input-path", folder, "--output-path", str(tmp_path / "out")]
     store = Store(spark, tmp_path / "out")
 
@@ -59,14 +61,14 @@ def test_plain_dates_are_reported_unless_their_form_is_given(spark, tmp_path):
     main([*command, "--date-formats", "yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss"])
     period = datetime(2024, 3, 7), datetime(2024, 3, 10, 2, 30)
     assert store.latest("date_report").collect() == [(1, 0, 3, 2, 1, 2, 6, *period)]
-    assert {row.invoice_date for row in store.latest("unreadable_dates").collect()} == set(dates[3:])
+    assert {row.invoice_date for row in store.latest("unreadable_dates").collect()} == {*dates[3:]}
     assert store.latest("customers").collect() == [(1, 7, 0, 2, 6, "Low")]
 
 
 def test_all_dashboard_tables_describe_each_upload_alone(spark, awkward_dir, tmp_path):
     store = uploads.write_upload_dashboards(spark, awkward_dir, str(tmp_path / "out"))
     tables = awkward_data.tables()
-    own_rows = {name: [row for row in tables[name] if row[0] == 2] for name in ("uploads", "upload_lines")}
+    own_rows = {name: [row for row in rows if row[0] == 2] for name, rows in tables.items()}
     alone = write_tables(tmp_path / "alone", **own_rows)
     for table, sql in {
         "preview": uploads_sql.UPLOAD_PREVIEW,
@@ -80,7 +82,8 @@ def test_all_dashboard_tables_describe_each_upload_alone(spark, awkward_dir, tmp
 
     dropped = store.latest("quarantine").select("upload_id", "line_no", "line_text").collect()
     assert set(dropped) <= set(tables["upload_lines"])
-    assert len(dropped) == store.latest("accounts").selectExpr("sum(data_lines - transactions)").first()[0]
+    accounted = store.latest("accounts").selectExpr("sum(data_lines - transactions)")
+    assert len(dropped) == accounted.first()[0]
     segmented = store.latest("segment_report").groupBy("upload_id").sum("customers")
     counted = store.latest("key_metrics").where("customers > 0").select("upload_id", "customers")
     assert dict(segmented.collect()) == dict(counted.collect())
@@ -95,13 +98,14 @@ def exported(spark, sample_dir, tmp_path_factory):
     for folder in Path(store.require("models").path("customer_segments")).glob("upload_id=*"):
         parts = [pd.read_csv(part) for part in sorted(folder.glob("*.csv"))]
         assert all(list(part) == list(EXPORT_COLUMNS) for part in parts)
-        exports[int(folder.name.partition("=")[2])] = pd.concat(parts).rename(columns=EXPORT_COLUMNS)
+        upload_id = int(folder.name.partition("=")[2])
+        exports[upload_id] = pd.concat(parts).rename(columns=EXPORT_COLUMNS)
     return store, exports
 
 
 def test_each_upload_has_its_own_csv_of_named_segments(exported, sample_dir):
     _, exports = exported
-    analysed = run_sql(f"{uploads_sql.ANALYSE_UPLOADS} ORDER BY customer_id", sample_dir).to_pandas()
+    analysed = run_sql(uploads_sql.ANALYSE_UPLOADS, sample_dir).sort_by("customer_id").to_pandas()
     assert set(exports) == set(analysed.upload_id)
     for upload_id, customers in analysed.groupby("upload_id"):
         found, columns = exports[upload_id], ["customer_id", *METRICS]
@@ -127,7 +131,8 @@ def test_requests_are_answered_from_the_saved_model_of_their_upload(spark, expor
     found = answers.toPandas().sort_values("request_id")
 
     assert list(found.status[-4:]) == ["ok", "no_model", "out_of_range", "out_of_range"]
-    assert len(found) == len(rows) and found[-3:][["segment", *CENTRE_COLUMNS]].isna().all(axis=None)
+    assert len(found) == len(rows)
+    assert found[-3:][["segment", *CENTRE_COLUMNS]].isna().all(axis=None)
     for upload_id, own in found[:-3].groupby("upload_id"):
         customers = exports[upload_id]
         means = customers.groupby("segment")[list(METRICS)].mean()
