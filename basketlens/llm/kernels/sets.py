@@ -57,7 +57,7 @@ def tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
     """The pairs of row numbers that whole, sorted tiles ask to compare, a bounded number at a time.
 
     A tile pairs its ``is_left`` rows with its ``is_right`` rows of another ``component_id``. Two
-    rows that are both pair up once.
+    rows that are both pair up once, the same way round in any order of the rows.
     """
     tile, component = tiles["tile"].to_numpy(), tiles["component_id"].to_numpy()
     is_left = tiles["is_left"].to_numpy(zero_copy_only=False)
@@ -69,7 +69,7 @@ def tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
     for some in np.split(np.arange(len(lefts)), cuts):
         left = np.repeat(lefts[some], partners[some])
         right = rights[ranges(first[some], partners[some])]
-        is_mirror = is_both[left] & is_both[right] & (left > right)
+        is_mirror = is_both[left] & is_both[right] & (component[left] > component[right])
         wanted = (component[left] != component[right]) & ~is_mirror
         yield left[wanted], right[wanted]
 

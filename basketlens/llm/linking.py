@@ -54,8 +54,10 @@ def label_components(
     have ``tile``, ``bucket`` (null in step 2), ``doc_id``, ``component_id``, ``is_left`` and
     ``is_right``.
     """
-    stars = connected_components(confirm(_pivot_tiles(members, tile_side)))
-    rest = confirm(_open_tiles(materialize(_with_components(members, stars)), tile_side))
+    # A retried task may span its components with other links, so links are written, not shuffled.
+    stars = connected_components(materialize(confirm(_pivot_tiles(members, tile_side))))
+    open_tiles = _open_tiles(materialize(_with_components(members, stars)), tile_side)
+    rest = materialize(confirm(open_tiles))
     firsts = distinct_sets.select("digest", F.col("doc_id").alias("first_id"))
     copies = sets.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first_id")
     labelled = _with_components(sets, connected_components(stars.union(rest).union(copies)))
