@@ -21,6 +21,7 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring_rfm(inputs.scoring(spark, data_dir))
 
 
+@releasing_scratch
 def _training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inputs.written_scoring(spark, data_dir, "stock_code", "quantity")
     scored = attach_scores(lines, score_customers(lines))

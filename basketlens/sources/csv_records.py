@@ -38,7 +38,7 @@ class CsvFiles:
         self._lines = spark.read.text(path, lineSep="\n").selectExpr(
             "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
         )
-        files = _survey(self._lines, multi_line)
+        files = _describe_files(self._lines, multi_line)
         self._header_lines = sorted({file.header for file in files})
         self._multi_line_files = [file.file for file in files if file.has_open_line]
         self.header = _common_header(self._header_lines)
@@ -62,7 +62,7 @@ class CsvFiles:
         return with_costly_column(data, "fields", fields)
 
 
-def _survey(lines: DataFrame, multi_line: bool) -> list:
+def _describe_files(lines: DataFrame, multi_line: bool) -> list:
     """A row per file: its first line that is not blank, and whether any ends inside quotes."""
     return (
         lines.where(~F.col("line").isin("", "\r"))
