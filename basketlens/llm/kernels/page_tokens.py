@@ -8,6 +8,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 # Kinds of token. A tag's kind is its name in angle brackets, or one of the first two.
@@ -29,7 +31,7 @@ _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 # Furniture is what surrounds or interrupts an article. These elements, roles and words in a class
 # or id announce it.
 _FURNITURE_ELEMENTS = set(
-    "aside audio button canvas dialog footer form label menu nav object select svg template "
+    "aside audio button canvas dialog footer label menu nav object select svg template "
     "video".split()
 )
 _FURNITURE_ROLES = set(
@@ -37,16 +39,21 @@ _FURNITURE_ROLES = set(
     "search".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal "
+    "ad ads adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright discussion disqus foot footer form gdpr menu modal "
     "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
     "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "widget".split()
 )
+# A header is furniture unless it is the article's own.
+_HEADER_WORDS = {"banner", "header", "masthead", "topbar"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # A class such as "has-sidebar" or "tag-cookies" does not say what the element is.
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
 
+# Whether an element is furniture.
+_NOT, _PROBABLY, _SURELY = range(3)
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
     | <(script|style|title|textarea|iframe|noscript)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -75,13 +82,23 @@ class Page(NamedTuple):
     densest: range
 
 
+@dataclass(slots=True)
 class _Element:
-    __slots__ = ("name", "first", "text_kind", "block", "claim", "words", "lines", "total")
+    """An open element, from its ``first`` token on, within the ``block`` that holds its text.
+
+    It has ``total`` words, ``words`` of them in its own paragraphs, and ``lines`` inner blocks.
+    """
 
-    def __init__(self, name: str, first: int, text_kind: str, block: _Element | None, claim: int):
-        self.name, self.first, self.text_kind, self.claim = name, first, text_kind, claim
-        self.block = block or self
-        self.words = self.lines = self.total = 0
+    name: str = ""
+    first: int = 0
+    text_kind: str = TEXT
+    furniture: int = _NOT
+    in_article: bool = False
+    claim: int = 0
+    block: _Element | None = None
+    words: int = 0
+    lines: int = 0
+    total: int = 0
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -99,33 +116,42 @@ def _claim(name: str, attributes: dict[str, str]) -> int:
     return int(attributes.get("itemprop") == "articleBody")
 
 
-def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if name in _FURNITURE_ELEMENTS or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    if name in ("html", "body", "main") or not (attributes or name == "header"):
-        return False
-    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-        return True
+def _name_words(name: str, attributes: dict[str, str]) -> set[str]:
+    """An element's name, and the words in its class and id that say what it is."""
+    if not attributes or name in ("html", "body", "main"):
+        return {name}
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     labels = " ".join(label for label in labels if not label.startswith(_QUALIFIERS))
-    words = {name, *map(str.lower, _NAME_WORD.findall(labels))}
-    is_page_header = "header" in words and not in_article and not words & _ARTICLE_WORDS
-    return is_page_header or bool(words & _FURNITURE_WORDS)
+    return {name, *map(str.lower, _NAME_WORD.findall(labels))}
+
+
+def _furniture(name: str, attributes: dict[str, str], words: set[str], in_article: bool) -> int:
+    if name in _FURNITURE_ELEMENTS or (words & _HEADER_WORDS and not in_article):
+        return _SURELY
+    if attributes.get("role") in _FURNITURE_ROLES or "hidden" in attributes:
+        return _SURELY
+    if "style" in attributes and _HIDING_STYLE.search(attributes["style"]):
+        return _SURELY
+    return _PROBABLY if words & _FURNITURE_WORDS else _NOT
 
 
 class _Reader:
     def __init__(self):
         self.kinds, self.texts, self.sizes = [], [], []
-        self.stack = [_Element("", 0, TEXT, None, 0)]
-        self.open_names = Counter()
+        self.stack = [root := _Element()]
+        root.block = root
+        self.open_names, self.has_title = Counter(), False
         self.articles, self.blocks = [], []
 
     def text(self, source: str) -> None:
         element = self.stack[-1]
         text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", source)) if "&" in source else source
         words = len(text.split())
-        self._add(element.text_kind, "" if element.text_kind == FURNITURE_TEXT else text, words)
-        if element.text_kind in (TEXT, TITLE_TEXT):
+        if element.furniture:
+            self._add(FURNITURE_TEXT, "", words)
+            return
+        self._add(element.text_kind, text, words)
+        if element.text_kind != LINK_TEXT:
             # A title tells a short article from a long comment.
             words *= 10 if element.text_kind == TITLE_TEXT else 1
             element.block.words += words
@@ -135,36 +161,38 @@ class _Reader:
         while name in _ENDED_BY.get(self.stack[-1].block.name, ()):
             self.end(self.stack[-1].block.name)
         parent = self.stack[-1]
-        attributes = _attributes(source) if source else {}
-        claim = _claim(name, attributes)
-        text_kind = self._text_kind(name, attributes, claim)
-        self._add_tag(name, text_kind)
+        element = self._child(parent, name, _attributes(source) if source else {})
+        self._add_tag(name, element)
         if name not in _VOID and not (source.endswith("/") and name != "a"):
-            block = None if name in _BLOCKS else parent.block
-            self.stack.append(_Element(name, len(self.kinds), text_kind, block, claim))
+            self.stack.append(element)
             self.open_names[name] += 1
         parent.block.lines += name in _BLOCKS
 
-    def _text_kind(self, name: str, attributes: dict[str, str], claim: int) -> str:
-        inherited = self.stack[-1].text_kind
-        in_article = bool(self.open_names["article"] or self.open_names["main"])
-        if _is_furniture(name, attributes, in_article):
-            return FURNITURE_TEXT
-        if inherited == FURNITURE_TEXT:
+    def _child(self, parent: _Element, name: str, attributes: dict[str, str]) -> _Element:
+        opens_content = name == "main" or (name == "h1" and not self.has_title)
+        if opens_content and parent.furniture == _PROBABLY:
             # Some pages wrap everything in a form, or in an element named after its sidebar.
-            return TEXT if claim and (name != "article" or self.open_names["form"]) else inherited
-        if name == "h1":
-            return TITLE_TEXT
-        return LINK_TEXT if name == "a" and inherited == TEXT else inherited
+            for wrapper in takewhile(lambda element: element.furniture, reversed(self.stack)):
+                wrapper.furniture = _NOT
+        child, words = _Element(name, len(self.kinds) + 1), _name_words(name, attributes)
+        is_link = name == "a" and parent.text_kind == TEXT
+        child.text_kind = TITLE_TEXT if name == "h1" else LINK_TEXT if is_link else parent.text_kind
+        child.claim = _claim(name, attributes)
+        child.in_article = bool(parent.in_article or child.claim or words & _ARTICLE_WORDS)
+        own = _furniture(name, attributes, words, child.in_article)
+        child.furniture = max(parent.furniture, own)
+        self.has_title |= name == "h1" and not child.furniture
+        child.block = child if name in _BLOCKS else parent.block
+        return child
 
     def end(self, name: str) -> None:
         if not self.open_names[name]:
-            self._add_tag(name, self.stack[-1].text_kind)
+            self._add_tag(name, self.stack[-1])
             return
         while (element := self._close()).name != name:
             if element.name in _BLOCKS:
-                self._add_tag(element.name, element.text_kind)
-        self._add_tag(name, element.text_kind)
+                self._add_tag(element.name, element)
+        self._add_tag(name, element)
 
     def page(self) -> Page:
         while self.stack:
@@ -176,7 +204,7 @@ class _Reader:
     def _close(self) -> _Element:
         element = self.stack.pop()
         self.open_names[element.name] -= 1
-        if element.claim and element.text_kind != FURNITURE_TEXT:
+        if element.claim and not element.furniture:
             tokens = range(element.first, len(self.kinds))
             self.articles.append((element.claim, element.total, tokens))
         if element.words:
@@ -187,8 +215,8 @@ class _Reader:
                 self.stack[-1].block.words += element.words
         return element
 
-    def _add_tag(self, name: str, text_kind: str) -> None:
-        if text_kind == FURNITURE_TEXT:
+    def _add_tag(self, name: str, element: _Element) -> None:
+        if element.furniture:
             kind = FURNITURE_TAG
         else:
             kind = f"<{name}>" if name in _BLOCKS or name in _INLINE else OTHER_TAG

@@ -42,6 +42,11 @@ LAYOUTS = {
         <div class="e">{f"<div><div><b>Kim</b></div><p>{NOISE}</p></div>" * 6}</div>{LINKS}""",
     "table": f"""<TABLE><TR><TD>{LINKS}<TD><H1>{TITLE}</H1>{"<BR><BR>".join(BLOCKS)}<TD>{LINKS}
         <TR><TD><FONT>{prose(5, 5)}</FONT></TABLE>""",
+    "named divisions": f"""<div id="header"><h1>Site</h1></div><div class="wrap sidebar-left">
+        <div class="sideBar"><p>{NOISE}</div><div class="post"><header><h1>{TITLE}</h1></header>
+        {paragraphs(BLOCKS[:1])}<ul>{paragraphs(BLOCKS[1:3], "li")}</ul><p class="promo">{NOISE}
+        <blockquote>{paragraphs(BLOCKS[3:])}</blockquote></div>
+        <div class="comment-list"><p>{prose(900, 3)}</div></div>""",
     "all in a form": f"""<form><nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{"<p>".join(BLOCKS)}
         <form><label>Mail</label><button>Send</button></form></article>{NOISE}</form>""",
 }
