@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketlens.llm.kernels.arrays import Ragged, changes, offsets_of, ranges
 from basketlens.llm.kernels.vamana import build_graph, search_graph
@@ -22,6 +23,7 @@ _INDEX = (
     "dimensions int, shard long, node long, "
     "vec_ids array<long>, embedding array<double>, neighbours array<long>"
 )
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @releasing_scratch
@@ -68,7 +70,7 @@ def search_index(
         .cogroup(visitors.groupBy(keys))
         .applyInArrow(
             lambda shard, block: _search_shard(shard, block, k, max(beam, k + 1)),
-            "query_id long, vec_id long, score double",
+            from_arrow_schema(_FOUND),
         )
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -93,7 +95,8 @@ def _in_parts(vectors: DataFrame, part: str, size: int) -> DataFrame:
 
 def _for_each_part(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
     """Repeat each row for every part of the ``others`` that has vectors of its length."""
-    return rows.join(materialize(others.select("dimensions", part).distinct()), "dimensions")
+    last = materialize(others.groupBy("dimensions").agg(F.max(part).alias(part)))
+    return rows.join(last, "dimensions").withColumn(part, F.expr(f"explode(sequence(0L, {part}))"))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -125,6 +128,8 @@ def _index_shard(shard: pa.Table, degree: int, beam: int, alpha: float) -> pa.Ta
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
+    if not len(shard) or not len(block):
+        return _FOUND.empty_table()
     shard = shard.sort_by("node")
     vectors, queries = _matrix(shard), _matrix(block)
     edges, ids = Ragged.of_lists(shard["neighbours"]), Ragged.of_lists(shard["vec_ids"])
@@ -147,4 +152,4 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     best = best[changes(query_ids[best], vec_ids[best]) & (query_ids[best] != vec_ids[best])]
     best = best[np.lexsort([-scores[best], query_ids[best]])]
     best = best[np.arange(len(best)) - np.searchsorted(query_ids[best], query_ids[best]) < k]
-    return pa.table({"query_id": query_ids[best], "vec_id": vec_ids[best], "score": scores[best]})
+    return pa.table([query_ids[best], vec_ids[best], scores[best]], schema=_FOUND)
