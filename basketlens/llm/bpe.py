@@ -38,7 +38,7 @@ from basketlens.llm.blocks import (
 from basketlens.llm.kernels.arrays import Ragged, offsets_of, pack_numbers, unpack_numbers
 from basketlens.llm.kernels.words import WHITE_SPACE, Words, span_hashes, split_words
 from basketlens.sizing import shuffle_partitions
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import materialize, materialize_parts, release
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -46,8 +46,8 @@ _WORDS_PER_CALL = 1 << 12
 _WORDS_PER_BATCH = 1 << 18
 
 _BLOCKS = (
-    "block long, doc_ids array<long>, sizes array<int>, "
-    "n_distinct long, words binary, counts binary, ranks binary"
+    "block long, part string, n_distinct long, words binary, "
+    "doc_ids array<long>, sizes array<int>, counts binary, ranks binary"
 )
 _ENCODED = "doc_id long, ids array<int>, packed_ids binary"
 
@@ -79,27 +79,28 @@ def encode(docs: DataFrame, tokenizer: str, block_words: int = 4 << 20) -> DataF
     columns are ignored, and an empty table gives an empty result. ``block_words`` bounds a task's
     memory, except that a text is never split between blocks.
     """
-    words = F.split(F.make_valid_utf8(F.coalesce("text", F.lit(""))), f"[{WHITE_SPACE}]+")
-    split = docs.select(F.col("doc_id").cast("long"), F.array_remove(words, "").alias("words"))
+    runs = F.split(F.make_valid_utf8(F.coalesce("text", F.lit(""))), f"[{WHITE_SPACE}]+")
+    split = docs.select(F.col("doc_id").cast("long"), F.array_remove(runs, "").alias("words"))
 
     def pack(batches):
         for number, rows in numbered(portions(batches, "words", 8 * block_words)):
-            yield _pack_block(number, rows)
+            yield from _pack_block(number, rows).to_batches()
 
-    blocks = materialize(split.mapInArrow(pack, _BLOCKS), LARGE_ROWS)
-    word_ids = _encode_distinct_words(blocks, tokenizer)
+    blocks = split.mapInArrow(pack, _BLOCKS)
+    words, positions = materialize_parts(blocks, "part", ["words", "positions"], LARGE_ROWS)
+    word_ids = _encode_distinct_words(words, tokenizer)
+    release(words)
     in_bucket_order = F.array_sort(F.collect_list(F.struct("bucket", "ids")))["ids"]
     block_ids = word_ids.groupBy("block").agg(in_bucket_order.alias("ids"))
-    positions = blocks.drop("n_distinct", "words").join(block_ids, "block", "left")
-    return positions.mapInArrow(_ids_by_position, _ENCODED)
+    return positions.join(block_ids, "block", "left").mapInArrow(_ids_by_position, _ENCODED)
 
 
 def _by_frequency(counts: np.ndarray) -> np.ndarray:
     return np.argsort(-counts.astype(np.int64), kind="stable")
 
 
-def _pack_block(number: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The distinct words in hash order, their counts, and each position's word as its rank by count.
+def _pack_block(number: int, rows: pa.RecordBatch) -> pa.Table:
+    """Two rows: the distinct words in hash order, and each position's word as its rank by count.
 
     Ranks compress much better than places in the hash order, to which the counts lead back.
     """
@@ -111,17 +112,20 @@ def _pack_block(number: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     counts = np.bincount(word_of_position)[by_hash]
     ranks = np.empty(len(by_hash), np.uint32)
     ranks[by_hash[_by_frequency(counts)]] = np.arange(len(by_hash))
-    return pa.record_batch(
-        {
-            "block": [number],
-            "doc_ids": one_list(rows["doc_id"]),
-            "sizes": one_list(pc.list_value_length(rows["words"])),
-            "n_distinct": [len(by_hash)],
-            "words": [zstandard.compress(words.joined(Ragged(by_hash, everything)).values)],
-            "counts": [pack_numbers(counts)],
-            "ranks": [pack_numbers(ranks[word_of_position])],
-        }
-    )
+    distinct = {
+        "part": ["words"],
+        "n_distinct": [len(by_hash)],
+        "words": [zstandard.compress(words.joined(Ragged(by_hash, everything)).values)],
+    }
+    positions = {
+        "part": ["positions"],
+        "doc_ids": one_list(rows["doc_id"]),
+        "sizes": one_list(pc.list_value_length(rows["words"])),
+        "counts": [pack_numbers(counts)],
+        "ranks": [pack_numbers(ranks[word_of_position])],
+    }
+    parts = [pa.table({"block": [number], **part}) for part in (distinct, positions)]
+    return pa.concat_tables(parts, promote_options="default")
 
 
 def _encode_distinct_words(blocks: DataFrame, tokenizer: str) -> DataFrame:

@@ -153,11 +153,27 @@ def distinct(keys: np.ndarray) -> Distinct:
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress unsigned 32-bit numbers: all lowest bytes first, as the higher ones are mostly 0."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress unsigned 32-bit numbers, most of which are small.
+
+    The lowest 7 bits of all numbers come first, each with a bit that says whether more follow. Then
+    come the next 7 bits of those that have any, and so on.
+    """
+    planes = [len(numbers).to_bytes(4)]
+    while len(numbers):
+        has_more = numbers > 0x7F
+        planes.append(numbers.astype(np.uint8) & 0x7F | has_more.view(np.uint8) << 7)
+        numbers = numbers[has_more] >> 7
+    return zstandard.compress(b"".join(planes), 1)
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return planes.T.ravel().view("<u4")
+    data = zstandard.decompress(packed)
+    count, planes = int.from_bytes(data[:4]), np.frombuffer(data, np.uint8)[4:]
+    return _from_planes(planes, count)
+
+
+def _from_planes(planes: np.ndarray, count: int) -> np.ndarray:
+    numbers, has_more = (planes[:count] & 0x7F).astype(np.uint32), planes[:count] > 0x7F
+    if longer := np.count_nonzero(has_more):
+        numbers[has_more] |= _from_planes(planes[count:], longer) << 7
+    return numbers
