@@ -44,6 +44,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _WORDS_PER_CALL = 1 << 12
 _WORDS_PER_BATCH = 1 << 18
+# A row costs far more than a lookup, so a row of the decoding join carries several ids.
+_IDS_PER_ROW = 8
 
 _BLOCKS = (
     "block long, part string, n_distinct long, words binary, "
@@ -209,17 +211,22 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     row's tokens together and in order, and they are put together again without a shuffle.
     """
     vocabulary = Tokenizer.from_str(tokenizer).get_vocab()
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    )
+    listed = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    pieces = materialize(encoded.sparkSession.createDataFrame(listed))
     others = encoded.drop("ids", "decoded")
     row = F.struct(*map(quoted, others.columns), F.lit("").alias("decoded"))
-    tokens = (
+    starts = f"sequence(1, greatest(size(ids), 1), {_IDS_PER_ROW})"
+    runs = F.expr(f"transform({starts}, start -> slice(ids, start, {_IDS_PER_ROW}))")
+    joined = (
         encoded.select(row.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("opens"), "id")
+        .select("row", F.posexplode(runs).alias("position", "run"))
+        .selectExpr("if(position = 0, row, NULL) AS opens", "run")
     )
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select("opens", "piece")
+    names = [f"piece_{place}" for place in range(_IDS_PER_ROW)]
+    for place, name in enumerate(names):
+        table = F.broadcast(pieces.withColumnRenamed("piece", name))
+        joined = joined.withColumn("id", F.get("run", place)).join(table, "id", "left")
+    joined = joined.selectExpr("opens", f"nullif(concat_ws(' ', {', '.join(names)}), '') AS piece")
     schema = StructType([*others.schema, StructField("decoded", StringType())]).toNullable()
     return joined.mapInArrow(_join_pieces, schema)
 
