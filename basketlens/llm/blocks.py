@@ -4,7 +4,8 @@ Some operators need a fact about every word or window of the corpus. A Spark row
 many times larger than the text. Instead, a block merges its equal keys and sends every hash bucket
 one row with an array of them. The bucket replies with one row per block, which names the keys by
 their slots in the block's sorted list. A key that fills a third of the corpus thus reaches its
-bucket once per block, and the number of buckets grows with the corpus.
+bucket once per block, where it is answered in passing, and the number of buckets grows with the
+corpus.
 
 Blocks are written to the shared folder before anything refers to them, so a retried task finds
 the same documents at the same places.
@@ -18,14 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.batches import portions
-from basketlens.llm.kernels.arrays import Distinct, Ragged, changes, distinct, offsets_of, ranges
+from basketlens.llm.kernels.arrays import Ragged, changes, distinct, offsets_of, ranges
 from basketlens.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -61,8 +61,8 @@ def write_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 {
                     "block": [number],
                     "n_bytes": [len(texts.values)],
-                    "doc_ids": one_list(rows["doc_id"]),
-                    "sizes": one_list(texts.sizes),
+                    "doc_ids": _one_list(rows["doc_id"]),
+                    "sizes": _one_list(texts.sizes),
                     "texts": [zstandard.compress(texts.values, 1)],
                 }
             )
@@ -72,7 +72,7 @@ def write_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return materialize(texts.mapInArrow(pack, schema), LARGE_ROWS)
 
 
-def one_list(values: pa.Array | np.ndarray) -> pa.Array:
+def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
     """A column whose only row holds all ``values``."""
     return pa.ListArray.from_arrays([0, len(values)], values)
 
@@ -145,22 +145,55 @@ def questions(block: int, keys: np.ndarray, buckets: int, **fields: np.ndarray)
 
 
 class Tally(NamedTuple):
-    """For each key sent to a bucket: its block and slot there, and its count in the corpus."""
+    """Keys sent to a bucket: the block and slot of each, its check, its count and its origin."""
 
     blocks: np.ndarray
     slots: np.ndarray
+    checks: np.ndarray
     counts: np.ndarray
-    keys: Distinct
-
-
-def tally(bucket: pa.Table) -> Tally:
-    """Add up the field ``counts`` of a bucket's questions over equal values of ``checks``."""
-    checks = Ragged.of_lists(bucket["checks"])
-    keys = distinct(checks.values.astype(np.uint64) << (64 - 8 * checks.values.itemsize))
-    counts = keys.totals(pc.list_flatten(bucket["counts"]).to_numpy())
-    blocks = np.repeat(bucket["block"].to_numpy(), checks.sizes)
-    slots = ranges(bucket["first_slot"].to_numpy(), checks.sizes).astype(np.int32)
-    return Tally(blocks, slots, counts[keys.slots], keys)
+    origins: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Tally:
+        return Tally(*(field[chosen] for field in self))
+
+
+def repeated_keys(
+    bucket: Iterable[pa.RecordBatch], enough: int, portion_keys: int = 2 * KEYS_PER_BUCKET
+) -> Iterator[Tally]:
+    """The keys in a bucket's questions that count more than 1, with their count in the corpus.
+
+    Questions have the fields ``checks``, which tells keys apart, ``counts`` and perhaps ``places``.
+    A key's origin is the least block and place that sent it. Once a count is above ``enough``, it
+    is reported as it stands and only the key is remembered, so a hot key takes no memory.
+    """
+    held = []
+    for rows in portions(bucket, "checks", 8 * portion_keys):
+        sent = Tally(*map(np.concatenate, zip(*held, _sent_keys(rows))))
+        keys = distinct(sent.checks)
+        origins = sent.origins[keys.first]
+        np.minimum.at(origins, keys.slots, sent.origins)
+        totals = keys.totals(sent.counts)
+        counted = sent._replace(counts=totals[keys.slots], origins=origins[keys.slots])
+        is_settled = counted.counts > enough
+        yield counted.take(is_settled & (counted.blocks >= 0))
+        remembered = counted.take(keys.first[totals > enough])
+        remembered.blocks[:] = -1
+        held = [remembered, sent.take(~is_settled)]
+    if held:
+        yield counted.take(~is_settled & (counted.counts > 1))
+
+
+def _sent_keys(rows: pa.RecordBatch) -> Tally:
+    checks = Ragged.of_lists(rows["checks"])
+    blocks = np.repeat(rows["block"].to_numpy(), checks.sizes)
+    places = Ragged.of_lists(rows["places"]).values if "places" in rows.column_names else 0
+    return Tally(
+        blocks,
+        ranges(rows["first_slot"].to_numpy(), checks.sizes).astype(np.int32),
+        checks.values.astype(np.uint64) << (64 - 8 * checks.values.itemsize),
+        Ragged.of_lists(rows["counts"]).values,
+        (blocks << 16) + places,
+    )
 
 
 def replies(blocks: np.ndarray, **fields: np.ndarray) -> pa.Table:

@@ -8,6 +8,7 @@ level, for which a window costs four bytes of shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -23,9 +24,9 @@ from basketlens.llm.blocks import (
     join_blocks,
     map_blocks,
     questions,
+    repeated_keys,
     replies,
     spans_column,
-    tally,
     total,
     write_blocks,
 )
@@ -94,11 +95,10 @@ def _count_level(
     else:
         asked = join_blocks(blocks, repeated, ask, schema)
 
-    def answer(bucket):
-        counted = tally(bucket)
-        repeats = counted.counts > 1
-        rows = replies(counted.blocks[repeats], slots=counted.slots[repeats])
-        return rows.append_column("length", pa.repeat(lengths[-1], len(rows)))
+    def answer(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in repeated_keys(bucket, enough=1):
+            rows = replies(found.blocks, slots=found.slots)
+            yield from rows.append_column("length", pa.repeat(lengths[-1], len(rows))).to_batches()
 
     answers = asked.groupBy("bucket").applyInArrow(
         answer, "block long, slots array<int>, length long"

@@ -34,13 +34,14 @@ from basketlens.llm.blocks import (
     BLOCK_BYTES,
     SPANS,
     Block,
+    Tally,
     bucket_count,
     join_blocks,
     map_blocks,
     questions,
+    repeated_keys,
     replies,
     spans_column,
-    tally,
     total,
     write_blocks,
 )
@@ -67,7 +68,7 @@ _SINGLY = -1
 
 _QUESTIONS = (
     "bucket long, block long, first_slot long, "
-    "checks array<int>, counts array<int>, stretches array<short>"
+    "checks array<int>, counts array<int>, places array<short>"
 )
 _ROUTES = "block long, slots array<int>, routes array<long>"
 _PASSAGES = "route long, passage binary, doc_id long, block long, first_window long"
@@ -115,11 +116,13 @@ def remove_repeated_bytes(
     blocks = write_blocks(docs, block_bytes)
     minimizers = 2 * total(blocks, "n_bytes") / (_windows_per_piece(min_length) + 1)
     ask = partial(_ask, width=min_length, buckets=bucket_count(blocks, minimizers))
-    routes = materialize(
-        map_blocks(blocks, ask, _QUESTIONS)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _choose_routes(bucket, frequent, hot), _ROUTES)
-    )
+
+    def choose(key: tuple[pa.Scalar], bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in repeated_keys(bucket, enough=max(hot, 1)):
+            yield from _choose_routes(found, key[0].as_py(), frequent, hot).to_batches()
+
+    asked = map_blocks(blocks, ask, _QUESTIONS)
+    routes = materialize(asked.groupBy("bucket").applyInArrow(choose, _ROUTES))
 
     def search(batches):
         for shard in whole_groups(batches, "route", "passage"):
@@ -161,21 +164,14 @@ def _ask(block: Block, width: int, buckets: int) -> pa.Table:
         buckets,
         checks=minimizers.keys.astype(np.int32),
         counts=minimizers.totals(occurrences).astype(np.int32),
-        stretches=(runs.starts[minimizers.first] // _STRETCH_BYTES).astype(np.int16),
+        places=(runs.starts[minimizers.first] // _STRETCH_BYTES).astype(np.int16),
     )
 
 
-def _choose_routes(bucket: pa.Table, frequent: int, hot: int) -> pa.Table:
-    bucket = bucket.sort_by("block")
-    counted = tally(bucket)
-    repeats = np.flatnonzero(counted.counts > 1)
-    keys, counts = counted.keys.slots[repeats], counted.counts[repeats]
-    first = counted.keys.first[keys]
-    stretches = (counted.blocks[first] << 16) + Ragged.of_lists(bucket["stretches"]).values[first]
-    own = counted.keys.keys[keys] | bucket["bucket"][0].as_py()
-    routes = (mix(np.where(counts > frequent, own, stretches.view(np.uint64))) >> 1).view(np.int64)
-    routes[counts > hot] = _SINGLY
-    return replies(counted.blocks[repeats], slots=counted.slots[repeats], routes=routes)
+def _choose_routes(found: Tally, bucket: int, frequent: int, hot: int) -> pa.Table:
+    names = np.where(found.counts > frequent, found.checks | bucket, found.origins.view(np.uint64))
+    routes = np.where(found.counts > hot, _SINGLY, (mix(names) >> 1).view(np.int64))
+    return replies(found.blocks, slots=found.slots, routes=routes)
 
 
 def _routed_runs(block: Block, answers: pa.Table, width: int) -> Iterator[Runs]:
