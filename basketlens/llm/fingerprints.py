@@ -65,8 +65,8 @@ def fingerprint(text: str | Column, rule: SpotRule = SpotRule()) -> Column:
     """The sorted, distinct signatures of the whole text, 8 bytes each, as one binary value.
 
     Case and punctuation do not matter. A fingerprint depends on its text alone, at any length, so
-    equal texts have equal fingerprints in any table. A null or blank text has the empty one. In a
-    text with hardly any anchors, every word is one.
+    equal texts have equal fingerprints in any table. A null or blank text has the empty one. Where
+    much of a text lacks anchors, its other words stand in for them.
     """
     return map_texts(lambda texts: rule.signatures(texts).to_binary(), text, "binary")
 

@@ -14,9 +14,11 @@ from basketlens.llm.kernels.words import chain, split_words
 
 _IS_WORD_BYTE = np.array([code >= 0x80 or chr(code).isalnum() for code in range(256)])
 
-# A text with fewer anchors than this, in all or per word, is not prose in a language we know.
 _MIN_ANCHORS = 8
-_MIN_ANCHOR_SHARE = 0.04
+# A word is bare if none of so many words before it is an anchor. Up to this share of a text, bare
+# words are taken for its frame; beyond it, for a list or a language without known anchors.
+_ANCHOR_REACH = 24
+_FRAME_SHARE = 0.25
 
 
 def word_hashes(texts: pa.Array) -> Ragged:
@@ -33,12 +35,10 @@ def spot_signatures(words: Ragged, anchors: np.ndarray, length: int, distance: i
     """Per text, the set of chains of an anchor and every ``distance``-th content word after it.
 
     A chain has ``length`` content words, or as many as the text has left. The first word opens a
-    chain too, and every word does in a text with too few anchors.
+    chain too. So do the bare words of a text that has many, and all words of one with few anchors.
     """
     is_anchor = pc.is_in(words.values, pa.array(anchors)).to_numpy(zero_copy_only=False)
-    found = Ragged(is_anchor, words.offsets).sums(np.int64)
-    too_few = found < np.maximum(_MIN_ANCHORS, _MIN_ANCHOR_SHARE * words.sizes)
-    opens = is_anchor | np.repeat(too_few, words.sizes)
+    opens = is_anchor | _stand_ins(Ragged(is_anchor, words.offsets))
     opens[words.offsets[:-1][words.sizes > 0]] = True
     spots = Ragged(np.arange(len(opens)), words.offsets).where(opens)
 
@@ -52,6 +52,16 @@ def spot_signatures(words: Ragged, anchors: np.ndarray, length: int, distance: i
     return as_sets(Ragged(signatures, spots.offsets))
 
 
+def _stand_ins(is_anchor: Ragged) -> np.ndarray:
+    """The words that open a chain for want of anchors."""
+    places, sizes = np.arange(len(is_anchor.values)), is_anchor.sizes
+    last_anchor = np.maximum.accumulate(np.where(is_anchor.values, places, -1))
+    in_reach = np.maximum(places - _ANCHOR_REACH, np.repeat(is_anchor.offsets[:-1], sizes))
+    is_bare = Ragged(last_anchor < in_reach, is_anchor.offsets)
+    many_bare = np.repeat(is_bare.sums(np.int64) > _FRAME_SHARE * sizes, sizes)
+    return is_bare.values & many_bare | np.repeat(is_anchor.sums(np.int64) < _MIN_ANCHORS, sizes)
+
+
 def length_partitions(sizes: np.ndarray, threshold: float) -> np.ndarray:
     """Ranges of set sizes so wide that similar sets lie in the same or in neighbouring ones."""
     bounds = [1]

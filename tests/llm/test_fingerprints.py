@@ -39,8 +39,11 @@ def chains(text, length=2, distance=1):
     lowered = (text or "").lower()
     words = re.findall("[0-9a-z\x80-\U0010ffff]+", lowered) or re.findall("[!-\x7f]+", lowered)
     spots = [at for at, word in enumerate(words) if word in ANCHORS]
-    if len(spots) < max(8, 0.04 * len(words)):
+    bare = set(range(len(words))) - {at + step for at in spots for step in range(25)}
+    if len(spots) < 8:
         spots = range(len(words))
+    elif len(bare) > len(words) / 4:
+        spots += bare
     found = set()
     for at in {0, *spots} if words else ():
         content = (words[n] for n in range(at + 1, len(words)) if words[n] not in ANCHORS)
@@ -78,6 +81,11 @@ def test_a_frame_without_anchors_hardly_changes_a_fingerprint(spark):
     assert found[0] > 0.95 and found[1] == 0
 
 
+def test_a_text_without_anchors_stays_alike_when_half_of_it_gets_some(spark):
+    docs = documents(spark, [prose(200, 0)], other=[f"{prose(100, 0)} {story(100, 1)}"])
+    assert docs.select(likeness(fingerprint("text"), fingerprint("other"))).first()[0] > 0.3
+
+
 @pytest.mark.parametrize("threshold", [0.01, 0.44, 0.8, 1.0])
 def test_sizes_that_allow_the_threshold_lie_in_neighbouring_partitions(threshold):
     sizes = np.arange(1, 600)
