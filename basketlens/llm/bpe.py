@@ -13,6 +13,8 @@ word the same way wherever it stands. So merges run once per distinct word:
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,37 +23,49 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from basketlens.functions.columns import quoted
-from basketlens.llm.batches import portions, whole_groups
-from basketlens.llm.blocks import (
-    LARGE_ROWS,
-    bucket_count,
-    bucket_of,
-    numbered,
-    one_list,
-    run_offsets,
-    total,
+from basketlens.llm.batches import portions
+from basketlens.llm.blocks import LARGE_ROWS, bucket_count, bucket_of, numbered, run_offsets, total
+from basketlens.llm.kernels.arrays import (
+    Ragged,
+    by_frequency,
+    offsets_of,
+    pack_numbers,
+    slices,
+    unpack_numbers,
 )
-from basketlens.llm.kernels.arrays import Ragged, offsets_of, pack_numbers, unpack_numbers
-from basketlens.llm.kernels.words import WHITE_SPACE, Words, span_hashes, split_words
+from basketlens.llm.kernels.words import WHITE_SPACE, span_hashes, split_words
+from basketlens.session import default_setting
 from basketlens.sizing import shuffle_partitions
 from basketlens.sources.scratch import materialize, materialize_parts, release
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
+# A block is read, stored and encoded in portions, so that only its distinct words are held whole.
+_PORTIONS_PER_BLOCK = 32
+_ASKED_BYTES = 2 << 20
 _WORDS_PER_CALL = 1 << 12
-_WORDS_PER_BATCH = 1 << 18
 # A row costs far more than a lookup, so a row of the decoding join carries several ids.
 _IDS_PER_ROW = 8
 
-_BLOCKS = (
-    "block long, part string, n_distinct long, words binary, "
-    "doc_ids array<long>, sizes array<int>, counts binary, ranks binary"
+# Rows of part "words" have the third and fourth column. Of those of part "positions", one per block
+# has the counts, and the others have the last three columns.
+_BLOCKS = pa.schema(
+    {
+        "block": pa.int64(),
+        "part": pa.string(),
+        "n_distinct": pa.int64(),
+        "words": pa.binary(),
+        "counts": pa.binary(),
+        "doc_ids": pa.list_(pa.int64()),
+        "sizes": pa.list_(pa.int32()),
+        "ranks": pa.binary(),
+    }
 )
-_ENCODED = "doc_id long, ids array<int>, packed_ids binary"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -85,53 +99,60 @@ def encode(docs: DataFrame, tokenizer: str, block_words: int = 4 << 20) -> DataF
     split = docs.select(F.col("doc_id").cast("long"), F.array_remove(runs, "").alias("words"))
 
     def pack(batches):
-        for number, rows in numbered(portions(batches, "words", 8 * block_words)):
-            yield from _pack_block(number, rows).to_batches()
-
-    blocks = split.mapInArrow(pack, _BLOCKS)
-    words, positions = materialize_parts(blocks, "part", ["words", "positions"], LARGE_ROWS)
+        parts = portions(batches, "words", 8 * block_words // _PORTIONS_PER_BLOCK)
+        for number, first in numbered(parts):
+            for row in _pack_block(chain([first], islice(parts, _PORTIONS_PER_BLOCK - 1))):
+                yield pa.RecordBatch.from_pylist([{"block": number, **row}], _BLOCKS)
+            pa.default_memory_pool().release_unused()
+
+    blocks = split.mapInArrow(pack, from_arrow_schema(_BLOCKS))
+    with default_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        words, positions = materialize_parts(blocks, "part", ["words", "positions"], LARGE_ROWS)
     word_ids = _encode_distinct_words(words, tokenizer)
     release(words)
-    in_bucket_order = F.array_sort(F.collect_list(F.struct("bucket", "ids")))["ids"]
-    block_ids = word_ids.groupBy("block").agg(in_bucket_order.alias("ids"))
-    return positions.join(block_ids, "block", "left").mapInArrow(_ids_by_position, _ENCODED)
-
-
-def _by_frequency(counts: np.ndarray) -> np.ndarray:
-    return np.argsort(-counts.astype(np.int64), kind="stable")
+    return (
+        positions.unionByName(word_ids, allowMissingColumns=True)
+        .groupBy("block")
+        .applyInArrow(_ids_by_position, "doc_id long, ids array<int>, packed_ids binary")
+    )
 
 
-def _pack_block(number: int, rows: pa.RecordBatch) -> pa.Table:
-    """Two rows: the distinct words in hash order, and each position's word as its rank by count.
+def _pack_block(parts: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The distinct words in hash order, their counts, and each position's word as a rank by count.
 
     Ranks compress much better than places in the hash order, to which the counts lead back.
     """
-    encoded = rows["words"].flatten().dictionary_encode()
-    found, word_of_position = Ragged.of_bytes(encoded.dictionary), encoded.indices.to_numpy()
-    everything = np.array([0, len(encoded.dictionary)])
-    words = Words(found.values, found.offsets[:-1], found.offsets[1:], everything)
-    by_hash = np.argsort(words.hashes().values)
-    counts = np.bincount(word_of_position)[by_hash]
-    ranks = np.empty(len(by_hash), np.uint32)
-    ranks[by_hash[_by_frequency(counts)]] = np.arange(len(by_hash))
-    distinct = {
-        "part": ["words"],
-        "n_distinct": [len(by_hash)],
-        "words": [zstandard.compress(words.joined(Ragged(by_hash, everything)).values)],
-    }
-    positions = {
-        "part": ["positions"],
-        "doc_ids": one_list(rows["doc_id"]),
-        "sizes": one_list(pc.list_value_length(rows["words"])),
-        "counts": [pack_numbers(counts)],
-        "ranks": [pack_numbers(ranks[word_of_position])],
-    }
-    parts = [pa.table({"block": [number], **part}) for part in (distinct, positions)]
-    return pa.concat_tables(parts, promote_options="default")
+    docs, encoded = [], []
+    for part in parts:
+        sizes = pc.list_value_length(part["words"])
+        docs.append({"doc_ids": part["doc_id"].to_pylist(), "sizes": sizes.to_pylist()})
+        encoded.append(part["words"].flatten().dictionary_encode())
+    encoded = pa.chunked_array(encoded).unify_dictionaries().chunks
+    words = encoded[0].dictionary
+    by_hash = np.argsort(_hashes(words))
+    counts = sum(np.bincount(part.indices, minlength=len(words)) for part in encoded)[by_hash]
+    ranks = np.empty(len(words), np.uint32)
+    ranks[by_hash[by_frequency(counts)]] = np.arange(len(words))
+
+    (listed,) = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.take(by_hash)), " ")
+    packed = zstandard.compress(listed.as_buffer())
+    yield {"part": "words", "n_distinct": len(words), "words": packed}
+    yield {"part": "positions", "counts": pack_numbers(counts)}
+    for row, part in zip(docs, encoded):
+        yield {"part": "positions", **row, "ranks": pack_numbers(ranks[part.indices.to_numpy()])}
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    hashes = np.empty(len(words), np.uint64)
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = slice(first, first + _WORDS_PER_CALL)
+        data, offsets = Ragged.of_bytes(words[some])
+        hashes[some] = span_hashes(data, offsets[:-1], offsets[1:])
+    return hashes
 
 
 def _encode_distinct_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
-    """Per block and bucket, the packed ids of its words: each id plus 1, and a 0 after each word."""
+    """Per block and bucket, the packed ids of its words: each id plus 1, and 0 after each word."""
     buckets = bucket_count(blocks, 4 * total(blocks, "n_distinct"))
     definition = blocks.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -139,37 +160,47 @@ def _encode_distinct_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for block, packed in zip(batch["block"], batch["words"]):
                 data = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
-                words = split_words(Ragged(data, np.array([0, len(data)])))
-                addresses = bucket_of(span_hashes(data, words.starts, words.ends), buckets)
-                first = run_offsets(addresses)[:-1]
-                shares = Ragged(data, np.append(words.starts[first], len(data))).to_binary()
-                columns = [addresses[first], pa.repeat(block, len(first)), shares]
+                starts = split_words(Ragged(data, np.array([0, len(data)]))).starts
+                spaced = Ragged(data, np.append(starts, len(data)))
+                addresses = bucket_of(_hashes(_trimmed(spaced.to_binary())), buckets)
+                bounds = run_offsets(addresses)
+                shares = Ragged(data, spaced.offsets[bounds]).to_binary()
+                columns = [addresses[bounds[:-1]], pa.repeat(block, len(shares)), shares]
                 yield pa.record_batch(columns, ["bucket", "block", "words"])
 
-    def answer(batches):
-        model = Tokenizer.from_str(definition.value)
-        for rows in whole_groups(batches, "bucket", "words"):
-            yield _encode_buckets(rows, model)
+    def answer(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode_bucket(bucket, Tokenizer.from_str(definition.value))
 
     return materialize(
         blocks.select("block", "words")
         .mapInArrow(ask, "bucket long, block long, words binary")
         .repartition(shuffle_partitions(blocks.sparkSession), "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(answer, "bucket long, block long, ids binary"),
+        .groupBy("bucket")
+        .applyInArrow(answer, "bucket long, block long, ids binary"),
         LARGE_ROWS,
     )
 
 
-def _encode_buckets(rows: pa.RecordBatch, tokenizer: Tokenizer) -> pa.RecordBatch:
-    asked = pc.split_pattern(pc.ascii_rtrim(rows["words"].view(pa.string()), " "), " ")
-    table = asked.flatten().dictionary_encode()
-    ids = _encode_words(table.dictionary, tokenizer)
-    terminated = Ragged(np.insert(ids.values + 1, ids.offsets[1:], 0), offsets_of(ids.sizes + 1))
-    answers = terminated.take(table.indices.to_numpy())
-    shares = np.split(answers.values, answers.offsets[asked.offsets.to_numpy()[1:-1]])
-    packed = pa.array(map(pack_numbers, shares), pa.binary())
-    return rows.select(["bucket", "block"]).append_column("ids", packed)
+def _trimmed(texts: pa.Array) -> pa.Array:
+    return pc.ascii_rtrim(texts.view(pa.string()), " ")
+
+
+def _encode_bucket(
+    bucket: Iterator[pa.RecordBatch], tokenizer: Tokenizer
+) -> Iterator[pa.RecordBatch]:
+    """Answer the blocks as they come, from a table of the bucket's distinct words and their ids."""
+    known, table = pa.array([], pa.string()), Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
+    for rows in portions(bucket, "words", _ASKED_BYTES):
+        asked = pc.split_pattern(_trimmed(rows["words"]), " ")
+        found = pa.concat_arrays([known, asked.flatten()]).dictionary_encode()
+        if len(new := found.dictionary[len(known) :]):
+            ids = _encode_words(new, tokenizer)
+            values = np.append(table.values, np.insert(ids.values + 1, ids.offsets[1:], 0))
+            table = Ragged(values, offsets_of(np.append(table.sizes, ids.sizes + 1)))
+        answers, known = table.take(found.indices[len(known) :].to_numpy()), found.dictionary
+        shares = np.split(answers.values, answers.offsets[asked.offsets.to_numpy()[1:-1]])
+        packed = pa.array(map(pack_numbers, shares), pa.binary())
+        yield rows.select(["bucket", "block"]).append_column("ids", packed)
 
 
 def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> Ragged:
@@ -182,23 +213,21 @@ def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> Ragged:
     return Ragged(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
 
 
-def _ids_by_position(batches):
-    for batch in batches:
-        for block in batch.to_struct_array():
-            shares = map(unpack_numbers, block["ids"].as_py() or [])
-            stream = np.concatenate([np.empty(0, np.uint32), *shares])
-            terminated = Ragged(stream - 1, np.append(0, np.flatnonzero(stream == 0) + 1))
-            order = _by_frequency(unpack_numbers(block["counts"].as_buffer()))
-            ids_by_rank = terminated.where(stream != 0).take(order)
-            sizes = block["sizes"].values.to_numpy()
-            ranks = Ragged(unpack_numbers(block["ranks"].as_buffer()), offsets_of(sizes))
-            docs = pa.record_batch({"doc_id": block["doc_ids"].values, "ranks": ranks.to_lists()})
-            for some in portions([docs], "ranks", 8 * _WORDS_PER_BATCH):
-                words = Ragged.of_lists(some["ranks"])
-                tokens = ids_by_rank.take(words.values)
-                ids = Ragged(tokens.values.astype("<i4"), tokens.offsets[words.offsets])
-                columns = [some["doc_id"], ids.to_lists(), ids.to_binary()]
-                yield pa.record_batch(columns, ["doc_id", "ids", "packed_ids"])
+def _ids_by_position(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(list(block)).sort_by("bucket")
+    shares = [unpack_numbers(share.as_buffer()) for share in rows["ids"].drop_null()]
+    stream = np.concatenate([np.zeros(1, np.uint32), *shares])
+    (counts,) = rows["counts"].drop_null()
+    order, zeros = by_frequency(unpack_numbers(counts.as_buffer())), np.flatnonzero(stream == 0)
+    starts, ends = zeros[order] + 1, zeros[order + 1]
+    for doc_ids, sizes, packed in zip(rows["doc_ids"], rows["sizes"], rows["ranks"]):
+        if packed.is_valid:
+            ranks = unpack_numbers(packed.as_buffer())
+            tokens = slices(stream, starts[ranks], ends[ranks])
+            offsets = tokens.offsets[offsets_of(sizes.values.to_numpy())]
+            ids = Ragged(tokens.values.astype("<i4") - 1, offsets)
+            columns = [doc_ids.values, ids.to_lists(), ids.to_binary()]
+            yield pa.record_batch(columns, ["doc_id", "ids", "packed_ids"])
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:

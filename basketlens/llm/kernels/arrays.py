@@ -121,7 +121,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Distinct(NamedTuple):
-    """The distinct ``keys``, ascending; where each is ``first``; every input's ``slots`` in them."""
+    """The distinct ``keys``, ascending, where each is ``first``, and every input's ``slots``."""
 
     keys: np.ndarray
     first: np.ndarray
@@ -177,3 +177,8 @@ def _from_planes(planes: np.ndarray, count: int) -> np.ndarray:
     if longer := np.count_nonzero(has_more):
         numbers[has_more] |= _from_planes(planes[count:], longer) << 7
     return numbers
+
+
+def by_frequency(counts: np.ndarray) -> np.ndarray:
+    """The places of ``counts`` from the largest down, ties in their order."""
+    return np.argsort(-counts.astype(np.int64), kind="stable")
