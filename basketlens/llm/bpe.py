@@ -35,8 +35,10 @@ from basketlens.llm.kernels.arrays import (
     by_frequency,
     offsets_of,
     pack_numbers,
+    pack_symbols,
     slices,
     unpack_numbers,
+    unpack_symbols,
 )
 from basketlens.llm.kernels.words import WHITE_SPACE, span_hashes, split_words
 from basketlens.session import default_setting
@@ -199,7 +201,7 @@ def _encode_bucket(
             table = Ragged(values, offsets_of(np.append(table.sizes, ids.sizes + 1)))
         answers, known = table.take(found.indices[len(known) :].to_numpy()), found.dictionary
         shares = np.split(answers.values, answers.offsets[asked.offsets.to_numpy()[1:-1]])
-        packed = pa.array(map(pack_numbers, shares), pa.binary())
+        packed = pa.array(map(pack_symbols, shares), pa.binary())
         yield rows.select(["bucket", "block"]).append_column("ids", packed)
 
 
@@ -215,7 +217,7 @@ def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> Ragged:
 
 def _ids_by_position(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = pa.Table.from_batches(list(block)).sort_by("bucket")
-    shares = [unpack_numbers(share.as_buffer()) for share in rows["ids"].drop_null()]
+    shares = [unpack_symbols(share.as_buffer()) for share in rows["ids"].drop_null()]
     stream = np.concatenate([np.zeros(1, np.uint32), *shares])
     (counts,) = rows["counts"].drop_null()
     order, zeros = by_frequency(unpack_numbers(counts.as_buffer())), np.flatnonzero(stream == 0)

@@ -182,3 +182,16 @@ def _from_planes(planes: np.ndarray, count: int) -> np.ndarray:
 def by_frequency(counts: np.ndarray) -> np.ndarray:
     """The places of ``counts`` from the largest down, ties in their order."""
     return np.argsort(-counts.astype(np.int64), kind="stable")
+
+
+def pack_symbols(numbers: np.ndarray) -> bytes:
+    """Like :func:`pack_numbers` for few distinct numbers of any size: a table, and ranks in it."""
+    symbols, places, counts = np.unique(numbers, return_inverse=True, return_counts=True)
+    order = by_frequency(counts)
+    return pack_numbers(np.concatenate([[len(order)], symbols[order], np.argsort(order)[places]]))
+
+
+def unpack_symbols(packed: bytes) -> np.ndarray:
+    numbers = unpack_numbers(packed)
+    symbols, ranks = np.split(numbers[1:], [numbers[0]])
+    return symbols[ranks]

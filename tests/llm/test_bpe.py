@@ -57,6 +57,22 @@ def test_nothing_to_encode(spark, tokenizer, texts):
     assert sorted(found.collect()) == [(n, b"", "") for n in range(len(texts))]
 
 
+def test_a_bucket_encodes_a_word_once_however_many_blocks_ask(library, monkeypatch):
+    encoded, encode_words = [], bpe._encode_words
+
+    def noting(words, tokenizer):
+        encoded.extend(words.to_pylist())
+        return encode_words(words, tokenizer)
+
+    monkeypatch.setattr(bpe, "_encode_words", noting)
+    monkeypatch.setattr(bpe, "_ASKED_BYTES", 200)
+    words = [f"the word{n % 7} ".encode() for n in range(40)]
+    asked = pa.record_batch({"bucket": [0] * 40, "block": range(40), "words": words})
+    answers = pa.concat_batches([*bpe._encode_bucket([asked], library)])["ids"].to_pylist()
+    assert sorted(encoded) == ["the", *[f"word{n}" for n in range(7)]]
+    assert answers == [answers[n % 7] for n in range(40)] and len(set(answers)) == 7
+
+
 def test_decoding_skips_unknown_ids(spark, tokenizer, library):
     ids = pa.array([[70_000, 320, None, 49407], None], pa.list_(pa.int32()))
     found = bpe.decode(frame(spark, ids=ids, decoded=[1, 2]), tokenizer)

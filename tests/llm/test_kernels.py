@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketlens.llm.batches import portions, whole_groups
-from basketlens.llm.kernels.arrays import Ragged, covered, distinct, pack_numbers, unpack_numbers
+from basketlens.llm.kernels import arrays
+from basketlens.llm.kernels.arrays import Ragged, covered, distinct
 from basketlens.llm.kernels.sets import spanning_links
 from basketlens.llm.kernels.words import split_words, window_hashes
 
@@ -54,7 +55,9 @@ def test_windows_cover_their_places(starts, width):
 @thoroughly
 @given(st.lists(st.integers(0, 2**32 - 1)))
 def test_packed_numbers_come_back(numbers):
-    assert unpack_numbers(pack_numbers(np.array(numbers, np.uint32))).tolist() == numbers
+    values = np.array(numbers, np.uint32)
+    assert arrays.unpack_numbers(arrays.pack_numbers(values)).tolist() == numbers
+    assert arrays.unpack_symbols(arrays.pack_symbols(values)).tolist() == numbers
 
 
 @thoroughly
