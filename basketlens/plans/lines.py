@@ -9,6 +9,7 @@ from basketlens.jobs.scoring import quarantine_rows
 from basketlens.operators import outliers, prices, quality
 from basketlens.operators.reporting import candidate_totals, with_product_category
 from basketlens.plans import inputs
+from basketlens.schema import FAULT_COLUMNS
 from basketlens.sources.scratch import materialize, releasing_scratch
 
 
@@ -33,7 +34,8 @@ def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 @releasing_scratch
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every raw row that is not a valid line, with the reason."""
-    return inputs.run_job(quarantine_rows, spark, data_dir).latest("rejected_lines")
+    store = inputs.run_job(quarantine_rows, spark, data_dir)
+    return store.latest("rejected_lines").drop(*FAULT_COLUMNS)
 
 
 @releasing_scratch
