@@ -64,13 +64,15 @@ class CsvFiles:
 
 def _describe_files(lines: DataFrame, multi_line: bool) -> list:
     """A row per file: its first line that is not blank, and whether any ends inside quotes."""
+    is_open = F.lit(multi_line) & _opens_quotes(F.col("line"))
     return (
         lines.where(~F.col("line").isin("", "\r"))
         .withColumn("n", F.monotonically_increasing_id())
         .groupBy("file")
         .agg(
             _without_cr(F.min_by("line", F.struct("split", "n"))).alias("header"),
-            F.bool_or(F.lit(multi_line) & _opens_quotes(F.col("line"))).alias("has_open_line"),
+            # With bool_or instead of a set, Spark would sort the lines in order to group them.
+            F.array_max(F.collect_set(is_open)).alias("has_open_line"),
         )
         .collect()
     )
