@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,6 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
-from basketlens.jobs import segmentation as jobs
 from basketlens.models import kmeans
 from basketlens.models.grouped_kmeans import cluster_groups
 from basketlens.models.scaling import Z_SCORES, Standardizer
@@ -23,7 +23,7 @@ from basketlens.models.segmentation import (
     segment_silhouettes,
 )
 from basketlens.operators.segment_reports import ADVICE, segment_recommendations
-from basketlens.plans import customers_sql, feeds_sql, inputs, segments, uploads, uploads_sql
+from basketlens.plans import customers_sql, feeds_sql, segments, uploads, uploads_sql
 from basketlens.schema import METRICS
 from tests.awkward_data import HEADER
 from tests.support import (
@@ -172,12 +172,11 @@ def test_the_fit_is_at_least_as_tight_as_that_of_mllib(spark, customers):
 
 
 def test_export(spark, data_dir, customers):
-    store = inputs.run_job(jobs.export_segments, spark, data_dir)
-    for part in Path(store.newest("customer_segments").path("customer_segments")).glob("*.csv"):
+    exported = segments.segment_and_export_customers(spark, data_dir)
+    for part in (Path(urlparse(name).path) for name in exported.inputFiles()):
         header = "index,CustomerID,Recency,Frequency,Monetary,Segment,SegmentColor\n"
         assert part.read_text().startswith(header)
-    found = store.latest("customer_segments").toPandas().rename(columns=jobs.EXPORT_COLUMNS)
-    found = found.sort_values("row_index", ignore_index=True)
+    found = exported.toPandas().sort_values("row_index", ignore_index=True)
     assert list(found.row_index) == list(customers.index)
     pd.testing.assert_frame_equal(found[list(customers)], customers)
     assert set(zip(found.segment, found.segment_color)) == set(SEGMENT_COLORS.items())

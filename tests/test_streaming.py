@@ -138,6 +138,16 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         job.stop()
 
 
+def test_a_feed_may_use_further_date_forms(spark, tmp_path):
+    rows = [(0, 1, datetime(2024, 3, 8), *Line(invoice_date=text)) for text in ("7.3.2024", "soon")]
+    feed, output = write_table(tmp_path / "feed.parquet", "invoice_feed", rows), tmp_path / "out"
+    paths = ["--feed-path", feed, "--output-path", str(output)]
+    main(["clean-lines", *paths, "--date-formats", "d.M.yyyy"])
+    store = Store(spark, output)
+    assert [row.invoice_date for row in store.appended("lines").collect()] == [datetime(2024, 3, 7)]
+    assert [row.invoice_date for row in store.appended("quarantine").collect()] == ["soon"]
+
+
 def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, sample_dir, tmp_path):
     job = StreamJob(spark, str(tmp_path))
     with job.store.commit(batch_id=7) as commit:
