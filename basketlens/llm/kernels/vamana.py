@@ -20,6 +20,8 @@ from basketlens.llm.kernels.arrays import ranges
 _SEARCHES_AT_A_TIME = 256
 _EXPANSIONS_PER_STEP = 4
 _ENTRY_NODES = 32
+# Vectors are gathered in pieces of this size, which stay in the processor's cache.
+_CACHED_COMPONENTS = 1 << 15
 _SMALLEST_NORM = 1e-6
 _NOTHING = np.iinfo(np.int64).max
 
@@ -86,7 +88,12 @@ def _entries(norms: np.ndarray) -> np.ndarray:
 
 
 def _dots(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", left.take(rows, axis=0), right.take(others, axis=0))
+    products, step = np.empty(len(rows), np.float32), max(_CACHED_COMPONENTS // left.shape[1], 1)
+    for first in range(0, len(rows), step):
+        some = slice(first, first + step)
+        pairs = left.take(rows[some], axis=0), right.take(others[some], axis=0)
+        np.einsum("ij,ij->i", *pairs, out=products[some])
+    return products
 
 
 def _beam_search(
@@ -102,13 +109,14 @@ def _beam_search(
     seen[:, size] = True
 
     def items(nodes):
-        search, column = np.nonzero(~seen[rows[:, None], nodes])
-        new = nodes[search, column]
-        seen[search, new] = True
-        bits = distance(search, new).view(np.int32).astype(np.int64)
-        found = np.full(nodes.shape, _NOTHING)
-        found[search, column] = (bits ^ (bits >> 31 & 0x7FFFFFFF)) << 32 | new << 1
-        return found
+        cells = (nodes + rows[:, None] * (size + 1)).ravel()
+        places = np.flatnonzero(~seen.take(cells))
+        new = nodes.take(places)
+        seen.ravel()[cells.take(places)] = True
+        bits = distance(places // nodes.shape[1], new).view(np.int32).astype(np.int64)
+        found = np.full(nodes.size, _NOTHING)
+        found[places] = (bits ^ (bits >> 31 & 0x7FFFFFFF)) << 32 | new << 1
+        return found.reshape(nodes.shape)
 
     def node_of(item):
         return np.minimum(item >> 1 & 0x7FFFFFFF, size)
@@ -125,7 +133,7 @@ def _beam_search(
             item = best[rows, place]
             best[rows, place] = item | 1
             expanded.append(np.where(item & 1, size, node_of(item)))
-            arrivals.append(items(graph[expanded[-1]]))
+            arrivals.append(items(graph.take(expanded[-1], axis=0)))
 
 
 def _robust_prune(
