@@ -50,6 +50,7 @@ BATCH_JOBS = (
     incremental.merge_batches,
     incremental.refresh_customer_scores,
     incremental.refresh_monthly_sales,
+    incremental.compact_tables,
 )
 
 STREAMS = (
@@ -74,6 +75,7 @@ class _MappingAction(argparse.Action):
 _OPTIONS = {
     "months": {"nargs": "+", "metavar": "YYYY-MM"},
     "batches": {"nargs": "+", "type": int},
+    "tables": {"nargs": "+"},
     "upload_ids": {"nargs": "+", "type": int},
     "model": {"choices": list(CLASSIFIERS)},
     "sample_size": {"type": int},

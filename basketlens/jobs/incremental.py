@@ -130,6 +130,18 @@ def refresh_monthly_sales(spark: SparkSession, ledger_path: str, output_path: st
     )
 
 
+def compact_tables(spark: SparkSession, output_path: str, tables: Sequence[str]) -> Store:
+    """Merge the small files that batches or a stream have added to some tables of a folder.
+
+    Run between two runs of the job that writes them. Reading a table then visits a folder per
+    compaction and per later batch, and no longer one for every batch since the start.
+    """
+    store = Store(spark, output_path)
+    for table in tables:
+        store.compact(table)
+    return store
+
+
 def _ledger_rows(sales: DataFrame) -> DataFrame:
     values = [name for name in TRANSACTION_COLUMNS if name != "invoice_date"]
     values.append(F.col("invoice_date").cast("string"))

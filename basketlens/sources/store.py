@@ -7,6 +7,9 @@ or deleted. One application at a time may write to a folder.
 
 Claims and log entries are numbered without gaps, and the last entry points at the newest entry of
 every table. So a commit lists no folder and reads a few small files, however many came before.
+
+A table that every run adds to gains a folder per run. Compaction copies the runs since the last one
+into one folder under ``<table>.compacted``, and readers no longer visit theirs.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +61,11 @@ class Commit:
         """Write ``rows`` as this run's part of ``table`` and return them as written."""
         writer = rows.write.format(file_format).partitionBy(*partition_by)
         writer.save(self.path(table), **_FORMAT_OPTIONS[file_format])
-        self.tables[table] = {"format": file_format, "schema": rows.schema.jsonValue()}
+        self.tables[table] = {
+            "format": file_format,
+            "schema": rows.schema.jsonValue(),
+            "partition_by": list(partition_by),
+        }
         return _read(rows.sparkSession, table, self, [self.path(table)]).drop("commit")
 
 
@@ -132,10 +140,36 @@ class Store:
 
     def appended(self, table: str) -> DataFrame:
         """A table that every run adds to."""
+        last = self.newest(_compacted(table))
+        if last is None:
+            return self._finished_rows(table).drop("commit")
+        older = self._finished_rows(_compacted(table)).where(F.col("commit") <= last.number)
+        recent = self.read(table, self._commits_after(table, last))
+        return recent.unionByName(older, allowMissingColumns=True).drop("commit")
+
+    def compact(self, table: str) -> None:
+        """Copy what was added to ``table`` since its last compaction into few, even files.
+
+        :meth:`appended` returns the same rows before, during and after. A row is copied only once.
+        """
+        waiting = self._commits_after(table, self.newest(_compacted(table)))
+        if not waiting:
+            self.require(table)
+            return
+        partition_by = waiting[0].tables[table].get("partition_by", [])
+        rows = self.read(table, waiting).drop("commit").hint("rebalance", *partition_by)
+        with self.commit(through=waiting[0].number) as commit:
+            commit.write(_compacted(table), rows, partition_by)
+
+    def _commits_after(self, table: str, compaction: Commit | None) -> list[Commit]:
+        # Commits may end out of order, so only their place in the log tells which came later.
+        through = compaction.notes["through"] if compaction else None
+        return list(takewhile(lambda commit: commit.number != through, self.commits(table)))
+
+    def _finished_rows(self, table: str) -> DataFrame:
         newest, log = self.require(table), self._last_entry()
         is_done = (F.col("commit") <= log["highest"]) & ~F.col("commit").isin(log["unfinished"])
-        rows = _read(self.spark, table, newest, [f"{self.folder}/{table}"])
-        return rows.where(is_done).drop("commit")
+        return _read(self.spark, table, newest, [f"{self.folder}/{table}"]).where(is_done)
 
     def _publish(self, commit: Commit) -> None:
         place = self._entries.count()
@@ -164,6 +198,10 @@ class Store:
         return json.loads(files.read_text(self.spark, self._entries.path(place)))
 
 
+def _compacted(table: str) -> str:
+    return f"{table}.compacted"
+
+
 def _read(spark: SparkSession, table: str, newest: Commit, paths: list[str]) -> DataFrame:
     """Some folders of a table, with the format and schema that the ``newest`` commit recorded."""
     layout, folder = newest.tables[table], f"{newest.folder}/{table}"

@@ -48,6 +48,9 @@ def test_batch_by_batch_with_repeats_and_stops(spark, awkward_dir, tmp_path):
     incremental.start_ledger(spark, history, ledger_path)
     incremental.merge_batches(spark, feed, ledger_path, [1])
     stopped_after_writing(incremental.merge_batches, spark, feed, ledger_path, [2])
+    stopped_after_writing(incremental.compact_tables, spark, ledger_path, ["lines"])
+    incremental.compact_tables(spark, ledger_path, ["lines"])
+    incremental.compact_tables(spark, scores_path, ["invoices"])
     incremental.merge_batches(spark, feed, ledger_path)
     refresh()
 

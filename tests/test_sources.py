@@ -178,6 +178,48 @@ def test_commits_that_end_out_of_order_appear_as_they_end(spark, tmp_path):
     assert store.appended("ids").count() == 5
 
 
+def add_ids(store, *bounds):
+    with store.commit() as commit:
+        rows = store.spark.range(*bounds).selectExpr("string(id % 2) AS parity", "id")
+        commit.write("ids", rows, partition_by=["parity"])
+
+
+def test_compaction_keeps_the_rows_and_spares_readers_the_old_folders(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for start in range(0, 24, 8):
+        add_ids(store, start, start + 8)
+    before = store.appended("ids")
+    store.compact("ids")
+    store.compact("ids")
+    after = Store(spark, tmp_path).appended("ids")
+    assert after.schema == before.schema and sorted(after.collect()) == sorted(before.collect())
+    assert (len(before.inputFiles()), len(after.inputFiles())) == (24, 2)
+
+    add_ids(store, 24, 30)
+    assert sorted(row.id for row in store.appended("ids").collect()) == list(range(30))
+    store.compact("ids")
+    assert sorted(row.id for row in store.appended("ids").collect()) == list(range(30))
+    assert store.latest("ids.compacted").count() == 6
+
+
+def test_compaction_skips_stopped_runs_and_misses_none_that_end_later(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with pytest.raises(InterruptedError), store.commit() as stopped:
+        stopped.write("ids", spark.range(50))
+        raise InterruptedError
+    with pytest.raises(FileNotFoundError):
+        store.compact("ids")
+    with store.commit() as earlier:
+        earlier.write("ids", spark.range(2))
+        with store.commit() as later:
+            later.write("ids", spark.range(3))
+        store.compact("ids")
+        assert store.appended("ids").count() == 3
+    assert store.appended("ids").count() == 5
+    store.compact("ids")
+    assert store.appended("ids").count() == 5
+
+
 def test_the_thousandth_commit_costs_as_many_file_operations_as_the_tenth(monkeypatch):
     texts, calls = {}, []
     in_memory = {
