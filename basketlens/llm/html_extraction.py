@@ -87,7 +87,8 @@ def extract_main_text(pages: DataFrame, counts: TokenCounts) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     trimmed and joined by a line feed. Adverts, forms and other furniture that interrupt the best
-    run are left out. Of equally good runs the first is taken.
+    run are left out, and so are inner articles and sections headed "Comments" or the like. Of
+    equally good runs the first is taken.
 
     A page that is null, empty or all furniture has the empty text. Pages are read one by one and
     without a shuffle, at any length, so repeated rows stay and an empty table stays empty. Other

@@ -51,6 +51,14 @@ _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # A class such as "has-sidebar" or "tag-cookies" does not say what the element is.
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
 
+# Subheadings that open a section of furniture, whatever its elements are called.
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:reader |user )?comments|leave a (?:comment|reply)|kommentare|commentaires"
+    r"|comentarios|related (?:articles|posts|stories)|you (?:may|might) also like)[\W\d]*+",
+    re.IGNORECASE,
+)
+
 # Whether an element is furniture.
 _NOT, _PROBABLY, _SURELY = range(3)
 
@@ -72,7 +80,7 @@ class Page(NamedTuple):
     ``texts`` has the decoded text of a run, None for a tag that ends a block, and "" for other
     tags and for furniture. ``sizes`` counts a run's words; a tag counts 1. ``article`` is the
     element that the markup names as the article, if any. ``densest`` is the element with the most
-    paragraph text, whatever its name.
+    paragraph text, whatever its name. Both take in a title that stands directly before them.
     """
 
     kinds: list[str]
@@ -82,11 +90,21 @@ class Page(NamedTuple):
     densest: range
 
 
+class _Prose(NamedTuple):
+    """A closed element with ``words`` in its paragraphs, and its parent's ``total`` at its end."""
+
+    words: int
+    tokens: range
+    label: str = ""
+    total: int = 0
+
+
 @dataclass(slots=True)
 class _Element:
     """An open element, from its ``first`` token on, within the ``block`` that holds its text.
 
     It has ``total`` words, ``words`` of them in its own paragraphs, and ``lines`` inner blocks.
+    Its ``label`` is its class. After a subheading of furniture, it is ``paused_by`` that tag.
     """
 
     name: str = ""
@@ -99,6 +117,11 @@ class _Element:
     words: int = 0
     lines: int = 0
     total: int = 0
+    label: str = ""
+    has_title: bool = False
+    paused_by: str = ""
+    article: _Element | None = None
+    last_prose: _Prose | None = None
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -147,7 +170,7 @@ class _Reader:
         element = self.stack[-1]
         text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", source)) if "&" in source else source
         words = len(text.split())
-        if element.furniture:
+        if element.furniture or element.paused_by:
             self._add(FURNITURE_TEXT, "", words)
             return
         self._add(element.text_kind, text, words)
@@ -161,6 +184,8 @@ class _Reader:
         while name in _ENDED_BY.get(self.stack[-1].block.name, ()):
             self.end(self.stack[-1].block.name)
         parent = self.stack[-1]
+        if name == "h1" or (name in _SUBHEADINGS and name <= parent.paused_by):
+            parent.paused_by = ""
         element = self._child(parent, name, _attributes(source) if source else {})
         self._add_tag(name, element)
         if name not in _VOID and not (source.endswith("/") and name != "a"):
@@ -179,9 +204,14 @@ class _Reader:
         child.text_kind = TITLE_TEXT if name == "h1" else LINK_TEXT if is_link else parent.text_kind
         child.claim = _claim(name, attributes)
         child.in_article = bool(parent.in_article or child.claim or words & _ARTICLE_WORDS)
+        child.label = attributes.get("class", "")
+        child.article = child if name == "article" else parent.article
         own = _furniture(name, attributes, words, child.in_article)
-        child.furniture = max(parent.furniture, own)
-        self.has_title |= name == "h1" and not child.furniture
+        # An article within the text of another is a comment on it, or a teaser.
+        is_attached = name == "article" and parent.article and parent.article.last_prose
+        child.furniture = _SURELY if parent.paused_by or is_attached else max(parent.furniture, own)
+        child.has_title = name == "h1" and not child.furniture
+        self.has_title |= child.has_title
         child.block = child if name in _BLOCKS else parent.block
         return child
 
@@ -197,24 +227,70 @@ class _Reader:
     def page(self) -> Page:
         while self.stack:
             self._close()
-        article = max(self.articles, key=lambda found: found[:2], default=[None])[-1]
-        densest = max(self.blocks, key=lambda found: found[0], default=[range(0)])[-1]
-        return Page(self.kinds, self.texts, self.sizes, article, densest)
+        most = max(self.blocks, key=lambda prose: prose.words, default=_Prose(0, range(0)))
+        densest = self._with_title(most.tokens)
+        return Page(self.kinds, self.texts, self.sizes, self._article(densest), densest)
+
+    def _article(self, densest: range) -> range | None:
+        """The clearest claim, unless it lacks a title while a longer text has one."""
+        if not self.articles:
+            return None
+        article = self._with_title(max(self.articles, key=lambda found: found[:2])[-1])
+        claimed, rival = self._words_by_kind(article), self._words_by_kind(densest)
+        is_outdone = rival[TITLE_TEXT] and not claimed[TITLE_TEXT] and rival[TEXT] > claimed[TEXT]
+        return None if is_outdone else article
+
+    def _words_by_kind(self, tokens: range) -> Counter:
+        words = Counter()
+        for at in tokens:
+            words[self.kinds[at]] += self.sizes[at]
+        return words
+
+    def _with_title(self, tokens: range) -> range:
+        if TITLE_TEXT in self.kinds[tokens.start : tokens.stop]:
+            return tokens
+        before = reversed(range(tokens.start))
+        worded = (at for at in before if self.sizes[at] and not self.kinds[at].startswith("<"))
+        title = takewhile(lambda at: self.kinds[at] == TITLE_TEXT, worded)
+        return range(min(title, default=tokens.start), tokens.stop)
 
     def _close(self) -> _Element:
         element = self.stack.pop()
         self.open_names[element.name] -= 1
+        parent = self.stack[-1] if self.stack else _Element(block=_Element())
+        tokens = range(element.first, len(self.kinds))
+        if element.name in _SUBHEADINGS and not element.lines and self._opens_furniture(tokens):
+            parent.paused_by, element.furniture = element.name, _SURELY
+            for at in filter(self.texts.__getitem__, tokens):
+                self.kinds[at], self.texts[at] = FURNITURE_TEXT, ""
+            return element
         if element.claim and not element.furniture:
-            tokens = range(element.first, len(self.kinds))
             self.articles.append((element.claim, element.total, tokens))
         if element.words:
-            self.blocks.append((element.words, range(element.first, len(self.kinds))))
-        if self.stack:
-            self.stack[-1].total += element.total
-            if not element.lines or element.name == "p" or element.name in _GROUPING:
-                self.stack[-1].block.words += element.words
+            self.blocks.append(self._prose(parent, element, tokens))
+            if element.name == "p" or (element.lines and element.name != "header"):
+                parent.last_prose = self.blocks[-1]
+        # Below a title, a paragraph counts for the text even if it has a wrapper of its own.
+        is_paragraph = element.lines <= parent.has_title or element.name == "p"
+        if is_paragraph or element.name in _GROUPING:
+            parent.block.words += element.words
+        parent.total += element.total
+        parent.has_title |= element.has_title
         return element
 
+    def _opens_furniture(self, heading: range) -> bool:
+        """Whether a subheading after the page's title announces comments or other articles."""
+        text = "".join(filter(None, self.texts[heading.start : heading.stop]))
+        return self.has_title and bool(_FURNITURE_HEADING.fullmatch(text))
+
+    def _prose(self, parent: _Element, element: _Element, tokens: range) -> _Prose:
+        """The element, and the one before it if they share a class and furniture parts them."""
+        words, last = element.words, parent.last_prose
+        is_next = last and last.label and (last.label, last.total) == (element.label, parent.total)
+        if is_next and FURNITURE_TAG in self.kinds[last.tokens.stop : tokens.start]:
+            words, tokens = words + last.words, range(last.tokens.start, tokens.stop)
+        return _Prose(words, tokens, element.label, parent.total + element.total)
+
     def _add_tag(self, name: str, element: _Element) -> None:
         if element.furniture:
             kind = FURNITURE_TAG

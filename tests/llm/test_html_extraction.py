@@ -49,6 +49,19 @@ LAYOUTS = {
         <div class="comment-list"><p>{prose(900, 3)}</div></div>""",
     "all in a form": f"""<form><nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{"<p>".join(BLOCKS)}
         <form><label>Mail</label><button>Send</button></form></article>{NOISE}</form>""",
+    "teasers as articles": f"""{LINKS}<main><h1>{TITLE}</h1>{paragraphs(BLOCKS)}</main>
+        <div>{f'<article><h3><a href="/">More</a></h3><p>{NOISE}</article>' * 3}</div>""",
+    "comments as inner articles": f"""<article><article><h1>{TITLE}</h1>{paragraphs(BLOCKS)}
+        <section>{f"<article><b>Kim</b><p>{NOISE}</article>" * 3}</section></article></article>""",
+    "comments under a heading": f"""<main><h1>{TITLE}</h1>{paragraphs(BLOCKS[:1])}
+        <h3>Related posts</h3>{LINKS}<h4>{NOISE}</h4><h2>{BLOCKS[1]}</h2>{paragraphs(BLOCKS[2:])}
+        <div><h3><b>12</b> Comments</h3>{NOISE}<div><p>{prose(900, 3)}</div></div></main>""",
+    "title before the article": f"""{LINKS}<div><h1>{TITLE}</h1></div>
+        <article>{paragraphs(BLOCKS)}</article><div>{NOISE}</div>""",
+    "parted by an advert": f"""{LINKS}<div class="x"><h1>{TITLE}</h1>{paragraphs(BLOCKS[:2])}</div>
+        <div class="ad">{NOISE}</div><div class="x">{paragraphs(BLOCKS[2:])}</div>{LINKS}""",
+    "wrapped paragraphs": f"""{LINKS}<div><h1>{TITLE}</h1>
+        {paragraphs([paragraphs([block]) for block in BLOCKS], "div")}</div>{LINKS}""",
 }
 
 
@@ -125,6 +138,8 @@ def test_odd_pages(spark, counts):
         '<p title="a>b">one<script>"</p>"</script> <!-- <p>no --> two</b></div>': "one two",
         "<p>&#" + "9" * 5000 + ";": "\ufffd",
         "<div>" * 5000 + "deep": "deep",
+        "<h2>" * 5000 + "deep": "deep",
+        "<article><h1>Tax</h1><h2>Comments on it</h2><p>Few.": "Tax\nComments on it\nFew.",
         paragraphs(long): "\n".join(long),
     }
     assert extracted(spark, [*cases] * 2, counts) == [*cases.values()] * 2
