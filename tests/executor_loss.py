@@ -6,13 +6,14 @@ from contextlib import contextmanager
 
 @contextmanager
 def losing_shuffles(spark, every=1):
-    """Forget all shuffle output during one in ``every`` jobs. Yields the ids of the jobs so hit.
+    """Forget all shuffle output during one in ``every`` jobs.
 
-    No job is hit twice, since Spark gives up on a stage that fails several times in a row.
+    Yields a list that after the block holds the stages that had to run again. No job is hit twice,
+    since Spark gives up on a stage that fails several times in a row.
     """
     status = spark.sparkContext.statusTracker()
     outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    seen, hit, done = set(), [], threading.Event()
+    seen, retried, done = set(), [], threading.Event()
 
     def watch():
         while not done.wait(0.005):
@@ -20,12 +21,14 @@ def losing_shuffles(spark, every=1):
                 seen.add(job)
                 if len(seen) % every == 0:
                     outputs.removeOutputsOnExecutor("driver")
-                    hit.append(job)
 
     watcher = threading.Thread(target=watch)
     watcher.start()
     try:
-        yield hit
+        yield retried
     finally:
         done.set()
         watcher.join()
+    for job in filter(None, map(status.getJobInfo, seen)):
+        stages = filter(None, map(status.getStageInfo, job.stageIds))
+        retried.extend(stage.stageId for stage in stages if stage.currentAttemptId)
