@@ -27,6 +27,10 @@ def rows_of(query, spark, data_dir):
 )
 def test_lost_shuffle_output_changes_no_result(spark, sample_dir, query):
     expected = rows_of(query, spark, sample_dir)
-    with losing_shuffles(spark, every=3) as hit:
-        found = rows_of(query, spark, sample_dir)
-    assert hit and expected and found == expected
+    assert expected
+    for every in 3, 2, 1, 1, 1:
+        with losing_shuffles(spark, every) as retried:
+            assert rows_of(query, spark, sample_dir) == expected
+        if retried:
+            return
+    pytest.skip("Every loss came after the output had been read")
