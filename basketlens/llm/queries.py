@@ -16,7 +16,7 @@ from basketlens.llm.language_id import fit_languages, predict_languages
 from basketlens.llm.mixing import mix_sources
 from basketlens.llm.near_duplicates import find_near_duplicates
 from basketlens.llm.neighbours import build_index, search_index
-from basketlens.llm.secret_scan import BASE_RULES, find_secrets
+from basketlens.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from basketlens.llm.substring_dedup import remove_repeated_passages
 from basketlens.llm.suffix_dedup import remove_repeated_bytes
 from basketlens.sources.tables import table_path
@@ -54,7 +54,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the base kinds of secret, and the spans of all."""
+    """Per document, the counts and a digest of the base kinds of secret, and the spans of all.
+
+    A base span is a whole match, so that of an assignment begins at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -64,7 +67,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(load(spark, data_dir)).select(
+    rules = [*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(load(spark, data_dir), rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

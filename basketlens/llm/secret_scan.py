@@ -25,13 +25,15 @@ from basketlens.llm.kernels.trigrams import TrigramIndex, trigram_query
 class Rule(NamedTuple):
     """The secret is ``group`` of each leftmost, non-overlapping match, if it is long enough.
 
-    Patterns are Python's, in ASCII mode.
+    Its span is that of the group, or with ``whole_match`` that of the match around it. Patterns
+    are Python's, in ASCII mode.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -120,7 +122,8 @@ def _scanner(rules: Sequence[Rule]) -> Callable[[pa.Array], list[list[_Span]]]:
                 for match in expression.finditer(text):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        found[row].append((rule.kind, start, end))
+                        span = match.span() if rule.whole_match else (start, end)
+                        found[row].append((rule.kind, *span))
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
     return scan

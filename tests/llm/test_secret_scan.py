@@ -43,7 +43,7 @@ def candidates(pattern, texts):
 
 def full_scan(text):
     spans = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if rule.kind == "assign" else rule.group))
         for rule in RULES
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -103,3 +103,11 @@ def test_the_query_equals_a_full_scan(spark, larger_sample_dir):
     for doc_id, *figures in found:
         listed = ",".join("{}:{}:{}".format(*span) for span in spans[doc_id])
         assert figures == [*map(listed.count, ("assign", "access", "hex")), sha256(listed), listed]
+
+
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    docs = documents(spark, [f'🌿 Token = "{HEX}" password=short'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43"
+    found = queries.secret_scan(spark, str(tmp_path)).first()
+    assert found[1:] == (1, 0, 1, sha256(listed), listed)
