@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from basketlens.jobs.incremental import ledger_lines
 from basketlens.models import line_models
 from basketlens.models.classifiers import CLASSIFIERS, ScoreClassifier, fit_forest
 from basketlens.models.evaluation import classification_metrics
+from basketlens.models.forest import Forest
 from basketlens.models.scaling import scale_over_lines
 from basketlens.operators.joins import join_lookup, lookup_for_batch
 from basketlens.operators.sampling import is_drawn, sample_rows
@@ -35,6 +35,8 @@ CASE_COLUMNS = (
     "rfm_score",
 )
 
+_FOREST_TABLES = ("bins", "trees")
+
 Figures = dict[str, float | None]
 
 _log = logging.getLogger(__name__)
@@ -101,12 +103,13 @@ def write_predictions(lines: DataFrame, output_path: str, model: str) -> Store:
 def save_score_forest(spark: SparkSession, input_path: str, output_path: str) -> Store:
     """Train the random forest on all scored lines, and save it for :func:`predict_new_lines`.
 
-    ``input_path`` is the output folder of the scoring job. Table: ``labels`` with the score of each
-    of the forest's labels. The forest lies in the folder ``forest``, in MLlib's format.
+    ``input_path`` is the output folder of the scoring job. Tables: ``labels`` with the score of
+    each of the forest's labels, and its ``bins`` and ``trees``.
     """
     return write_score_forest(Store(spark, input_path).latest("scored_lines"), output_path)
 
 
+@scratch_scope()
 def write_score_forest(lines: DataFrame, output_path: str) -> Store:
     """:func:`save_score_forest` for scored lines that are at hand as a DataFrame."""
     spark, forest = lines.sparkSession, fit_forest(lines)
@@ -115,7 +118,8 @@ def write_score_forest(lines: DataFrame, output_path: str) -> Store:
     with store.commit() as commit:
         commit.write("labels", literal_table(spark, labels, "label int, rfm_score string"))
         if forest.model:
-            forest.model.save(commit.path("forest"))
+            for table, rows in zip(_FOREST_TABLES, forest.model.to_tables(spark)):
+                commit.write(table, rows)
     return store
 
 
@@ -125,7 +129,7 @@ def load_score_forest(store: Store) -> ScoreClassifier:
     scores = [row.rfm_score for row in sorted(store.read("labels", [saved]).collect())]
     if len(scores) < 2:
         return ScoreClassifier(scores)
-    return ScoreClassifier(scores, RandomForestClassificationModel.load(saved.path("forest")))
+    return ScoreClassifier(scores, Forest.from_tables(*map(store.latest, _FOREST_TABLES)))
 
 
 @scratch_scope()

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.geometry import nearest_index, squared_distances
+from basketlens.models.binning import count_cells, quantile_edges
+from basketlens.models.forest import Forest, grow_forest
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
 from basketlens.sources.scratch import materialize
@@ -47,6 +49,8 @@ class ScoreClassifier:
         if self.model is None:
             only = F.lit(self.scores[0] if self.scores else None).cast("string")
             return lines.withColumn("predicted_score", only)
+        if isinstance(self.model, Forest):
+            return lines.select("*", _score_of(self.model.label(), self.scores))
         settings = {self.model.getParam(name): value for name, value in _NO_SCORES.items()}
         predicted = self.model.transform(_with_vector(lines), settings)
         return predicted.select(*lines.columns, _score_of(F.col("prediction"), self.scores))
@@ -70,7 +74,7 @@ def label_index(counted: DataFrame) -> DataFrame:
 def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> ScoreClassifier:
     """Multinomial logistic regression with intercepts and no penalty."""
     cases = _weighted_cases(lines)
-    scores = _scores(cases)
+    scores = list(_class_sizes(cases))
     if len(scores) < 2:
         return ScoreClassifier(scores)
     estimator = LogisticRegression(
@@ -86,18 +90,14 @@ def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> ScoreClassifier
 def fit_forest(
     lines: DataFrame, trees: int = 100, depth: int = 5, seed: int = SEED
 ) -> ScoreClassifier:
-    """A random forest, split by Gini impurity. Each tree draws its own sample of the lines.
-
-    The lines are read several times, so they should be a written table.
-    """
-    cases = lines.select(*FEATURES, "rfm_score")
-    scores = _scores(cases.withColumn("lines", F.lit(1)))
+    """A random forest, split by Gini impurity. Each tree draws its own sample of the lines."""
+    edges = quantile_edges(lines, FEATURES)
+    cells = count_cells(lines, edges, "rfm_score")
+    scores = list(_class_sizes(cells))
     if len(scores) < 2:
         return ScoreClassifier(scores)
-    estimator = RandomForestClassifier(numTrees=trees, maxDepth=depth, impurity="gini", seed=seed)
-    # A seed gives the same trees only if the rows come in the same order.
-    ordered = cases.sortWithinPartitions(cases.columns)
-    return ScoreClassifier(scores, estimator.fit(_with_label(_with_vector(ordered), scores)))
+    forest = grow_forest(_with_label(cells, scores), edges, len(scores), trees, depth, seed)
+    return ScoreClassifier(scores, forest)
 
 
 def fit_boosted_trees(
@@ -115,7 +115,7 @@ def fit_boosted_trees(
     training error by less than the share ``min_gain``; with ``None`` it makes all iterations.
     """
     cases = _weighted_cases(lines)
-    scores = _scores(cases)
+    scores = list(_class_sizes(cases))
     if len(scores) < 2:
         return ScoreClassifier(scores)
     training, early_stop = _with_vector(cases), {}
@@ -171,10 +171,10 @@ def _weighted_cases(lines: DataFrame) -> DataFrame:
     return materialize(lines.groupBy(*FEATURES, "rfm_score").agg(F.count("*").alias("lines")))
 
 
-def _scores(cases: DataFrame) -> list[str]:
-    """The scores that occur, in label order."""
-    labels = label_index(cases).select("label", "rfm_score")
-    return [score for _, score in sorted(labels.collect())]
+def _class_sizes(cases: DataFrame) -> dict[str, int]:
+    """The scores that occur, in label order, with their numbers of lines."""
+    labels = label_index(cases).select("label", "rfm_score", "lines")
+    return {score: lines for _, score, lines in sorted(labels.collect())}
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

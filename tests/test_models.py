@@ -10,6 +10,7 @@ from basketlens.functions.columns import with_doubles
 from basketlens.jobs import modelling
 from basketlens.jobs.scoring import score_lines
 from basketlens.models import line_models
+from basketlens.models.binning import count_cells, quantile_edges
 from basketlens.models.classifiers import CLASSIFIERS, FEATURES, fit_boosted_trees, fit_forest
 from basketlens.models.evaluation import classification_metrics
 from basketlens.models.scaling import scale_over_lines
@@ -288,3 +289,25 @@ def test_a_single_class_is_always_predicted(spark, fit):
     cases = frame(spark, **{name: [1.0, 2.0] for name in FEATURES}, rfm_score=["111", "111"])
     assert [row.predicted_score for row in fit(cases)(cases).collect()] == ["111", "111"]
     assert fit(cases.limit(0))(cases.limit(0)).isEmpty()
+
+
+def by_price(spark, size=6400):
+    """Lines that all differ in their price, which decides their score."""
+    constant = dict.fromkeys(FEATURES, [1.0] * size)
+    scores = np.where(np.arange(size) < size // 4, "111", "444")
+    return frame(spark, **constant | {"total_price": np.arange(size) + 1.0}, rfm_score=scores)
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_cells_count_every_line_between_exact_quantiles(spark):
+    edges = quantile_edges(by_price(spark), FEATURES)
+    assert edges == dict.fromkeys(FEATURES, []) | {"total_price": list(range(200, 6400, 200))}
+    cells = count_cells(by_price(spark), edges, "rfm_score")
+    assert sorted(cells.select("total_price", "lines").collect()) == [(n, 200) for n in range(32)]
+
+
+def test_each_tree_draws_single_lines_and_not_whole_cells(spark):
+    lines = by_price(spark).drop("total_price").selectExpr("*", "1D AS total_price")
+    shares = fit_forest(lines).model.shares[:, 0, 0]
+    assert shares.mean() == pytest.approx(0.75, abs=0.002)
+    assert shares.std() == pytest.approx((0.75 * 0.25 / 6400) ** 0.5, rel=0.25)
