@@ -10,11 +10,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    ProbabilisticClassificationModel,
-    RandomForestClassifier,
-)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +18,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.geometry import nearest_index, squared_distances
 from basketlens.models.binning import count_cells, quantile_edges
 from basketlens.models.forest import Forest, grow_forest
+from basketlens.models.logistic import LinearModel, fit_softmax
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
 from basketlens.sources.scratch import materialize
@@ -33,27 +29,20 @@ SEED = 42
 LINE_FEATURES = ("total_price", "quantity")
 FEATURES = (*METRICS, *LINE_FEATURES)
 
-# MLlib would run the model once more for each of these columns.
-_NO_SCORES = {"rawPredictionCol": "", "probabilityCol": ""}
-
 
 @dataclass(frozen=True)
 class ScoreClassifier:
-    """An MLlib ``model`` of labels, and the score of each label. One score needs no model."""
+    """A ``model`` of labels, and the score of each label. One score needs no model."""
 
     scores: Sequence[str]
-    model: ProbabilisticClassificationModel | None = None
+    model: Forest | LinearModel | None = None
 
     def __call__(self, lines: DataFrame) -> DataFrame:
         """Add ``predicted_score``, which is null if there was nothing to train on."""
         if self.model is None:
             only = F.lit(self.scores[0] if self.scores else None).cast("string")
             return lines.withColumn("predicted_score", only)
-        if isinstance(self.model, Forest):
-            return lines.select("*", _score_of(self.model.label(), self.scores))
-        settings = {self.model.getParam(name): value for name, value in _NO_SCORES.items()}
-        predicted = self.model.transform(_with_vector(lines), settings)
-        return predicted.select(*lines.columns, _score_of(F.col("prediction"), self.scores))
+        return lines.select("*", _score_of(self.model.label(), self.scores))
 
 
 def label_index(counted: DataFrame) -> DataFrame:
@@ -73,18 +62,12 @@ def label_index(counted: DataFrame) -> DataFrame:
 
 def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> ScoreClassifier:
     """Multinomial logistic regression with intercepts and no penalty."""
-    cases = _weighted_cases(lines)
-    scores = list(_class_sizes(cases))
+    sizes = _class_sizes(lines.withColumn("lines", F.lit(1)))
+    scores = list(sizes)
     if len(scores) < 2:
         return ScoreClassifier(scores)
-    estimator = LogisticRegression(
-        family="multinomial",
-        weightCol="lines",
-        maxIter=max_iterations,
-        # A block's margins have one column per class; small blocks keep them in the CPU cache.
-        maxBlockSizeInMB=0.03,
-    )
-    return ScoreClassifier(scores, estimator.fit(_with_label(_with_vector(cases), scores)))
+    cases = _with_label(lines, scores)
+    return ScoreClassifier(scores, fit_softmax(cases, FEATURES, [*sizes.values()], max_iterations))
 
 
 def fit_forest(

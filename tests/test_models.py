@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import ClusteringEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 
@@ -311,3 +312,17 @@ def test_each_tree_draws_single_lines_and_not_whole_cells(spark):
     shares = fit_forest(lines).model.shares[:, 0, 0]
     assert shares.mean() == pytest.approx(0.75, abs=0.002)
     assert shares.std() == pytest.approx((0.75 * 0.25 / 6400) ** 0.5, rel=0.25)
+
+
+def test_logistic_regression_on_blocks_finds_the_optimum_of_mllib(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(3000, 5))
+    classes = (points @ random.normal(size=(5, 3)) + random.gumbel(size=(3000, 3))).argmax(axis=1)
+    features = dict(zip(FEATURES, (points * [1, 10, 1e4, 0.1, 1] + [0, 5, 1e5, 30, 0]).T))
+    cases = frame(spark, **features, rfm_score=classes.astype(str), label=classes)
+    fitted = CLASSIFIERS["logistic_regression"](cases)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
+    expected = LogisticRegression(family="multinomial").fit(vectors)
+    slopes = expected.coefficientMatrix.toArray()[[*map(int, fitted.scores)]]
+    assert np.allclose((fitted.model.weights[:, :-1] - slopes) / abs(slopes).max(0), 0, atol=0.005)
+    assert expected.transform(fitted(vectors)).where("prediction <> predicted_score").count() <= 3
