@@ -1,27 +1,29 @@
-"""Three MLlib models that predict a line's ``rfm_score`` from five of its numbers.
+"""Three models that predict a line's ``rfm_score`` from five of its numbers.
 
-Every line takes part in training with its exact features; trees bin each of them by 32 quantiles.
-Each ``fit_*`` returns a function that adds ``predicted_score`` to any lines.
+Every line takes part in training; trees bin each feature by 32 quantiles. The lines are read
+several times, so they should be a written table. Each ``fit_*`` returns a function that adds
+``predicted_score`` to any lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.geometry import nearest_index, squared_distances
-from basketlens.models.binning import count_cells, quantile_edges
+from basketlens.models.binning import BINS, Edges, bin_numbers, count_cells, quantile_edges
 from basketlens.models.forest import Forest, grow_forest
 from basketlens.models.logistic import LinearModel, fit_softmax
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
-from basketlens.sources.scratch import materialize
+from basketlens.sizing import spread_if_small
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -97,11 +99,12 @@ def fit_boosted_trees(
     is three ordered digits, so three suffice. Each ends early once a further tree lowers its
     training error by less than the share ``min_gain``; with ``None`` it makes all iterations.
     """
-    cases = _weighted_cases(lines)
-    scores = list(_class_sizes(cases))
+    edges = quantile_edges(lines, FEATURES)
+    cells = count_cells(lines, edges, "rfm_score")
+    scores = list(_class_sizes(cells))
     if len(scores) < 2:
         return ScoreClassifier(scores)
-    training, early_stop = _with_vector(cases), {}
+    training, early_stop = _with_vector(spread_if_small(cells, *FEATURES), map(F.col, FEATURES)), {}
     if min_gain is not None:
         # MLlib watches the error only on rows it does not train on, so every case comes twice.
         training = training.withColumn("measures_error", F.expr("explode(array(false, true))"))
@@ -111,6 +114,7 @@ def fit_boosted_trees(
         estimator = GBTRegressor(
             maxIter=max_iterations,
             maxDepth=depth,
+            maxBins=BINS + 1,
             stepSize=learning_rate,
             seed=seed,
             weightCol="lines",
@@ -121,7 +125,7 @@ def fit_boosted_trees(
         return estimator.fit(training.withColumn("label", digit))
 
     fits = [partial(fit_digit, place) for place in range(len(scores[0]))]
-    return DigitEnsembles(scores, concurrently(lines.sparkSession, *fits))
+    return DigitEnsembles(scores, concurrently(lines.sparkSession, *fits), edges)
 
 
 @dataclass(frozen=True)
@@ -130,16 +134,23 @@ class DigitEnsembles:
 
     scores: Sequence[str]
     models: Sequence[GBTRegressionModel]
+    edges: Edges
 
     def __call__(self, lines: DataFrame) -> DataFrame:
         """Add ``predicted_score``."""
-        estimated = _with_vector(lines)
+        estimated = _with_vector(lines, bin_numbers(self.edges))
         for model in self.models:
             estimated = model.transform(estimated)
         digits = [model.getPredictionCol() for model in self.models]
-        gaps = squared_distances(digits, [tuple(map(float, score)) for score in self.scores])
-        nearest = _score_of(F.expr(nearest_index("gaps")), self.scores)
-        return estimated.withColumn("gaps", F.expr(gaps)).select(*lines.columns, nearest)
+        known = np.array([list(score) for score in self.scores], float).T
+
+        def nearest(*estimates):
+            gaps = [each.to_numpy()[:, None] - digit for each, digit in zip(estimates, known)]
+            return pa.array(sum(gap * gap for gap in gaps).argmin(axis=1), pa.int32())
+
+        # As one SQL expression, the distances to 64 scores are too long for the JVM to compile.
+        label = F.arrow_udf(nearest, "int")(*digits)
+        return estimated.select(*lines.columns, _score_of(label, self.scores))
 
 
 CLASSIFIERS: dict[str, Callable[[DataFrame], Predictor]] = {
@@ -149,19 +160,15 @@ CLASSIFIERS: dict[str, Callable[[DataFrame], Predictor]] = {
 }
 
 
-def _weighted_cases(lines: DataFrame) -> DataFrame:
-    """Lines that are equal in all features and the score, merged; a loss sums to the same."""
-    return materialize(lines.groupBy(*FEATURES, "rfm_score").agg(F.count("*").alias("lines")))
-
-
 def _class_sizes(cases: DataFrame) -> dict[str, int]:
     """The scores that occur, in label order, with their numbers of lines."""
     labels = label_index(cases).select("label", "rfm_score", "lines")
     return {score: lines for _, score, lines in sorted(labels.collect())}
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+def _with_vector(rows: DataFrame, bins: Iterable[Column]) -> DataFrame:
+    # MLlib only estimates whether a feature is ever 0, so bins count from 1 and 0 gets a spare one.
+    return rows.withColumn("features", array_to_vector(F.array([number + 1.0 for number in bins])))
 
 
 def _listed(scores: Sequence[str]) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import ClusteringEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
 from basketlens.functions.columns import with_doubles
 from basketlens.jobs import modelling
@@ -326,3 +327,16 @@ def test_logistic_regression_on_blocks_finds_the_optimum_of_mllib(spark):
     slopes = expected.coefficientMatrix.toArray()[[*map(int, fitted.scores)]]
     assert np.allclose((fitted.model.weights[:, :-1] - slopes) / abs(slopes).max(0), 0, atol=0.005)
     assert expected.transform(fitted(vectors)).where("prediction <> predicted_score").count() <= 3
+
+
+def test_boosting_visits_cells_that_weigh_as_much_as_all_lines(spark, monkeypatch):
+    fit, seen = GBTRegressor.fit, []
+
+    def recording(estimator, cases):
+        seen.append(cases.where("NOT measures_error").selectExpr("count(*)", "sum(lines)").first())
+        return fit(estimator, cases)
+
+    monkeypatch.setattr(GBTRegressor, "fit", recording)
+    lines = by_price(spark)
+    assert fit_boosted_trees(lines)(lines).where("predicted_score <> rfm_score").isEmpty()
+    assert seen == [(32, 6400)] * 3
