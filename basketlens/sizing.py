@@ -2,8 +2,20 @@
 
 from __future__ import annotations
 
+import math
+import uuid
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.session import default_setting
+
+# So much Parquet holds about a million invoice lines, which take 200 MB in a hash table.
+LINE_SPLIT_BYTES = 16 << 20
+
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, which for a written table comes from its files."""
@@ -41,3 +53,54 @@ def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     if size_in_bytes(rows) < cores * split_size(spark):
         return rows.repartition(cores, *key)
     return rows
+
+
+def read_in_fixed_splits(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], split_bytes: int
+) -> DataFrame:
+    """What ``read`` gives, in splits of at most ``split_bytes`` that are the same in every scan.
+
+    Spark cuts files by the settings of the session that opened them. So a copy of the session
+    opens them and hands them over as a view, and the caller's settings stay as they are.
+    """
+    reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    reader.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    if reader.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        reader.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    view = f"basketlens_{uuid.uuid4().hex}"
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def read_in_small_splits(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The Parquet rows that ``read`` gives, in splits of at most ``LINE_SPLIT_BYTES``.
+
+    A task that drops repeats holds all distinct rows of its split, at over ten times their size.
+    """
+    rows = read(spark)
+    if split_size(spark) <= LINE_SPLIT_BYTES or size_in_bytes(rows) <= LINE_SPLIT_BYTES:
+        return rows
+    return read_in_fixed_splits(spark, read, LINE_SPLIT_BYTES)
+
+
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager:
+    """A block in which shuffles have at least a partition per small split that ``rows`` reads.
+
+    Adaptive execution merges those that prove small. A session's own initial number holds.
+    """
+    spark, sources = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(
+        source.computeStats().sizeInBytes()
+        for source in map(sources.apply, range(sources.size()))
+        if source.nodeName() == "LogicalRelation"
+    )
+    wanted = math.ceil(size / LINE_SPLIT_BYTES)
+    # A source of unknown size claims more partitions than a shuffle can have.
+    if shuffle_partitions(spark) < wanted < 1 << 24:
+        return default_setting(spark, _FIRST_PARTITIONS, str(wanted))
+    return nullcontext()

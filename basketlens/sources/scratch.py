@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.session import default_setting
+from basketlens.sizing import read_in_small_splits, shuffles_sized_for
 from basketlens.sources.files import TemporaryFolder
 
 _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -97,14 +98,17 @@ def materialize_parts(
 def _write(
     rows: DataFrame, options: Mapping[str, str] | None, partition_by: list[str]
 ) -> TemporaryFolder:
-    folder = _new_folder(rows.sparkSession)
-    with default_setting(rows.sparkSession, _REMOVE_SHUFFLE_FILES, "true"):
+    spark = rows.sparkSession
+    folder = _new_folder(spark)
+    with default_setting(spark, _REMOVE_SHUFFLE_FILES, "true"), shuffles_sized_for(rows):
         rows.write.options(**options or {}).parquet(folder.path, "append", partition_by)
     return folder
 
 
 def _read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    table = read_in_small_splits(
+        rows.sparkSession, lambda session: session.read.schema(rows.schema).parquet(folder.path)
+    )
     _table_folders[table] = folder
     return table
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketlens.sizing import shuffles_sized_for
 from basketlens.sources import files
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
@@ -60,7 +61,8 @@ class Commit:
     ) -> DataFrame:
         """Write ``rows`` as this run's part of ``table`` and return them as written."""
         writer = rows.write.format(file_format).partitionBy(*partition_by)
-        writer.save(self.path(table), **_FORMAT_OPTIONS[file_format])
+        with shuffles_sized_for(rows):
+            writer.save(self.path(table), **_FORMAT_OPTIONS[file_format])
         self.tables[table] = {
             "format": file_format,
             "schema": rows.schema.jsonValue(),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.schema import TABLE_SCHEMAS
+from basketlens.sizing import read_in_small_splits
 from basketlens.sources import files
 
 
@@ -20,7 +21,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at ``path``, with the schema of table ``name``."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    schema = TABLE_SCHEMAS[name]
+    return read_in_small_splits(spark, lambda session: session.read.schema(schema).parquet(path))
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import quoted
 from basketlens.functions.dates import in_iso_form
 from basketlens.schema import DERIVED_COLUMNS, FAULT_COLUMNS, HEADER_COLUMNS, REPORTING_HEADERS
+from basketlens.sizing import read_in_small_splits
 from basketlens.sources.csv_records import CSV_DIALECT, CsvFiles
 from basketlens.sources.store import Commit
 
@@ -88,8 +90,11 @@ class TransactionSource:
         values are null, or else ``bad_number``. Such a row has its ``record_file`` and its raw
         ``record_text``. In other rows all three are null.
         """
-        read = self._parquet_rows if self.file_format == "parquet" else self._csv_rows
-        return with_iso_dates(_with_standard_types(read(spark, required)), self.date_formats)
+        if self.file_format == "parquet":
+            rows = read_in_small_splits(spark, partial(self._parquet_rows, required=required))
+        else:
+            rows = self._csv_rows(spark, required)
+        return with_iso_dates(_with_standard_types(rows), self.date_formats)
 
     def _parquet_rows(self, spark: SparkSession, required: Sequence[str]) -> DataFrame:
         rows = spark.read.parquet(self.path)
