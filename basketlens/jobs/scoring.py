@@ -15,13 +15,14 @@ from basketlens.operators.cleaning import (
     scoring_lines,
     screen_rows,
     valid_lines,
+    write_screened_rows,
 )
 from basketlens.operators.customers import attach_scores, score_customers
 from basketlens.operators.history import monthly_snapshots
 from basketlens.operators.quality import rejected_rows
 from basketlens.parallel import concurrently
 from basketlens.schema import SCORE_COLUMNS, SCORING_HEADERS
-from basketlens.sources.scratch import materialize, scratch_scope
+from basketlens.sources.scratch import scratch_scope
 from basketlens.sources.store import Store
 from basketlens.sources.transactions import TransactionSource, set_aside_faults
 
@@ -33,7 +34,7 @@ def score_lines(spark: SparkSession, source: TransactionSource, output_path: str
     Tables: ``scored_lines``, and ``quarantine`` with the rows that fail a test, such as those
     with an unreadable date. A record that could not be read is there with its file and raw text.
     """
-    screened = materialize(screen_rows(source.read_with_faults(spark, SCORING_HEADERS)))
+    screened = write_screened_rows(source.read_with_faults(spark, SCORING_HEADERS))
     lines = scoring_lines(accepted_lines(screened))
     store = Store(spark, output_path)
     with store.commit() as commit:

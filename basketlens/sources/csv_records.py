@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import with_costly_column
+from basketlens.sizing import read_in_fixed_splits, split_size
 from basketlens.sources.scratch import materialize
 
 # Inner quotes are doubled, and white space around a value belongs to it.
@@ -22,6 +23,9 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 # Quotes that stay open for more lines than this are taken for stray ones.
 MAX_RECORD_LINES = 10_000
 
+# The numbers of up to so many lines of multi-line records are broadcast; beyond it, all are joined.
+_BROADCAST_LINES = 1_000_000
+
 # A quote opens a value only at its start, so 12" PLATE needs none.
 _INSIDE_QUOTES = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?>{_INSIDE_QUOTES}"|(?!")[^,\n]*+)'
@@ -35,9 +39,11 @@ class CsvFiles:
     """
 
     def __init__(self, spark: SparkSession, path: str, multi_line: bool = True):
-        self._lines = spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
-        )
+        def read(session: SparkSession) -> DataFrame:
+            place = "_metadata.file_path AS file", "_metadata.file_block_start AS split"
+            return session.read.text(path, lineSep="\n").selectExpr(*place, "value AS line")
+
+        self._lines = read_in_fixed_splits(spark, read, split_size(spark))
         files = _describe_files(self._lines, multi_line)
         self._header_lines = sorted({file.header for file in files})
         self._multi_line_files = [file.file for file in files if file.has_open_line]
@@ -115,34 +121,51 @@ def _join_lines(lines: DataFrame, width: int) -> DataFrame:
     Lines that would not make a record of ``width`` fields stay as they are, so a stray quote spoils
     only its own line. Just the lines with an odd number of quotes are sorted by file.
     """
-    lines = _numbered(lines)
-    members = _spans(lines).selectExpr("file", "first", "explode(sequence(first, last)) AS n")
-    members = materialize(members)
+    # Every scan has the same splits, so it gives a line the same serial.
+    lines = lines.withColumn("serial", F.monotonically_increasing_id())
+    members = materialize(_members(lines))
+    if members.count() <= _BROADCAST_LINES:
+        members = F.broadcast(members)
     gathered = (
-        lines.join(members, ["file", "n"])
+        lines.join(members, "serial")
         .groupBy("file", "first")
         .agg(F.sort_array(F.collect_list(F.struct("n", "line")))["line"].alias("lines"))
     )
     whole = F.array_join("lines", "\n")
     is_record = _has_fields(_without_cr(whole), width)
     records = F.when(is_record, F.array(whole)).otherwise(F.col("lines"))
-    others = lines.join(members, ["file", "n"], "left_anti").select("file", "line")
+    others = lines.join(members, "serial", "left_anti").select("file", "line")
     return others.union(gathered.select("file", F.explode(records)))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``n``, a line's number in its file. Lines are written, so that the numbers stay fixed."""
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+def _members(lines: DataFrame) -> DataFrame:
+    """The lines within open quotes: ``serial``, number ``n`` in the file, and the ``first`` one."""
+    line, split = F.col("line"), ["file", "split"]
+    odd = F.when(_has_odd_quotes(line), F.col("serial")).alias("odd")
+    tallies = materialize(
+        lines.groupBy(*split, odd, _opens_quotes(line).alias("can_open")).agg(
+            F.count("*").alias("size"), F.max("serial").alias("end")
+        )
+    )
     up_to_split = F.sum("size").over(Window.partitionBy("file").orderBy("split"))
-    shifts = materialize(
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-        .select("file", "split", (up_to_split - F.col("last")).alias("shift"))
+    splits = materialize(
+        tallies.groupBy(split)
+        .agg(F.sum("size").alias("size"), F.max("end").alias("end"))
+        .withColumn("shift", up_to_split - F.col("end"))
+    )
+    odd_lines = tallies.where("odd IS NOT NULL").join(splits.select(*split, "shift"), split)
+    spans = _spans(odd_lines.selectExpr("file", "odd + shift AS n", "can_open"))
+    members = spans.selectExpr("file", "first", "explode(sequence(first, last)) AS n")
+    starts = splits.selectExpr("file", "end + shift - size + 1 AS n", "shift")
+    own_shift = F.last("shift", True).over(Window.partitionBy("file").orderBy("n", "first"))
+    return (
+        members.unionByName(starts, allowMissingColumns=True)
+        .select((F.col("n") - own_shift).alias("serial"), "n", "first")
+        .where("first IS NOT NULL")
     )
-    return lines.join(shifts, ["file", "split"]).selectExpr("file", "serial + shift AS n", "line")
 
 
-def _spans(lines: DataFrame) -> DataFrame:
+def _spans(odd_lines: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` line of each stretch over which a quote stays open.
 
     A line with an odd number of quotes closes an open quote, and otherwise opens one if it can. So
@@ -152,9 +175,7 @@ def _spans(lines: DataFrame) -> DataFrame:
     place = F.row_number().over(in_file)
     last_that_cannot = F.max(F.when(~F.col("can_open"), F.col("place")).otherwise(0)).over(in_file)
     return (
-        lines.where(_has_odd_quotes(F.col("line")))
-        .select("file", "n", _opens_quotes(F.col("line")).alias("can_open"))
-        .withColumns({"place": place, "last": F.lead("n").over(in_file)})
+        odd_lines.withColumns({"place": place, "last": F.lead("n").over(in_file)})
         .withColumn("opens", (F.col("place") - last_that_cannot) % 2 == 1)
         .where(f"opens AND last - n < {MAX_RECORD_LINES}")
         .selectExpr("file", "n AS first", "last")

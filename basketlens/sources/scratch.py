@@ -20,6 +20,9 @@ from basketlens.session import default_setting
 from basketlens.sizing import read_in_small_splits, shuffles_sized_for
 from basketlens.sources.files import TemporaryFolder
 
+# Parquet options for tables that hold all lines.
+COMPACT = {"compression": "zstd"}
+
 _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scope_folders")

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from basketlens.sizing import shuffles_sized_for
 from basketlens.sources import files
 
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
+_FORMAT_OPTIONS = {"parquet": {"compression": "zstd"}, "csv": {"header": True}}
 
 # What the log says before its first entry: the ``heads`` are each table's newest entry, and all
 # commits up to the ``highest`` are done, but for the ``unfinished`` ones.

@@ -187,7 +187,8 @@ def require_columns(columns: Sequence[str], required: Sequence[str]) -> None:
         raise MissingColumnsError(missing)
 
 
-def write_transactions(rows: DataFrame, path: str) -> None:
+def write_transactions(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write raw transactions as CSV files with the usual header. ``path`` must be new."""
     headers = {column: header for header, column in HEADER_COLUMNS.items()}
-    rows.withColumnsRenamed(headers).write.csv(path, header=True, **CSV_DIALECT)
+    writer = rows.withColumnsRenamed(headers).write
+    writer.csv(path, header=True, compression=compression, **CSV_DIALECT)

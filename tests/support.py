@@ -80,6 +80,19 @@ def session_settings(spark, settings):
             spark.conf.unset(name)
 
 
+def shuffled_bytes(spark, action):
+    """The bytes that the jobs of ``action`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
