@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.functions.columns import with_doubles
 from basketlens.operators import sales
-from basketlens.operators.cleaning import accepted_lines, failed_rows, screen_rows, valid_lines
+from basketlens.operators.cleaning import (
+    accepted_lines,
+    failed_rows,
+    valid_lines,
+    write_screened_rows,
+)
 from basketlens.operators.customers import reporting_rfm
 from basketlens.operators.reporting import Preparation, reporting_lines
 from basketlens.operators.statistics import summary_statistics
 from basketlens.parallel import concurrently
-from basketlens.sources.scratch import materialize, scratch_scope
+from basketlens.sources.scratch import scratch_scope
 from basketlens.sources.store import Store
 from basketlens.sources.transactions import TransactionSource, set_aside_faults
 
@@ -23,7 +28,7 @@ def prepare_lines(spark: SparkSession, source: TransactionSource, output_path: s
     Tables: ``prepared_lines``, ``customers`` with the reporting metrics, and ``quarantine`` with
     the rows that fail a test, such as those with an unreadable date, or that could not be read.
     """
-    screened = materialize(screen_rows(source.read_with_faults(spark)))
+    screened = write_screened_rows(source.read_with_faults(spark))
     lines = reporting_lines(accepted_lines(screened))
     store = Store(spark, output_path)
     with store.commit() as commit:

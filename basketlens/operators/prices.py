@@ -14,6 +14,8 @@ from basketlens.functions.columns import group_columns
 from basketlens.functions.money import exact_price
 from basketlens.operators.joins import join_lookup
 from basketlens.operators.percentiles import grouped_percentiles
+from basketlens.sizing import fits_broadcast
+from basketlens.sources.scratch import materialize
 
 SLIP_FACTOR = 100
 
@@ -61,6 +63,19 @@ def with_price_check(lines: DataFrame, medians: DataFrame, by: str | None = None
     )
 
 
+def medians_for_repairs(prices: DataFrame, medians: DataFrame, by: str | None = None) -> DataFrame:
+    """A written table that repairs the lines behind :func:`price_counts` just as ``medians`` does.
+
+    Few products have a price to repair. Where only their medians fit the broadcast limit, the
+    others are left out, so that the lines need no shuffle by product.
+    """
+    if fits_broadcast(medians):
+        return medians
+    slipped = with_price_check(prices.drop("lines"), medians, by).where("action IS NOT NULL")
+    needed = materialize(medians.join(slipped.select(_product(by)), _product(by), "left_semi"))
+    return needed if fits_broadcast(needed) else medians
+
+
 def price_repairs(lines: DataFrame, medians: DataFrame) -> DataFrame:
     """The lines whose price needs repair, with the ``repaired_total`` they would then have."""
     return (

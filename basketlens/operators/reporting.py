@@ -18,11 +18,16 @@ from basketlens.operators.cleaning import clean_text, has_marker, with_calendar
 from basketlens.operators.customers import reporting_rfm, spend_tiers
 from basketlens.operators.joins import join_lookup
 from basketlens.operators.outliers import drop_outliers
-from basketlens.operators.prices import median_prices, price_counts, repair_prices
+from basketlens.operators.prices import (
+    median_prices,
+    medians_for_repairs,
+    price_counts,
+    repair_prices,
+)
 from basketlens.operators.ranking import top_rows
 from basketlens.operators.sales import PREVIEW_LINES, first_lines
 from basketlens.parallel import concurrently
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import COMPACT, materialize
 
 
 def candidate_lines(valid: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def reporting_lines(
     if columns is not None:
         needed = dict.fromkeys([*group_columns(by), *columns, "total_price", "keyword"])
         candidates = candidates.select(*needed)
-    return counted_lines(materialize(candidates), by)
+    return counted_lines(materialize(candidates, COMPACT), by)
 
 
 def with_product_category(lines: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ class Preparation:
     def __init__(self, lines: DataFrame, by: str | None = None):
         def product_tables() -> tuple[DataFrame, DataFrame]:
             prices = materialize(price_counts(lines, by))
-            return prices, materialize(median_prices(prices, by))
+            return prices, medians_for_repairs(prices, materialize(median_prices(prices, by)), by)
 
         self._lines, self._by = lines, by
         (self._prices, self._medians), self._tiers = concurrently(

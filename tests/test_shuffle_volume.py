@@ -4,11 +4,15 @@ import random
 
 import pytest
 
+from basketlens.jobs.reporting import prepare_lines
 from basketlens.jobs.scoring import score_lines
+from basketlens.operators import prices
 from basketlens.operators.repeats import count_copies, count_rare_copies
+from basketlens.sizing import size_in_bytes
 from basketlens.sources import csv_records
+from basketlens.sources.scratch import materialize
 from basketlens.sources.transactions import TransactionSource, write_transactions
-from tests.support import Line, bag, raw_lines, shuffled_bytes
+from tests.support import Line, bag, raw_lines, session_settings, shuffled_bytes
 
 LINES, TEXT_BYTES = 2000, 1000
 
@@ -49,3 +53,19 @@ def test_multi_line_records_that_are_too_many_to_broadcast(spark, tmp_path, monk
 
 def test_scoring_shuffles_only_the_lines_that_repeat_or_break(spark, source, tmp_path):
     assert_lines_stay(spark, score_lines, source, tmp_path, "scored_lines")
+
+
+def test_preparation_shuffles_only_the_lines_that_repeat_or_break(spark, source, tmp_path):
+    assert_lines_stay(spark, prepare_lines, source, tmp_path, "prepared_lines")
+
+
+def test_of_many_products_only_those_with_a_slipped_price_are_looked_up(spark):
+    usual = [Line(stock_code=f"K{number}") for number in range(2000)]
+    lines = raw_lines(spark, [*usual * 2, Line(stock_code="K7", unit_price=300.0)])
+    counts = materialize(prices.price_counts(lines))
+    medians = materialize(prices.median_prices(counts))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": size_in_bytes(medians) - 1}
+    with session_settings(spark, limit):
+        needed = prices.medians_for_repairs(counts, medians)
+    assert [row.stock_code for row in needed.collect()] == ["K7"]
+    assert bag(prices.repair_prices(lines, needed)) == bag(prices.repair_prices(lines, medians))
