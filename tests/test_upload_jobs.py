@@ -117,6 +117,12 @@ def test_each_upload_has_its_own_csv_of_named_segments(exported, sample_dir):
         assert list(means.index) == name_clusters(means.to_numpy())
 
 
+def test_the_many_small_files_of_an_export_are_written_by_all_tasks(spark, exported):
+    files = exported[0].latest("customer_segments").inputFiles()
+    tasks = {Path(file).name.split("-")[1] for file in files}
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_requests_are_answered_from_the_saved_model_of_their_upload(spark, exported, tmp_path):
     store, exports = exported
