@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from basketlens.operators import updates
 from basketlens.operators.cleaning import as_lines, complete_sales, with_sale_time
 from basketlens.operators.joins import unseen_rows
+from basketlens.operators.repeats import count_rare_copies
 from basketlens.operators.sales import with_year_month
 from basketlens.schema import HEADER_COLUMNS, TRANSACTION_COLUMNS
-from basketlens.sources.scratch import materialize, scratch_scope
+from basketlens.sources.scratch import COMPACT, materialize, scratch_scope
 from basketlens.sources.store import Commit, Store
 from basketlens.sources.tables import read_table
 from basketlens.sources.transactions import TransactionSource, set_aside_faults, with_iso_dates
@@ -33,6 +34,7 @@ _LINE_KEY = ("key_0", "key_1")
 _Step = Callable[[DataFrame, Commit], DataFrame]
 
 
+@scratch_scope()
 def start_ledger(spark: SparkSession, source: TransactionSource, ledger_path: str) -> Store:
     """Start the ledger with the valid lines of past transactions, unless it has been started.
 
@@ -43,8 +45,11 @@ def start_ledger(spark: SparkSession, source: TransactionSource, ledger_path: st
         records = source.read_with_faults(spark, list(HEADER_COLUMNS))
         with ledger.commit(deliveries={}) as commit:
             raw = set_aside_faults(records, commit)
-            sales = complete_sales(raw.select(*TRANSACTION_COLUMNS)).distinct()
-            rows = _ledger_rows(sales.withColumn("first_batch", F.lit(0)))
+            sales = complete_sales(raw.select(*TRANSACTION_COLUMNS))
+            if source.file_format != "parquet":
+                sales = materialize(sales, COMPACT)
+            distinct = count_rare_copies(sales).drop("copies")
+            rows = _ledger_rows(distinct.withColumn("first_batch", F.lit(0)))
             commit.write("lines", rows, partition_by=["year_month"])
     return ledger
 
@@ -78,7 +83,8 @@ def merge_batches(
             complete_sales(feed.where(F.col("batch_no").isin(*batches)))
             .groupBy(*TRANSACTION_COLUMNS)
             .agg(F.min("batch_no").alias("first_batch"))
-        )
+        ),
+        COMPACT,
     )
     months = [row.year_month for row in arrivals.select("year_month").distinct().collect()]
     new = unseen_rows(arrivals, stored.where(F.col("year_month").isin(months)), _LINE_KEY)

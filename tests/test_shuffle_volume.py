@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from basketlens.jobs.incremental import start_ledger
 from basketlens.jobs.reporting import prepare_lines
 from basketlens.jobs.scoring import score_lines
 from basketlens.operators import prices
@@ -69,3 +70,7 @@ def test_of_many_products_only_those_with_a_slipped_price_are_looked_up(spark):
         needed = prices.medians_for_repairs(counts, medians)
     assert [row.stock_code for row in needed.collect()] == ["K7"]
     assert bag(prices.repair_prices(lines, needed)) == bag(prices.repair_prices(lines, medians))
+
+
+def test_starting_a_ledger_shuffles_only_the_lines_that_repeat_or_break(spark, source, tmp_path):
+    assert_lines_stay(spark, start_ledger, source, tmp_path, "lines")
