@@ -28,6 +28,7 @@ from basketlens.llm.kernels.spots import (
 from basketlens.llm.linking import (
     TILE_SIDE,
     by_tile,
+    distinct_tiles,
     label_components,
     representatives,
     shared_buckets,
@@ -129,12 +130,14 @@ def group_by_fingerprint(
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     schema = "doc_id long, size long, partition long, digest binary, signatures array<long>"
     sets = materialize(texts.mapInArrow(describe, schema))
-    distinct_sets = materialize(representatives(sets))
+    numbered = representatives(sets).withColumn("set_id", F.monotonically_increasing_id())
+    distinct_sets = materialize(numbered)
     members = materialize(shared_buckets(materialize(_postings(distinct_sets, threshold))))
+    candidates = distinct_sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    payloads = materialize(candidates.select("doc_id", "signatures"))
 
     def confirm(tiles: DataFrame) -> DataFrame:
-        signed = by_tile(tiles, distinct_sets.select("doc_id", "signatures"))
-        return signed.mapInArrow(compare, LINKS)
+        return by_tile(distinct_tiles(tiles), payloads).mapInArrow(compare, LINKS)
 
     labelled = label_components(sets, distinct_sets, members, confirm, tile_side)
     return materialize(labelled.withColumnRenamed("size", "n_signatures"))
@@ -145,14 +148,15 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
 
     Two sets that reach the threshold share one of the first ``(1 - threshold) * size + 1``
     signatures of each, in any common order. Signatures that no other document has come first and
-    need no posting.
+    need no posting. A signature is shuffled with nothing but the ``set_id`` of its set.
     """
-    entries = sets.withColumn("signature", F.explode("signatures")).drop("signatures")
+    entries = sets.select("set_id", F.explode("signatures").alias("signature"))
     frequencies = entries.groupBy("signature").count().where("count > 1")
-    commonest_first = Window.partitionBy("doc_id", "digest").orderBy(F.desc("count"), "signature")
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "signature")
     return (
         entries.join(for_skewed_join(frequencies, "signature"), "signature")
         .withColumn("place", F.row_number().over(commonest_first))
+        .join(sets.select("set_id", "doc_id", "size", "partition"), "set_id")
         .where(F.col("place") >= threshold * F.col("size") - 1e-6)
         .withColumn("partition", F.explode(F.array("partition", F.col("partition") + 1)))
         .select(F.xxhash64("signature", "partition").alias("bucket"), "doc_id")

@@ -125,6 +125,14 @@ def _open_tiles(members: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
+def distinct_tiles(tiles: DataFrame) -> DataFrame:
+    """One of all tiles that ask for the same comparisons, without their ``bucket``."""
+    member = F.struct("doc_id", "component_id", "is_left", "is_right")
+    contents = tiles.groupBy("tile").agg(F.sort_array(F.collect_set(member)).alias("members"))
+    firsts = contents.groupBy("members").agg(F.min("tile").alias("tile"))
+    return firsts.select("tile", F.inline("members"))
+
+
 def by_tile(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
     """Tile rows with their documents' ``payloads``, arranged so that each tile is consecutive."""
     return tiles.join(payloads, "doc_id").repartition("tile").sortWithinPartitions("tile")

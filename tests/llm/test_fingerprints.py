@@ -17,6 +17,7 @@ from basketlens.llm.fingerprints import (
     likeness,
 )
 from basketlens.llm.kernels.spots import length_partitions
+from basketlens.llm.linking import by_tile, distinct_tiles
 from tests.llm.corpora import (
     ODD_TEXTS,
     components_by_all_pairs,
@@ -114,3 +115,25 @@ def test_the_query_on_the_sample_documents(spark, sample_dir):
 def test_an_empty_table_gives_no_rows(spark):
     assert group_by_fingerprint(documents(spark, [])).collect() == []
     assert documents(spark, []).select(fingerprint("text")).collect() == []
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_documents_without_a_candidate_are_not_shuffled_for_each_comparison(spark, monkeypatch):
+    offered = []
+
+    def recording(tiles, payloads):
+        offered.append({row.doc_id for row in payloads.collect()})
+        return by_tile(tiles, payloads)
+
+    monkeypatch.setattr("basketlens.llm.fingerprints.by_tile", recording)
+    texts = [edited(story(200, 0), 2, 0), *(story(200, seed) for seed in range(30))]
+    found = group_by_fingerprint(documents(spark, texts))
+    assert bag(found) == Counter(components_by_all_pairs(range(31), [*map(chains, texts)]))
+    assert offered == [{0, 1}, {0, 1}]
+
+
+def test_tiles_with_the_same_members_are_compared_once(spark):
+    members = {1: [1, 2], 2: [2, 1], 3: [1, 2, 3]}
+    rows = [(tile, doc, doc, True, True) for tile, docs in members.items() for doc in docs]
+    tiles = spark.createDataFrame(rows, ["tile", "doc_id", "component_id", "is_left", "is_right"])
+    assert bag(distinct_tiles(tiles)) == Counter(row for row in rows if row[0] != 2)
