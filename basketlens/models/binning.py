@@ -56,5 +56,23 @@ def bin_numbers(edges: Edges) -> list[Column]:
 
 def count_cells(rows: DataFrame, edges: Edges, label: str) -> DataFrame:
     """A written table with the number of ``lines`` of each cell and ``label``."""
-    binned = rows.select(*bin_numbers(edges), label)
+    binned = _as_bins(rows.select(*edges, label), edges)
     return materialize(binned.groupBy(binned.columns).agg(F.count("*").alias("lines")))
+
+
+def _as_bins(rows: DataFrame, edges: Edges) -> DataFrame:
+    """Replace each feature by its bin, from 0. A missing value falls in the last one.
+
+    This is a binary search in a list. A test per edge would be too long for the JVM to compile.
+    """
+    found = {name: f"_{name}_bin" for name in edges}
+    searching = rows.withColumns(dict.fromkeys(found.values(), F.lit(0)))
+    for power in reversed(range(max(map(len, edges.values())).bit_length())):
+        moved = {}
+        for name, number in found.items():
+            ends = ", ".join([*map(double_literal, edges[name]), "double(NULL)"])
+            edge = f"get(array({ends}), {number} | {2**power - 1})"
+            is_above = f"coalesce(double({name}), double('NaN')) > {edge}"
+            moved[number] = F.expr(f"{number} | if({is_above}, {2**power}, 0)")
+        searching = searching.withColumns(moved)
+    return searching.select([F.col(found.get(name, name)).alias(name) for name in rows.columns])

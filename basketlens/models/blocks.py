@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -14,8 +14,11 @@ BLOCK_ROWS = 100_000
 
 
 @contextmanager
-def cached_blocks(rows: DataFrame, dtype: type) -> Iterator[RDD]:
-    """All ``rows`` as arrays of shape (columns, about ``BLOCK_ROWS``), kept with their lineage."""
+def cached_blocks(rows: DataFrame, dtype: type, prepare: Callable | None = None) -> Iterator[RDD]:
+    """All ``rows`` as arrays of shape (columns, about ``BLOCK_ROWS``), kept with their lineage.
+
+    With ``prepare``, what it makes of each array is kept instead.
+    """
     width, limit = len(rows.columns), BLOCK_ROWS
 
     def packed(batches):
@@ -35,6 +38,8 @@ def cached_blocks(rows: DataFrame, dtype: type) -> Iterator[RDD]:
     blocks = rows.mapInArrow(pack, "block binary").rdd.map(
         lambda row: np.frombuffer(row.block, dtype).reshape(width, -1)
     )
+    if prepare:
+        blocks = blocks.map(prepare)
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
     finally:

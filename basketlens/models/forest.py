@@ -78,10 +78,16 @@ def grow_forest(
     # A seed gives the same draws only if the cells come in the same blocks and order.
     columns, tasks = [*edges, "label", "lines"], math.ceil(cells.count() / BLOCK_ROWS)
     ordered = cells.select(columns).repartition(tasks, *columns).sortWithinPartitions(columns)
-    grown = [[] for _ in range(trees)]
-    with cached_blocks(ordered, np.int64) as blocks:
+    grown, seed = [[] for _ in range(trees)], seed % 2**64
+
+    def with_draws(block):
+        lines, name = block[-1].astype(float), zlib.crc32(block)
+        draws = [splits.draw_lines(lines, [seed, tree, name]) for tree in range(trees)]
+        return block[:-2].astype(np.uint8), block[-2].astype(np.min_scalar_type(classes)), draws
+
+    with cached_blocks(ordered, np.int64, with_draws) as blocks:
         for _ in range(depth):
-            levels, shares = zip(*_next_levels(blocks, grown, len(edges), classes, seed % 2**64))
+            levels, shares = zip(*_next_levels(blocks, grown, len(edges), classes, seed))
             grown = [[*tree, level] for tree, level in zip(grown, levels)]
     return Forest(edges, grown, np.array(shares))
 
@@ -93,9 +99,8 @@ def _next_levels(blocks: RDD, grown: list, features: int, classes: int, seed: in
     offered, shape = lots.argsort(axis=2)[:, :, :offers], (2**depth, offers, BINS, classes)
 
     def count(block):
-        bins, labels, lines, name = block[:-2], block[-2], block[-1], zlib.crc32(block)
-        for tree, levels in enumerate(grown):
-            drawn = np.random.default_rng([seed, tree, name]).poisson(lines)
+        bins, labels, draws = block
+        for tree, (levels, drawn) in enumerate(zip(grown, draws)):
             yield tree, splits.count_classes(bins, labels, drawn, levels, offered[tree], shape)
 
     def choose(entry):

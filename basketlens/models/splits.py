@@ -10,34 +10,54 @@ import numpy as np
 
 
 def descend(bins: np.ndarray, levels: list) -> np.ndarray:
-    """The node below the last level that each column of ``bins`` reaches."""
-    flat, size = bins.ravel(), bins.shape[1]
-    places, nodes = np.arange(size), np.zeros(size, np.intp)
-    for features, cuts in levels:
-        goes_right = flat.take((features * size).take(nodes) + places) > cuts.take(nodes)
-        nodes = 2 * nodes + goes_right
-    return nodes
+    """The node below the last level that each column of ``bins`` reaches.
+
+    Every node tests every column, since comparing bytes is far cheaper than looking anything up.
+    """
+    narrow = np.min_scalar_type(2 ** len(levels) - 1).type
+
+    def reached(depth: int, node: int):
+        if depth == len(levels):
+            return narrow(node)
+        feature, cut = levels[depth][:, node].tolist()
+        left, right = reached(depth + 1, 2 * node), reached(depth + 1, 2 * node + 1)
+        return left + (bins[feature] > cut).view(np.uint8) * (right - left)
+
+    return np.broadcast_to(reached(0, 0), bins.shape[1])
 
 
-def count_classes(bins, labels, weights, levels, offered, shape) -> tuple[np.ndarray, np.ndarray]:
+def draw_lines(lines: np.ndarray, seed: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A Poisson draw per cell as one byte, and the places and values of draws too large for it."""
+    drawn = np.random.default_rng(seed).poisson(lines)
+    large = np.flatnonzero(drawn > 255)
+    return drawn.astype(np.uint8), large.astype(np.uint32), drawn[large]
+
+
+def count_classes(bins, labels, drawn, levels, offered, shape) -> tuple[np.ndarray, np.ndarray]:
     """The filled slots, and their weights, of a histogram by node, offer, bin and class.
 
-    ``offered`` lists the features on which each node may split.
+    ``drawn`` is from :func:`draw_lines`. ``offered`` lists the features that each node may split.
     """
-    nodes, places = descend(bins, levels), np.arange(len(labels))
-    counts = np.zeros(np.prod(shape))
-    for offer, features in enumerate(offered.T):
-        slots = np.ravel_multi_index((nodes, offer, bins[features[nodes], places], labels), shape)
-        counts += np.bincount(slots, weights, len(counts))
-    filled = np.flatnonzero(counts)
-    return filled, counts[filled]
+    nodes, _, width, classes = shape
+    small, places, large = drawn
+    size, weights = nodes * width * classes, small.astype(float)
+    weights[places] = large
+    narrow = np.min_scalar_type(size).type
+    first_slots = descend(bins, levels) * narrow(width * classes) + labels.astype(narrow)
+    counts = np.empty((*offered.shape, width * classes))
+    for feature in np.unique(offered):
+        summed = np.bincount(first_slots + bins[feature] * narrow(classes), weights, size)
+        takers, offers = np.nonzero(offered == feature)
+        counts[takers, offers] = summed.reshape(nodes, -1)[takers]
+    filled = np.flatnonzero(counts > 0)
+    return filled.astype(np.min_scalar_type(counts.size)), counts.take(filled)
 
 
 def add_counts(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
     """The sum of two results of :func:`count_classes`."""
     slots, weights = map(np.concatenate, zip(left, right))
     counts = np.bincount(slots, weights)
-    filled = np.flatnonzero(counts)
+    filled = np.flatnonzero(counts > 0)
     return filled, counts[filled]
 
 
