@@ -6,12 +6,15 @@ their counts. The number of cells is bounded by the bins, however many rows ther
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.geometry import double_literal
+from basketlens.models.blocks import BLOCK_ROWS
 from basketlens.operators.ranking import with_positions
 from basketlens.sources.scratch import materialize, scratch_scope
 
@@ -54,6 +57,33 @@ def bin_numbers(edges: Edges) -> list[Column]:
     return [F.expr(search(name, 0, len(ends))).alias(name) for name, ends in edges.items()]
 
 
+def label_by_cell(edges: Edges, classify: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The label of a row's cell. ``classify`` labels bins of shape (features, distinct cells)."""
+    ends, grid = [np.array(each, float) for each in edges.values()], [BINS] * len(edges)
+
+    def cells_of(columns):
+        values = [column.to_numpy(zero_copy_only=False) for column in columns]
+        return np.ravel_multi_index([*map(np.searchsorted, ends, values)], grid)
+
+    def labels_of(cells):
+        distinct, places = np.unique(np.concatenate(cells), return_inverse=True)
+        bins = np.array(np.unravel_index(distinct, grid), np.uint8)
+        return pa.array(classify(bins)[places], pa.int32())
+
+    def predict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        held = []
+        for columns in batches:
+            held.append(cells_of(columns if len(ends) > 1 else [columns]))
+            if sum(map(len, held)) >= BLOCK_ROWS:
+                yield labels_of(held)
+                held = []
+        if held:
+            yield labels_of(held)
+
+    features = [F.col(name).cast("double") for name in edges]
+    return F.arrow_udf(predict, "int")(*features)
+
+
 def count_cells(rows: DataFrame, edges: Edges, label: str) -> DataFrame:
     """A written table with the number of ``lines`` of each cell and ``label``."""
     binned = _as_bins(rows.select(*edges, label), edges)

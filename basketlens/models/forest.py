@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.models import splits
-from basketlens.models.binning import BINS, Edges, bin_numbers
+from basketlens.models.binning import BINS, Edges, label_by_cell
 from basketlens.models.blocks import BLOCK_ROWS, cached_blocks
 
 # Send the helper's code along with the task, so executors need not have this package installed.
@@ -34,15 +34,8 @@ class Forest:
 
     def label(self) -> Column:
         """The predicted label of a row that has the features."""
-        trees, shares, grid = self.trees, self.shares, [BINS] * len(self.edges)
-
-        def predict(*columns):
-            cells = np.ravel_multi_index([column.to_numpy() for column in columns], grid)
-            distinct, places = np.unique(cells, return_inverse=True)
-            bins = np.array(np.unravel_index(distinct, grid))
-            return pa.array(splits.vote(bins, trees, shares)[places])
-
-        return F.arrow_udf(predict, "int")(*bin_numbers(self.edges))
+        trees, shares = self.trees, self.shares
+        return label_by_cell(self.edges, lambda bins: splits.vote(bins, trees, shares))
 
     def to_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """A table with a row per feature, and one with a row per tree."""
