@@ -2,6 +2,7 @@
 
 Nearly all the work is one exponential per line, class and pass. MLlib takes these one at a time.
 Here tasks take them for many lines at once in single precision, and add up in double precision.
+Large blocks are sorted by label, since lines that share a label need fewer steps.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ _TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 10
 # The margins of this many lines stay in the CPU cache.
 _LINES_AT_A_TIME = 2048
+# With fewer lines per label, going through a block label by label costs more than it saves.
+_LINES_PER_LABEL = 1024
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,13 @@ def fit_softmax(
     rows = cases.select(*stored, "label").toDF(*features, "label")
     if rows.rdd.getNumPartitions() > 2 * tasks:
         rows = rows.coalesce(tasks)
-    with cached_blocks(rows, np.float32) as blocks:
+
+    def by_label(block):
+        if block.shape[1] < len(sizes) * _LINES_PER_LABEL:
+            return block
+        return block.take(block[-1].argsort(kind="stable"), axis=1)
+
+    with cached_blocks(rows, np.float32, by_label) as blocks:
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             loss, gradient = summed_loss(blocks, weights @ centring)
@@ -81,7 +90,7 @@ def summed_loss(blocks: RDD, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The cross-entropy of blocks of features and labels, and its gradient by the weights."""
     narrow, step = weights.astype(np.float32), _LINES_AT_A_TIME
 
-    def add_block(sums, block):
+    def add_mixed(sums, block):
         loss, gradient = sums
         for start in range(0, block.shape[1], step):
             points = block[:, start : start + step].copy()
@@ -98,6 +107,35 @@ def summed_loss(blocks: RDD, weights: np.ndarray) -> tuple[float, np.ndarray]:
             gradient = gradient + odds @ (points / totals).T
         return loss, gradient
 
+    def add_alike(sums, lines, room):
+        """Lines of one label. Their margins are taken in bits, and from the label's own."""
+        label, points = int(lines[-1, 0]), lines.copy()
+        points[-1] = 1
+        margins = room[: len(weights) * points.shape[1]].reshape(len(weights), -1)
+        np.matmul(((weights - weights[label]) / math.log(2)).astype(np.float32), points, margins)
+        if margins.min() < -72:
+            margins.clip(-72, 72, out=margins)
+        with np.errstate(over="ignore"):
+            odds = np.exp2(margins, out=margins)
+            odds[label] = 0
+            against = odds.sum(axis=0)
+        # Such odds are near the end of single precision, and need the largest margin taken off.
+        if against.max() > 2**40:
+            return add_mixed(sums, lines)
+        odds[label] = -against
+        points /= against + 1
+        return add(sums, (np.log1p(against).sum(dtype=float), odds @ points.T))
+
+    def add_block(sums, block):
+        starts = np.flatnonzero(block[-1, 1:] != block[-1, :-1]) + 1
+        if block.shape[1] < (len(starts) + 1) * _LINES_PER_LABEL:
+            return add_mixed(sums, block)
+        room = np.empty(len(weights) * step, np.float32)
+        for alike in np.split(block, starts, axis=1):
+            for start in range(0, alike.shape[1], step):
+                sums = add_alike(sums, alike[:, start : start + step], room)
+        return sums
+
     def add(left, right):
         return left[0] + right[0], left[1] + right[1]
 
