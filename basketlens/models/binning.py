@@ -44,19 +44,6 @@ def quantile_edges(rows: DataFrame, features: Sequence[str]) -> Edges:
     }
 
 
-def bin_numbers(edges: Edges) -> list[Column]:
-    """The bin of each feature, from 0, under the feature's name."""
-
-    def search(name: str, low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        below, above = search(name, low, middle), search(name, middle + 1, high)
-        return f"if({name} <= {double_literal(edges[name][middle])}, {below}, {above})"
-
-    return [F.expr(search(name, 0, len(ends))).alias(name) for name, ends in edges.items()]
-
-
 def label_by_cell(edges: Edges, classify: Callable[[np.ndarray], np.ndarray]) -> Column:
     """The label of a row's cell. ``classify`` labels bins of shape (features, distinct cells)."""
     ends, grid = [np.array(each, float) for each in edges.values()], [BINS] * len(edges)

@@ -7,18 +7,19 @@ several times, so they should be a written table. Each ``fit_*`` returns a funct
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.models.binning import BINS, Edges, bin_numbers, count_cells, quantile_edges
+from basketlens.models import splits
+from basketlens.models.binning import BINS, Edges, count_cells, label_by_cell, quantile_edges
 from basketlens.models.forest import Forest, grow_forest
 from basketlens.models.logistic import LinearModel, fit_softmax
 from basketlens.parallel import concurrently
@@ -31,6 +32,9 @@ SEED = 42
 LINE_FEATURES = ("total_price", "quantity")
 FEATURES = (*METRICS, *LINE_FEATURES)
 
+# A split or a leaf in MLlib's description of a tree, which lists a node before its children.
+_TREE_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
 
 @dataclass(frozen=True)
 class ScoreClassifier:
@@ -104,7 +108,7 @@ def fit_boosted_trees(
     scores = list(_class_sizes(cells))
     if len(scores) < 2:
         return ScoreClassifier(scores)
-    training, early_stop = _with_vector(spread_if_small(cells, *FEATURES), map(F.col, FEATURES)), {}
+    training, early_stop = _with_vector(spread_if_small(cells, *FEATURES)), {}
     if min_gain is not None:
         # MLlib watches the error only on rows it does not train on, so every case comes twice.
         training = training.withColumn("measures_error", F.expr("explode(array(false, true))"))
@@ -138,19 +142,22 @@ class DigitEnsembles:
 
     def __call__(self, lines: DataFrame) -> DataFrame:
         """Add ``predicted_score``."""
-        estimated = _with_vector(lines, bin_numbers(self.edges))
-        for model in self.models:
-            estimated = model.transform(estimated)
-        digits = [model.getPredictionCol() for model in self.models]
-        known = np.array([list(score) for score in self.scores], float).T
+        ensembles = [[*map(_as_levels, model.trees, model.treeWeights)] for model in self.models]
+        known = np.array([list(score) for score in self.scores], float)
 
-        def nearest(*estimates):
-            gaps = [each.to_numpy()[:, None] - digit for each, digit in zip(estimates, known)]
-            return pa.array(sum(gap * gap for gap in gaps).argmin(axis=1), pa.int32())
+        def nearest(bins):
+            estimates = [
+                sum(values.take(splits.descend(bins, levels)) for levels, values in trees)
+                for trees in ensembles
+            ]
+            labels, least = np.zeros(bins.shape[1], np.int32), np.full(bins.shape[1], np.inf)
+            for label, digits in enumerate(known):
+                distances = sum((each - digit) ** 2 for each, digit in zip(estimates, digits))
+                labels[distances < least] = label
+                np.minimum(least, distances, out=least)
+            return labels
 
-        # As one SQL expression, the distances to 64 scores are too long for the JVM to compile.
-        label = F.arrow_udf(nearest, "int")(*digits)
-        return estimated.select(*lines.columns, _score_of(label, self.scores))
+        return lines.select("*", _score_of(label_by_cell(self.edges, nearest), self.scores))
 
 
 CLASSIFIERS: dict[str, Callable[[DataFrame], Predictor]] = {
@@ -166,9 +173,25 @@ def _class_sizes(cases: DataFrame) -> dict[str, int]:
     return {score: lines for _, score, lines in sorted(labels.collect())}
 
 
-def _with_vector(rows: DataFrame, bins: Iterable[Column]) -> DataFrame:
+def _with_vector(cells: DataFrame) -> DataFrame:
     # MLlib only estimates whether a feature is ever 0, so bins count from 1 and 0 gets a spare one.
-    return rows.withColumn("features", array_to_vector(F.array([number + 1.0 for number in bins])))
+    bins = F.array([F.col(name) + 1.0 for name in FEATURES])
+    return cells.withColumn("features", array_to_vector(bins))
+
+
+def _as_levels(tree: DecisionTreeRegressionModel, weight: float) -> tuple[list, np.ndarray]:
+    """The levels of a tree, on bins from 0, and the weighted estimate of each node below them."""
+    nodes = iter(_TREE_NODE.findall(tree.toDebugString))
+    levels = [np.zeros((2, 2**depth), int) for depth in range(tree.depth)]
+
+    def estimates(depth: int, node: int) -> list[float]:
+        feature, threshold, estimate = next(nodes)
+        if estimate:
+            return [weight * float(estimate)] * 2 ** (len(levels) - depth)
+        levels[depth][:, node] = int(feature), int(float(threshold)) - 1
+        return estimates(depth + 1, 2 * node) + estimates(depth + 1, 2 * node + 1)
+
+    return levels, np.array(estimates(0, 0))
 
 
 def _listed(scores: Sequence[str]) -> Column:
