@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import with_doubles
 from basketlens.jobs.incremental import ledger_lines
 from basketlens.models import line_models
-from basketlens.models.classifiers import CLASSIFIERS, ScoreClassifier, fit_forest
+from basketlens.models.classifiers import (
+    CLASSIFIERS,
+    TREE_MODELS,
+    Binned,
+    ScoreClassifier,
+    fit_forest,
+)
 from basketlens.models.evaluation import classification_metrics
 from basketlens.models.forest import Forest
 from basketlens.models.scaling import scale_over_lines
@@ -63,7 +69,7 @@ def compare_models(
         "bisecting_kmeans": partial(_clustering_trial, line_models.cluster_bisecting, scaled),
         "kmeans": partial(_clustering_trial, line_models.cluster_kmeans, scaled),
         "linear_regression": partial(_regression_trial, customers),
-        **{model: partial(_classifier_trial, model, labelled, lines) for model in CLASSIFIERS},
+        **_classifier_trials(labelled, lines),
     }
     is_classifier = F.col("model").isin(list(CLASSIFIERS))
     training_rows = F.when(is_classifier, _row_count(labelled)).otherwise(_row_count(lines))
@@ -161,7 +167,7 @@ def holdout_metrics(lines: DataFrame, test_share: float = 0.2) -> DataFrame:
     """
     held_out = is_drawn(["customer_id"], test_share)
     training, test = lines.where(~held_out), lines.where(held_out)
-    trials = {model: partial(_classifier_trial, model, training, test) for model in CLASSIFIERS}
+    trials = _classifier_trials(training, test)
     sizes = {"training_rows": _row_count(training), "test_rows": _row_count(test)}
     return _run_trials(lines.sparkSession, trials).withColumns(sizes)
 
@@ -174,7 +180,15 @@ def _regression_trial(customers: DataFrame) -> Figures:
     return line_models.spend_regression(customers).select("r2", "mse").first().asDict()
 
 
-def _classifier_trial(model: str, training: DataFrame, test: DataFrame) -> Figures:
+def _classifier_trials(training: DataFrame, test: DataFrame) -> dict[str, Callable[[], Figures]]:
+    binned = Binned.of(training)
+    return {
+        model: partial(_classifier_trial, model, binned if model in TREE_MODELS else training, test)
+        for model in CLASSIFIERS
+    }
+
+
+def _classifier_trial(model: str, training: DataFrame | Binned, test: DataFrame) -> Figures:
     return _overall_figures(CLASSIFIERS[model](training)(test))
 
 

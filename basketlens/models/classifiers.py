@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -51,6 +52,23 @@ class ScoreClassifier:
         return lines.select("*", _score_of(self.model.label(), self.scores))
 
 
+class Binned(NamedTuple):
+    """All that trees need of the lines: the bins' ``edges``, the ``cells``, and the ``scores``."""
+
+    edges: Edges
+    cells: DataFrame
+    scores: Sequence[str]
+
+    @classmethod
+    def of(cls, lines: DataFrame | Binned) -> Binned:
+        """Count all lines by cell and score. Several tree models can then learn from the result."""
+        if isinstance(lines, cls):
+            return lines
+        edges = quantile_edges(lines, FEATURES)
+        cells = count_cells(lines, edges, "rfm_score")
+        return cls(edges, cells, list(_class_sizes(cells)))
+
+
 def label_index(counted: DataFrame) -> DataFrame:
     """Dense class labels for the at most 64 scores, by descending ``lines``, ties by score."""
     most_frequent_first = Window.orderBy(F.desc("lines"), "rfm_score")
@@ -77,12 +95,10 @@ def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> ScoreClassifier
 
 
 def fit_forest(
-    lines: DataFrame, trees: int = 100, depth: int = 5, seed: int = SEED
+    lines: DataFrame | Binned, trees: int = 100, depth: int = 5, seed: int = SEED
 ) -> ScoreClassifier:
     """A random forest, split by Gini impurity. Each tree draws its own sample of the lines."""
-    edges = quantile_edges(lines, FEATURES)
-    cells = count_cells(lines, edges, "rfm_score")
-    scores = list(_class_sizes(cells))
+    edges, cells, scores = Binned.of(lines)
     if len(scores) < 2:
         return ScoreClassifier(scores)
     forest = grow_forest(_with_label(cells, scores), edges, len(scores), trees, depth, seed)
@@ -90,7 +106,7 @@ def fit_forest(
 
 
 def fit_boosted_trees(
-    lines: DataFrame,
+    lines: DataFrame | Binned,
     max_iterations: int = 100,
     depth: int = 5,
     learning_rate: float = 0.1,
@@ -103,9 +119,7 @@ def fit_boosted_trees(
     is three ordered digits, so three suffice. Each ends early once a further tree lowers its
     training error by less than the share ``min_gain``; with ``None`` it makes all iterations.
     """
-    edges = quantile_edges(lines, FEATURES)
-    cells = count_cells(lines, edges, "rfm_score")
-    scores = list(_class_sizes(cells))
+    edges, cells, scores = Binned.of(lines)
     if len(scores) < 2:
         return ScoreClassifier(scores)
     training, early_stop = _with_vector(spread_if_small(cells, *FEATURES)), {}
@@ -129,7 +143,7 @@ def fit_boosted_trees(
         return estimator.fit(training.withColumn("label", digit))
 
     fits = [partial(fit_digit, place) for place in range(len(scores[0]))]
-    return DigitEnsembles(scores, concurrently(lines.sparkSession, *fits), edges)
+    return DigitEnsembles(scores, concurrently(cells.sparkSession, *fits), edges)
 
 
 @dataclass(frozen=True)
@@ -165,6 +179,8 @@ CLASSIFIERS: dict[str, Callable[[DataFrame], Predictor]] = {
     "random_forest": fit_forest,
     "boosted_trees": fit_boosted_trees,
 }
+# The classifiers that also take lines which are binned already.
+TREE_MODELS = ("random_forest", "boosted_trees")
 
 
 def _class_sizes(cases: DataFrame) -> dict[str, int]:

@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from basketlens.functions.columns import with_doubles
 from basketlens.jobs import modelling
 from basketlens.jobs.scoring import score_lines
-from basketlens.models import line_models
+from basketlens.models import classifiers, line_models
 from basketlens.models.binning import count_cells, quantile_edges
 from basketlens.models.classifiers import CLASSIFIERS, FEATURES, fit_boosted_trees, fit_forest
 from basketlens.models.evaluation import classification_metrics
@@ -206,6 +206,20 @@ def test_a_quick_comparison_samples_only_what_classifiers_learn_from(
     assert found.value["constant", "accuracy"] == pytest.approx((lines.rfm_score == "144").mean())
 
 
+def test_a_comparison_bins_the_lines_once_for_both_tree_models(
+    spark, scored, tmp_path, monkeypatch
+):
+    counted = []
+
+    def recording(*arguments):
+        counted.append(count_cells(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(classifiers, "count_cells", recording)
+    store = modelling.compare_models(spark, scored.folder, str(tmp_path))
+    assert len(counted) == 1 and store.latest("metrics").count() == 10
+
+
 def assert_lawful(found, training):
     """Only known scores are predicted, and from the features alone."""
     assert set(found.predicted_score) <= set(training.rfm_score)
