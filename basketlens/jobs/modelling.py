@@ -182,18 +182,18 @@ def _regression_trial(customers: DataFrame) -> Figures:
 
 def _classifier_trials(training: DataFrame, test: DataFrame) -> dict[str, Callable[[], Figures]]:
     binned = Binned.of(training)
-    return {
-        model: partial(_classifier_trial, model, binned if model in TREE_MODELS else training, test)
-        for model in CLASSIFIERS
-    }
 
+    def trial(model: str) -> Figures:
+        predict = CLASSIFIERS[model](binned if model in TREE_MODELS else training)
+        if model in TREE_MODELS and test is training:
+            return _overall_figures(predict(binned.weighted_lines()), weight="lines")
+        return _overall_figures(predict(test))
 
-def _classifier_trial(model: str, training: DataFrame | Binned, test: DataFrame) -> Figures:
-    return _overall_figures(CLASSIFIERS[model](training)(test))
+    return {model: partial(trial, model) for model in CLASSIFIERS}
 
 
-def _overall_figures(predictions: DataFrame) -> Figures:
-    classes = classification_metrics(predictions, "rfm_score", "predicted_score")
+def _overall_figures(predictions: DataFrame, weight: str = "1") -> Figures:
+    classes = classification_metrics(predictions, "rfm_score", "predicted_score", weight)
     overall = classes.agg(*[F.max(name).alias(name) for name in ("accuracy", "weighted_f1")])
     return overall.first().asDict()
 

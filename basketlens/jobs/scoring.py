@@ -34,7 +34,8 @@ def score_lines(spark: SparkSession, source: TransactionSource, output_path: str
     Tables: ``scored_lines``, and ``quarantine`` with the rows that fail a test, such as those
     with an unreadable date. A record that could not be read is there with its file and raw text.
     """
-    screened = write_screened_rows(source.read_with_faults(spark, SCORING_HEADERS))
+    raw = source.read_with_faults(spark, SCORING_HEADERS)
+    screened = write_screened_rows(raw, source.needs_parsing)
     lines = scoring_lines(accepted_lines(screened))
     store = Store(spark, output_path)
     with store.commit() as commit:

@@ -77,6 +77,15 @@ def count_cells(rows: DataFrame, edges: Edges, label: str) -> DataFrame:
     return materialize(binned.groupBy(binned.columns).agg(F.count("*").alias("lines")))
 
 
+def as_values(cells: DataFrame, edges: Edges) -> DataFrame:
+    """Replace each bin by its highest value, which a tree treats like all others in the bin."""
+    values = {}
+    for name, ends in edges.items():
+        highest = ", ".join([*map(double_literal, ends), "double('NaN')"])
+        values[name] = F.expr(f"array({highest})[{name}]")
+    return cells.withColumns(values)
+
+
 def _as_bins(rows: DataFrame, edges: Edges) -> DataFrame:
     """Replace each feature by its bin, from 0. A missing value falls in the last one.
 

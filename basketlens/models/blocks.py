@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,14 +13,18 @@ from pyspark.sql import DataFrame
 
 BLOCK_ROWS = 100_000
 
+_BLOCKS_PER_TASK = 16
+
 
 @contextmanager
-def cached_blocks(rows: DataFrame, dtype: type, prepare: Callable | None = None) -> Iterator[RDD]:
-    """All ``rows`` as arrays of shape (columns, about ``BLOCK_ROWS``), kept with their lineage.
+def cached_blocks(
+    rows: DataFrame, dtype: type, prepare: Callable | None = None, size: int | None = None
+) -> Iterator[RDD]:
+    """All ``rows`` as arrays of shape (columns, about ``size``), kept with their lineage.
 
-    With ``prepare``, what it makes of each array is kept instead.
+    The usual size is ``BLOCK_ROWS``. With ``prepare``, what it makes of each array is kept instead.
     """
-    width, limit = len(rows.columns), BLOCK_ROWS
+    width, limit = len(rows.columns), size or BLOCK_ROWS
 
     def packed(batches):
         columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
@@ -44,3 +49,21 @@ def cached_blocks(rows: DataFrame, dtype: type, prepare: Callable | None = None)
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
     finally:
         blocks.unpersist()
+
+
+@contextmanager
+def dealt_blocks(blocks: RDD) -> Iterator[RDD]:
+    """Cached ``blocks``, in order, cached anew in even tasks that fill all cores in whole waves.
+
+    Splits of files are uneven and seldom match the cores, and every pass waits for its last task.
+    """
+    count, cores = blocks.count(), blocks.context.defaultParallelism
+    tasks = cores * math.ceil(max(count, 1) / (cores * _BLOCKS_PER_TASK))
+    numbered = blocks.zipWithIndex().map(lambda pair: pair[::-1])
+    dealt = numbered.partitionBy(tasks, lambda number: number * tasks // count).mapPartitions(
+        lambda held: [block for _, block in sorted(held)]
+    )
+    try:
+        yield dealt.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        dealt.unpersist()

@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.models import splits
-from basketlens.models.binning import BINS, Edges, count_cells, label_by_cell, quantile_edges
+from basketlens.models.binning import (
+    BINS,
+    Edges,
+    as_values,
+    count_cells,
+    label_by_cell,
+    quantile_edges,
+)
 from basketlens.models.forest import Forest, grow_forest
 from basketlens.models.logistic import LinearModel, fit_softmax
 from basketlens.parallel import concurrently
@@ -68,6 +75,10 @@ class Binned(NamedTuple):
         cells = count_cells(lines, edges, "rfm_score")
         return cls(edges, cells, list(_class_sizes(cells)))
 
+    def weighted_lines(self) -> DataFrame:
+        """A row per cell and score, for which trees predict the same as for all its ``lines``."""
+        return as_values(self.cells, self.edges)
+
 
 def label_index(counted: DataFrame) -> DataFrame:
     """Dense class labels for the at most 64 scores, by descending ``lines``, ties by score."""
@@ -91,7 +102,8 @@ def fit_logistic(lines: DataFrame, max_iterations: int = 100) -> ScoreClassifier
     if len(scores) < 2:
         return ScoreClassifier(scores)
     cases = _with_label(lines, scores)
-    return ScoreClassifier(scores, fit_softmax(cases, FEATURES, [*sizes.values()], max_iterations))
+    model = fit_softmax(cases, FEATURES, [*sizes.values()], max_iterations, shared=len(METRICS))
+    return ScoreClassifier(scores, model)
 
 
 def fit_forest(

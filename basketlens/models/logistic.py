@@ -2,7 +2,8 @@
 
 Nearly all the work is one exponential per line, class and pass. MLlib takes these one at a time.
 Here tasks take them for many lines at once in single precision, and add up in double precision.
-Large blocks are sorted by label, since lines that share a label need fewer steps.
+In large blocks, lines that share features share their exponentials. Where too few do, the block is
+sorted by label, since lines that share a label need fewer steps.
 """
 
 from __future__ import annotations
@@ -10,15 +11,20 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.models.blocks import BLOCK_ROWS, cached_blocks
+from basketlens.models import factors
+from basketlens.models.blocks import BLOCK_ROWS, cached_blocks, dealt_blocks
+
+# Send the helper's code along with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(factors)
 
 _TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 10
@@ -26,6 +32,9 @@ _REMEMBERED_STEPS = 10
 _LINES_AT_A_TIME = 2048
 # With fewer lines per label, going through a block label by label costs more than it saves.
 _LINES_PER_LABEL = 1024
+# The more lines a block has, the more of them share each exponential. A small one gains nothing.
+_LINES_PER_BLOCK = 400_000
+_FEWEST_TO_FACTORIZE = 16_384
 
 
 @dataclass(frozen=True)
@@ -49,9 +58,16 @@ class LinearModel:
 
 
 def fit_softmax(
-    cases: DataFrame, features: Sequence[str], sizes: Sequence[int], max_iterations: int
+    cases: DataFrame,
+    features: Sequence[str],
+    sizes: Sequence[int],
+    max_iterations: int,
+    shared: int = 0,
 ) -> LinearModel:
-    """Fit without a penalty to ``cases`` with a ``label`` from 0; ``sizes`` counts each label."""
+    """Fit without a penalty to ``cases`` with a ``label`` from 0; ``sizes`` counts each label.
+
+    It saves time to say that many cases agree in their first ``shared`` features.
+    """
     moments = cases.agg(*map(F.avg, features), *map(F.stddev, features)).first()
     means, deviations = np.array(moments, float).reshape(2, -1)
     scales = np.divide(1, deviations, out=np.zeros(len(features)), where=deviations > 0)
@@ -68,15 +84,23 @@ def fit_softmax(
 
     tasks = min(cases.sparkSession.sparkContext.defaultParallelism, math.ceil(total / BLOCK_ROWS))
     rows = cases.select(*stored, "label").toDF(*features, "label")
-    if rows.rdd.getNumPartitions() > 2 * tasks:
+    has_many_blocks = total > 2 * tasks * _LINES_PER_BLOCK
+    if not has_many_blocks and rows.rdd.getNumPartitions() > 2 * tasks:
         rows = rows.coalesce(tasks)
+    can_factorize = 0 < shared < len(features)
 
-    def by_label(block):
+    def arranged(block):
+        if can_factorize and block.shape[1] >= _FEWEST_TO_FACTORIZE:
+            if parts := factors.factorize(block, shared):
+                return parts
         if block.shape[1] < len(sizes) * _LINES_PER_LABEL:
             return block
         return block.take(block[-1].argsort(kind="stable"), axis=1)
 
-    with cached_blocks(rows, np.float32, by_label) as blocks:
+    with (
+        cached_blocks(rows, np.float32, arranged, _LINES_PER_BLOCK) as as_read,
+        dealt_blocks(as_read) if has_many_blocks else nullcontext(as_read) as blocks,
+    ):
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             loss, gradient = summed_loss(blocks, weights @ centring)
@@ -108,15 +132,15 @@ def summed_loss(blocks: RDD, weights: np.ndarray) -> tuple[float, np.ndarray]:
         return loss, gradient
 
     def add_alike(sums, lines, room):
-        """Lines of one label. Their margins are taken in bits, and from the label's own."""
+        """Lines of one label. Their margins are taken from the label's own."""
         label, points = int(lines[-1, 0]), lines.copy()
         points[-1] = 1
         margins = room[: len(weights) * points.shape[1]].reshape(len(weights), -1)
-        np.matmul(((weights - weights[label]) / math.log(2)).astype(np.float32), points, margins)
-        if margins.min() < -72:
-            margins.clip(-72, 72, out=margins)
+        np.matmul((weights - weights[label]).astype(np.float32), points, margins)
+        if margins.min() < -50:
+            margins.clip(-50, 50, out=margins)
         with np.errstate(over="ignore"):
-            odds = np.exp2(margins, out=margins)
+            odds = np.exp(margins, out=margins)
             odds[label] = 0
             against = odds.sum(axis=0)
         # Such odds are near the end of single precision, and need the largest margin taken off.
@@ -127,6 +151,9 @@ def summed_loss(blocks: RDD, weights: np.ndarray) -> tuple[float, np.ndarray]:
         return add(sums, (np.log1p(against).sum(dtype=float), odds @ points.T))
 
     def add_block(sums, block):
+        if isinstance(block, tuple):
+            *factored, rest = factors.summed_loss(block, narrow)
+            return add_mixed(add(sums, factored), rest)
         starts = np.flatnonzero(block[-1, 1:] != block[-1, :-1]) + 1
         if block.shape[1] < (len(starts) + 1) * _LINES_PER_LABEL:
             return add_mixed(sums, block)

@@ -112,9 +112,13 @@ def screen_rows(
 
 
 @releasing_scratch
-def write_screened_rows(raw: DataFrame) -> DataFrame:
-    """:func:`screen_rows` as a written table. Only rows that may have copies are shuffled."""
-    return materialize(screen_rows(materialize(raw, COMPACT), count_rare_copies), COMPACT)
+def write_screened_rows(raw: DataFrame, needs_parsing: bool = True) -> DataFrame:
+    """:func:`screen_rows` as a written table. Only rows that may have copies are shuffled.
+
+    The rows are read three times, so input that ``needs_parsing`` is first copied to Parquet.
+    """
+    written = materialize(raw, COMPACT) if needs_parsing else raw
+    return materialize(screen_rows(written, count_rare_copies), COMPACT)
 
 
 def accepted_lines(screened: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ class TransactionSource:
         if unknown := [header for header in self.mapping if header not in HEADER_COLUMNS]:
             raise ValueError(f"Cannot map {', '.join(unknown)}, only {', '.join(HEADER_COLUMNS)}")
 
+    @property
+    def needs_parsing(self) -> bool:
+        """Whether reading the rows costs more than a scan of Parquet files."""
+        return self.file_format != "parquet" or bool(self.date_formats)
+
     def read(self, spark: SparkSession, required: Sequence[str] = REPORTING_HEADERS) -> DataFrame:
         """The raw rows under the library's column names and types; other columns pass through.
 
