@@ -32,9 +32,9 @@ _REMEMBERED_STEPS = 10
 _LINES_AT_A_TIME = 2048
 # With fewer lines per label, going through a block label by label costs more than it saves.
 _LINES_PER_LABEL = 1024
-# The more lines a block has, the more of them share each exponential. A small one gains nothing.
+# The more lines a block has, the more of them share each exponential. A table of less than a block
+# is not factorized, since its passes are short anyway.
 _LINES_PER_BLOCK = 400_000
-_FEWEST_TO_FACTORIZE = 16_384
 
 
 @dataclass(frozen=True)
@@ -87,12 +87,11 @@ def fit_softmax(
     has_many_blocks = total > 2 * tasks * _LINES_PER_BLOCK
     if not has_many_blocks and rows.rdd.getNumPartitions() > 2 * tasks:
         rows = rows.coalesce(tasks)
-    can_factorize = 0 < shared < len(features)
+    can_factorize = 0 < shared < len(features) and total >= _LINES_PER_BLOCK
 
     def arranged(block):
-        if can_factorize and block.shape[1] >= _FEWEST_TO_FACTORIZE:
-            if parts := factors.factorize(block, shared):
-                return parts
+        if can_factorize and (parts := factors.factorize(block, shared)):
+            return parts
         if block.shape[1] < len(sizes) * _LINES_PER_LABEL:
             return block
         return block.take(block[-1].argsort(kind="stable"), axis=1)

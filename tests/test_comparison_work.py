@@ -50,9 +50,9 @@ def test_a_pass_takes_exponentials_per_customer_and_purchase_and_counts_every_li
     points = customer_lines(np.random.default_rng(0))
     scores = np.where(points[0] > 0, "111", "444")
     lines = frame(spark, **dict(zip(FEATURES, points)), rfm_score=scores).coalesce(1)
-    fit_logistic(lines, max_iterations=1)
+    fit_logistic(lines.selectExpr("*", "explode(sequence(1, 20))"), max_iterations=1)
     ((heads, tails, _, _, copies),) = seen
-    assert (heads.shape[1], tails.shape[1], copies.sum()) == (500, 100, 20_000)
+    assert (heads.shape[1], tails.shape[1], copies.sum()) == (500, 100, 400_000)
 
 
 def test_the_blocks_of_uneven_splits_are_dealt_evenly_to_all_cores(spark, monkeypatch):
