@@ -26,6 +26,7 @@ from basketlens.operators.joins import join_lookup, lookup_for_batch
 from basketlens.operators.sampling import is_drawn, sample_rows
 from basketlens.parallel import concurrently
 from basketlens.schema import METRICS
+from basketlens.session import default_setting
 from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.store import Store
 from basketlens.sources.tables import literal_table
@@ -43,6 +44,10 @@ CASE_COLUMNS = (
 
 _FOREST_TABLES = ("bins", "trees")
 
+# A batch of five numbers per row is bounded by its rows. Under a lower limit on its bytes, Spark
+# would measure it again after every row.
+_UNMEASURED_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
+
 Figures = dict[str, float | None]
 
 _log = logging.getLogger(__name__)
@@ -99,7 +104,7 @@ def write_predictions(lines: DataFrame, output_path: str, model: str) -> Store:
     spark = lines.sparkSession
     cases = lines.select([name for name in CASE_COLUMNS if name in lines.columns])
     store = Store(spark, output_path)
-    with store.commit() as commit:
+    with default_setting(spark, *_UNMEASURED_BATCHES), store.commit() as commit:
         predictions = commit.write("predictions", CLASSIFIERS[model](cases)(cases))
         commit.write("metrics", _metrics_table(spark, {model: _overall_figures(predictions)}))
     return store
@@ -199,7 +204,8 @@ def _overall_figures(predictions: DataFrame, weight: str = "1") -> Figures:
 
 
 def _run_trials(spark: SparkSession, trials: dict[str, Callable[[], Figures]]) -> DataFrame:
-    return _metrics_table(spark, dict(zip(trials, concurrently(spark, *trials.values()))))
+    with default_setting(spark, *_UNMEASURED_BATCHES):
+        return _metrics_table(spark, dict(zip(trials, concurrently(spark, *trials.values()))))
 
 
 def _metrics_table(spark: SparkSession, results: dict[str, Figures]) -> DataFrame:

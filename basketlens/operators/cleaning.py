@@ -17,6 +17,7 @@ from basketlens.functions.money import line_total
 from basketlens.functions.text import marker_test, scoring_text
 from basketlens.operators.repeats import count_copies, count_rare_copies
 from basketlens.schema import FAULT_COLUMNS
+from basketlens.sizing import fits_broadcast
 from basketlens.sources.scratch import COMPACT, materialize, releasing_scratch
 
 # Returns and free items are not sales. The upper limit keeps a price within its exact type.
@@ -101,6 +102,17 @@ def valid_lines(
     return as_lines(with_sale_time(sales, date_formats).where("sold_at IS NOT NULL"))
 
 
+def valid_lines_in_place(raw: DataFrame) -> DataFrame:
+    """:func:`valid_lines` of a written table. Only rows that may have copies are shuffled.
+
+    Lines that were stored together stay together, so later aggregates shuffle less too. This takes
+    three scans, so a table within the broadcast limit is simply shuffled.
+    """
+    if fits_broadcast(raw):
+        return valid_lines(raw)
+    return valid_lines(count_rare_copies(complete_sales(raw)).drop("copies"), keep_repeats=True)
+
+
 def screen_rows(
     raw: DataFrame, count: Callable[[DataFrame], DataFrame] = count_copies
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.jobs.incremental import merge_batches, start_ledger
-from basketlens.operators.cleaning import scoring_lines, valid_lines
+from basketlens.operators.cleaning import scoring_lines, valid_lines, valid_lines_in_place
 from basketlens.operators.customers import ACTIVITY_COLUMNS
 from basketlens.operators.reporting import reporting_lines
 from basketlens.sources.scratch import materialize, scratch_path
@@ -33,7 +33,8 @@ def scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def written_scoring(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The scoring lines, written for repeated reading: what scores need, and ``columns``."""
-    return materialize(scoring(spark, data_dir).select(*ACTIVITY_COLUMNS, *columns))
+    lines = scoring_lines(valid_lines_in_place(raw(spark, data_dir)))
+    return materialize(lines.select(*ACTIVITY_COLUMNS, *columns))
 
 
 def reporting(
