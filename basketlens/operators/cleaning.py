@@ -17,7 +17,7 @@ from basketlens.functions.money import line_total
 from basketlens.functions.text import marker_test, scoring_text
 from basketlens.operators.repeats import count_copies, count_rare_copies
 from basketlens.schema import FAULT_COLUMNS
-from basketlens.sizing import fits_broadcast
+from basketlens.sizing import fits_broadcast, spread_large_splits
 from basketlens.sources.scratch import COMPACT, materialize, releasing_scratch
 
 # Returns and free items are not sales. The upper limit keeps a price within its exact type.
@@ -98,7 +98,7 @@ def valid_lines(
     """
     sales = complete_sales(raw)
     if not keep_repeats:
-        sales = sales.distinct()
+        sales = spread_large_splits(sales).distinct()
     return as_lines(with_sale_time(sales, date_formats).where("sold_at IS NOT NULL"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import quoted
+from basketlens.sizing import spread_large_splits
 from basketlens.sources.scratch import materialize
 
 # The filter of repeated rows has at most so many 64-bit words, whatever the size of the table.
@@ -14,7 +15,8 @@ FILTER_WORDS = 1 << 20
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row with its number of ``copies``, in one pass that shuffles them all."""
-    return rows.groupBy([quoted(name) for name in rows.columns]).agg(F.count("*").alias("copies"))
+    names = [quoted(name) for name in rows.columns]
+    return spread_large_splits(rows).groupBy(names).agg(F.count("*").alias("copies"))
 
 
 def count_rare_copies(rows: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
@@ -28,7 +30,7 @@ def count_rare_copies(rows: DataFrame, filter_words: int = FILTER_WORDS) -> Data
     hashed = rows.withColumn("_hash", F.xxhash64(*names))
     word = F.pmod("_hash", F.lit(filter_words))
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (40, 46, 52))
-    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    repeated = count_copies(hashed.select("_hash")).where("copies > 1")
     words = repeated.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     tested = hashed.join(F.broadcast(materialize(words)), word == F.col("_word"), "left")
     is_marked = F.expr(f"(_bits & ({bits})) <=> ({bits})")

@@ -8,11 +8,15 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketlens.functions.columns import quoted
 from basketlens.session import default_setting
 
 # So much Parquet holds about a million invoice lines, which take 200 MB in a hash table.
 LINE_SPLIT_BYTES = 16 << 20
+# A split of more rows than this is worth a shuffle, into tasks that hold a quarter as many.
+LARGE_SPLIT_ROWS = 2_500_000
 
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -88,19 +92,44 @@ def read_in_small_splits(
     return read_in_fixed_splits(spark, read, LINE_SPLIT_BYTES)
 
 
+def spread_large_splits(rows: DataFrame) -> DataFrame:
+    """Deal out ``rows`` if a Parquet split that they come from exceeds ``LARGE_SPLIT_ROWS``.
+
+    Spark cannot cut a row group, so a small split size alone does not bound the rows of a task.
+    Rows are dealt by their split and their values. That needs no sort, holds when a task is tried
+    again, and does not gather all copies of a frequent row in one task.
+    """
+    spark, tasks = rows.sparkSession, 0
+    for source in _sources(rows):
+        table = source.relation()
+        if table.toString().lower() == "parquet" and table.sizeInBytes() > LINE_SPLIT_BYTES:
+            scan = DataFrame(spark._jsparkSession.baseRelationToDataFrame(table), spark)
+            # Counting needs no column, so only the files' footers are read.
+            splits = scan.groupBy(F.spark_partition_id()).count()
+            largest, total = splits.agg(F.max("count"), F.sum("count")).first()
+            if total and largest > LARGE_SPLIT_ROWS:
+                tasks += math.ceil(4 * total / LARGE_SPLIT_ROWS)
+    if not tasks:
+        return rows
+    return rows.repartition(tasks, F.spark_partition_id(), *map(quoted, rows.columns))
+
+
 def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager:
     """A block in which shuffles have at least a partition per small split that ``rows`` reads.
 
     Adaptive execution merges those that prove small. A session's own initial number holds.
     """
-    spark, sources = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(
-        source.computeStats().sizeInBytes()
-        for source in map(sources.apply, range(sources.size()))
-        if source.nodeName() == "LogicalRelation"
-    )
+    spark = rows.sparkSession
+    size = sum(source.computeStats().sizeInBytes() for source in _sources(rows))
     wanted = math.ceil(size / LINE_SPLIT_BYTES)
     # A source of unknown size claims more partitions than a shuffle can have.
     if shuffle_partitions(spark) < wanted < 1 << 24:
         return default_setting(spark, _FIRST_PARTITIONS, str(wanted))
     return nullcontext()
+
+
+def _sources(rows: DataFrame) -> list:
+    """The stored tables that ``rows`` reads in batch, as JVM objects."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    nodes = map(leaves.apply, range(leaves.size()))
+    return [node for node in nodes if node.nodeName() == "LogicalRelation"]

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens import sizing
-from basketlens.operators.cleaning import valid_lines
+from basketlens.jobs.scoring import quarantine_rows
+from basketlens.operators.cleaning import screen_rows, valid_lines, valid_lines_in_place
 from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import read_table
-from tests.support import Line, session_settings, write_table
+from basketlens.sources.transactions import TransactionSource
+from tests.support import Line, bag, session_settings, write_table
 
 FILES, LINES_PER_FILE = 24, 50
 
@@ -23,6 +25,21 @@ def large_ledger(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
+@pytest.fixture
+def coarse_ledger(tmp_path):
+    """A ledger in a single row group, with repeats, gaps, returns and an unreadable date."""
+    lines = [Line(str(number), quantity=number % 9 - 1) for number in range(1000)]
+    odd = [Line(customer_id=None), Line(unit_price=float("nan")), Line(invoice_date="soon")]
+    zeros = [Line(unit_price=0.0), Line(unit_price=-0.0)]
+    rows = [*lines, *lines[::10], *odd * 2, *zeros]
+    return write_table(tmp_path / "ledger.parquet", "invoice_lines", rows)
+
+
+def count_as_large(monkeypatch, rows):
+    monkeypatch.setattr(sizing, "LINE_SPLIT_BYTES", 1024)
+    monkeypatch.setattr(sizing, "LARGE_SPLIT_ROWS", rows)
+
+
 def task_rows(rows):
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -39,3 +56,42 @@ def test_repeats_of_a_large_table_are_dropped_in_more_tasks(spark, large_ledger)
         with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}):
             lines = materialize(valid_lines(read_table(spark, large_ledger, "invoice_lines")))
     assert len(lines.inputFiles()) == FILES and lines.count() == FILES * LINES_PER_FILE
+
+
+@pytest.mark.parametrize("clean", [valid_lines, screen_rows])
+def test_the_task_that_reads_a_large_row_group_does_not_hold_it(
+    spark, coarse_ledger, monkeypatch, clean
+):
+    def reading_stage(rows):
+        return rows._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+
+    usual = clean(read_table(spark, coarse_ledger, "invoice_lines"))
+    count_as_large(monkeypatch, 400)
+    dealt = clean(read_table(spark, coarse_ledger, "invoice_lines"))
+    assert "Aggregate" in reading_stage(usual) and "Aggregate" not in reading_stage(dealt)
+    assert bag(dealt.fillna(-1)) == bag(usual.fillna(-1))
+
+
+def test_large_row_groups_give_the_same_kept_and_rejected_lines(
+    spark, coarse_ledger, monkeypatch, tmp_path
+):
+    def results():
+        source = TransactionSource(coarse_ledger, "parquet")
+        rejected = quarantine_rows(spark, source, str(tmp_path / "out")).latest("rejected_lines")
+        return bag(valid_lines_in_place(source.read(spark))), bag(rejected.fillna(-1))
+
+    usual = results()
+    count_as_large(monkeypatch, 400)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert results() == usual
+
+
+def test_large_row_groups_are_dealt_evenly_even_if_one_row_is_frequent(
+    spark, tmp_path, monkeypatch
+):
+    for file in range(FILES):
+        lines = [Line(f"{file}-{line}") for line in range(180)] + [Line()] * 30
+        write_table(tmp_path / f"{file}.parquet", "invoice_lines", lines)
+    count_as_large(monkeypatch, 200)
+    sizes = task_rows(sizing.spread_large_splits(read_table(spark, str(tmp_path), "invoice_lines")))
+    assert max(sizes) <= 200 and sum(sizes) == FILES * 210
